@@ -17,17 +17,20 @@ HOUR_US = 3_600_000_000
 DAY_US = 86_400_000_000
 
 
-def _fields_in_zone(wall: Column, zone: str) -> Column:
-    """Instant of ``wall`` read in ``zone``; gap times shift by the gap, doubled times take the earlier."""
-    return F.make_timestamp_ltz(
-        F.year(wall), F.month(wall), F.dayofmonth(wall), F.hour(wall), F.minute(wall),
-        F.date_part(F.lit("SECOND"), wall), F.lit(zone),
+def wall_micros(wall: Column) -> Column:
+    """Microseconds of a wall-clock value counted as if it were UTC (plain field arithmetic)."""
+    seconds = F.date_part(F.lit("SECOND"), wall)
+    return (
+        F.unix_date(F.to_date(wall)).cast("long") * F.lit(DAY_US)
+        + F.hour(wall).cast("long") * F.lit(HOUR_US)
+        + F.minute(wall).cast("long") * F.lit(MINUTE_US)
+        + (seconds * F.lit(1_000_000)).cast("long")
     )
 
 
-def wall_micros(wall: Column) -> Column:
-    """Microseconds of a wall-clock value counted as if it were UTC."""
-    return F.unix_micros(_fields_in_zone(wall, "UTC"))
+def _read_in_zone(wall_us: Column, zone: str) -> Column:
+    """Instant of a wall time in ``zone``: gap times move by the gap length, doubled times take the earlier."""
+    return F.to_utc_timestamp(F.timestamp_micros(wall_us), zone)
 
 
 def local_micros(instant: Column, zone: str) -> Column:
@@ -37,14 +40,15 @@ def local_micros(instant: Column, zone: str) -> Column:
 
 def is_skipped_wall_time(wall: Column, zone: str = NEW_YORK) -> Column:
     """True for a wall time inside a spring-forward gap."""
-    return local_micros(_fields_in_zone(wall, zone), zone) != wall_micros(wall)
+    w = wall_micros(wall)
+    return local_micros(_read_in_zone(w, zone), zone) != w
 
 
 def is_ambiguous_wall_time(wall: Column, zone: str = NEW_YORK) -> Column:
     """True for a wall time that occurs twice because clocks fall back."""
-    earlier = _fields_in_zone(wall, zone)
-    one_hour_later = F.timestamp_micros(F.unix_micros(earlier) + F.lit(HOUR_US))
-    return local_micros(one_hour_later, zone) == wall_micros(wall)
+    w = wall_micros(wall)
+    earlier = F.unix_micros(_read_in_zone(w, zone))
+    return local_micros(F.timestamp_micros(earlier + F.lit(HOUR_US)), zone) == w
 
 
 def wall_clock_to_instant(wall: Column, zone: str = NEW_YORK) -> Column:
@@ -53,10 +57,9 @@ def wall_clock_to_instant(wall: Column, zone: str = NEW_YORK) -> Column:
     A skipped time becomes the transition instant, the first valid local time
     after the gap; the zone's transitions fall on whole hours.
     """
-    raw = _fields_in_zone(wall, zone)
-    raw_us = F.unix_micros(raw)
+    raw_us = F.unix_micros(_read_in_zone(wall_micros(wall), zone))
     moved = F.timestamp_micros(raw_us - F.pmod(raw_us, F.lit(HOUR_US)))
-    resolved = F.when(is_skipped_wall_time(wall, zone), moved).otherwise(raw)
+    resolved = F.when(is_skipped_wall_time(wall, zone), moved).otherwise(F.timestamp_micros(raw_us))
     return F.when(is_ambiguous_wall_time(wall, zone), F.lit(None).cast("timestamp")).otherwise(resolved)
 
 
@@ -77,10 +80,8 @@ def add_instant(df, wall: str, out: str, zone: str = NEW_YORK):
     computed once per row rather than once per use.
     """
     raw = F.col("_raw_us")
-    staged = df.withColumns({
-        "_wall_us": wall_micros(F.col(wall)),
-        "_raw_us": F.unix_micros(_fields_in_zone(F.col(wall), zone)),
-    })
+    staged = df.withColumn("_wall_us", wall_micros(F.col(wall)))
+    staged = staged.withColumn("_raw_us", F.unix_micros(_read_in_zone(F.col("_wall_us"), zone)))
     staged = staged.withColumns({
         "_back_us": local_micros(F.timestamp_micros(raw), zone),
         "_back1_us": local_micros(F.timestamp_micros(raw + F.lit(HOUR_US)), zone),

@@ -76,18 +76,19 @@ def latest_covers(attached: DataFrame) -> DataFrame:
     )
 
 
-def surviving_rows(conformed: DataFrame, covers: DataFrame) -> DataFrame:
+def surviving_rows(rows: DataFrame, covers: DataFrame) -> DataFrame:
     """Rows not covered by a delivery applied after their own.
 
-    Rows with a NULL ``_order`` come from the store as it stood before this
+    ``rows`` need ``interval``, ``symbol``, ``trading_date`` and ``_order``;
+    rows with a NULL ``_order`` come from the store as it stood before this
     batch and survive only where no delivery of the batch covers them.
     """
     cond = [
-        conformed["interval"] == covers["_c_interval"],
-        conformed["symbol"] == covers["_c_symbol"],
-        conformed["trading_date"] == covers["_c_day"],
+        rows["interval"] == covers["_c_interval"],
+        rows["symbol"] == covers["_c_symbol"],
+        rows["trading_date"] == covers["_c_day"],
     ]
-    joined = conformed.join(covers, cond, "left")
+    joined = rows.join(covers, cond, "left")
     keep = F.col("_covered_by").isNull() | (F.col(ORDER).isNotNull() & (F.col("_covered_by") <= F.col(ORDER)))
     return joined.where(keep).drop("_c_interval", "_c_symbol", "_c_day", "_covered_by")
 
@@ -105,23 +106,35 @@ def apply_deliveries(
     ``_order`` and the feed position columns when the feed has them; rows
     carried over from ``base`` have NULLs there.  Rows whose wall-clock start
     is ambiguous are not stored (see ``quarantine_reasons``).
+
+    Delivered rows meet the covers before they are conformed: the join
+    shuffles them by ``(interval, symbol, trading_date)``, so the per-row
+    time-zone work runs spread over the join's tasks, and only for rows
+    that survive.
     """
     attached = attach_deliveries(feed, deliveries)
     covers = latest_covers(attached)
     extra = [c for c in ("_file", "_row") if c in feed.columns]
-    rows = conform_bars(
-        attached, zone, ingested_at, keep=("delivery_id", "landed_at", ORDER, *extra)
-    ).where(F.col("bar_start_utc").isNotNull())
+    raw = attached.withColumn("trading_date", F.to_date("bar_start")).drop(
+        "_d_interval", "window_start", "window_end"
+    )
+    kept = surviving_rows(raw, covers)
+    rows = conform_bars(kept, zone, ingested_at, keep=("delivery_id", "landed_at", ORDER, *extra)).where(
+        F.col("bar_start_utc").isNotNull()
+    )
     if base is not None:
-        carried = base.select(
+        carried = base.select(*schemas.BAR_COLUMNS).withColumn(
+            ORDER, F.lit(None).cast(attached.schema[ORDER].dataType)
+        )
+        carried = surviving_rows(carried, covers).select(
             *schemas.BAR_COLUMNS,
             F.lit(None).cast("long").alias("delivery_id"),
             F.lit(None).cast("timestamp").alias("landed_at"),
-            F.lit(None).cast(rows.schema[ORDER].dataType).alias(ORDER),
+            ORDER,
             *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in extra],
         )
         rows = rows.unionByName(carried)
-    return surviving_rows(rows, covers)
+    return rows
 
 
 def stored_bars(feed: DataFrame, deliveries: DataFrame, zone: str = NEW_YORK,
