@@ -2,9 +2,9 @@
 
 Each page is parsed once, inside a ``mapInPandas`` task, into flat rows:
 one per data row of its first two tables, plus one status row per table
-(``row_idx`` 0) that carries the failure reason when the table is missing.
-Everything after the parse (header checks, column choice, date parsing) is
-ordinary Spark column work.
+(``row_idx`` 0).  Every row of a table that is missing or lacks a required
+header carries the failure reason.  Everything after the parse (column
+choice, date parsing, joins to the index) is ordinary Spark column work.
 """
 
 from __future__ import annotations
@@ -45,6 +45,14 @@ CHANGE_DATE_HEADERS = ("Effective Date", "Date")
 TABLE_NAMES = {1: "members", 2: "changes"}
 
 
+def missing_headers(table_no: int, headers: list[str]) -> list[str]:
+    """Required headers a table lacks; the changes table accepts either date header."""
+    if table_no == 1:
+        return [h for h in MEMBER_HEADERS if h not in headers]
+    missing = [] if any(h in headers for h in CHANGE_DATE_HEADERS) else [" or ".join(CHANGE_DATE_HEADERS)]
+    return missing + [h for h in CHANGE_HEADERS if h not in headers]
+
+
 def _page_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = {k: [] for k in ("page_id", "table_no", "row_idx", "headers", "cells", "error")}
@@ -69,9 +77,11 @@ def _page_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     emit(pid, t, 0, None, None, f"no {name} table")
                     continue
                 headers, rows = tables[t - 1]
-                emit(pid, t, 0, headers, None, None)
+                missing = missing_headers(t, headers)
+                error = f"missing column: {', '.join(missing)}" if missing else None
+                emit(pid, t, 0, headers, None, error)
                 for i, cells in enumerate(rows, start=1):
-                    emit(pid, t, i, headers, cells, None)
+                    emit(pid, t, i, headers, cells, error)
         yield pd.DataFrame(out)
 
 
@@ -87,30 +97,12 @@ def _cell(header: str) -> Column:
     return F.when(pos > 0, F.element_at(F.col("cells"), pos.cast("int")))
 
 
-def _missing(required: list[str]) -> Column:
-    checks = [F.when(~F.array_contains(F.col("headers"), h), F.lit(h)) for h in required]
-    return F.filter(F.array(*checks), lambda x: x.isNotNull())
-
-
 def table_status(table_rows: DataFrame) -> DataFrame:
     """Per page and table: ``ok`` and the failure reason, if any."""
-    status = table_rows.where(F.col("row_idx") == 0)
-    missing_members = _missing(list(MEMBER_HEADERS))
-    has_date = F.exists(F.array(*[F.lit(h) for h in CHANGE_DATE_HEADERS]),
-                        lambda h: F.array_contains(F.col("headers"), h))
-    missing_changes = F.concat(
-        F.when(has_date, F.array().cast("array<string>")).otherwise(F.array(F.lit("Effective Date or Date"))),
-        _missing(list(CHANGE_HEADERS)),
-    )
-    missing = F.when(F.col("table_no") == 1, missing_members).otherwise(missing_changes)
-    reason = F.coalesce(
-        F.col("error"),
-        F.when(F.size(missing) > 0, F.concat(F.lit("missing column: "), F.array_join(missing, ", "))),
-    )
-    return status.select(
+    return table_rows.where(F.col("row_idx") == 0).select(
         "page_id", "index_code", "fetched_at", "table_no",
         F.when(F.col("table_no") == 1, "members").otherwise("changes").alias("table"),
-        reason.isNull().alias("ok"), reason.alias("reason"),
+        F.col("error").isNull().alias("ok"), F.col("error").alias("reason"),
     )
 
 
@@ -124,9 +116,9 @@ def failed_tables(table_rows: DataFrame, table_no: int) -> DataFrame:
 
 
 def _valid_rows(table_rows: DataFrame, table_no: int) -> DataFrame:
-    ok = table_status(table_rows).where((F.col("table_no") == table_no) & F.col("ok")).select("page_id")
-    rows = table_rows.where((F.col("table_no") == table_no) & (F.col("row_idx") > 0))
-    return rows.join(ok, "page_id", "left_semi")
+    return table_rows.where(
+        (F.col("table_no") == table_no) & (F.col("row_idx") > 0) & F.col("error").isNull()
+    )
 
 
 def constituent_rows(table_rows: DataFrame, with_page: bool = False) -> DataFrame:
