@@ -151,25 +151,29 @@ class BarStore:
 
         ``new_rows`` must hold the complete new contents of those partitions.
         They are staged first because they are usually computed from the
-        partitions they replace.
+        partitions they replace.  The list of affected partitions is fixed
+        before anything is overwritten; it is metadata, at most the
+        partitions of the applied windows.
         """
         spark = self.spark
+        targets = {
+            (f"{self.prefix}_{r['interval']}", r["period"])
+            for r in affected.select("interval", "period").distinct().collect()
+        }
         stage = f"{self.root}/_staging-{uuid.uuid4().hex[:12]}"
         self._prepared(new_rows).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(stage)
         staged = spark.read.schema(STORED_BAR_SCHEMA).option("basePath", stage).parquet(stage)
+        written = {(r["table"], r["period"]) for r in staged.select("table", "period").distinct().collect()}
         (
             staged.sortWithinPartitions("table", "period", "symbol", "bar_start_utc")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
             .partitionBy(*PARTITION_COLUMNS).parquet(self.path)
         )
-        # Partitions left without rows are overwritten with an empty file.  They are
-        # at most the partitions of the applied windows (about one per interval and
-        # day for a daily trim), so this short loop runs over metadata, not data.
-        targets = affected.select(self.table_of(F.col("interval")).alias("table"), "period").distinct()
-        emptied = targets.join(staged.select("table", "period").distinct(), PARTITION_COLUMNS, "left_anti")
-        for row in emptied.collect():
-            loc = f"{self.path}/table={row['table']}/period={row['period'].isoformat()}"
+        # Partitions left without rows are overwritten with an empty file (about one
+        # per interval and day when retention is trimmed daily).
+        for table, period in sorted(targets - written):
+            loc = f"{self.path}/table={table}/period={period.isoformat()}"
             if _exists(spark, loc):
                 spark.createDataFrame([], schemas.BAR_SCHEMA).write.mode("overwrite").parquet(loc)
         _remove_own(spark, stage)
