@@ -125,3 +125,64 @@ def split_reload_needed(series: DataFrame) -> DataFrame:
         (F.col("trading_date") < F.col("last_split_date")) & (landed_day < F.col("last_split_date"))
     )
     return stale.groupBy("symbol", "last_split_date").agg(F.count(F.lit(1)).cast("long").alias("rows_to_reload"))
+
+
+# Reference SQL (DuckDB, over tables named bar_feed, deliveries, load_attempts).
+DELIVERY_COVERAGE_SQL = """
+SELECT d.delivery_id,
+  CAST(count(f.delivery_id) AS BIGINT) AS rows,
+  CAST(count(DISTINCT f.symbol) AS BIGINT) AS symbols,
+  min(CAST(f.bar_start AS DATE)) AS first_date,
+  max(CAST(f.bar_start AS DATE)) AS last_date,
+  CAST(count(f.delivery_id) FILTER (
+    WHERE CAST(f.bar_start AS DATE) NOT BETWEEN d.window_start AND d.window_end) AS BIGINT) AS outside_rows
+FROM deliveries d LEFT JOIN bar_feed f ON f.delivery_id = d.delivery_id
+GROUP BY d.delivery_id
+"""
+
+MISSING_SYMBOL_RETURNS_SQL = """
+SELECT r.delivery_id, r.symbol, r.interval, r.window_start, r.window_end
+FROM (SELECT DISTINCT delivery_id, interval, window_start, window_end, unnest(requested_symbols) AS symbol
+      FROM deliveries) r
+WHERE r.symbol IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM bar_feed f WHERE f.delivery_id = r.delivery_id AND f.symbol = r.symbol)
+"""
+
+LEDGER_STATUS_SUMMARY_SQL = """
+SELECT interval, status, CAST(count(*) AS BIGINT) AS attempts,
+  CAST(count(DISTINCT (chunk_start, chunk_end)) AS BIGINT) AS chunks,
+  CAST(coalesce(sum(rows_written), 0) AS BIGINT) AS rows_written
+FROM load_attempts GROUP BY interval, status
+"""
+
+LATEST_BAR_VERSIONS_SQL = """
+SELECT delivery_id, symbol, interval, bar_start, open, high, low, close, adj_close, volume, dividends, stock_splits
+FROM (
+  SELECT f.*, row_number() OVER (
+    PARTITION BY f.symbol, f.interval, f.bar_start
+    ORDER BY d.landed_at DESC, d.delivery_id DESC,
+             CASE WHEN isnan(f.close) THEN NULL ELSE f.close END DESC NULLS LAST,
+             f.volume DESC NULLS LAST) AS rn
+  FROM bar_feed f JOIN deliveries d ON f.delivery_id = d.delivery_id
+) WHERE rn = 1
+"""
+
+BAR_REVISIONS_SQL = """
+WITH v AS (
+  SELECT f.symbol, f.interval, f.bar_start, f.delivery_id, d.landed_at,
+         max(CASE WHEN isnan(f.close) THEN NULL ELSE f.close END) AS c, max(f.volume) AS vol,
+         min(CASE WHEN isnan(f.close) THEN NULL ELSE f.close END) AS c_lo, min(f.volume) AS vol_lo
+  FROM bar_feed f JOIN deliveries d ON f.delivery_id = d.delivery_id
+  GROUP BY ALL
+),
+k AS (
+  SELECT symbol, interval, bar_start, count(*) AS deliveries,
+         arg_min(c, (landed_at, delivery_id)) AS first_close, arg_max(c, (landed_at, delivery_id)) AS last_close,
+         arg_min(vol, (landed_at, delivery_id)) AS first_volume, arg_max(vol, (landed_at, delivery_id)) AS last_volume,
+         max(c) AS cmax, min(c_lo) AS cmin, max(vol) AS vmax, min(vol_lo) AS vmin
+  FROM v GROUP BY symbol, interval, bar_start
+)
+SELECT symbol, interval, bar_start, CAST(deliveries AS BIGINT) AS deliveries,
+       first_close, last_close, first_volume, last_volume
+FROM k WHERE coalesce(cmax <> cmin, false) OR coalesce(vmax <> vmin, false)
+"""

@@ -110,3 +110,9 @@ def pending_chunks(planned: DataFrame, ledger: DataFrame | None) -> DataFrame:
     if done is None:
         return planned
     return planned.join(done, ["interval", "chunk_start", "chunk_end"], "left_anti")
+
+
+# Reference SQL (DuckDB, over the table load_attempts).
+COMPLETED_CHUNKS_SQL = """
+SELECT DISTINCT interval, chunk_start, chunk_end FROM load_attempts WHERE status IN ('success', 'empty')
+"""

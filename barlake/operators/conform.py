@@ -66,3 +66,21 @@ def quarantine_reasons(feed: DataFrame, deliveries: DataFrame, zone: str = NEW_Y
         .select("delivery_id", "symbol", "interval", "bar_start", F.explode(reasons).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+# Reference SQL (DuckDB, over tables named bar_feed and deliveries).
+QUARANTINE_FEED_ROWS_SQL = """
+WITH fd AS (
+  SELECT f.delivery_id, f.symbol, f.interval, f.bar_start, d.interval AS d_interval, d.window_start, d.window_end,
+         f.bar_start AT TIME ZONE 'America/New_York' AS t0
+  FROM bar_feed f LEFT JOIN deliveries d ON f.delivery_id = d.delivery_id
+)
+SELECT delivery_id, symbol, interval, bar_start, 'ambiguous_time' AS reason FROM fd
+WHERE timezone('America/New_York', t0 + INTERVAL 1 HOUR) = bar_start
+   OR timezone('America/New_York', t0 - INTERVAL 1 HOUR) = bar_start
+UNION ALL
+SELECT delivery_id, symbol, interval, bar_start, 'outside_window' FROM fd
+WHERE CAST(bar_start AS DATE) NOT BETWEEN window_start AND window_end
+UNION ALL
+SELECT delivery_id, symbol, interval, bar_start, 'interval_mismatch' FROM fd WHERE interval <> d_interval
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from barlake import schemas
 from barlake.functions.clock import NEW_YORK, minute_of_day
 from barlake.functions.numeric import nan_to_null, share
+from barlake.operators.replace import STORED_BARS_SQL
 
 BAR_METRICS = (
     "ohlc_monotonic",
@@ -388,3 +389,33 @@ def verify_membership_suite(spells: DataFrame, tolerance: float = 0.0,
                          threshold),
     )
     return _with_suite_row(per_check, "membership", 0, "membership-spell", threshold)
+
+
+# Reference SQL (DuckDB) of the season-2026 bar checks over the stored bars.
+_SEASON_2026 = "trading_date BETWEEN DATE '2026-01-01' AND DATE '2026-12-31'"
+
+
+def _check_sql(violation: str, where: str = "TRUE") -> str:
+    return STORED_BARS_SQL + f"""
+SELECT interval, symbol AS id,
+  CAST(count(*) FILTER (WHERE coalesce({violation}, false)) AS DOUBLE) / count(*) AS value,
+  CAST(count(*) AS BIGINT) AS sample_size
+FROM (SELECT *, count(*) OVER (PARTITION BY interval, symbol, start_us) AS _n,
+             timezone('America/New_York', timezone('UTC', make_timestamp(start_us))) AS _local
+      FROM stored WHERE {_SEASON_2026}) s
+WHERE {where}
+GROUP BY interval, symbol
+"""
+
+
+OHLC_MONOTONIC_SQL = _check_sql(
+    "NOT (high >= CASE WHEN open IS NULL OR close IS NULL THEN NULL ELSE greatest(open, close) END "
+    "AND low <= CASE WHEN open IS NULL OR close IS NULL THEN NULL ELSE least(open, close) END AND high >= low)"
+)
+VOLUME_NON_NEGATIVE_SQL = _check_sql("volume < 0")
+NO_FUTURE_BARS_SQL = _check_sql("trading_date > DATE '2026-12-31'")
+TRADING_DAY_ALIGNMENT_DAILY_SQL = _check_sql("dayofweek(trading_date) IN (0, 6)", "interval = '1d'")
+TRADING_DAY_ALIGNMENT_INTRADAY_SQL = _check_sql(
+    "(hour(_local) * 60 + minute(_local)) NOT BETWEEN 555 AND 975", "interval IN ('60m', '15m', '5m', '1m')"
+)
+NO_DUPLICATE_BARS_SQL = _check_sql("_n > 1")

@@ -147,3 +147,42 @@ def delivery_row_counts(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Every manifest row with the number of feed rows it carries (0 if none)."""
     counts = feed.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("rows"))
     return deliveries.join(counts, "delivery_id", "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
+
+
+# Reference SQL (DuckDB, over tables named bar_feed and deliveries): the stored
+# bars as common table expressions ending in ``stored``.  A row is stored when
+# no later-applied delivery of its interval covers its symbol and date, and its
+# wall-clock start does not occur twice; ``start_us`` is the start instant in
+# epoch microseconds (a skipped wall time moves to the transition instant).
+STORED_BARS_SQL = """
+WITH fd AS (
+  SELECT f.*, d.landed_at, d.window_start, d.window_end, d.interval AS d_interval,
+         CAST(f.bar_start AS DATE) AS trading_date,
+         f.bar_start AT TIME ZONE 'America/New_York' AS t0
+  FROM bar_feed f JOIN deliveries d ON f.delivery_id = d.delivery_id
+),
+pairs AS (
+  SELECT DISTINCT delivery_id, d_interval, symbol, window_start, window_end, landed_at FROM fd
+),
+stored AS (
+  SELECT fd.symbol, fd.interval, fd.trading_date, fd.bar_start, fd.delivery_id,
+    CASE WHEN timezone('America/New_York', fd.t0) <> fd.bar_start
+         THEN epoch_us(fd.t0) - epoch_us(fd.t0) % 3600000000 ELSE epoch_us(fd.t0) END AS start_us,
+    CASE WHEN isnan(fd.open) THEN NULL ELSE fd.open END AS open,
+    CASE WHEN isnan(fd.high) THEN NULL ELSE fd.high END AS high,
+    CASE WHEN isnan(fd.low) THEN NULL ELSE fd.low END AS low,
+    CASE WHEN isnan(fd.close) THEN NULL ELSE fd.close END AS close,
+    CASE WHEN isnan(fd.adj_close) THEN NULL ELSE fd.adj_close END AS adj_close,
+    fd.volume,
+    CASE WHEN isnan(fd.dividends) THEN NULL ELSE fd.dividends END AS dividends,
+    CASE WHEN isnan(fd.stock_splits) THEN NULL ELSE fd.stock_splits END AS stock_splits
+  FROM fd
+  WHERE NOT (timezone('America/New_York', fd.t0 + INTERVAL 1 HOUR) = fd.bar_start
+             OR timezone('America/New_York', fd.t0 - INTERVAL 1 HOUR) = fd.bar_start)
+    AND NOT EXISTS (
+      SELECT 1 FROM pairs p
+      WHERE p.d_interval = fd.interval AND p.symbol = fd.symbol
+        AND fd.trading_date BETWEEN p.window_start AND p.window_end
+        AND (p.landed_at > fd.landed_at OR (p.landed_at = fd.landed_at AND p.delivery_id > fd.delivery_id)))
+)
+"""
