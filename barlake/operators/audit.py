@@ -61,11 +61,16 @@ def latest_bar_versions(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     v = _keyed_versions(feed, deliveries)
     values = ["delivery_id", "open", "high", "low", "close", "adj_close", "volume", "dividends", "stock_splits"]
-    close_rank = F.coalesce(nan_to_null("close"), F.lit(float("-inf")))
+    def rank(c: str) -> list:
+        # present values above missing ones, then the greatest value
+        return [nan_to_null(c).isNotNull(), F.coalesce(nan_to_null(c), F.lit(float("-inf")))]
+
+    # Remaining ties (rows equal in close and volume) fall to the other
+    # values in column order, so the pick does not depend on row order.
     order = F.struct(
-        "_order",
-        F.col("close").isNotNull() & ~F.isnan("close"), close_rank,
+        "_order", *rank("close"),
         F.col("volume").isNotNull(), F.coalesce("volume", F.lit(0)),
+        *[x for c in ("open", "high", "low", "adj_close", "dividends", "stock_splits") for x in rank(c)],
     )
     picked = v.groupBy("symbol", "interval", "bar_start").agg(F.max_by(F.struct(*values), order).alias("_v"))
     return picked.select(
@@ -162,7 +167,13 @@ FROM (
     PARTITION BY f.symbol, f.interval, f.bar_start
     ORDER BY d.landed_at DESC, d.delivery_id DESC,
              CASE WHEN isnan(f.close) THEN NULL ELSE f.close END DESC NULLS LAST,
-             f.volume DESC NULLS LAST) AS rn
+             f.volume DESC NULLS LAST,
+             CASE WHEN isnan(f.open) THEN NULL ELSE f.open END DESC NULLS LAST,
+             CASE WHEN isnan(f.high) THEN NULL ELSE f.high END DESC NULLS LAST,
+             CASE WHEN isnan(f.low) THEN NULL ELSE f.low END DESC NULLS LAST,
+             CASE WHEN isnan(f.adj_close) THEN NULL ELSE f.adj_close END DESC NULLS LAST,
+             CASE WHEN isnan(f.dividends) THEN NULL ELSE f.dividends END DESC NULLS LAST,
+             CASE WHEN isnan(f.stock_splits) THEN NULL ELSE f.stock_splits END DESC NULLS LAST) AS rn
   FROM bar_feed f JOIN deliveries d ON f.delivery_id = d.delivery_id
 ) WHERE rn = 1
 """
@@ -177,8 +188,8 @@ WITH v AS (
 ),
 k AS (
   SELECT symbol, interval, bar_start, count(*) AS deliveries,
-         arg_min(c, (landed_at, delivery_id)) AS first_close, arg_max(c, (landed_at, delivery_id)) AS last_close,
-         arg_min(vol, (landed_at, delivery_id)) AS first_volume, arg_max(vol, (landed_at, delivery_id)) AS last_volume,
+         arg_min_null(c, (landed_at, delivery_id)) AS first_close, arg_max_null(c, (landed_at, delivery_id)) AS last_close,
+         arg_min_null(vol, (landed_at, delivery_id)) AS first_volume, arg_max_null(vol, (landed_at, delivery_id)) AS last_volume,
          max(c) AS cmax, min(c_lo) AS cmin, max(vol) AS vmax, min(vol_lo) AS vmin
   FROM v GROUP BY symbol, interval, bar_start
 )

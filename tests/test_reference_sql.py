@@ -54,6 +54,7 @@ def test_query_matches_reference_sql(spark, request, which, name):
     rel = con.sql(sql)
     assert rel.columns == df.columns
     expected = _rows(rel.fetchall())
-    missing = [r for r in expected if r not in set(got)][:3]
-    extra = [r for r in got if r not in set(expected)][:3]
+    got_set, expected_set = set(got), set(expected)
+    missing = [r for r in expected if r not in got_set][:3]
+    extra = [r for r in got if r not in expected_set][:3]
     assert (len(got), missing, extra) == (len(expected), [], [])
