@@ -48,7 +48,8 @@ def test_query_matches_reference_sql(spark, request, which, name):
     df = run(spark, folder)
     got = _rows(tuple(r) for r in df.collect())
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # any session zone: the SQL converts times with explicit zones
+    con.execute("SET TimeZone = 'America/Los_Angeles'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     rel = con.sql(sql)
