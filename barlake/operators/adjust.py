@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.numeric import nan_to_null
+from barlake.operators.replace import STORED_BARS_SQL
 
 DAILY_ADJUSTED_COLUMNS = [
     "symbol", "trading_date", "open", "high", "low", "close", "volume",
@@ -139,3 +140,58 @@ def corporate_action_events(series: DataFrame) -> DataFrame:
         )).alias("_e"),
     ).select("symbol", "trading_date", "_e.action", "_e.value")
     return events.where(F.col("value").isNotNull() & (F.col("value") != 0))
+
+
+# Reference SQL (DuckDB, over tables named bar_feed and deliveries): the daily
+# series and both factors, computed with the frame that starts one row later.
+# Where one delivery carries differing rows for a day, the series keeps the
+# greatest values; the job keeps the last appended (its place in the file).
+DAILY_FACTORS_SQL = STORED_BARS_SQL + """,
+series AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY symbol, trading_date
+      ORDER BY landed_at DESC, delivery_id DESC, close DESC NULLS LAST, volume DESC NULLS LAST,
+               open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, adj_close DESC NULLS LAST,
+               dividends DESC NULLS LAST, stock_splits DESC NULLS LAST) AS rn
+    FROM stored WHERE interval = '1d'
+  ) WHERE rn = 1
+),
+multipliers AS (
+  SELECT *,
+    CASE WHEN stock_splits > 0 THEN 1.0::DOUBLE / stock_splits ELSE 1.0::DOUBLE END AS split_m,
+    CASE WHEN dividends > 0 AND dividends < lag(close) OVER (PARTITION BY symbol ORDER BY trading_date)
+         THEN 1.0::DOUBLE - dividends / lag(close) OVER (PARTITION BY symbol ORDER BY trading_date)
+         ELSE 1.0::DOUBLE END AS div_m
+  FROM series
+),
+factors AS (
+  SELECT *,
+    coalesce(product(split_m) OVER later, 1.0::DOUBLE) AS cum_split_factor,
+    coalesce(product(div_m) OVER later, 1.0::DOUBLE) AS cum_div_factor
+  FROM multipliers
+  WINDOW later AS (PARTITION BY symbol ORDER BY trading_date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+)
+"""
+
+ADJUSTED_DAILY_SQL = DAILY_FACTORS_SQL + """
+SELECT symbol, trading_date, open, high, low, close, volume,
+       cum_split_factor, close / cum_split_factor AS close_raw, cum_div_factor, close * cum_div_factor AS adj_close_tr
+FROM factors
+"""
+
+SPLIT_FACTOR_SQL = DAILY_FACTORS_SQL + """
+SELECT symbol, trading_date, close, stock_splits, cum_split_factor, close / cum_split_factor AS close_raw
+FROM factors
+"""
+
+TOTAL_RETURN_FACTOR_SQL = DAILY_FACTORS_SQL + """
+SELECT symbol, trading_date, close, dividends, cum_div_factor, close * cum_div_factor AS adj_close_tr
+FROM factors
+"""
+
+CORPORATE_ACTION_EVENTS_SQL = DAILY_FACTORS_SQL + """
+SELECT symbol, trading_date, 'dividend' AS action, dividends AS value FROM series WHERE dividends <> 0
+UNION ALL
+SELECT symbol, trading_date, 'split' AS action, stock_splits AS value FROM series WHERE stock_splits <> 0
+"""

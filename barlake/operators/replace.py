@@ -165,7 +165,7 @@ pairs AS (
   SELECT DISTINCT delivery_id, d_interval, symbol, window_start, window_end, landed_at FROM fd
 ),
 stored AS (
-  SELECT fd.symbol, fd.interval, fd.trading_date, fd.bar_start, fd.delivery_id,
+  SELECT fd.symbol, fd.interval, fd.trading_date, fd.bar_start, fd.delivery_id, fd.landed_at,
     CASE WHEN timezone('America/New_York', fd.t0) <> fd.bar_start
          THEN epoch_us(fd.t0) - epoch_us(fd.t0) % 3600000000 ELSE epoch_us(fd.t0) END AS start_us,
     CASE WHEN isnan(fd.open) THEN NULL ELSE fd.open END AS open,
