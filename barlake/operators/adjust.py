@@ -38,11 +38,17 @@ FACTOR_COLUMNS = ["cum_split_factor", "close_raw", "cum_div_factor", "adj_close_
 def latest_per_day(bars: DataFrame, order_cols: list[str]) -> DataFrame:
     """One row per ``(symbol, trading_date)``: the one greatest by ``order_cols`` (the last appended).
 
-    A ``max_by`` aggregate, so duplicates collapse map-side before the shuffle.
+    ``bars`` hold one interval.  A ``max_by`` aggregate, so duplicates
+    collapse map-side.  When ``bars`` carry ``interval``, it joins the
+    grouping key: bars that come out of the window-replace join are already
+    hash-partitioned by ``(interval, symbol, trading_date)``, and grouping on
+    the same columns reuses that partitioning instead of shuffling again.
     """
-    value_cols = [c for c in bars.columns if c not in ("symbol", "trading_date")]
+    keys = [c for c in ("interval", "symbol", "trading_date") if c in bars.columns]
+    value_cols = [c for c in bars.columns if c not in keys]
     picked = F.max_by(F.struct(*value_cols), F.struct(*order_cols)).alias("_v")
-    return bars.groupBy("symbol", "trading_date").agg(picked).select("symbol", "trading_date", "_v.*")
+    rest = [c for c in bars.columns if c not in ("symbol", "trading_date")]
+    return bars.groupBy(*keys).agg(picked).select(*keys, "_v.*").select("symbol", "trading_date", *rest)
 
 
 def _descending(by: str = "symbol", order: str = "trading_date") -> Window:

@@ -26,7 +26,8 @@ def conform_bars(feed: DataFrame, zone: str = NEW_YORK, ingested_at: Column | No
         "symbol": F.col("symbol"),
         "bar_start_utc": F.col("_instant"),
         "bar_start_et": F.col("_instant"),
-        "trading_date": F.to_date(F.col("bar_start")),
+        # reuse a date computed upstream, so partitioning on it carries over
+        "trading_date": F.col("trading_date") if "trading_date" in feed.columns else F.to_date(F.col("bar_start")),
         "volume": F.col("volume").cast("long"),
         "interval": F.col("interval"),
         "_ingested_at": ingested,
