@@ -82,7 +82,12 @@ def member_total_return_index(adjusted: DataFrame, spells: DataFrame) -> DataFra
     returns = daily_returns(adjusted)
     s = spells.select("index_code", F.col("symbol").alias("_s_symbol"), "date_added", "date_removed")
     cond = (returns["symbol"] == s["_s_symbol"]) & spell_holds(returns["trading_date"])
-    members = returns.join(s, cond).select("index_code", "symbol", "trading_date", "r").distinct()
+    # One shuffle on (index_code, trading_date) serves both the de-duplication of
+    # overlapping spells and the per-day mean; a day holds at most the index's members.
+    members = (
+        returns.join(s, cond).select("index_code", "symbol", "trading_date", "r")
+        .repartition("index_code", "trading_date").distinct()
+    )
     out = members.groupBy("index_code", "trading_date").agg(
         F.avg("r").alias("mean_return"), F.count("r").cast("long").alias("members_priced")
     )

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.numeric import nan_to_null
+from barlake.functions.numeric import nan_to_null, share
 from barlake.operators.replace import STORED_BARS_SQL
 
 DAILY_ADJUSTED_COLUMNS = [
@@ -148,6 +148,31 @@ def corporate_action_events(series: DataFrame) -> DataFrame:
     return events.where(F.col("value").isNotNull() & (F.col("value") != 0))
 
 
+def adjusted_close_agreement(series: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per symbol: how often the total-return close misses the provider's adjusted close.
+
+    Compares ``adj_close_tr`` with the provider's ``adj_close`` on every daily
+    row where both are present (NaN counts as missing).  Returns ``compared``,
+    ``off`` (rows whose absolute difference exceeds ``tolerance``, a cent by
+    default), their ``share`` (NULL when nothing is compared) and the largest
+    absolute difference.  Symbols with no comparable row are kept with
+    ``compared = 0``, so a symbol whose provider column is empty is visible.
+    One partial aggregate on top of the factor window.
+    """
+    out = adjust_daily(series)
+    diff = F.abs(F.col("adj_close_tr") - nan_to_null("adj_close"))
+    both = diff.isNotNull()
+    agg = out.groupBy("symbol").agg(
+        F.count_if(both).alias("compared"),
+        F.count_if(both & (diff > F.lit(tolerance))).alias("off"),
+        F.max(diff).alias("max_abs_diff"),
+    )
+    return agg.select(
+        "symbol", F.col("compared").cast("long"), F.col("off").cast("long"),
+        share(F.col("off"), F.col("compared")).alias("share"), "max_abs_diff",
+    )
+
+
 # Reference SQL (DuckDB, over tables named bar_feed and deliveries): the daily
 # series and both factors, computed with the frame that starts one row later.
 # Where one delivery carries differing rows for a day, the series keeps the
@@ -201,3 +226,13 @@ SELECT symbol, trading_date, 'dividend' AS action, dividends AS value FROM serie
 UNION ALL
 SELECT symbol, trading_date, 'split' AS action, stock_splits AS value FROM series WHERE stock_splits <> 0
 """
+
+ADJUSTED_CLOSE_AGREEMENT_SQL = DAILY_FACTORS_SQL + """
+SELECT symbol,
+  CAST(count(*) FILTER (WHERE d IS NOT NULL) AS BIGINT) AS compared,
+  CAST(count(*) FILTER (WHERE d > 0.01) AS BIGINT) AS off,
+  CAST(count(*) FILTER (WHERE d > 0.01) AS DOUBLE) / nullif(count(*) FILTER (WHERE d IS NOT NULL), 0) AS share,
+  max(d) AS max_abs_diff
+FROM (SELECT symbol, abs(close * cum_div_factor - adj_close) AS d FROM factors)
+GROUP BY symbol
+"""

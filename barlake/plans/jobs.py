@@ -83,6 +83,11 @@ def run_adjusted_intraday(spark: SparkSession, folder: str) -> DataFrame:
     return adjust.adjusted_intraday(intraday, daily)
 
 
+def run_adjusted_close_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol: share of stored daily bars whose total-return close misses the provider's by over a cent."""
+    return adjust.adjusted_close_agreement(_series(spark, folder))
+
+
 def run_corporate_action_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every split and dividend in the stored daily series."""
     return adjust.corporate_action_events(_series(spark, folder))

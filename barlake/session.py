@@ -8,8 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Rows below which a dimension-like side is broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Rows up to which a dimension-like side (delivery manifest, symbols, spells) is
+# broadcast to every executor; at well under 100 bytes a row this stays near
+# Spark's own broadcast threshold.
+DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def build_session(app: str = "barlake", master: str | None = None, shuffle_partitions: int | None = None,

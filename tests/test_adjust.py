@@ -109,3 +109,26 @@ def test_corporate_action_events(spark):
     s = _series(spark, [10.0, 10.0, 10.0], splits=[0.0, 2.0, float("nan")], divs=[0.5, 0.1, None])
     got = sorted((r["trading_date"].day, r["action"], r["value"]) for r in adjust.corporate_action_events(s).collect())
     assert got == [(1, "dividend", 0.5), (2, "dividend", 0.1), (2, "split", 2.0)]
+
+
+def test_adjusted_close_agreement_against_brute_force(spark):
+    # Made-up daily rows: a dividend, a provider close a cent and a half off,
+    # a missing provider close, a NaN close and a symbol with nothing to compare.
+    nan = float("nan")
+    schema = "symbol string, trading_date date, close double, adj_close double, dividends double, stock_splits double"
+    d = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(4)]
+    rows = [
+        ("AAA", d[0], 100.0, 98.0, 0.0, 0.0),
+        ("AAA", d[1], 100.0, 98.015, 0.0, 0.0),
+        ("AAA", d[2], 100.0, None, 2.0, 0.0),
+        ("AAA", d[3], nan, 101.0, 0.0, 0.0),
+        ("BBB", d[0], 50.0, None, 0.0, 0.0),
+    ]
+    out = {r["symbol"]: r for r in adjust.adjusted_close_agreement(spark.createDataFrame(rows, schema)).collect()}
+    # Brute force: factors 0.98, 0.98, 1, 1 give total-return closes 98, 98, 100, NULL.
+    expected_diffs = [abs(98.0 - 98.0), abs(98.0 - 98.015)]
+    assert out["AAA"]["compared"] == len(expected_diffs)
+    assert out["AAA"]["off"] == sum(x > 0.01 for x in expected_diffs) == 1
+    assert out["AAA"]["share"] == pytest.approx(0.5)
+    assert out["AAA"]["max_abs_diff"] == pytest.approx(0.015)
+    assert (out["BBB"]["compared"], out["BBB"]["off"], out["BBB"]["share"]) == (0, 0, None)

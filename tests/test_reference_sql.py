@@ -14,6 +14,7 @@ CASES = {
     "split_factor": (jobs.run_split_factor, adjust.SPLIT_FACTOR_SQL),
     "total_return_factor": (jobs.run_total_return_factor, adjust.TOTAL_RETURN_FACTOR_SQL),
     "corporate_action_events": (jobs.run_corporate_action_events, adjust.CORPORATE_ACTION_EVENTS_SQL),
+    "adjusted_close_agreement": (jobs.run_adjusted_close_agreement, adjust.ADJUSTED_CLOSE_AGREEMENT_SQL),
     "delivery_coverage": (jobs.run_delivery_coverage, audit.DELIVERY_COVERAGE_SQL),
     "missing_symbol_returns": (jobs.run_missing_symbol_returns, audit.MISSING_SYMBOL_RETURNS_SQL),
     "ledger_status_summary": (jobs.run_ledger_status_summary, audit.LEDGER_STATUS_SUMMARY_SQL),
@@ -47,7 +48,7 @@ def _rows(rows):
 # The daily series keeps the last appended row where one delivery carries
 # differing rows for a day; the SQL cannot see file positions, so these are
 # compared on tables without such rows only.
-FILE_ORDER_DEPENDENT = {"adjusted_daily", "split_factor", "total_return_factor"}
+FILE_ORDER_DEPENDENT = {"adjusted_daily", "split_factor", "total_return_factor", "adjusted_close_agreement"}
 
 
 @pytest.mark.parametrize("which", ["medium", "odd"])
