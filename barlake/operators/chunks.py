@@ -116,3 +116,38 @@ def pending_chunks(planned: DataFrame, ledger: DataFrame | None) -> DataFrame:
 COMPLETED_CHUNKS_SQL = """
 SELECT DISTINCT interval, chunk_start, chunk_end FROM load_attempts WHERE status IN ('success', 'empty')
 """
+
+# Reference SQL (DuckDB): the backfill of 2020-01-01 to 2026-12-31, chunked per
+# interval by its default kind, and the chunks of it the ledger has not completed.
+BACKFILL_CHUNKS_SQL = """
+WITH req AS (
+  SELECT * FROM (VALUES ('1d', 'year'), ('60m', 'month'), ('15m', 'month'), ('5m', 'month'), ('1m', 'week'))
+    AS t(interval, chunk_kind)
+),
+periods AS (
+  SELECT interval, chunk_kind,
+    CAST(unnest(generate_series(
+      CASE chunk_kind WHEN 'week' THEN TIMESTAMP '2020-01-01' ELSE date_trunc(chunk_kind, TIMESTAMP '2020-01-01') END,
+      TIMESTAMP '2026-12-31',
+      CASE chunk_kind WHEN 'year' THEN INTERVAL 1 YEAR WHEN 'month' THEN INTERVAL 1 MONTH ELSE INTERVAL 7 DAY END
+    )) AS DATE) AS p
+  FROM req
+)
+SELECT interval,
+  greatest(p, DATE '2020-01-01') AS chunk_start,
+  least(CASE chunk_kind
+          WHEN 'year' THEN CAST(date_trunc('year', p) + INTERVAL 1 YEAR - INTERVAL 1 DAY AS DATE)
+          WHEN 'month' THEN last_day(p)
+          ELSE CAST(p + INTERVAL 6 DAY AS DATE) END,
+        DATE '2026-12-31') AS chunk_end,
+  chunk_kind
+FROM periods
+"""
+
+PENDING_CHUNKS_SQL = f"""
+SELECT * FROM ({BACKFILL_CHUNKS_SQL}) p
+WHERE NOT EXISTS (
+  SELECT 1 FROM load_attempts a
+  WHERE a.status IN ('success', 'empty') AND a.interval = p.interval
+    AND a.chunk_start = p.chunk_start AND a.chunk_end = p.chunk_end)
+"""

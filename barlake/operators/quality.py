@@ -419,3 +419,15 @@ TRADING_DAY_ALIGNMENT_INTRADAY_SQL = _check_sql(
     "(hour(_local) * 60 + minute(_local)) NOT BETWEEN 555 AND 975", "interval IN ('60m', '15m', '5m', '1m')"
 )
 NO_DUPLICATE_BARS_SQL = _check_sql("_n > 1")
+
+# Previous close per (interval, symbol) after the season filter; ties in time
+# (repeated bars) are ordered by close so the SQL is deterministic.
+CORPORATE_ACTION_CONTINUITY_SQL = STORED_BARS_SQL + f"""
+SELECT interval, symbol AS id,
+  CAST(count(*) FILTER (WHERE coalesce(
+    stock_splits > 0 AND prev_close > 0 AND abs(close / prev_close - 1) > 0.25, false)) AS DOUBLE) / count(*) AS value,
+  CAST(count(*) AS BIGINT) AS sample_size
+FROM (SELECT *, lag(close) OVER (PARTITION BY interval, symbol ORDER BY trading_date, start_us, close) AS prev_close
+      FROM stored WHERE {_SEASON_2026}) s
+GROUP BY interval, symbol
+"""

@@ -21,6 +21,9 @@ CASES = {
     "latest_bar_versions": (jobs.run_latest_bar_versions, audit.LATEST_BAR_VERSIONS_SQL),
     "bar_revisions": (jobs.run_bar_revisions, audit.BAR_REVISIONS_SQL),
     "completed_chunks": (jobs.run_completed_chunks, chunks.COMPLETED_CHUNKS_SQL),
+    "plan_backfill_chunks": (jobs.run_plan_backfill_chunks, chunks.BACKFILL_CHUNKS_SQL),
+    "pending_chunks": (jobs.run_pending_chunks, chunks.PENDING_CHUNKS_SQL),
+    "corporate_action_continuity": (jobs.run_corporate_action_continuity, quality.CORPORATE_ACTION_CONTINUITY_SQL),
     "quarantine_feed_rows": (jobs.run_quarantine_feed_rows, conform.QUARANTINE_FEED_ROWS_SQL),
     "ohlc_monotonic": (jobs.run_ohlc_monotonic, quality.OHLC_MONOTONIC_SQL),
     "volume_non_negative": (jobs.run_volume_non_negative, quality.VOLUME_NON_NEGATIVE_SQL),
