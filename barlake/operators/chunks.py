@@ -117,33 +117,48 @@ COMPLETED_CHUNKS_SQL = """
 SELECT DISTINCT interval, chunk_start, chunk_end FROM load_attempts WHERE status IN ('success', 'empty')
 """
 
-# Reference SQL (DuckDB): the backfill of 2020-01-01 to 2026-12-31, chunked per
-# interval by its default kind, and the chunks of it the ledger has not completed.
-BACKFILL_CHUNKS_SQL = """
+# Reference SQL (DuckDB): inclusive chunks of per-interval ranges, each interval
+# by its default kind; then the default daily-run ranges ending 2026-12-31, the
+# backfill of 2020-01-01 to 2026-12-31, and the backfill chunks the ledger has
+# not completed.
+def _chunks_sql(requests: str) -> str:
+    """Chunks of ``requests``: SQL rows of (interval, range_start, range_end, chunk_kind)."""
+    return f"""
 WITH req AS (
-  SELECT * FROM (VALUES ('1d', 'year'), ('60m', 'month'), ('15m', 'month'), ('5m', 'month'), ('1m', 'week'))
-    AS t(interval, chunk_kind)
+  SELECT * FROM (VALUES {requests}) AS t(interval, range_start, range_end, chunk_kind)
 ),
 periods AS (
-  SELECT interval, chunk_kind,
+  SELECT interval, range_start, range_end, chunk_kind,
     CAST(unnest(generate_series(
-      CASE chunk_kind WHEN 'week' THEN TIMESTAMP '2020-01-01' ELSE date_trunc(chunk_kind, TIMESTAMP '2020-01-01') END,
-      TIMESTAMP '2026-12-31',
+      CASE chunk_kind WHEN 'week' THEN CAST(range_start AS TIMESTAMP) ELSE date_trunc(chunk_kind, CAST(range_start AS TIMESTAMP)) END,
+      CAST(range_end AS TIMESTAMP),
       CASE chunk_kind WHEN 'year' THEN INTERVAL 1 YEAR WHEN 'month' THEN INTERVAL 1 MONTH ELSE INTERVAL 7 DAY END
     )) AS DATE) AS p
   FROM req
 )
 SELECT interval,
-  greatest(p, DATE '2020-01-01') AS chunk_start,
+  greatest(p, range_start) AS chunk_start,
   least(CASE chunk_kind
           WHEN 'year' THEN CAST(date_trunc('year', p) + INTERVAL 1 YEAR - INTERVAL 1 DAY AS DATE)
           WHEN 'month' THEN last_day(p)
           ELSE CAST(p + INTERVAL 6 DAY AS DATE) END,
-        DATE '2026-12-31') AS chunk_end,
+        range_end) AS chunk_end,
   chunk_kind
 FROM periods
 """
 
+
+PLAN_CHUNKS_SQL = _chunks_sql(
+    "('1d', DATE '2026-12-24', DATE '2026-12-31', 'year'), ('60m', DATE '2026-12-24', DATE '2026-12-31', 'month'), "
+    "('15m', DATE '2026-12-24', DATE '2026-12-31', 'month'), ('5m', DATE '2026-12-24', DATE '2026-12-31', 'month'), "
+    "('1m', DATE '2026-12-28', DATE '2026-12-31', 'week')"
+)
+
+BACKFILL_CHUNKS_SQL = _chunks_sql(", ".join(
+    f"('{i}', DATE '2020-01-01', DATE '2026-12-31', '{k}')"
+    for i, k in (("1d", "year"), ("60m", "month"), ("15m", "month"), ("5m", "month"), ("1m", "week"))
+))
+
 PENDING_CHUNKS_SQL = f"""
 SELECT * FROM ({BACKFILL_CHUNKS_SQL}) p
 WHERE NOT EXISTS (

@@ -21,6 +21,7 @@ CASES = {
     "latest_bar_versions": (jobs.run_latest_bar_versions, audit.LATEST_BAR_VERSIONS_SQL),
     "bar_revisions": (jobs.run_bar_revisions, audit.BAR_REVISIONS_SQL),
     "completed_chunks": (jobs.run_completed_chunks, chunks.COMPLETED_CHUNKS_SQL),
+    "plan_chunks": (jobs.run_plan_chunks, chunks.PLAN_CHUNKS_SQL),
     "plan_backfill_chunks": (jobs.run_plan_backfill_chunks, chunks.BACKFILL_CHUNKS_SQL),
     "pending_chunks": (jobs.run_pending_chunks, chunks.PENDING_CHUNKS_SQL),
     "corporate_action_continuity": (jobs.run_corporate_action_continuity, quality.CORPORATE_ACTION_CONTINUITY_SQL),
