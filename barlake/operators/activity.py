@@ -3,14 +3,31 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake import schemas
 from barlake.functions.numeric import nan_to_null
 from barlake.operators.universe import spell_holds
 
 
+def union_intervals(tables: Iterable[DataFrame]) -> DataFrame:
+    """Several per-interval bar tables as one result, told apart by their ``interval`` column.
+
+    All rows are kept, repeats included; columns are matched by name.  A
+    narrow union: no shuffle, each table keeps its own scan and pruning.
+    """
+    frames = [t.select(*schemas.BAR_COLUMNS) for t in tables]
+    if not frames:
+        raise ValueError("give at least one bar table")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def symbol_attributes(dim: DataFrame) -> DataFrame:
     """One row per symbol: the dimension row refreshed last when the symbol is in several indexes."""
     picked = dim.groupBy("symbol").agg(

@@ -206,8 +206,8 @@ def run_verify_membership_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_union_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """All stored bars of every interval table as one result."""
-    outcome = _load(spark, folder, "union-intervals", skip_trim=True)
-    return outcome.store.read()
+    store = _load(spark, folder, "union-intervals", skip_trim=True).store
+    return activity.union_intervals(store.read(i) for i in schemas.INTERVALS)
 
 
 def _activity(level: str):

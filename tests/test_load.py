@@ -96,3 +96,12 @@ def test_incremental_reload_replaces_and_deletes(spark):
     after = loader.load(spark, feed, d, root, skip_trim=True).store.read()
     got = sorted((r["symbol"], r["trading_date"].day, r["close"]) for r in after.collect())
     assert got == [("AAA", 28, 99.0), ("BBB", 28, 38.0), ("BBB", 29, 39.0), ("BBB", 30, 40.0)]
+
+
+def test_union_of_written_interval_tables_equals_stored_bars(spark, small):
+    from barlake.plans import jobs
+
+    union = jobs.run_union_intervals(spark, small)
+    expected = replace.stored_bars(landing.read_bar_feed(spark, small), landing.read_deliveries(spark, small))
+    assert union.columns == schemas.BAR_COLUMNS
+    assert _same(union, expected)
