@@ -95,7 +95,9 @@ def with_prev_close(bars: DataFrame) -> DataFrame:
         "_lag": F.lag("close").over(in_day),
         "_first": F.row_number().over(in_day) == 1,
     })
-    last = bars.groupBy(*day_key).agg(F.max_by("close", "bar_start_utc").alias("_day_close"))
+    # The day summary reads the same day-partitioned rows, so both sides of the
+    # join below sit on one exchange of the bars, which Spark reuses.
+    last = rows.groupBy(*day_key).agg(F.max_by("close", "bar_start_utc").alias("_day_close"))
     by_day = Window.partitionBy("interval", "symbol").orderBy("trading_date")
     prev_day = last.select(*day_key, F.lag("_day_close").over(by_day).alias("_prev_day_close"))
     joined = rows.join(prev_day, day_key, "left")
@@ -257,19 +259,24 @@ def verify_suite(bars: DataFrame, season: int, today: dt.date, tolerance: float
 
 def _with_suite_row(per_check: DataFrame, interval: str, season: int, aggregation: str,
                     threshold: float) -> DataFrame:
-    overall = per_check.agg(
+    """The per-check rows plus one ``suite`` row that passes only if every check does.
+
+    One aggregate with two grouping sets, ``(interval, metric)`` and the
+    grand total, so the checks behind ``per_check`` are evaluated once
+    rather than once for the rows and again for the total.
+    """
+    g = per_check.groupingSets([["interval", "metric"], []], "interval", "metric").agg(
         F.sum("total_compared").alias("_t"), F.sum("within_tolerance_count").alias("_w"),
-        F.bool_and("passed").alias("_all"),
-    ).select(
-        F.lit(interval).alias("interval"), F.lit("suite").alias("metric"),
+        F.bool_and("passed").alias("_all"), F.grouping_id().alias("_gid"),
+    )
+    is_suite = F.col("_gid") != 0
+    return g.select(
+        F.when(is_suite, F.lit(interval)).otherwise(F.col("interval")).alias("interval"),
+        F.when(is_suite, F.lit("suite")).otherwise(F.col("metric")).alias("metric"),
+        F.lit(season).cast("int").alias("season"), F.lit(aggregation).alias("aggregation"),
         *verdict_columns(F.coalesce("_t", F.lit(0)), F.coalesce("_w", F.lit(0)), threshold)[:4],
         F.coalesce("_all", F.lit(False)).alias("passed"),
     )
-    rows = per_check.unionByName(overall)
-    return rows.select(
-        "interval", "metric", F.lit(season).cast("int").alias("season"), F.lit(aggregation).alias("aggregation"),
-        "total_compared", "within_tolerance_count", "ratio", "threshold", "passed",
-    )
 
 
 def verification_report(bars: DataFrame, season: int, today: dt.date, tolerance: float = 0.0,
