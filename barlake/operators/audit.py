@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.clock import utc_date
 from barlake.functions.numeric import nan_to_null
+from barlake.operators.adjust import DAILY_FACTORS_SQL
 from barlake.operators.replace import delivery_order
 
 
@@ -197,3 +198,13 @@ SELECT symbol, interval, bar_start, CAST(deliveries AS BIGINT) AS deliveries,
        first_close, last_close, first_volume, last_volume
 FROM k WHERE coalesce(cmax <> cmin, false) OR coalesce(vmax <> vmin, false)
 """
+
+# Reference SQL (DuckDB): symbols whose stored daily rows before their latest
+# split were delivered before that split, over the daily series.
+SPLIT_RELOAD_NEEDED_SQL = DAILY_FACTORS_SQL + """,
+last_split AS (SELECT symbol, max(trading_date) AS last_split_date FROM series WHERE stock_splits > 0 GROUP BY symbol)
+SELECT s.symbol, l.last_split_date, CAST(count(*) AS BIGINT) AS rows_to_reload
+FROM series s JOIN last_split l ON s.symbol = l.symbol
+WHERE s.trading_date < l.last_split_date AND CAST(timezone('UTC', s.landed_at) AS DATE) < l.last_split_date
+GROUP BY s.symbol, l.last_split_date
+"""

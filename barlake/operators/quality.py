@@ -438,3 +438,53 @@ FROM (SELECT *, lag(close) OVER (PARTITION BY interval, symbol ORDER BY trading_
       FROM stored WHERE {_SEASON_2026}) s
 GROUP BY interval, symbol
 """
+
+# The daily OHLC check compared with an expected 0.0 per symbol (tolerance 0.0),
+# its verdict at a 0.99 threshold, and its five worst comparisons.
+DAILY_OHLC_COMPARISON_SQL = f"""
+SELECT id AS entity_id, id AS entity_name, value AS ours, 0.0::DOUBLE AS expected, value - 0.0 AS diff,
+       coalesce(abs(value - 0.0) <= 0.0, false) AS within_tolerance, coalesce(sample_size, 0) AS sample_size
+FROM ({OHLC_MONOTONIC_SQL}) c
+WHERE interval = '1d'
+"""
+
+DAILY_OHLC_VERDICT_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS total_compared,
+  CAST(count(*) FILTER (WHERE within_tolerance) AS BIGINT) AS within_tolerance_count,
+  coalesce(CAST(count(*) FILTER (WHERE within_tolerance) AS DOUBLE) / nullif(count(*), 0), 0.0::DOUBLE) AS ratio,
+  0.99::DOUBLE AS threshold,
+  coalesce(CAST(count(*) FILTER (WHERE within_tolerance) AS DOUBLE) / nullif(count(*), 0), 0.0) >= 0.99 AS passed
+FROM ({DAILY_OHLC_COMPARISON_SQL}) c
+"""
+
+DAILY_OHLC_TOP_DELTAS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY abs(diff) DESC, entity_id) AS INTEGER) AS rank,
+       entity_id, ours, expected, diff
+FROM ({DAILY_OHLC_COMPARISON_SQL}) c
+WHERE NOT within_tolerance
+ORDER BY rank
+LIMIT 5
+"""
+
+# Declared column rules over the stored bars of every interval: required columns,
+# inclusive ranges (prices 0 to 1e6, volume 0 to 1e11, dividends 0 to 1000,
+# splits 0 to 100) and the five interval labels.  _ingested_at is stamped by the
+# load and never NULL.
+CHECK_COLUMN_CONTRACTS_SQL = STORED_BARS_SQL + """,
+s AS (SELECT * FROM stored)
+SELECT 'symbol' AS column, 'not_null' AS rule, count(*) FILTER (WHERE symbol IS NULL) AS violations, count(*) AS total FROM s
+UNION ALL SELECT 'bar_start_utc', 'not_null', count(*) FILTER (WHERE start_us IS NULL), count(*) FROM s
+UNION ALL SELECT 'bar_start_et', 'not_null', count(*) FILTER (WHERE start_us IS NULL), count(*) FROM s
+UNION ALL SELECT 'trading_date', 'not_null', count(*) FILTER (WHERE trading_date IS NULL), count(*) FROM s
+UNION ALL SELECT 'open', 'range', count(*) FILTER (WHERE open < 0 OR open > 1e6), count(*) FROM s
+UNION ALL SELECT 'high', 'range', count(*) FILTER (WHERE high < 0 OR high > 1e6), count(*) FROM s
+UNION ALL SELECT 'low', 'range', count(*) FILTER (WHERE low < 0 OR low > 1e6), count(*) FROM s
+UNION ALL SELECT 'close', 'range', count(*) FILTER (WHERE close < 0 OR close > 1e6), count(*) FROM s
+UNION ALL SELECT 'adj_close', 'range', count(*) FILTER (WHERE adj_close < 0 OR adj_close > 1e6), count(*) FROM s
+UNION ALL SELECT 'volume', 'range', count(*) FILTER (WHERE volume < 0 OR volume > 100000000000), count(*) FROM s
+UNION ALL SELECT 'dividends', 'range', count(*) FILTER (WHERE dividends < 0 OR dividends > 1000), count(*) FROM s
+UNION ALL SELECT 'stock_splits', 'range', count(*) FILTER (WHERE stock_splits < 0 OR stock_splits > 100), count(*) FROM s
+UNION ALL SELECT 'interval', 'not_null', count(*) FILTER (WHERE interval IS NULL), count(*) FROM s
+UNION ALL SELECT 'interval', 'values', count(*) FILTER (WHERE interval NOT IN ('1d', '60m', '15m', '5m', '1m')), count(*) FROM s
+UNION ALL SELECT '_ingested_at', 'not_null', 0, count(*) FROM s
+"""

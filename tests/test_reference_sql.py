@@ -27,6 +27,11 @@ CASES = {
     "corporate_action_continuity": (jobs.run_corporate_action_continuity, quality.CORPORATE_ACTION_CONTINUITY_SQL),
     "quarantine_feed_rows": (jobs.run_quarantine_feed_rows, conform.QUARANTINE_FEED_ROWS_SQL),
     "ohlc_monotonic": (jobs.run_ohlc_monotonic, quality.OHLC_MONOTONIC_SQL),
+    "compare_series": (jobs.run_compare_series, quality.DAILY_OHLC_COMPARISON_SQL),
+    "verification_verdict": (jobs.run_verification_verdict, quality.DAILY_OHLC_VERDICT_SQL),
+    "top_deltas": (jobs.run_top_deltas, quality.DAILY_OHLC_TOP_DELTAS_SQL),
+    "check_column_contracts": (jobs.run_check_column_contracts, quality.CHECK_COLUMN_CONTRACTS_SQL),
+    "split_reload_needed": (jobs.run_split_reload_needed, audit.SPLIT_RELOAD_NEEDED_SQL),
     "volume_non_negative": (jobs.run_volume_non_negative, quality.VOLUME_NON_NEGATIVE_SQL),
     "no_future_bars": (jobs.run_no_future_bars, quality.NO_FUTURE_BARS_SQL),
     "trading_day_alignment_daily": (jobs.run_trading_day_alignment_daily, quality.TRADING_DAY_ALIGNMENT_DAILY_SQL),
