@@ -19,6 +19,7 @@ from barlake import schemas
 from barlake.functions.clock import NEW_YORK, minute_of_day
 from barlake.functions.numeric import nan_to_null, share
 from barlake.operators.replace import STORED_BARS_SQL
+from barlake.session import cut_lineage
 
 BAR_METRICS = (
     "ohlc_monotonic",
@@ -247,8 +248,13 @@ def verify_suite(bars: DataFrame, season: int, today: dt.date, tolerance: float
     0.0 and it fails.  The suite passes only if every check does.
     """
     comps = suite_comparisons(bars, season, today, tolerance, metrics, zone)
+    return _suite_verdicts(comps, season, threshold, intervals, metrics)
+
+
+def _suite_verdicts(comps: DataFrame, season: int, threshold: float, intervals: tuple[str, ...],
+                    metrics: tuple[str, ...]) -> DataFrame:
     verdicts = verification_verdict(comps, threshold, ("interval", "metric"))
-    grid = _requested_grid(bars.sparkSession, intervals, metrics)
+    grid = _requested_grid(comps.sparkSession, intervals, metrics)
     per_check = grid.join(verdicts.drop("ratio", "threshold", "passed"), ["interval", "metric"], "left").select(
         "interval", "metric",
         *verdict_columns(F.coalesce("total_compared", F.lit(0)), F.coalesce("within_tolerance_count", F.lit(0)),
@@ -283,11 +289,14 @@ def verification_report(bars: DataFrame, season: int, today: dt.date, tolerance:
                         threshold: float = SUITE_THRESHOLD, k: int = 5,
                         intervals: tuple[str, ...] = schemas.INTERVALS,
                         metrics: tuple[str, ...] = BAR_METRICS, zone: str = NEW_YORK) -> DataFrame:
-    """One JSON record per check of the suite with its settings, counts and worst deltas."""
-    comps = suite_comparisons(bars, season, today, tolerance, metrics, zone)
-    checks = verify_suite(bars, season, today, tolerance, threshold, intervals, metrics, zone).where(
-        F.col("metric") != "suite"
-    )
+    """One JSON record per check of the suite with its settings, counts and worst deltas.
+
+    The per-symbol comparisons feed both the verdicts and the worst deltas.
+    They are small (checks times symbols) but come from an aggregation over
+    all bars, so they are materialised once in the shared checkpoint folder.
+    """
+    comps = cut_lineage(suite_comparisons(bars, season, today, tolerance, metrics, zone))
+    checks = _suite_verdicts(comps, season, threshold, intervals, metrics).where(F.col("metric") != "suite")
     w = Window.partitionBy("interval", "metric").orderBy(F.abs("diff").desc(), F.col("entity_id").asc())
     worst = (
         comps.where(~F.col("within_tolerance"))
