@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake import schemas
+from barlake.functions.dates import weekdays_between
 from barlake.functions.numeric import nan_to_null
 from barlake.operators.universe import spell_holds
 
@@ -61,10 +62,7 @@ def active_symbol_freshness(active: DataFrame, daily: DataFrame, today: dt.date)
         .groupBy("symbol").agg(F.max("trading_date").alias("last_bar_date"))
     )
     j = active.select("symbol").join(last, "symbol", "left")
-    days = F.sequence(F.date_add("last_bar_date", 1), F.lit(today))
-    lag = F.when(F.col("last_bar_date").isNull(), F.lit(None)).when(
-        F.col("last_bar_date") >= F.lit(today), F.lit(0)
-    ).otherwise(F.size(F.filter(days, lambda d: ~F.dayofweek(d).isin(1, 7))))
+    lag = F.when(F.col("last_bar_date").isNotNull(), weekdays_between(F.col("last_bar_date"), F.lit(today)))
     return j.select("symbol", "last_bar_date", lag.cast("long").alias("lag_weekdays"))
 
 

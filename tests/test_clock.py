@@ -60,3 +60,4 @@ def test_minute_of_day_and_utc_date(spark):
     rows = df.select(minute_of_day(F.col("t")).alias("m"), utc_date(F.col("t")).alias("d")).collect()
     assert [r["m"] for r in rows] == [9 * 60 + 15, 16 * 60 + 16, 23 * 60]
     assert [r["d"] for r in rows] == [dt.date(2026, 1, 5), dt.date(2026, 7, 6), dt.date(2026, 7, 7)]
+
