@@ -19,7 +19,6 @@ from barlake import schemas
 from barlake.functions.clock import NEW_YORK, minute_of_day
 from barlake.functions.numeric import nan_to_null, share
 from barlake.operators.replace import STORED_BARS_SQL
-from barlake.session import cut_lineage
 
 BAR_METRICS = (
     "ohlc_monotonic",
@@ -291,34 +290,46 @@ def verification_report(bars: DataFrame, season: int, today: dt.date, tolerance:
                         metrics: tuple[str, ...] = BAR_METRICS, zone: str = NEW_YORK) -> DataFrame:
     """One JSON record per check of the suite with its settings, counts and worst deltas.
 
-    The per-symbol comparisons feed both the verdicts and the worst deltas.
-    They are small (checks times symbols) but come from an aggregation over
-    all bars, so they are materialised once in the shared checkpoint folder.
+    The per-symbol comparisons are read once: a window per check gives its
+    counts and ranks the out-of-tolerance comparisons, and an aggregate per
+    check keeps the counts and the ``k`` worst.  Requested checks without
+    comparisons still get a (failing) record.
     """
-    comps = cut_lineage(suite_comparisons(bars, season, today, tolerance, metrics, zone))
-    checks = _suite_verdicts(comps, season, threshold, intervals, metrics).where(F.col("metric") != "suite")
-    w = Window.partitionBy("interval", "metric").orderBy(F.abs("diff").desc(), F.col("entity_id").asc())
-    worst = (
-        comps.where(~F.col("within_tolerance"))
-        .withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") <= k)
-        .groupBy("interval", "metric")
-        .agg(F.sort_array(F.collect_list(F.struct(
-            "_rank", "entity_id", "ours", "expected", "diff"))).alias("_worst"))
+    comps = suite_comparisons(bars, season, today, tolerance, metrics, zone)
+    check = ["interval", "metric"]
+    whole = Window.partitionBy(*check)
+    worst_first = Window.partitionBy(*check).orderBy(
+        F.col("within_tolerance").asc(), F.abs("diff").desc(), F.col("entity_id").asc()
+    )
+    ranked = comps.select(
+        *check, "entity_id", "ours", "expected", "diff", "within_tolerance",
+        F.count(F.lit(1)).over(whole).alias("_total"),
+        F.count_if(F.col("within_tolerance")).over(whole).alias("_within"),
+        F.row_number().over(worst_first).alias("_rank"),
+    ).where(F.col("_rank") <= k)
+    is_delta = ~F.col("within_tolerance")
+    per_check = ranked.groupBy(*check).agg(
+        F.first("_total").alias("_total"), F.first("_within").alias("_within"),
+        F.sort_array(F.collect_list(F.when(is_delta, F.struct(
+            "_rank", "entity_id", "ours", "expected", "diff")))).alias("_worst"),
+    )
+    grid = _requested_grid(comps.sparkSession, intervals, metrics)
+    checks = grid.join(per_check, check, "left").select(
+        *check, "_worst",
+        *verdict_columns(F.coalesce("_total", F.lit(0)), F.coalesce("_within", F.lit(0)), threshold),
     )
     deltas = F.transform(
-        F.coalesce("_worst", F.array().cast(worst.schema["_worst"].dataType)),
+        F.coalesce("_worst", F.array().cast(per_check.schema["_worst"].dataType)),
         lambda x: F.struct(x["entity_id"].alias("entity_id"), x["ours"].alias("ours"),
                            x["expected"].alias("expected"), x["diff"].alias("diff")),
     )
     record = F.struct(
-        F.col("metric"), F.col("interval"), F.col("season"), F.col("aggregation"),
-        F.lit("internal").alias("source"), F.lit(float(tolerance)).alias("tolerance"), F.col("threshold"),
+        F.col("metric"), F.col("interval"), F.lit(season).cast("int").alias("season"),
+        F.lit("symbol").alias("aggregation"), F.lit("internal").alias("source"),
+        F.lit(float(tolerance)).alias("tolerance"), F.col("threshold"),
         "total_compared", "within_tolerance_count", "ratio", "passed", deltas.alias("deltas"),
     )
-    return checks.join(worst, ["interval", "metric"], "left").select(
-        "interval", "metric", F.to_json(record).alias("report")
-    )
+    return checks.select(*check, F.to_json(record).alias("report"))
 
 
 def check_column_contracts(df: DataFrame, specs: tuple[schemas.ColumnSpec, ...] = schemas.BAR_SPECS) -> DataFrame:
