@@ -174,7 +174,9 @@ def adjusted_close_agreement(series: DataFrame, tolerance: float = 0.01) -> Data
 
 
 # Reference SQL (DuckDB, over tables named bar_feed and deliveries): the daily
-# series and both factors, computed with the frame that starts one row later.
+# series and both factors.  Each factor multiplies the strictly later rows from
+# the latest day backwards, the same order as the job, so the values agree to
+# the last bit.
 # Where one delivery carries differing rows for a day, the series keeps the
 # greatest values; the job keeps the last appended (its place in the file).
 DAILY_FACTORS_SQL = STORED_BARS_SQL + """,
@@ -198,10 +200,10 @@ multipliers AS (
 ),
 factors AS (
   SELECT *,
-    coalesce(product(split_m) OVER later, 1.0::DOUBLE) AS cum_split_factor,
-    coalesce(product(div_m) OVER later, 1.0::DOUBLE) AS cum_div_factor
+    coalesce(list_reduce(list(split_m) OVER later, lambda a, b: a * b), 1.0::DOUBLE) AS cum_split_factor,
+    coalesce(list_reduce(list(div_m) OVER later, lambda a, b: a * b), 1.0::DOUBLE) AS cum_div_factor
   FROM multipliers
-  WINDOW later AS (PARTITION BY symbol ORDER BY trading_date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+  WINDOW later AS (PARTITION BY symbol ORDER BY trading_date DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
 """
 
