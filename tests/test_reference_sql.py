@@ -43,10 +43,10 @@ TABLES = ("bar_feed", "deliveries", "load_attempts", "index_pages")
 
 
 def _norm(v):
+    # NaN and NULL both mean missing; every other value must match exactly,
+    # floats included, since the SQL repeats the job's arithmetic in order.
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return None
-    if isinstance(v, float):
-        return round(v, 9)
     return v
 
 
