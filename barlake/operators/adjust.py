@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake import schemas
 from barlake.functions.numeric import nan_to_null, share
 from barlake.operators.replace import STORED_BARS_SQL
 
@@ -113,17 +114,23 @@ def total_return_factor(series: DataFrame) -> DataFrame:
                       "cum_div_factor", "adj_close_tr")
 
 
-def adjusted_intraday(intraday: DataFrame, daily_adjusted: DataFrame) -> DataFrame:
+def adjusted_intraday(intraday: DataFrame, daily_adjusted: DataFrame,
+                      intervals: tuple[str, ...] = schemas.INTRADAY_INTERVALS) -> DataFrame:
     """Intraday bars with their day's factors; no daily row means factors of 1.0.
 
-    An equi-join on ``(symbol, trading_date)``: the daily side has one row
-    per key, so every intraday bar matches at most once.
+    An equi-join on ``(interval, symbol, trading_date)``: the daily factors
+    (one row per symbol and day) are repeated for each of ``intervals``, the
+    interval labels the intraday bars may carry.  Intraday bars, by far the
+    larger side, usually arrive hash-partitioned on exactly those columns
+    (from the window replace), so only the small factor side is shuffled.
+    Every intraday bar matches at most once.
     """
+    labels = F.array(*[F.lit(i) for i in intervals])
     factors = daily_adjusted.select(
-        "symbol", "trading_date",
+        F.explode(labels).alias("interval"), "symbol", "trading_date",
         F.col("cum_split_factor").alias("_sf"), F.col("cum_div_factor").alias("_df"),
     )
-    joined = intraday.select(*INTRADAY_BAR_COLUMNS).join(factors, ["symbol", "trading_date"], "left")
+    joined = intraday.select(*INTRADAY_BAR_COLUMNS).join(factors, ["interval", "symbol", "trading_date"], "left")
     sf = F.coalesce("_sf", F.lit(1.0))
     dvf = F.coalesce("_df", F.lit(1.0))
     close = nan_to_null("close")

@@ -65,3 +65,10 @@ def test_stored_bars_do_not_depend_on_partitioning(spark, small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_intraday_bars_keep_their_partitioning_for_the_factor_join(spark, small):
+    plan = _plan(jobs.run_adjusted_intraday(spark, small))
+    # Only the daily factors are shuffled to meet the bars; the bars are not re-keyed.
+    assert not re.search(r"Exchange hashpartitioning\(symbol#\d+, trading_date#\d+,", plan)
+    assert re.search(r"Exchange hashpartitioning\(interval#\d+, symbol#\d+, trading_date#\d+,", plan)
