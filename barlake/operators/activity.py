@@ -12,6 +12,7 @@ from barlake import schemas
 from barlake.functions.dates import weekdays_between
 from barlake.functions.numeric import nan_to_null
 from barlake.operators.universe import spell_holds
+from barlake.session import broadcast_if_small
 
 
 def union_intervals(tables: Iterable[DataFrame]) -> DataFrame:
@@ -47,7 +48,9 @@ def group_activity(daily: DataFrame, dim: DataFrame, level: str) -> DataFrame:
     """
     if level not in ("sector", "industry"):
         raise ValueError("level must be 'sector' or 'industry'")
-    attrs = symbol_attributes(dim).select("symbol", level)
+    # One row per symbol: broadcast when within the checked bound, so the bars
+    # are not shuffled by symbol (a hot symbol would land in one task).
+    attrs = broadcast_if_small(symbol_attributes(dim).select("symbol", level))
     joined = daily.select("symbol", "trading_date", "volume").join(attrs, "symbol", "left")
     return joined.groupBy(level, "trading_date").agg(
         F.count_distinct("symbol").cast("long").alias("symbols"),
@@ -68,7 +71,7 @@ def active_symbol_freshness(active: DataFrame, daily: DataFrame, today: dt.date)
 
 def bars_outside_universe(bars: DataFrame, dim: DataFrame) -> DataFrame:
     """Per symbol and interval, stored bars whose symbol has no dimension row at all."""
-    known = dim.select("symbol").distinct()
+    known = broadcast_if_small(dim.select("symbol").distinct())
     return bars.join(known, "symbol", "left_anti").groupBy("symbol", "interval").agg(
         F.count(F.lit(1)).cast("long").alias("bars"),
         F.min("trading_date").alias("first_date"),
