@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.clock import utc_date
+from barlake.session import broadcast_if_small
 
 SPELL_SOURCE = "index_page"
 
@@ -180,15 +181,15 @@ def members_as_of(spells: DataFrame, as_of: dt.date | Column) -> DataFrame:
 def while_member(rows: DataFrame, spells: DataFrame, date_col: str = "trading_date") -> DataFrame:
     """Rows whose symbol had a spell holding on the row's date; each row kept once.
 
-    A left-semi join on ``symbol`` with the spell condition; Spark builds
-    its hash side from the spells, which adaptive execution broadcasts when
-    they are small.
+    A left-semi join on ``symbol`` with the spell condition.  The spells
+    (a few per member or former member) are broadcast when within the
+    checked bound, so the rows are not shuffled by symbol.
     """
-    s = spells.select(
+    s = broadcast_if_small(spells.select(
         F.col("symbol").alias("_s_symbol"),
         F.col("date_added").alias("_s_added"),
         F.col("date_removed").alias("_s_removed"),
-    )
+    ))
     d = rows[date_col]
     cond = (
         (rows["symbol"] == s["_s_symbol"])
