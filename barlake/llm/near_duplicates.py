@@ -35,11 +35,12 @@ SHINGLE_WORDS = 5
 # Similarity bound as a ratio of whole numbers, so that the comparison is exact.
 SIMILAR, OF = 75, 100
 CHUNKS, CHUNK_SLOTS = 16, 4
-# More slots than the index uses; all of them, a byte each, tell apart pairs that meet under a key.
-SLOTS = 128
-# Slots of 128 in which a pair may differ: 32 on average at the bound, and 4.4 standard deviations.
-MAX_DIFFERING = 53
-WORDS_PER_SIGNATURE = SLOTS // 8
+# More slots than the index uses; all of them, four bits each, tell apart pairs that meet under a key.
+SLOTS, SLOT_BITS = 128, 4
+# Slots of 128 in which a pair may differ: 30 on average at the bound, and 4.4 standard deviations.
+MAX_DIFFERING = 51
+# Documents in a tile when candidate pairs are compared on their full sets.
+TILE_DOCS = 2048
 FEATURES = "doc_id long, n_shingles long, set_hi long, set_lo long, signature array<long>, keys array<long>"
 
 
@@ -76,8 +77,8 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             turn = np.array([1, 3, 5, 7], np.uint64)
             terms = mix(chunks * turn)
             keys = mix(terms.sum(2, dtype=np.uint64)[:, :, None] - terms + place).reshape(len(full), -1).view(np.int64)
-            small = (mix(slots) >> np.uint64(56)).astype(np.uint8)
-            small = np.ascontiguousarray(small).view(np.int64)
+            bits = (mix(slots)[:, None, :] >> np.arange(SLOT_BITS, dtype=np.uint64)[:, None]) & np.uint64(1)
+            small = np.packbits(bits.astype(np.uint8), axis=2).reshape(len(full), -1).view(np.int64)
             none = np.ones(batch.num_rows, bool)
             none[full] = False
 
@@ -106,39 +107,42 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), raw], ["doc_id", "shingles"])
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = np.zeros(batch.num_rows, bool)
-        for i, (a, b) in enumerate(zip(batch.column("u_set"), batch.column("v_set"), strict=True)):
-            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            keep[i] = OF * shared >= SIMILAR * (len(a) + len(b) - shared)
-        yield pa.RecordBatch.from_arrays([batch.column("u"), batch.column("v")], ["u", "v"]).filter(pa.array(keep))
+def _confirm(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+    """The pairs whose full sets are similar enough; ``sets`` holds both sides of all pairs."""
+    known = {i: np.frombuffer(s.as_buffer(), np.uint64) for i, s in zip(sets["doc_id"].to_pylist(), sets["shingles"], strict=True)}
+    keep = np.zeros(len(pairs), bool)
+    for i, (u, v) in enumerate(zip(pairs["u"].to_pylist(), pairs["v"].to_pylist(), strict=True)):
+        a, b = known[u], known[v]
+        shared = len(np.intersect1d(a, b, assume_unique=True))
+        keep[i] = OF * shared >= SIMILAR * (len(a) + len(b) - shared)
+    return pairs.select(["u", "v"]).filter(pa.array(keep))
 
 
 def differing_slots(a: str, b: str) -> Column:
-    """In how many slots two signatures (arrays of longs, a byte for each slot) differ."""
-    parts = []
-    for k in range(WORDS_PER_SIGNATURE):
-        x = F.col(a)[k].bitwiseXOR(F.col(b)[k])
-        for step in (4, 2, 1):  # gathers the bits of each byte in its lowest one
-            x = x.bitwiseOR(F.shiftrightunsigned(x, step))
-        parts.append(F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101))))
-    total = parts[0]
-    for part in parts[1:]:
-        total = total + part
+    """In how many slots two signatures differ; they hold the first bit of all slots, then the second, and so on."""
+    words = SLOTS // 64
+    total = F.lit(0)
+    for word in range(words):
+        differ = F.lit(0).cast("long")
+        for bit in range(SLOT_BITS):
+            at = bit * words + word
+            differ = differ.bitwiseOR(F.col(a)[at].bitwiseXOR(F.col(b)[at]))
+        total = total + F.bit_count(differ)
     return total
 
 
-def _may_link(n_u: str, n_v: str) -> Column:
-    """Whether sets of these sizes can be similar enough at all."""
-    return F.lit(OF) * F.least(n_u, n_v) >= F.lit(SIMILAR) * F.greatest(n_u, n_v)
+def _confirmed(pairs: DataFrame, sets: DataFrame, tiles: int) -> DataFrame:
+    """Compare pairs on their full sets, tile by tile.
 
-
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    one = sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("u_set"))
-    two = sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("v_set"))
-    return cut_lineage(pairs.select("u", "v").join(one, "u").join(two, "v").mapInArrow(_confirm, "u long, v long"))
+    Documents are dealt into ``tiles``, and pairs into the tile of each side.  A set travels once
+    to each pair of tiles that needs it, however many partners it has there.
+    """
+    tile = [F.pmod(F.xxhash64(side), F.lit(tiles)).alias(f"{side}_tile") for side in ("u", "v")]
+    pairs = cut_lineage(pairs.select("u", "v", *tile))
+    at = ["u_tile", "v_tile"]
+    sides = pairs.select(*at, F.explode(F.array("u", "v")).alias("doc_id")).distinct().toDF("a", "b", "doc_id")
+    needed = sides.join(sets, "doc_id")
+    return cut_lineage(pairs.groupBy(*at).cogroup(needed.groupBy("a", "b")).applyInArrow(_confirm, "u long, v long"))
 
 
 def _rare_shingle_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -149,19 +153,30 @@ def _rare_shingle_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     """
     n = F.length("shingles") / 8
     split = F.expr("transform(sequence(1, cast(length(shingles) / 8 as int)), i -> substring(shingles, 8 * i - 7, 8))")
-    rows = members.join(sets, "doc_id").select("doc_id", "component", n.cast("long").alias("n"), F.explode(split).alias("shingle"))
+    rows = members.select("doc_id").join(sets, "doc_id").select("doc_id", n.cast("long").alias("n"), F.explode(split).alias("shingle"))
     # Shingles that one member alone holds can't meet, but they take their places in the order.
     common = rows.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = rows.join(common, "shingle").select("doc_id", "component", "n", F.struct("holders", "shingle").alias("s"))
-    prefix = shared.groupBy("doc_id", "component", "n").agg(F.sort_array(F.collect_list("s")).alias("s")).select(
-        "doc_id", "component", "n",
+    shared = rows.join(common, "shingle").select("doc_id", "n", F.struct("holders", "shingle").alias("s"))
+    prefix = shared.groupBy("doc_id", "n").agg(F.sort_array(F.collect_list("s")).alias("s")).select(
+        "doc_id",
         F.explode(F.expr(f"slice(s, 1, cast(greatest(0, n - ceil({SIMILAR} * n / {OF}) + 1 - (n - size(s))) as int))")).alias("s"))
-    a = prefix.select("s", F.col("doc_id").alias("u"), F.col("component").alias("cu"), F.col("n").alias("nu"))
-    b = prefix.select("s", F.col("doc_id").alias("v"), F.col("component").alias("cv"), F.col("n").alias("nv"))
-    return a.join(b, "s").where((F.col("cu") < F.col("cv")) & _may_link("nu", "nv")).select("u", "v")
+    return _pairs_apart(prefix.join(members, "doc_id"), "s")
+
+
+def _close(n_u: str, n_v: str, s_u: str, s_v: str) -> Column:
+    """Whether sizes and signatures allow the wanted similarity."""
+    possible = F.lit(OF) * F.least(n_u, n_v) >= F.lit(SIMILAR) * F.greatest(n_u, n_v)
+    return possible & (differing_slots(s_u, s_v) <= MAX_DIFFERING)
+
+
+def _pairs_apart(filed: DataFrame, key: str) -> DataFrame:
+    """Close pairs of different components that share a key."""
+    a = filed.select(key, F.col("doc_id").alias("u"), F.col("component").alias("cu"), F.col("n_shingles").alias("nu"), F.col("signature").alias("su"))
+    b = filed.select(key, F.col("doc_id").alias("v"), F.col("component").alias("cv"), F.col("n_shingles").alias("nv"), F.col("signature").alias("sv"))
+    return a.join(b, key).where((F.col("cu") < F.col("cv")) & _close("nu", "nv", "su", "sv")).select("u", "v")
 
 
-def near_duplicate_links(features: DataFrame, docs: DataFrame, pair_limit: int = 200) -> DataFrame:
+def near_duplicate_links(features: DataFrame, docs: DataFrame, pair_limit: int = 500) -> DataFrame:
     """Confirmed links (``u``, ``v``) that connect all near-duplicates among documents with different sets.
 
     ``features`` has one row per distinct set; ``docs`` has the texts.  Pairs that other links
@@ -174,28 +189,26 @@ def near_duplicate_links(features: DataFrame, docs: DataFrame, pair_limit: int =
     brief = features.select("doc_id", "n_shingles", "signature")
     a = brief.toDF("u", "nu", "su")
     b = brief.toDF("v", "nv", "sv")
-    close = _may_link("nu", "nv") & (differing_slots("su", "sv") <= MAX_DIFFERING)
 
     stars = filed.where("doc_id <> hub").select(F.col("hub").alias("u"), F.col("doc_id").alias("v")).distinct()
-    stars = cut_lineage(stars.join(b, "v").join(a, "u").where(close).select("u", "v"))
-    wanted = broadcast_if_small(filed.select("doc_id").distinct())
+    stars = stars.join(b, "v").join(a, "u").where(_close("nu", "nv", "su", "sv")).select("u", "v")
+    wanted = filed.select("doc_id").distinct()
+    tiles = wanted.count() // TILE_DOCS + 1
+    wanted = broadcast_if_small(wanted)
     sets = cut_lineage(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"))
-    links = _confirmed(stars, sets)
+    links = _confirmed(stars, sets, tiles)
 
     joined = connected_components(links).withColumnRenamed("node", "doc_id")
     filed = filed.join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     apart = filed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     filed = cut_lineage(filed.join(apart, "key", "left_semi").join(brief, "doc_id"))
-    few = filed.where(F.col("members") <= pair_limit)
-    a = few.select("key", F.col("doc_id").alias("u"), F.col("component").alias("cu"), F.col("n_shingles").alias("nu"), F.col("signature").alias("su"))
-    b = few.select("key", F.col("doc_id").alias("v"), F.col("component").alias("cv"), F.col("n_shingles").alias("nv"), F.col("signature").alias("sv"))
-    pairs = a.join(b, "key").where((F.col("cu") < F.col("cv")) & close).select("u", "v")
-    many = filed.where(F.col("members") > pair_limit).select("doc_id", "component").distinct()
+    pairs = _pairs_apart(filed.where(F.col("members") <= pair_limit), "key")
+    many = filed.where(F.col("members") > pair_limit).select("doc_id", "component", "n_shingles", "signature").distinct()
     pairs = pairs.unionByName(_rare_shingle_pairs(many, sets)).distinct()
-    return links.unionByName(_confirmed(pairs, sets))
+    return links.unionByName(_confirmed(pairs, sets, tiles))
 
 
-def near_duplicates(docs: DataFrame, pair_limit: int = 200) -> DataFrame:
+def near_duplicates(docs: DataFrame, pair_limit: int = 500) -> DataFrame:
     """Group near-duplicate documents.
 
     ``docs`` needs ``doc_id`` (long) and ``text``.  Returns a row per document: ``doc_id``,

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.decontamination import benchmark_overlaps
+from barlake.llm.language_model import count_words, score_texts, train_language_model
 from barlake.llm.lines import drop_repeated_lines
 from barlake.llm.near_duplicates import near_duplicates
 from barlake.llm.nearest import top_matches
@@ -72,6 +73,18 @@ def run_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def run_language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learned from all folds of seven but one."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold(F.col("doc_id"), 7) == 2, F.lit(False))
+    training = docs.where(~held_out)
+    counts = count_words(training)
+    model = train_language_model(training, counts, piece_model())
+    return score_texts(docs, model, counts).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 or more words that several documents share."""
     return repeated_passages(table(spark, folder, "documents"))
