@@ -46,8 +46,19 @@ def window_seeds(words: np.ndarray) -> Iterator[np.ndarray]:
         yield out * np.uint64(0x9E3779B97F4A7C15)
 
 
-def _bit(seeds: np.ndarray) -> np.ndarray:
-    return (seeds >> np.uint64(64 - TABLE_BITS.bit_length() + 1)).astype(np.int64)
+def _shifts() -> tuple[int, ...]:
+    """Where in a seed its three table places stand: at the top, in the middle and at the bottom."""
+    width = TABLE_BITS.bit_length() - 1
+    return 64 - width, 64 - 2 * width, 0
+
+
+def _may_hold(table: np.ndarray, seeds: np.ndarray, usable: np.ndarray) -> np.ndarray:
+    """Which of the ``usable`` seeds have all their bits set in the table."""
+    mask = np.uint64(TABLE_BITS - 1)
+    at = np.flatnonzero(usable)
+    for shift in _shifts():
+        at = at[table[((seeds[at] >> np.uint64(shift)) & mask).astype(np.int64)]]
+    return at
 
 
 def _windows(lengths: tuple[int, ...], shared=None):
@@ -60,7 +71,7 @@ def _windows(lengths: tuple[int, ...], shared=None):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = None if shared is None else np.unpackbits(np.frombuffer(shared.value, np.uint8), bitorder="little").view(bool)
         for whole in batches:
-            for batch in row_slices(whole, "text", 2 << 20):
+            for batch in row_slices(whole, "text"):
                 data, starts = byte_rows(batch.column("text"))
                 words, _, row_words = hash_words(data, starts)
                 ids, places, contents, seeds = [], [], [], []
@@ -69,7 +80,7 @@ def _windows(lengths: tuple[int, ...], shared=None):
                     inside = np.arange(len(words) - WINDOW + 1) + WINDOW <= ends[:len(words) - WINDOW + 1]
                     found = []
                     for values in window_seeds(words):
-                        at = np.flatnonzero(inside if table is None else inside & table[_bit(values)])
+                        at = np.flatnonzero(inside) if table is None else _may_hold(table, values, inside)
                         found.append((at, values[at]))
                     at = np.concatenate([f[0] for f in found])
                     order = np.argsort(at, kind="stable")
@@ -80,9 +91,11 @@ def _windows(lengths: tuple[int, ...], shared=None):
                     contents.extend(words[i:i + WINDOW].view(np.int64) for i in at)
                 for length in lengths:
                     runs, at, _ = hash_runs(words, row_words, length, short=False)
-                    keep = np.ones(len(at), bool) if table is None else table[_bit(runs)]
                     if table is None:
-                        keep &= np.isin(at, row_words[:-1]) & (at + length == ends[at])
+                        keep = np.isin(at, row_words[:-1]) & (at + length == ends[at])
+                    else:
+                        keep = np.zeros(len(at), bool)
+                        keep[_may_hold(table, runs, np.ones(len(at), bool))] = True
                     places.extend(at[keep])
                     seeds.extend(np.split(runs[keep].view(np.int64), np.arange(1, keep.sum())) if keep.any() else [])
                     contents.extend(words[i:i + length].view(np.int64) for i in at[keep])
@@ -98,8 +111,8 @@ def _windows(lengths: tuple[int, ...], shared=None):
 
 def _bit_table(seeds: DataFrame) -> bytes:
     """The fixed-size table with the bits of all seeds set, built as at most one row per 64 bits."""
-    bit = F.shiftrightunsigned("seed", 64 - TABLE_BITS.bit_length() + 1)
-    rows = seeds.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("block")).agg(
+    places = F.array(*[F.shiftrightunsigned("seed", shift).bitwiseAND(F.lit(TABLE_BITS - 1)) for shift in _shifts()])
+    rows = seeds.select(F.explode(places).alias("bit")).groupBy(F.shiftright("bit", 6).alias("block")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits"))
     found = rows.toArrow()
     table = np.zeros(TABLE_BITS // 64, np.int64)

@@ -134,7 +134,7 @@ class LanguageModel:
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in row_slices(whole, "text", 32 << 20):
+        for batch in row_slices(whole, "text", 8 << 20):
             words, _, _ = hash_words(*byte_rows(batch.column("text")))
             distinct, count = np.unique(words, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(np.append(distinct, np.uint64(END_WORD)).view(np.int64)),
@@ -148,7 +148,7 @@ def _learn(pieces: bytes, classes: np.ndarray, start: Parameters):
         speller, trainer, turn = Speller(pieces), Trainer(start, 0.001), 0
         counts = np.zeros(speller.size)
         for whole in batches:
-            for batch in row_slices(whole, "text", 4 << 20):
+            for batch in row_slices(whole, "text"):
                 _, row_starts, ids, word_starts = speller.spell(batch.column("text"))
                 counts += np.bincount(ids, minlength=speller.size)
                 _train(trainer, classes[ids], word_starts[row_starts], WINDOW_SHARE, turn)
@@ -195,7 +195,7 @@ def _score(shared):
         m = shared.value
         speller, unit = Speller(m.pieces), m.train_tokens + m.vocabulary + 1
         for whole in batches:
-            for batch in row_slices(whole, "text", 4 << 20):
+            for batch in row_slices(whole, "text"):
                 words, row_starts, ids, word_starts = speller.spell(batch.column("text"))
                 classes, starts = m.classes[ids], word_starts[row_starts]
                 index, _, scored = windows(starts)

@@ -2,7 +2,8 @@
 
 An Aho-Corasick automaton over the pieces reads a word once.  At each character it lists the
 pieces that end there, longest first, and each is tried as the last piece of the best
-segmentation so far.  What "best" means depends on the vocabulary:
+segmentation so far.  New words are read in alphabetical order, so that each goes on from what it
+has in common with the one before.  What "best" means depends on the vocabulary:
 
 * ``unigram``: the highest sum of piece scores.
 * ``bpe``: the segmentation that merging in score order gives.  Its pieces are those whose
@@ -17,19 +18,23 @@ import re
 from collections.abc import Iterator
 from itertools import chain
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.words import row_slices
 
 SPACE = "▁"  # stands for a space within pieces
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 # A word with the spaces before it; no piece has a space after another character.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CACHED_WORDS, CACHED_LENGTH, CACHED_PAIRS = 500_000, 64, 500_000
+CACHED_WORDS, CACHED_PAIRS = 300_000, 200_000
+# Bytes of text whose words are looked up together.
+SLICE_BYTES = 2 << 20
+# Merging step by step takes quadratic time; longer words after several spaces are segmented as others.
+MERGED_CHARS = 200
 
 
 class Pieces:
@@ -41,7 +46,6 @@ class Pieces:
         source = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.kind, self.scores, self.ids, self.bytes = kind, {}, {}, {}
         self.outputs = [b""] * source.get_piece_size()
-        self.automaton = ahocorasick.Automaton()
         for i in range(source.get_piece_size()):
             piece = source.id_to_piece(i)
             if source.is_byte(i):
@@ -50,10 +54,12 @@ class Pieces:
             elif not (source.is_control(i) or source.is_unknown(i) or source.is_unused(i)):
                 self.scores[piece], self.ids[piece] = source.get_score(i), i
                 self.outputs[i] = piece.replace(SPACE, " ").encode()
-                self.automaton.add_word(piece, piece)
         if len(self.bytes) < 256:
             raise ValueError("the vocabulary has no pieces for single bytes, so some texts could not be decoded")
-        self.automaton.make_automaton()
+        # States of the automaton: every start of a piece.  Links are worked out when first followed.
+        self.states = {piece[:i] for piece in self.scores for i in range(len(piece) + 1)}
+        self.links: dict[tuple[str, str], str] = {}
+        self.ending: dict[str, list[str]] = {}
         self.unknown = min(self.scores.values()) - 10
         self.made_of: dict[str, tuple[str, str] | None] = {}
         self.beside: dict[tuple[str, str], bool] = {}
@@ -105,94 +111,130 @@ class Pieces:
                 right_until, piece = right, self.halves(piece)[0]
         return True
 
-    def segment(self, word: str) -> list[str]:
-        """The pieces of a word; a character without a piece stands for itself."""
-        last = [""] * (len(word) + 1)
-        total = [0.0] + [float("-inf")] * len(word)
-        merging, beside, scores = self.kind == "bpe", self.beside, self.scores
-        unknown = [i for i, c in enumerate(word) if c not in scores]
-        done = 0
-
-        def step_over(end: int) -> None:
-            """Let the characters without a piece before ``end`` stand for themselves."""
-            nonlocal done
-            while done < len(unknown) and unknown[done] < end:
-                i = unknown[done]
-                if total[i] + self.unknown > total[i + 1]:
-                    last[i + 1], total[i + 1] = word[i], total[i] + self.unknown
-                done += 1
-
-        for end, piece in self.automaton.iter(word):
-            if unknown:
-                step_over(end)
-            start = end + 1 - len(piece)
-            if merging:
-                if not last[end + 1]:
-                    pair = (last[start], piece)
-                    fits = beside.get(pair)
-                    if fits is None:
-                        if len(beside) >= CACHED_PAIRS:
-                            beside.clear()
-                        fits = beside[pair] = self.fits(*pair)
-                    if fits:
-                        last[end + 1], total[end + 1] = piece, 0.0
-            elif total[start] + scores[piece] > total[end + 1]:
-                last[end + 1], total[end + 1] = piece, total[start] + scores[piece]
-        step_over(len(word))
-        out, end = [], len(word)
-        while end:
-            out.append(last[end])
-            end -= len(last[end])
-        return out[::-1]
-
-    def word_ids(self, word: str) -> tuple[int, ...]:
-        known = self.words.get(word)
-        if known is None:
-            # Longer runs of spaces tie in score, which only merging itself resolves.
-            parts = self.merged(word) if self.kind == "bpe" and word.startswith(SPACE * 2) and len(word) <= CACHED_LENGTH else self.segment(word)
-            known = tuple(chain.from_iterable([self.ids[p]] if p in self.ids else [self.bytes[b] for b in p.encode()] for p in parts))
-            if len(word) <= CACHED_LENGTH:
-                if len(self.words) >= CACHED_WORDS:
-                    self.words.clear()
-                self.words[word] = known
-        return known
+    def follow(self, state: str, char: str) -> str:
+        """The longest end of what was read, ``char`` included, that starts a piece."""
+        end = state + char
+        while end not in self.states:
+            end = end[1:]
+        self.links[state, char] = end
+        if end not in self.ending:
+            self.ending[end] = [end[i:] for i in range(len(end)) if end[i:] in self.scores]
+        return end
+
+    def segment(self, words: list[str]) -> Iterator[list[str]]:
+        """The pieces of each of the sorted ``words``; a character without a piece stands for itself."""
+        merging, beside, scores, links, ending = self.kind == "bpe", self.beside, self.scores, self.links, self.ending
+        before, states, last, total = "", [""], [""], [0.0]
+        for word in words:
+            same, most = 0, min(len(word), len(before))
+            while same < most and word[same] == before[same]:
+                same += 1
+            del states[same + 1:], last[same + 1:], total[same + 1:]
+            before, state = word, states[same]
+            for i in range(same, len(word)):
+                char = word[i]
+                step = (state, char)
+                state = links[step] if step in links else self.follow(*step)
+                states.append(state)
+                best, top = char, total[i] + self.unknown
+                for piece in ending[state]:
+                    start = i + 1 - len(piece)
+                    if merging:
+                        pair = (last[start], piece)
+                        fits = beside.get(pair)
+                        if fits is None:
+                            if len(beside) >= CACHED_PAIRS:
+                                beside.clear()
+                            fits = beside[pair] = self.fits(*pair)
+                        if fits:
+                            best = piece
+                            break
+                    elif total[start] + scores[piece] > top:
+                        best, top = piece, total[start] + scores[piece]
+                last.append(best)
+                total.append(top)
+            out, end = [], len(word)
+            while end:
+                out.append(last[end])
+                end -= len(last[end])
+            yield out[::-1]
+
+    def learn_words(self, words: set[str]) -> None:
+        """Work out the ids of the words that aren't known yet."""
+        if len(self.words) >= CACHED_WORDS:
+            self.words.clear()
+        # Longer runs of spaces tie in score, which only merging itself resolves.
+        tied = {w for w in words if w.startswith(SPACE * 2) and len(w) <= MERGED_CHARS} if self.kind == "bpe" else set()
+        new = sorted(words.difference(self.words, tied))
+        found = chain(zip(new, self.segment(new), strict=True), ((w, self.merged(w)) for w in tied.difference(self.words)))
+        for word, parts in found:
+            self.words[word] = tuple(chain.from_iterable(
+                (self.ids[p],) if p in self.ids else [self.bytes[b] for b in p.encode()] for p in parts))
+
+    def encode_all(self, texts: list[str]) -> list[list[int]]:
+        """Piece ids of each text.  The character that stands for a space in pieces is spelled in bytes."""
+        spelled = [self.bytes[b] for b in SPACE.encode()]
+        parts = [[WORD.findall(part.replace(" ", SPACE)) for part in (" " + text).split(SPACE)] if text else [] for text in texts]
+        self.learn_words(set(chain.from_iterable(chain.from_iterable(parts))))
+        out = []
+        for text in parts:
+            ids: list[int] = []
+            for i, part in enumerate(text):
+                if i:
+                    ids.extend(spelled)
+                ids.extend(chain.from_iterable(map(self.words.__getitem__, part)))
+            out.append(ids)
+        return out
 
     def encode(self, text: str) -> list[int]:
-        """Piece ids of a text.  The character that stands for a space in pieces is spelled in bytes."""
-        if not text:
-            return []
-        out: list[int] = []
-        for i, part in enumerate((" " + text).split(SPACE)):
-            if i:
-                out.extend(self.bytes[b] for b in SPACE.encode())
-            out.extend(chain.from_iterable(map(self.word_ids, WORD.findall(part.replace(" ", SPACE)))))
-        return out
+        return self.encode_all([text])[0]
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``ids`` came from."""
         return b"".join(map(self.outputs.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-def encode_pieces(docs: DataFrame, model: bytes, kind: str = "bpe") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, kind: str = "bpe", decoded: str | None = None) -> DataFrame:
     """Add ``piece_ids`` (array of int) to documents, from their whole ``text``.
 
-    A null text gets null, an empty one an empty array.  Columns of that name are replaced.
+    With ``decoded``, the column of that name gets the text that the ids decode to.  A null text
+    gives nulls, an empty one an empty array.  Columns with these names are replaced.
     """
-    return _added(docs, "text", "piece_ids", "array<int>", model, kind, Pieces.encode, pa.list_(pa.int32()))
+
+    def both(pieces: Pieces, texts: list[str]) -> pa.Array:
+        ids = pieces.encode_all(texts)
+        back = [pieces.decode(i) for i in ids] if decoded else [None] * len(ids)
+        return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(back, pa.string())], ["ids", "text"])
+
+    new = _converter(docs, model, kind, both, "ids array<int>, text string")(F.col("text"))
+    out = docs.withColumn("__new", new).withColumn("piece_ids", F.col("__new.ids"))
+    return (out.withColumn(decoded, F.col("__new.text")) if decoded else out).drop("__new")
 
 
 def decode_pieces(docs: DataFrame, model: bytes, kind: str = "bpe", into: str = "text") -> DataFrame:
     """Set column ``into`` to the text that ``piece_ids`` stands for; null stays null."""
-    return _added(docs, "piece_ids", into, "string", model, kind, Pieces.decode, pa.string())
 
+    def back(pieces: Pieces, lists: list[list[int]]) -> pa.Array:
+        return pa.array([pieces.decode(ids) for ids in lists], pa.string())
 
-def _added(docs: DataFrame, source: str, target: str, kind_out: str, model: bytes, kind: str, convert, arrow_type) -> DataFrame:
+    return docs.withColumn(into, _converter(docs, model, kind, back, "string")(F.col("piece_ids")))
+
+
+def _converter(docs: DataFrame, model: bytes, kind: str, convert, result: str):
+    """A column function that converts a few rows at a time, so that few Python objects exist at once."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf(kind_out)
+    @F.arrow_udf(result)
     def column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = Pieces(shared.value, kind)
         for batch in batches:
-            yield pa.array((None if x is None else convert(pieces, x) for x in batch.to_pylist()), arrow_type)
-
-    return docs.withColumn(target, column(F.col(source)))
+            rows = max(1, len(batch) * SLICE_BYTES // max(1, batch.nbytes))
+            parts = []
+            for at in range(0, max(1, len(batch)), rows):
+                part = batch.slice(at, rows)
+                done = convert(pieces, part.drop_null().to_pylist())
+                places = pc.if_else(part.is_valid(), pa.array(np.cumsum(part.is_valid().to_numpy(zero_copy_only=False)) - 1), None)
+                parts.append(done.take(places) if part.null_count else done)
+            yield pa.concat_arrays(parts)
+
+    return column

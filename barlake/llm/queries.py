@@ -13,7 +13,7 @@ from barlake.llm.lines import drop_repeated_lines
 from barlake.llm.near_duplicates import near_duplicates
 from barlake.llm.nearest import top_matches
 from barlake.llm.passages import repeated_passages
-from barlake.llm.pieces import decode_pieces, encode_pieces
+from barlake.llm.pieces import encode_pieces
 from barlake.llm.pseudonyms import pseudonymise
 from barlake.llm.quality_model import QualityModel, fit_quality, score_quality
 
@@ -102,7 +102,6 @@ def run_benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document and the text decoded from them."""
-    model = piece_model()
-    encoded = encode_pieces(table(spark, folder, "documents").select("doc_id", "text"), model)
-    return decode_pieces(encoded, model, into="decoded").select(
+    encoded = encode_pieces(table(spark, folder, "documents").select("doc_id", "text"), piece_model(), decoded="decoded")
+    return encoded.select(
         "doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "decoded", F.col("text").eqNullSafe(F.col("decoded")).alias("exact"))
