@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barlake.llm.decontamination import drop_contaminated
 from barlake.llm.lines import drop_repeated_lines
 from barlake.llm.near_duplicates import near_duplicates
-from barlake.llm.pieces import decode_pieces, encode_pieces
+from barlake.llm.pieces import encode_pieces
 from barlake.llm.quality_model import score_quality
 from barlake.llm.queries import piece_model, table, train_quality
 from barlake.session import new_run_dir
@@ -44,8 +44,7 @@ def drop_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def to_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add each document's piece ids; its text is the one decoded from them."""
-    model = piece_model()
-    return decode_pieces(encode_pieces(docs, model), model)
+    return encode_pieces(docs, piece_model(), decoded="text")
 
 
 STAGES = [
