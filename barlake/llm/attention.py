@@ -10,8 +10,10 @@ import numpy as np
 CONTEXT, STEP = 32, 24
 WIDTH = 16
 BATCH = 512
+SCORED_TOGETHER = 32
 NAMES = ("embed", "place", "query", "key", "value", "mix", "out", "bias")
 _MASK = np.triu(np.full((CONTEXT, CONTEXT), -1e9, np.float32), 1)
+_EARLIER = np.tril(np.ones((CONTEXT, CONTEXT), np.float32))
 
 Parameters = dict[str, np.ndarray]
 
@@ -56,6 +58,28 @@ def forward(p: Parameters, x: np.ndarray) -> tuple[np.ndarray, tuple]:
     return _softmax(z @ p["out"] + p["bias"]), (h, q, k, v, a, o, z)
 
 
+def log_chances(p: Parameters, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """log10 of the chance that ``forward`` gives each class ``y`` after the places of ``x``.
+
+    Works through few windows at a time, so that all arrays stay in the processor's cache.
+    """
+    out = np.empty(x.shape, np.float32)
+    for i in range(0, len(x), SCORED_TOGETHER):
+        part = x[i:i + SCORED_TOGETHER]
+        h = p["embed"][part] + p["place"]
+        a = (h @ (p["query"] @ p["key"].T / np.float32(WIDTH ** 0.5))) @ h.transpose(0, 2, 1)
+        np.exp(np.minimum(a, 80, out=a), out=a)
+        a *= _EARLIER
+        o = (a @ h) / a.sum(-1, keepdims=True)
+        z = h + o @ (p["value"] @ p["mix"])
+        logits = z.reshape(-1, WIDTH) @ p["out"] + p["bias"]
+        np.minimum(logits, 80, out=logits)
+        own = logits[np.arange(len(logits)), y[i:i + SCORED_TOGETHER].ravel()]
+        np.exp(logits, out=logits)
+        out[i:i + SCORED_TOGETHER] = (own - np.log(logits @ np.ones(logits.shape[1], np.float32))).reshape(part.shape)
+    return out / np.float32(np.log(10))
+
+
 def gradients(p: Parameters, x: np.ndarray, y: np.ndarray, real: np.ndarray) -> Parameters:
     """Slopes of the mean log loss over the places that are ``real``."""
     chances, (h, q, k, v, a, o, z) = forward(p, x)

@@ -22,16 +22,17 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.attention import BATCH, Parameters, Trainer, flat, forward, new_parameters, unflat, windows
+from barlake.llm.attention import BATCH, Parameters, Trainer, flat, log_chances, new_parameters, unflat, windows
 from barlake.llm.words import byte_rows, hash_words, row_slices
 from barlake.session import cut_lineage
 
+# The most words whose counts every task gets.
+FREQUENT_WORDS = 1 << 19
 # Single classes for the most frequent subwords, and clusters of the others.
 SINGLE, CLUSTERS = 63, 64
 CLASSES = 1 + SINGLE + CLUSTERS
 START_TEXTS = 2000
 WINDOW_SHARE = 16
-FREQUENT_WORDS = 1 << 18
 ATTENTION_SHARE = 0.5
 END_WORD = 0  # the end's place among word hashes
 
@@ -148,7 +149,7 @@ def _learn(pieces: bytes, classes: np.ndarray, start: Parameters):
         speller, trainer, turn = Speller(pieces), Trainer(start, 0.001), 0
         counts = np.zeros(speller.size)
         for whole in batches:
-            for batch in row_slices(whole, "text"):
+            for batch in row_slices(whole, "text", 4 << 20):
                 _, row_starts, ids, word_starts = speller.spell(batch.column("text"))
                 counts += np.bincount(ids, minlength=speller.size)
                 _train(trainer, classes[ids], word_starts[row_starts], WINDOW_SHARE, turn)
@@ -168,7 +169,15 @@ def count_words(texts: DataFrame) -> DataFrame:
 def train_language_model(texts: DataFrame, counts: DataFrame, pieces: bytes) -> LanguageModel:
     """Learn from ``texts`` (``doc_id`` and ``text``), whose words ``counts`` has counted."""
     total, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    # The number of words by size of count, in at most a few hundred steps, tells where to cut.
+    step = F.floor(F.log2("n") * 8)
+    kept, least = 0, None
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        kept += row["count"]
+        if kept > FREQUENT_WORDS:
+            break
+        least = row["step"]
+    common = counts.where(step >= least if least is not None else F.lit(False)).toArrow()
     words, n = common["word"].to_numpy().view(np.uint64), common["n"].to_numpy()
     order = np.argsort(words)
     first = texts.orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(START_TEXTS).toArrow().combine_chunks()
@@ -195,16 +204,14 @@ def _score(shared):
         m = shared.value
         speller, unit = Speller(m.pieces), m.train_tokens + m.vocabulary + 1
         for whole in batches:
-            for batch in row_slices(whole, "text"):
+            for batch in row_slices(whole, "text", 4 << 20):
                 words, row_starts, ids, word_starts = speller.spell(batch.column("text"))
                 classes, starts = m.classes[ids], word_starts[row_starts]
                 index, _, scored = windows(starts)
                 before, logs = _inputs(classes, starts), m.within_class[ids]
                 for i in range(0, len(index), BATCH):
                     at, own = index[i:i + BATCH], scored[i:i + BATCH]
-                    chances, _ = forward(m.parameters, before[at])
-                    picked = np.take_along_axis(chances, classes[at][..., None], -1)[..., 0]
-                    logs[at[own]] += np.log10(np.maximum(picked[own], 1e-30))
+                    logs[at[own]] += log_chances(m.parameters, before[at], classes[at])[own]
                 spelled = np.add.reduceat(logs, word_starts[:-1])
                 place = np.minimum(np.searchsorted(m.words, words), max(0, len(m.words) - 1))
                 found = m.words[place] == words if len(m.words) else np.zeros(len(words), bool)

@@ -30,9 +30,9 @@ SPACE = "▁"  # stands for a space within pieces
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 # A word with the spaces before it; no piece has a space after another character.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CACHED_WORDS, CACHED_PAIRS = 300_000, 200_000
+CACHED_WORDS, CACHED_PAIRS = 600_000, 400_000
 # Bytes of text whose words are looked up together.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
 # Merging step by step takes quadratic time; longer words after several spaces are segmented as others.
 MERGED_CHARS = 200
 
