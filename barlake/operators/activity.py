@@ -80,14 +80,14 @@ def bars_outside_universe(bars: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def daily_returns(adjusted: DataFrame) -> DataFrame:
-    """``r = adj_close_tr / previous adj_close_tr - 1`` per symbol; NULL for the first row or a missing input.
+    """``r = adj_close_tr / previous adj_close_tr - 1`` per symbol; NULL for the first row or a missing or zero input.
 
     The window is per symbol over its daily series, one row per day.
     """
     w = Window.partitionBy("symbol").orderBy("trading_date")
     cur = nan_to_null("adj_close_tr")
     prev = F.lag(cur).over(w)
-    r = F.when(cur.isNotNull() & prev.isNotNull() & (prev != 0), F.try_divide(cur, prev) - 1)
+    r = F.when(cur.isNotNull() & prev.isNotNull() & (prev != 0) & (cur != 0), F.try_divide(cur, prev) - 1)
     return adjusted.select("symbol", "trading_date", r.alias("r"))
 
 

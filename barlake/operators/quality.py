@@ -83,21 +83,21 @@ def continuity_violation() -> Column:
 def with_prev_close(bars: DataFrame) -> DataFrame:
     """Adds ``prev_close``: the close of the previous bar of the same ``(interval, symbol)``.
 
-    Bars are ordered by ``(trading_date, bar_start_utc)``.  The lag is taken
+    Bars are ordered by ``(trading_date, bar_start_utc)``, and by close where two share a start.  The lag is taken
     within each day, and the first bar of a day takes the last close of the
     symbol's previous day from a one-row-per-day summary.  No window
     partition is larger than one symbol-day, so a symbol holding a large
     share of all rows does not end up in one task.
     """
     day_key = ["interval", "symbol", "trading_date"]
-    in_day = Window.partitionBy(*day_key).orderBy("bar_start_utc")
+    in_day = Window.partitionBy(*day_key).orderBy("bar_start_utc", "close")
     rows = bars.withColumns({
         "_lag": F.lag("close").over(in_day),
         "_first": F.row_number().over(in_day) == 1,
     })
     # The day summary reads the same day-partitioned rows, so both sides of the
     # join below sit on one exchange of the bars, which Spark reuses.
-    last = rows.groupBy(*day_key).agg(F.max_by("close", "bar_start_utc").alias("_day_close"))
+    last = rows.groupBy(*day_key).agg(F.max_by("close", F.struct("bar_start_utc", "close")).alias("_day_close"))
     by_day = Window.partitionBy("interval", "symbol").orderBy("trading_date")
     prev_day = last.select(*day_key, F.lag("_day_close").over(by_day).alias("_prev_day_close"))
     joined = rows.join(prev_day, day_key, "left")

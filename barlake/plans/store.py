@@ -88,6 +88,12 @@ def write_replacing(df: DataFrame, path: str, staging_root: str, partition_by: l
     return n
 
 
+def _only_missing(error: AnalysisException) -> None:
+    """Pass over a path that doesn't exist yet; raise anything else that keeps it from being read."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 class BarStore:
     """The per-interval bar tables under one root folder."""
 
@@ -135,7 +141,8 @@ class BarStore:
             df = self.spark.read.schema(STORED_BAR_SCHEMA).option("basePath", self.path).parquet(
                 self.location(interval) if interval else self.path
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            _only_missing(error)
             df = self.spark.createDataFrame([], STORED_BAR_SCHEMA)
         if interval:
             df = df.where(F.col("table") == self.table_name(interval))
@@ -199,5 +206,6 @@ class Ledger:
         """The ledger, or None when nothing has been recorded yet."""
         try:
             return self.spark.read.schema(schemas.LEDGER_SCHEMA).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            _only_missing(error)
             return None
