@@ -18,12 +18,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_bar_feed(spark: SparkSession, folder: str, *, with_position: bool = False) -> DataFrame:
-    """Delivered bars.  ``with_position`` adds ``_file`` and ``_row``, the row's place in its file."""
+def with_position(feed: DataFrame) -> DataFrame:
+    """Bars just read from files, with ``_file`` and ``_row``: the row's place in its file."""
+    return feed.withColumn("_file", F.col("_metadata.file_path")).withColumn("_row", F.col("_metadata.row_index"))
+
+
+def read_bar_feed(spark: SparkSession, folder: str, *, positions: bool = False) -> DataFrame:
+    """Delivered bars, optionally with the position columns of :func:`with_position`."""
     df = spark.read.schema(schemas.FEED_SCHEMA).parquet(table_path(folder, "bar_feed"))
-    if with_position:
-        df = df.withColumn("_file", F.col("_metadata.file_path")).withColumn("_row", F.col("_metadata.row_index"))
-    return df
+    return with_position(df) if positions else df
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:

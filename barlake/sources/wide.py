@@ -1,7 +1,8 @@
 """Provider-shaped wide frames to long bar rows, and column-name normalisation.
 
 A wide frame has a time column and one struct column per ticker holding that
-ticker's fields.  A NULL struct means the ticker is not part of that frame;
+ticker's fields.  The column is named for the ticker, unless the struct itself
+names it in a ``Ticker`` field: frames with different tickers then share columns.  A NULL struct means the ticker is not part of that frame;
 a struct whose fields are all NULL is a ticker with no data at that time and
 is kept.
 """
@@ -45,13 +46,15 @@ def wide_to_long(wide: DataFrame, time_col: str | None = None, id_cols: tuple[st
             raise ValueError("the frame has no time column")
         time_col = others[0]
     fields = wide.schema[tickers[0]].dataType
+    named = "Ticker" in fields.fieldNames()
     entries = F.array(*[
-        F.struct(F.lit(t).alias("Ticker"), F.col(f"`{t}`").alias("_v")) for t in tickers
+        F.struct((F.col(f"`{t}`.Ticker") if named else F.lit(t)).alias("Ticker"), F.col(f"`{t}`").alias("_v"))
+        for t in tickers
     ])
     long = wide.select(*[F.col(c) for c in id_cols], F.col(f"`{time_col}`").alias("Date"),
                        F.explode(entries).alias("_e"))
     long = long.where(F.col("_e._v").isNotNull()).select(
         *id_cols, "Date", F.col("_e.Ticker").alias("Ticker"),
-        *[F.col("_e._v").getField(f.name).alias(f.name) for f in fields.fields],
+        *[F.col("_e._v").getField(f.name).alias(f.name) for f in fields if f.name != "Ticker"],
     )
     return normalize_columns(long)
