@@ -39,7 +39,7 @@ def conform_bars(feed: DataFrame, zone: str = NEW_YORK, ingested_at: Column | No
 
 def missing_required(bars: DataFrame) -> DataFrame:
     """Rows with a NULL in any required bar column, with the offending column names."""
-    required = [s.name for s in schemas.BAR_SPECS if s.required]
+    required = [f.name for f in schemas.BAR_SCHEMA if not f.nullable]
     missing = F.filter(
         F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]), lambda x: x.isNotNull()
     )

@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barlake import schemas
 from barlake.functions.clock import NEW_YORK, minute_of_day
@@ -332,7 +333,7 @@ def verification_report(bars: DataFrame, season: int, today: dt.date, tolerance:
     return checks.select(*check, F.to_json(record).alias("report"))
 
 
-def check_column_contracts(df: DataFrame, specs: tuple[schemas.ColumnSpec, ...] = schemas.BAR_SPECS) -> DataFrame:
+def check_column_contracts(df: DataFrame, declared: T.StructType = schemas.BAR_SCHEMA) -> DataFrame:
     """Each declared rule evaluated on the data: ``(column, rule, violations, total)``.
 
     ``not_null`` counts NULLs of required columns; ``range`` counts non-NULL
@@ -340,16 +341,16 @@ def check_column_contracts(df: DataFrame, specs: tuple[schemas.ColumnSpec, ...]
     non-NULL values outside the allowed list.  One aggregation computes all.
     """
     rules: list[tuple[str, str, Column]] = []
-    for s in specs:
-        c = F.col(s.name)
-        if s.required:
-            rules.append((s.name, "not_null", c.isNull()))
-        if s.valid_range is not None:
-            lo, hi = s.valid_range
+    for field in declared:
+        c = F.col(field.name)
+        if not field.nullable:
+            rules.append((field.name, "not_null", c.isNull()))
+        if "between" in field.metadata:
+            lo, hi = field.metadata["between"]
             bad = F.isnan(c.cast("double")) | (c < F.lit(lo)) | (c > F.lit(hi))
-            rules.append((s.name, "range", c.isNotNull() & bad))
-        if s.valid_values is not None:
-            rules.append((s.name, "values", c.isNotNull() & ~c.isin(*s.valid_values)))
+            rules.append((field.name, "range", c.isNotNull() & bad))
+        if "one_of" in field.metadata:
+            rules.append((field.name, "values", c.isNotNull() & ~c.isin(*field.metadata["one_of"])))
     aggs = [F.count_if(_true(p)).alias(f"_r{i}") for i, (_, _, p) in enumerate(rules)]
     totals = df.agg(F.count(F.lit(1)).alias("_total"), *aggs)
     entries = F.array(*[

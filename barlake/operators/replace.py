@@ -103,9 +103,13 @@ def apply_deliveries(
     """Stored bars after applying ``deliveries`` (with their ``feed`` rows) onto ``base``.
 
     Returns the 14 bar columns plus ``delivery_id``, ``landed_at``,
-    ``_order`` and the feed position columns when the feed has them; rows
-    carried over from ``base`` have NULLs there.  Rows whose wall-clock start
-    is ambiguous are not stored (see ``quarantine_reasons``).
+    ``_order`` (NULL on rows carried over from ``base``) and the feed position
+    columns when the feed has them.  Rows whose wall-clock start is ambiguous
+    are not stored (see ``quarantine_reasons``).
+
+    ``base`` carries the columns of ``schemas.APPENDED_BY``.  Rows that one of
+    ``deliveries`` appended to it earlier are removed first, so applying a
+    delivery again gives the same rows as applying it once.
 
     Delivered rows meet the covers before they are conformed: the join
     shuffles them by ``(interval, symbol, trading_date)``, so the per-row
@@ -123,17 +127,9 @@ def apply_deliveries(
         F.col("bar_start_utc").isNotNull()
     )
     if base is not None:
-        carried = base.select(*schemas.BAR_COLUMNS).withColumn(
-            ORDER, F.lit(None).cast(attached.schema[ORDER].dataType)
-        )
-        carried = surviving_rows(carried, covers).select(
-            *schemas.BAR_COLUMNS,
-            F.lit(None).cast("long").alias("delivery_id"),
-            F.lit(None).cast("timestamp").alias("landed_at"),
-            ORDER,
-            *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in extra],
-        )
-        rows = rows.unionByName(carried)
+        others = base.join(broadcast_if_small(deliveries.select("delivery_id")), "delivery_id", "left_anti")
+        carried = others.withColumn(ORDER, F.lit(None).cast(attached.schema[ORDER].dataType))
+        rows = rows.unionByName(surviving_rows(carried, covers), allowMissingColumns=True)
     return rows
 
 

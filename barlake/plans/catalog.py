@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlake import schemas
-from barlake.plans.store import BarStore
+from barlake.operators.adjust import INTRADAY_BAR_COLUMNS
+from barlake.plans.store import BarStore, make_folder
 
 DICTIONARY_SCHEMA = T.StructType([
     T.StructField("dataset", T.StringType(), False),
@@ -25,16 +27,7 @@ DICTIONARY_SCHEMA = T.StructType([
     T.StructField("created_at", T.TimestampType()),
     T.StructField("updated_at", T.TimestampType()),
 ])
-SQL_TYPES = {"STRING": "STRING", "INT64": "BIGINT", "INT32": "INT", "FLOAT64": "DOUBLE", "BOOL": "BOOLEAN",
-             "DATE": "DATE", "TIMESTAMP": "TIMESTAMP", "ARRAY<STRING>": "ARRAY<STRING>"}
-
-
-def _quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+PERIOD = T.StructField("period", T.DateType(), True, {"comment": "Partition: trading date at the table's granularity."})
 
 
 def table_locations(spark: SparkSession, root: str, prefix: str = "ohlcv") -> dict[str, str]:
@@ -49,123 +42,104 @@ def create_tables(spark: SparkSession, database: str, root: str, prefix: str = "
     """Create every stored table that is absent, with column comments and partitioning.
 
     Bar tables are external Parquet tables partitioned by ``period`` (the
-    trading date at the interval's granularity) over the store's folders;
-    existing partitions are registered.  Creating again changes nothing.
-    Returns one row per table: name, partition column, granularity and the
-    number of declared columns.
+    trading date at the interval's granularity) over the store's folders, which
+    may still be empty.  They also show which delivery appended a row.  Creating
+    again changes nothing.  Returns one row per table: name, partition column,
+    granularity and the number of declared columns.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
-    locs = table_locations(spark, root, prefix)
-    rows = []
-    for decl in schemas.stored_tables(prefix):
-        cols = [f"{_quote(s.name)} {SQL_TYPES[s.dtype]} COMMENT {_literal(s.description)}" for s in decl.specs]
-        name = f"{_quote(database)}.{_quote(decl.name)}"
-        if decl.partitioned_by:
-            cols.append("`period` DATE COMMENT 'Partition: trading date at the table granularity.'")
-            part = "PARTITIONED BY (`period`)"
-        else:
-            part = ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    locations = table_locations(spark, root, prefix)
+    made = []
+    for table in schemas.stored_tables(prefix):
+        columns, partitioning = table.schema, ""
+        if table.granularity:
+            columns = T.StructType([*columns, *schemas.APPENDED_BY, PERIOD])
+            partitioning = "PARTITIONED BY (period)"
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(cols)}) USING parquet {part} "
-            f"COMMENT {_literal(decl.description)} LOCATION {_literal(locs[decl.name])}"
-        )
-        if decl.partitioned_by:
-            spark.sql(f"MSCK REPAIR TABLE {name}")
-        rows.append((decl.name, decl.partitioned_by, decl.granularity, len(decl.specs)))
-    return spark.createDataFrame(rows, "table string, partitioned_by string, granularity string, columns int")
+            f"CREATE TABLE IF NOT EXISTS {database}.{table.name} ({columns.toDDL()}) USING parquet {partitioning} "
+            "COMMENT :about LOCATION :location", args={"about": table.about, "location": locations[table.name]})
+        made.append((table.name, "trading_date" if table.granularity else None, table.granularity, len(table.schema)))
+    show_new_partitions(spark, database, root, prefix)
+    return spark.createDataFrame(made, "table string, partitioned_by string, granularity string, columns int")
+
+
+def show_new_partitions(spark: SparkSession, database: str, root: str, prefix: str = "ohlcv") -> None:
+    """Make the bar tables in ``database``, and the views on them, show what the store holds now."""
+    store = BarStore(spark, root, prefix)
+    for interval in schemas.INTERVALS:
+        make_folder(spark, store.location(interval))
+        spark.sql(f"MSCK REPAIR TABLE {database}.{store.table_name(interval)}")
+        spark.catalog.refreshTable(f"{database}.{store.table_name(interval)}")
 
 
 def apply_column_comments(spark: SparkSession, database: str, prefix: str = "ohlcv") -> DataFrame:
-    """Set each declared column's short description as its comment on the catalog tables."""
-    applied = []
-    for decl in schemas.stored_tables(prefix):
-        name = f"{_quote(database)}.{_quote(decl.name)}"
-        for s in decl.specs:
-            spark.sql(f"ALTER TABLE {name} ALTER COLUMN {_quote(s.name)} COMMENT {_literal(s.description)}")
-            applied.append((decl.name, s.name))
-    wanted = spark.createDataFrame(applied, "table string, column string")
-    current = [
-        (decl.name, c.name, c.description)
-        for decl in schemas.stored_tables(prefix)
-        for c in spark.catalog.listColumns(f"{database}.{decl.name}")
-    ]
-    found = spark.createDataFrame(current, "table string, column string, comment string")
-    return wanted.join(found, ["table", "column"], "left")
+    """Set each declared column's comment on the catalog tables where it differs; returns the comments now set."""
+    tables = schemas.stored_tables(prefix)
+
+    def comments(table: str) -> dict[str, str | None]:
+        return {c.name: c.description for c in spark.catalog.listColumns(f"{database}.{table}")}
+
+    for table in tables:
+        current = comments(table.name)
+        for field in table.schema:
+            if current[field.name] != field.metadata["comment"]:
+                spark.sql(f"ALTER TABLE {database}.{table.name} ALTER COLUMN {field.name} COMMENT :text",
+                          args={"text": field.metadata["comment"]})
+    found = [(t.name, name, text) for t in tables for name, text in comments(t.name).items()
+             if name in t.schema.fieldNames()]
+    return spark.createDataFrame(found, "table string, column string, comment string")
 
 
-# The daily adjusted view in SQL.  A persistent view cannot call the DataFrame
-# product aggregate, so the factors are exp(sum(ln(m))) over the same growing
-# frame: multipliers are always positive.
+# Factors multiply what happened on later days only, so few values are gathered
+# per row: days without a split or dividend give NULL, which collect_list skips.
 ADJUSTED_DAILY_VIEW_SQL = """
-WITH series AS (
-  SELECT symbol, trading_date, open, high, low, close, volume, dividends, stock_splits
-  FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY symbol, trading_date
-      ORDER BY _ingested_at DESC, close DESC NULLS LAST, volume DESC NULLS LAST) AS _rn
-    FROM {daily}
-  ) WHERE _rn = 1
-),
-multipliers AS (
-  SELECT *,
-    CASE WHEN stock_splits > 0 THEN 1.0D / stock_splits ELSE 1.0D END AS _split_m,
-    CASE WHEN dividends > 0 AND dividends < lag(close) OVER w
-         THEN 1.0D - dividends / lag(close) OVER w ELSE 1.0D END AS _div_m
-  FROM series
-  WINDOW w AS (PARTITION BY symbol ORDER BY trading_date)
-),
-factors AS (
-  SELECT *,
-    coalesce(exp(sum(ln(_split_m)) OVER f), 1.0D) AS cum_split_factor,
-    coalesce(exp(sum(ln(_div_m)) OVER f), 1.0D) AS cum_div_factor
-  FROM multipliers
-  WINDOW f AS (PARTITION BY symbol ORDER BY trading_date DESC
-               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+WITH days AS (
+  SELECT symbol, trading_date,
+    max_by(struct(open, high, low, close, volume, dividends, stock_splits),
+           struct(landed_at, delivery_id, _file, _row)) AS bar
+  FROM {bars}
+  GROUP BY symbol, trading_date
+), events AS (
+  SELECT symbol, trading_date, bar,
+    CASE WHEN bar.stock_splits > 0 THEN 1 / bar.stock_splits END AS split,
+    CASE WHEN bar.dividends > 0 AND bar.dividends < close_before THEN 1 - bar.dividends / close_before END AS payout
+  FROM (SELECT *, lead(bar.close) OVER (PARTITION BY symbol ORDER BY trading_date DESC) AS close_before FROM days)
 )
-SELECT symbol, trading_date, open, high, low, close, volume,
-  cum_split_factor, try_divide(close, cum_split_factor) AS close_raw,
-  cum_div_factor, close * cum_div_factor AS adj_close_tr
-FROM factors
+SELECT symbol, trading_date, bar.open, bar.high, bar.low, bar.close, bar.volume,
+  reduce(collect_list(split) OVER later, 1D, (product, m) -> product * m) AS cum_split_factor,
+  try_divide(bar.close, cum_split_factor) AS close_raw,
+  reduce(collect_list(payout) OVER later, 1D, (product, m) -> product * m) AS cum_div_factor,
+  bar.close * cum_div_factor AS adj_close_tr
+FROM events
+WINDOW later AS (PARTITION BY symbol ORDER BY trading_date DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
 
 ADJUSTED_INTRADAY_VIEW_SQL = """
-SELECT i.symbol, i.bar_start_utc, i.bar_start_et, i.trading_date, i.open, i.high, i.low, i.close,
-  i.volume, i.interval,
-  coalesce(d.cum_split_factor, 1.0D) AS cum_split_factor,
-  try_divide(i.close, coalesce(d.cum_split_factor, 1.0D)) AS close_raw,
-  coalesce(d.cum_div_factor, 1.0D) AS cum_div_factor,
-  i.close * coalesce(d.cum_div_factor, 1.0D) AS adj_close_tr
-FROM {intraday} i
-LEFT JOIN {daily_view} d ON i.symbol = d.symbol AND i.trading_date = d.trading_date
+WITH factors AS (SELECT symbol, trading_date, cum_split_factor AS split, cum_div_factor AS payout FROM {daily})
+SELECT {columns},
+  nvl(split, 1D) AS cum_split_factor, try_divide(close, cum_split_factor) AS close_raw,
+  nvl(payout, 1D) AS cum_div_factor, close * cum_div_factor AS adj_close_tr
+FROM {bars} LEFT JOIN factors USING (symbol, trading_date)
 """
 
 
 def create_adjusted_views(spark: SparkSession, database: str, prefix: str = "ohlcv") -> list[str]:
     """Create or replace the five ``{table}_adjusted`` views: daily first, intraday ones on top of it."""
-    db = _quote(database)
-    daily = schemas.bar_table_name("1d", prefix)
-    daily_view = f"{daily}_adjusted"
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {db}.{_quote(daily_view)} AS "
-        + ADJUSTED_DAILY_VIEW_SQL.format(daily=f"{db}.{_quote(daily)}")
-    )
-    names = [daily_view]
-    for interval in schemas.INTRADAY_INTERVALS:
+    daily = f"{database}.{schemas.bar_table_name('1d', prefix)}_adjusted"
+    names = []
+    for interval in schemas.INTERVALS:
         table = schemas.bar_table_name(interval, prefix)
-        view = f"{table}_adjusted"
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {db}.{_quote(view)} AS "
-            + ADJUSTED_INTRADAY_VIEW_SQL.format(intraday=f"{db}.{_quote(table)}",
-                                                daily_view=f"{db}.{_quote(daily_view)}")
-        )
-        names.append(view)
+        query = ADJUSTED_DAILY_VIEW_SQL if interval == "1d" else ADJUSTED_INTRADAY_VIEW_SQL
+        body = query.format(bars=f"{database}.{table}", daily=daily, columns=", ".join(INTRADAY_BAR_COLUMNS))
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{table}_adjusted AS {body}")
+        names.append(f"{table}_adjusted")
     return names
 
 
 def view_row_counts(spark: SparkSession, database: str, views: list[str]) -> DataFrame:
     """One row per view with the number of rows it returns now (one job for all)."""
     parts = [
-        spark.table(f"{_quote(database)}.{_quote(v)}").agg(F.count(F.lit(1)).alias("row_count"))
+        spark.table(f"{database}.{v}").agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(v).alias("view_name"), F.col("row_count").cast("long"))
         for v in views
     ]
@@ -187,15 +161,15 @@ def dictionary_rows(spark: SparkSession, dataset: str, owner: str, source_system
     now = now or dt.datetime.now(dt.timezone.utc)
     landing = set().union(*landing_columns.values()) if landing_columns else None
     rows = []
-    for decl in schemas.stored_tables(prefix):
-        for s in decl.specs:
-            source = s.source_field
+    for table in schemas.stored_tables(prefix):
+        for field in table.schema:
+            notes = field.metadata
+            source = notes.get("source")
             if landing is not None and source is not None and source.lower().replace(" ", "_") not in landing:
                 source = None
-            spec = schemas.ColumnSpec(s.name, s.dtype, s.mode, s.description, s.business_definition, s.tags,
-                                      source_field=source)
-            rows.append((dataset, decl.name, s.name, s.dtype, s.description, s.business_definition, owner,
-                         list(s.tags), source_system, spec.lineage_json(source_system), now, now))
+            lineage = json.dumps({"source_system": source_system, "source_field": source})
+            rows.append((dataset, table.name, field.name, field.dataType.simpleString().upper(), notes["comment"],
+                         notes["meaning"], owner, notes["tags"], source_system, lineage, now, now))
     return spark.createDataFrame(rows, DICTIONARY_SCHEMA)
 
 
@@ -210,10 +184,3 @@ def write_dictionary(rows: DataFrame, path: str, json_path: str | None = None) -
 
 def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DICTIONARY_SCHEMA).parquet(path).select(*DICTIONARY_SCHEMA.fieldNames())
-
-
-def replace_dictionary_rows(dictionary: DataFrame, rows: DataFrame) -> DataFrame:
-    """The dictionary with the rows of each ``(dataset, table)`` in ``rows`` replaced by ``rows``."""
-    keys = rows.select("dataset", "table").distinct()
-    kept = dictionary.join(keys, ["dataset", "table"], "left_anti")
-    return kept.unionByName(rows.select(*dictionary.columns))

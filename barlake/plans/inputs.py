@@ -12,7 +12,7 @@ from barlake.sources import landing, pages
 
 def stored_with_provenance(spark: SparkSession, folder: str, deliveries: DataFrame | None = None) -> DataFrame:
     """Stored bars after loading every landed delivery, with the delivery and position of each row."""
-    feed = landing.read_bar_feed(spark, folder, with_position=True)
+    feed = landing.read_bar_feed(spark, folder, positions=True)
     d = deliveries if deliveries is not None else landing.read_deliveries(spark, folder)
     return replace.apply_deliveries(feed, d)
 

@@ -54,7 +54,8 @@ def _series(spark: SparkSession, folder: str) -> DataFrame:
 
 def _load(spark: SparkSession, folder: str, name: str, **kwargs) -> loader.LoadOutcome:
     root = new_run_dir(spark, name)
-    return loader.load(spark, _feed(spark, folder), _deliveries(spark, folder), root, **kwargs)
+    feed = landing.read_bar_feed(spark, folder, positions=True)
+    return loader.load(spark, feed, _deliveries(spark, folder), root, **kwargs)
 
 
 # ---- Adjustment ---------------------------------------------------------------------------------

@@ -3,8 +3,11 @@
 A load applies every pending delivery with the window-replace rule of
 :mod:`barlake.operators.replace`, writes the per-interval tables, quarantines
 rows that cannot be stored, appends one ledger row per delivery and then
-trims intraday retention.  Deliveries the ledger already shows as loaded are
-skipped, so running the same load again changes nothing.
+trims intraday retention.  Deliveries whose landed rows the ledger already shows
+as loaded are skipped, so running the same load again changes nothing.
+
+Applying a delivery twice has the effect of applying it once, so a run that
+stopped anywhere, or whose ledger rows were lost, is repaired by the next one.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from barlake import schemas
 from barlake.functions.clock import NEW_YORK
 from barlake.operators import conform, replace
 from barlake.operators.chunks import COMPLETED_STATUSES
+from barlake.plans import catalog
 from barlake.plans.store import BarStore, Ledger, _exists, period_of
 from barlake.session import cut_lineage
 
@@ -40,28 +44,18 @@ class LoadOutcome:
     ledger_written: bool
 
 
-def record_runs(feed: DataFrame, deliveries: DataFrame, started_at: Column, finished_at: Column,
-                version: str = barlake.__version__, failed: DataFrame | None = None) -> DataFrame:
-    """One ledger row per delivery: ``success`` with its row count, ``empty`` with 0, or ``failed``.
+def record_runs(counted: DataFrame, started_at: Column, finished_at: Column, version: str = barlake.__version__,
+                failed: bool = False) -> DataFrame:
+    """One ledger row per delivery: ``success`` with its row count, ``empty`` with 0, or ``failed`` with 0.
 
-    ``failed`` optionally lists delivery ids whose load raised; they are
-    recorded ``failed`` with 0 rows.
+    ``counted`` are deliveries with their number of feed ``rows``.
     """
-    counts = replace.delivery_row_counts(feed, deliveries)
-    if failed is not None:
-        counts = counts.join(failed.select("delivery_id").withColumn("_failed", F.lit(True)), "delivery_id", "left")
-    else:
-        counts = counts.withColumn("_failed", F.lit(None).cast("boolean"))
-    status = (
-        F.when(F.col("_failed"), F.lit("failed"))
-        .when(F.col("rows") > 0, F.lit("success"))
-        .otherwise(F.lit("empty"))
-    )
-    return counts.select(
+    status = F.lit("failed") if failed else F.when(F.col("rows") > 0, "success").otherwise("empty")
+    return counted.select(
         "delivery_id", "interval",
         F.col("window_start").alias("chunk_start"), F.col("window_end").alias("chunk_end"),
         "chunk_kind",
-        F.when(status == "success", F.col("rows")).otherwise(F.lit(0)).cast("long").alias("rows_written"),
+        F.lit(0).cast("long").alias("rows_written") if failed else F.col("rows").cast("long").alias("rows_written"),
         status.alias("status"),
         started_at.alias("started_at"), finished_at.alias("finished_at"),
         F.lit(version).alias("library_version"),
@@ -69,13 +63,46 @@ def record_runs(feed: DataFrame, deliveries: DataFrame, started_at: Column, fini
 
 
 def loaded_deliveries(ledger: Ledger) -> DataFrame | None:
-    """Delivery ids our own ledger shows as loaded (success or empty)."""
+    """Deliveries our own ledger shows as loaded (success or empty), with the most rows recorded for them."""
     rows = ledger.read()
     if rows is None:
         return None
-    return rows.where(F.col("status").isin(*COMPLETED_STATUSES) & F.col("delivery_id").isNotNull()).select(
-        "delivery_id"
-    ).distinct()
+    done = rows.where(F.col("status").isin(*COMPLETED_STATUSES) & F.col("delivery_id").isNotNull())
+    return done.groupBy("delivery_id").agg(F.coalesce(F.max("rows_written"), F.lit(0)).alias("_loaded"))
+
+
+def feed_of(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The feed rows of ``deliveries``; the range of their ids lets the scan skip files of others."""
+    low, high = deliveries.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+    near = feed.where(F.col("delivery_id").between(F.lit(low), F.lit(high)))
+    return near.join(deliveries.select("delivery_id"), "delivery_id", "left_semi")
+
+
+def deliveries_to_apply(feed: DataFrame, deliveries: DataFrame, loaded: DataFrame | None,
+                        landed: DataFrame | None = None) -> DataFrame:
+    """Deliveries a load has to apply, with their number of feed ``rows``.
+
+    These are the ones with more landed rows than ``loaded`` shows, or missing
+    there, among ``landed`` (ids; all if None).  Loaded deliveries of the same
+    interval that come after the first of them are applied again: they replace
+    its rows where they cover them, however late it came.
+    """
+    asked = deliveries if landed is None else deliveries.join(landed, "delivery_id", "left_semi")
+    counted = replace.delivery_row_counts(feed_of(feed, asked), asked)
+    if loaded is None:
+        return cut_lineage(counted)
+    new = cut_lineage(counted.join(loaded, "delivery_id", "left").where(
+        F.col("_loaded").isNull() | (F.col("rows") > F.col("_loaded"))).drop("_loaded"))
+    first = new.where("rows > 0").groupBy("interval").agg(F.min(replace.delivery_order()).alias("_first"))
+    later = (
+        deliveries.join(loaded.where("_loaded > 0"), "delivery_id", "left_semi")
+        .join(new, "delivery_id", "left_anti")
+        .join(first, "interval").where(replace.delivery_order() > F.col("_first")).select(deliveries.columns)
+    )
+    later = cut_lineage(later)
+    if later.isEmpty():
+        return new
+    return cut_lineage(new.unionByName(replace.delivery_row_counts(feed_of(feed, later), later)))
 
 
 def completed_chunk_deliveries(deliveries: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -100,22 +127,22 @@ def affected_partitions(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def write_quarantine(feed: DataFrame, deliveries: DataFrame, path: str, zone: str = NEW_YORK) -> None:
-    """Append rows that cannot be stored (ambiguous wall-clock starts), with their reason."""
+    """Write rows that cannot be stored (ambiguous wall-clock starts) with their reason, replacing each delivery's."""
     reasons = conform.quarantine_reasons(feed, deliveries, zone).where(F.col("reason") == "ambiguous_time")
-    reasons.write.mode("append").parquet(path)
+    reasons.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery_id").parquet(path)
 
 
 def apply_to_store(store: BarStore, feed: DataFrame, deliveries: DataFrame, zone: str = NEW_YORK,
                    ingested_at: Column | None = None) -> None:
     """Apply ``deliveries`` onto the stored tables, rewriting only the partitions they touch."""
     if not _exists(store.spark, store.path):
-        store.write_all(replace.stored_bars(feed, deliveries, zone, ingested_at))
+        store.write_all(replace.apply_deliveries(feed, deliveries, None, zone, ingested_at))
         return
     affected = affected_partitions(feed, deliveries)
     targets = affected.select(store.table_of(F.col("interval")).alias("table"), "period")
-    base = store.read(with_partition=True).join(targets, ["table", "period"], "left_semi")
+    base = store.read(all_columns=True).join(targets, ["table", "period"], "left_semi")
     new_rows = replace.apply_deliveries(feed, deliveries, base.drop("table", "period"), zone, ingested_at)
-    store.replace_partitions(new_rows.select(*schemas.BAR_COLUMNS), affected)
+    store.replace_partitions(new_rows, affected)
 
 
 def trim_retention(store: BarStore, today: dt.date, intervals: tuple[str, ...] = schemas.INTRADAY_INTERVALS) -> None:
@@ -136,12 +163,12 @@ def trim_retention(store: BarStore, today: dt.date, intervals: tuple[str, ...] =
     if not parts:
         return
     cutoffs = spark.createDataFrame(parts, "interval string, cutoff date")
-    rows = store.read(with_partition=True).join(F.broadcast(cutoffs), "interval")
+    rows = store.read(all_columns=True).join(F.broadcast(cutoffs), "interval")
     affected = rows.where(F.col("trading_date") < F.col("cutoff")).select("interval", "period").distinct()
     kept = rows.join(affected, ["interval", "period"], "left_semi").where(F.col("trading_date") >= F.col("cutoff"))
     if affected.isEmpty():
         return
-    store.replace_partitions(kept.select(*schemas.BAR_COLUMNS), affected)
+    store.replace_partitions(kept, affected)
 
 
 def load(
@@ -151,40 +178,40 @@ def load(
     root: str,
     *,
     skip: DataFrame | None = None,
+    landed: DataFrame | None = None,
     today: dt.date | None = None,
     skip_trim: bool = False,
     zone: str = NEW_YORK,
     version: str = barlake.__version__,
+    database: str | None = None,
 ) -> LoadOutcome:
     """Load pending deliveries into the tables under ``root``.
 
-    Pending deliveries are those not in ``skip`` (delivery ids) and not
-    already loaded according to the ledger under ``root``.  A failure while
-    applying records the batch as ``failed`` and re-raises, so retention is
-    not trimmed.
+    Pending deliveries are those not in ``skip`` (delivery ids) whose landed
+    rows the ledger under ``root`` doesn't show as loaded; with ``landed``
+    (delivery ids) only those are looked at.  A failure while applying records
+    the batch as ``failed`` and re-raises, so retention is not trimmed.  Tables
+    created in ``database`` show the new rows afterwards, as do views on them.
     """
     store = BarStore(spark, root)
     ledger = Ledger(spark, root)
-    pending = deliveries
-    done = loaded_deliveries(ledger)
-    if done is not None:
-        pending = pending.join(done, "delivery_id", "left_anti")
     if skip is not None:
-        pending = pending.join(skip.select("delivery_id"), "delivery_id", "left_anti")
-    # Fix the pending set before the ledger it was computed from is appended to.
-    pending = cut_lineage(pending)
-    batch_feed = feed.join(pending.select("delivery_id"), "delivery_id", "left_semi")
+        deliveries = deliveries.join(skip.select("delivery_id"), "delivery_id", "left_anti")
+    pending = deliveries_to_apply(feed, deliveries, loaded_deliveries(ledger), landed)
     started = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     quarantine = f"{store.root}/quarantine"
-    try:
-        apply_to_store(store, batch_feed, pending, zone)
-        write_quarantine(batch_feed, pending, quarantine, zone)
-    except Exception:
-        failed = record_runs(batch_feed, pending, started, F.current_timestamp(), version, failed=pending)
-        ledger.append(failed)
-        raise
-    runs = record_runs(batch_feed, pending, started, F.current_timestamp(), version)
-    written = ledger.append(runs)
+    written = True
+    if not pending.isEmpty():
+        batch_feed = feed_of(feed, pending)
+        try:
+            write_quarantine(batch_feed, pending, quarantine, zone)
+            apply_to_store(store, batch_feed, pending.drop("rows"), zone)
+        except Exception:
+            ledger.append(record_runs(pending, started, F.current_timestamp(), version, failed=True))
+            raise
+        written = ledger.append(record_runs(pending, started, F.current_timestamp(), version))
     if not skip_trim:
         trim_retention(store, today or dt.date.today())
+    if database is not None:
+        catalog.show_new_partitions(spark, database, root)
     return LoadOutcome(store, ledger, quarantine, pending, written)

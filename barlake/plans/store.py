@@ -6,7 +6,7 @@ Bar tables live under one folder, one sub-folder per interval::
 
 ``period`` is the trading date for day-partitioned intervals and the first
 day of the month for month-partitioned ones, so every interval's folder is
-its own table (all 14 columns in its files), partitioned by trading date at
+its own table (all 14 columns in its files, and which delivery appended the row), partitioned by trading date at
 its policy's granularity.  One
 write covers every interval; readers filter on ``period`` to prune
 partitions and on ``trading_date`` for row-group skipping (files are sorted by
@@ -14,8 +14,8 @@ symbol and time within each partition).
 
 Changing stored rows rewrites whole partitions: the new contents of the
 affected partitions are staged first, then written over them with dynamic
-partition overwrite, so a failure part way leaves the staged copy to retry
-from.  A partition that ends up empty is overwritten with an empty file.
+partition overwrite.  After a failure part way each partition holds either its
+old or its new rows, and applying the same deliveries again completes it.  A partition that ends up empty is overwritten with an empty file.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ log = logging.getLogger(__name__)
 
 DAY_GRANULAR = tuple(i for i, p in schemas.POLICIES.items() if p.partition == "day")
 STORED_BAR_SCHEMA = T.StructType(
-    list(schemas.BAR_SCHEMA.fields)
+    schemas.BAR_SCHEMA.fields + schemas.APPENDED_BY.fields
     + [T.StructField("table", T.StringType(), False), T.StructField("period", T.DateType(), False)]
 )
 PARTITION_COLUMNS = ["table", "period"]
@@ -54,6 +54,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder at ``path`` unless it exists."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+
+
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created."""
     jvm = spark.sparkContext._jvm
@@ -113,12 +119,14 @@ class BarStore:
         return F.concat(F.lit(f"{self.prefix}_"), interval)
 
     def _prepared(self, bars: DataFrame) -> DataFrame:
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        with_period = bars.select(*schemas.BAR_COLUMNS).withColumns({
+        """Bars with their partition, brought together by it; adaptive execution splits large ones."""
+        appended_by = [F.col(f.name) if f.name in bars.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                       for f in schemas.APPENDED_BY]
+        with_period = bars.select(*schemas.BAR_COLUMNS, *appended_by).withColumns({
             "table": self.table_of(F.col("interval")),
             "period": period_of(F.col("interval"), F.col("trading_date")),
         })
-        return with_period.repartitionByRange(n, "table", "period", "symbol").sortWithinPartitions(
+        return with_period.hint("rebalance", "table", "period").sortWithinPartitions(
             "table", "period", "symbol", "bar_start_utc"
         )
 
@@ -131,11 +139,11 @@ class BarStore:
         )
 
     def read(self, interval: str | None = None, start: dt.date | None = None, end: dt.date | None = None,
-             with_partition: bool = False) -> DataFrame:
+             all_columns: bool = False) -> DataFrame:
         """Stored bars, optionally of one interval and an inclusive trading-date range.
 
-        ``with_partition`` adds the ``table`` and ``period`` partition columns,
-        for joins that should prune partitions.
+        ``all_columns`` adds the delivery that appended each row, and the
+        ``table`` and ``period`` partition columns.
         """
         try:
             df = self.spark.read.schema(STORED_BAR_SCHEMA).option("basePath", self.path).parquet(
@@ -150,8 +158,7 @@ class BarStore:
             df = df.where((F.col("period") >= F.trunc(F.lit(start), "month")) & (F.col("trading_date") >= F.lit(start)))
         if end is not None:
             df = df.where((F.col("period") <= F.lit(end)) & (F.col("trading_date") <= F.lit(end)))
-        cols = schemas.BAR_COLUMNS + (PARTITION_COLUMNS if with_partition else [])
-        return df.select(*cols)
+        return df if all_columns else df.select(*schemas.BAR_COLUMNS)
 
     def replace_partitions(self, new_rows: DataFrame, affected: DataFrame) -> None:
         """Overwrite the ``affected`` ``(interval, period)`` partitions with ``new_rows``.

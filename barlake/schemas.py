@@ -1,80 +1,31 @@
-"""Declared schemas, column documentation and the interval policy.
+"""Schemas of the stored and landing tables, and the interval policy.
 
-Every stored table is declared here once, as a list of :class:`ColumnSpec`.
-The specs carry the documentation (short description, business definition,
-tags, lineage) and the declared rules (required, value range, allowed values)
-that the catalog and the column-contract check read.  ``StructType`` versions
-carry the same text in ``StructField.metadata`` so that it travels with the
-DataFrame.
+A stored table is declared once, as a Spark schema.  What a column holds, where
+it comes from and which values it may take is metadata of its field, so it
+travels with every DataFrame read by that schema; the catalog, the dictionary
+and the column checks read it there.
 """
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
-# Spark types of the closed type list a column may be declared with.
-SPARK_TYPES: dict[str, T.DataType] = {
-    "STRING": T.StringType(),
-    "INT64": T.LongType(),
-    "INT32": T.IntegerType(),
-    "FLOAT64": T.DoubleType(),
-    "BOOL": T.BooleanType(),
-    "DATE": T.DateType(),
-    "TIMESTAMP": T.TimestampType(),
-    "ARRAY<STRING>": T.ArrayType(T.StringType()),
-}
-MODES = ("REQUIRED", "NULLABLE")
-
-
-@dataclass(frozen=True)
-class ColumnSpec:
-    """One declared column with its documentation and rules."""
-
-    name: str
-    dtype: str
-    mode: str
-    description: str
-    business_definition: str
-    tags: tuple[str, ...] = ()
-    valid_range: tuple[float, float] | None = None
-    valid_values: tuple[str, ...] | None = None
-    example: str | None = None
-    caveats: str | None = None
-    source_field: str | None = None
-
-    def __post_init__(self) -> None:
-        if self.dtype not in SPARK_TYPES:
-            raise ValueError(f"unknown type {self.dtype!r} for column {self.name!r}")
-        if self.mode not in MODES:
-            raise ValueError(f"unknown mode {self.mode!r} for column {self.name!r}")
-        if not self.description.strip() or not self.business_definition.strip():
-            raise ValueError(f"column {self.name!r} needs a description and a definition")
+TEXT, WHOLE, NUMBER, DAY, INSTANT = T.StringType(), T.LongType(), T.DoubleType(), T.DateType(), T.TimestampType()
 
-    @property
-    def required(self) -> bool:
-        return self.mode == "REQUIRED"
 
-    def lineage_json(self, source_system: str) -> str:
-        """Lineage as JSON; a missing source field is JSON null."""
-        return json.dumps(
-            {"source_system": source_system, "source_field": self.source_field},
-            sort_keys=True,
-        )
+def stored(name: str, kind: T.DataType, comment: str, meaning: str, *, tags: str, required: bool = False,
+           between: tuple[float, float] | None = None, one_of: tuple[str, ...] | None = None,
+           source: str | None = None) -> T.StructField:
+    """A column of a stored table.
 
-    def struct_field(self) -> T.StructField:
-        meta = {
-            "comment": self.description,
-            "business_definition": self.business_definition,
-            "tags": list(self.tags),
-        }
-        if self.valid_range is not None:
-            meta["valid_range"] = list(self.valid_range)
-        if self.valid_values is not None:
-            meta["valid_values"] = list(self.valid_values)
-        return T.StructField(self.name, SPARK_TYPES[self.dtype], not self.required, meta)
+    ``between`` (inclusive) and ``one_of`` limit its values; ``source`` names the landing field it
+    comes from.  Spark shows ``comment`` as the column's comment in the catalog.
+    """
+    notes = {"comment": comment, "meaning": meaning, "tags": tags.split(), "between": between and list(between),
+             "one_of": one_of and list(one_of), "source": source}
+    return T.StructField(name, kind, not required, {k: v for k, v in notes.items() if v is not None})
 
 
 # Declared domains of the bar columns.
@@ -103,215 +54,137 @@ SPELL_SOURCES = ("index_page",)
 LEDGER_STATUSES = ("success", "empty", "failed")
 CHUNK_KINDS = ("year", "month", "week", "range")
 
+BAR_SCHEMA = T.StructType([
+    stored("symbol", TEXT, "Ticker as the provider sends it; may contain a dot.",
+           "Exchange ticker identifying the listed security; the series key together with the bar start.",
+           tags="identifier key", required=True, source="symbol"),
+    stored("bar_start_utc", INSTANT, "Instant the bar starts.",
+           "Start of the bar's interval as an absolute instant, read from the provider's New York wall-clock time.",
+           tags="time key", required=True, source="bar_start"),
+    stored("bar_start_et", INSTANT, "The same instant as bar_start_utc, meant to be shown in New York time.",
+           "Bar start for display in exchange time; equal to bar_start_utc as an instant.",
+           tags="time", required=True, source="bar_start"),
+    stored("trading_date", DAY, "New York calendar date of the bar start; the partition column.",
+           "Session date the bar belongs to, as the exchange's calendar date.",
+           tags="time partition", required=True, source="bar_start"),
+    stored("open", NUMBER, "Opening price of the bar, split-adjusted, not dividend-adjusted.",
+           "The opening trade price of the interval as the provider reports it, rescaled for every split so far.",
+           tags="price ohlcv", between=PRICE_RANGE, source="Open"),
+    stored("high", NUMBER, "Highest price of the bar, split-adjusted, not dividend-adjusted.",
+           "The highest trade price of the interval as the provider reports it, rescaled for every split so far.",
+           tags="price ohlcv", between=PRICE_RANGE, source="High"),
+    stored("low", NUMBER, "Lowest price of the bar, split-adjusted, not dividend-adjusted.",
+           "The lowest trade price of the interval as the provider reports it, rescaled for every split so far.",
+           tags="price ohlcv", between=PRICE_RANGE, source="Low"),
+    stored("close", NUMBER, "Closing price of the bar, split-adjusted, not dividend-adjusted.",
+           "The closing trade price of the interval as the provider reports it, rescaled for every split so far.",
+           tags="price ohlcv", between=PRICE_RANGE, source="Close"),
+    stored("adj_close", NUMBER, "Provider's dividend-adjusted close; daily bars only.",
+           "The provider's own total-return close, kept for reference; the adjusted views compute their own.",
+           tags="price provider", between=PRICE_RANGE, source="Adj Close"),
+    stored("volume", WHOLE, "Shares traded during the bar.",
+           "Number of shares that changed hands during the bar's interval.",
+           tags="ohlcv volume", between=VOLUME_RANGE, source="Volume"),
+    stored("dividends", NUMBER, "Cash dividend per share going ex on that day; 0.0 if none.",
+           "Per-share cash distribution whose ex-date is the bar's trading date.",
+           tags="corporate_action", between=DIVIDEND_RANGE, source="Dividends"),
+    stored("stock_splits", NUMBER, "Split ratio effective that day (4.0 is 4-for-1, 0.5 is 1-for-2); 0.0 if none.",
+           "New shares per old share for a split effective on the bar's trading date.",
+           tags="corporate_action", between=SPLIT_RANGE, source="Stock Splits"),
+    stored("interval", TEXT, "Bar length label.",
+           "Sampling interval of the series: one day, or 60, 15, 5 or 1 minutes.",
+           tags="dimension", required=True, one_of=INTERVALS),
+    stored("_ingested_at", INSTANT, "When the load wrote the row.",
+           "Processing time of the load that stored this row; for audits, not for analysis.",
+           tags="audit", required=True),
+])
+BAR_COLUMNS = BAR_SCHEMA.fieldNames()
+# Kept in the stored files beside the bar columns: the delivery that appended the
+# row and the row's place in it.  Applying a delivery again removes its rows by it.
+APPENDED_BY = T.StructType([
+    T.StructField("delivery_id", WHOLE),
+    T.StructField("landed_at", INSTANT),
+    T.StructField("_file", TEXT),
+    T.StructField("_row", WHOLE),
+])
 
-def _price(name: str, what: str, source: str) -> ColumnSpec:
-    return ColumnSpec(
-        name,
-        "FLOAT64",
-        "NULLABLE",
-        f"{what} price of the bar, split-adjusted, not dividend-adjusted.",
-        f"The {what.lower()} trade price over the bar's interval as the quote provider "
-        "reports it, rescaled for every split up to the delivery.",
-        ("price", "ohlcv"),
-        valid_range=PRICE_RANGE,
-        source_field=source,
-    )
-
-
-BAR_SPECS: tuple[ColumnSpec, ...] = (
-    ColumnSpec(
-        "symbol", "STRING", "REQUIRED",
-        "Ticker as the provider sends it; may contain a dot.",
-        "Exchange ticker identifying the listed security; the series key together with the bar start.",
-        ("identifier", "key"), example="ABCDE.B", source_field="symbol",
-    ),
-    ColumnSpec(
-        "bar_start_utc", "TIMESTAMP", "REQUIRED",
-        "Instant the bar starts.",
-        "Start of the bar's interval as an absolute instant, read from the provider's New York wall-clock time.",
-        ("time", "key"), source_field="bar_start",
-    ),
-    ColumnSpec(
-        "bar_start_et", "TIMESTAMP", "REQUIRED",
-        "The same instant as bar_start_utc, meant to be shown in New York time.",
-        "Bar start for display in exchange time; equal to bar_start_utc as an instant.",
-        ("time",), source_field="bar_start",
-        caveats="Convert to America/New_York when reading the wall-clock hour.",
-    ),
-    ColumnSpec(
-        "trading_date", "DATE", "REQUIRED",
-        "New York calendar date of the bar start; the partition column.",
-        "Session date the bar belongs to, as the exchange's calendar date.",
-        ("time", "partition"), source_field="bar_start",
-    ),
-    _price("open", "Opening", "Open"),
-    _price("high", "Highest", "High"),
-    _price("low", "Lowest", "Low"),
-    _price("close", "Closing", "Close"),
-    ColumnSpec(
-        "adj_close", "FLOAT64", "NULLABLE",
-        "Provider's dividend-adjusted close; daily bars only.",
-        "The provider's own total-return close, kept for reference; the adjusted views compute their own.",
-        ("price", "provider"), valid_range=PRICE_RANGE, source_field="Adj Close",
-        caveats="NULL on intraday bars.",
-    ),
-    ColumnSpec(
-        "volume", "INT64", "NULLABLE",
-        "Shares traded during the bar.",
-        "Number of shares that changed hands during the bar's interval.",
-        ("ohlcv", "volume"), valid_range=VOLUME_RANGE, source_field="Volume",
-    ),
-    ColumnSpec(
-        "dividends", "FLOAT64", "NULLABLE",
-        "Cash dividend per share going ex on that day; 0.0 if none.",
-        "Per-share cash distribution whose ex-date is the bar's trading date.",
-        ("corporate_action",), valid_range=DIVIDEND_RANGE, source_field="Dividends",
-    ),
-    ColumnSpec(
-        "stock_splits", "FLOAT64", "NULLABLE",
-        "Split ratio effective that day (4.0 is 4-for-1, 0.5 is 1-for-2); 0.0 if none.",
-        "New shares per old share for a split effective on the bar's trading date.",
-        ("corporate_action",), valid_range=SPLIT_RANGE, source_field="Stock Splits",
-    ),
-    ColumnSpec(
-        "interval", "STRING", "REQUIRED",
-        "Bar length label.",
-        "Sampling interval of the series: one day, or 60, 15, 5 or 1 minutes.",
-        ("dimension",), valid_values=INTERVALS,
-    ),
-    ColumnSpec(
-        "_ingested_at", "TIMESTAMP", "REQUIRED",
-        "When the load wrote the row.",
-        "Processing time of the load that stored this row; for audits, not for analysis.",
-        ("audit",),
-    ),
-)
-
-SYMBOL_SPECS: tuple[ColumnSpec, ...] = (
-    ColumnSpec(
-        "index_code", "STRING", "REQUIRED",
-        "Index whose member list the row comes from.",
-        "Code of the index whose published member pages maintain this row.",
-        ("identifier", "key"),
-    ),
-    ColumnSpec(
-        "symbol", "STRING", "REQUIRED",
-        "Ticker of the listed security.",
-        "Exchange ticker as the index member list prints it.",
-        ("identifier", "key"), source_field="Symbol",
-    ),
-    ColumnSpec(
-        "name", "STRING", "NULLABLE", "Company name.",
-        "Legal or trading name of the issuer as the member list prints it.",
-        ("attribute",), source_field="Security",
-    ),
-    ColumnSpec(
-        "sector", "STRING", "NULLABLE", "Industry-classification sector.",
-        "Top level of the industry classification the member list assigns.",
-        ("attribute", "classification"), valid_values=SECTORS, source_field="GICS Sector",
-    ),
-    ColumnSpec(
-        "industry", "STRING", "NULLABLE", "Industry-classification sub-industry.",
-        "Finest level of the industry classification the member list assigns.",
-        ("attribute", "classification"), source_field="GICS Sub-Industry",
-    ),
-    ColumnSpec(
-        "date_added", "DATE", "NULLABLE", "Date the symbol joined the index.",
-        "Date the member list gives for the symbol's addition; kept when a later list omits it.",
-        ("membership",), source_field="Date added",
-    ),
-    ColumnSpec(
-        "date_removed", "DATE", "NULLABLE",
-        "Date the symbol was first seen missing from the list; NULL while active.",
-        "Soft-delete marker: the fetch date of the first member list that no longer showed the symbol.",
-        ("membership",),
-    ),
-    ColumnSpec(
-        "last_refreshed_at", "TIMESTAMP", "REQUIRED",
-        "Fetch time of the latest list that showed the symbol.",
-        "When the symbol's attributes were last confirmed by a fetched member list.",
-        ("audit",),
-    ),
-)
-
-SPELL_SPECS: tuple[ColumnSpec, ...] = (
-    ColumnSpec(
-        "index_code", "STRING", "REQUIRED", "Index of the membership spell.",
-        "Code of the index the spell belongs to.", ("identifier", "key"),
-    ),
-    ColumnSpec(
-        "symbol", "STRING", "REQUIRED", "Ticker of the member.",
-        "Ticker that was a member of the index during the spell.", ("identifier", "key"),
-    ),
-    ColumnSpec(
-        "date_added", "DATE", "NULLABLE", "First day of membership; NULL means since always.",
-        "Inclusive start of the half-open membership spell.", ("membership",),
-    ),
-    ColumnSpec(
-        "date_removed", "DATE", "NULLABLE", "Day membership ended; NULL means still a member.",
-        "Exclusive end of the half-open membership spell.", ("membership",),
-    ),
-    ColumnSpec(
-        "source", "STRING", "REQUIRED", "Where the spell was reconstructed from.",
-        "Provenance of the spell.", ("audit",), valid_values=SPELL_SOURCES,
-    ),
-)
-
-LEDGER_SPECS: tuple[ColumnSpec, ...] = (
-    ColumnSpec(
-        "delivery_id", "INT64", "NULLABLE", "Landed delivery the attempt applied, if any.",
-        "Identifier of the delivery whose rows the attempt loaded.", ("identifier",),
-    ),
-    ColumnSpec(
-        "interval", "STRING", "REQUIRED", "Bar interval of the chunk.",
-        "Interval label of the table the chunk loads.", ("dimension",), valid_values=INTERVALS,
-    ),
-    ColumnSpec(
-        "chunk_start", "DATE", "REQUIRED", "First day of the chunk, inclusive.",
-        "Inclusive start of the trading-date window the attempt replaced.", ("chunk",),
-    ),
-    ColumnSpec(
-        "chunk_end", "DATE", "REQUIRED", "Last day of the chunk, inclusive.",
-        "Inclusive end of the trading-date window the attempt replaced.", ("chunk",),
-    ),
-    ColumnSpec(
-        "chunk_kind", "STRING", "REQUIRED", "How the range was chunked.",
-        "Chunking rule of the attempt: calendar year, calendar month, seven-day week or one range.",
-        ("chunk",), valid_values=CHUNK_KINDS,
-    ),
-    ColumnSpec(
-        "rows_written", "INT64", "NULLABLE", "Rows the attempt loaded; 0 unless success.",
-        "Row count the attempt appended to the bar table.", ("audit",),
-    ),
-    ColumnSpec(
-        "status", "STRING", "REQUIRED", "Outcome: success, empty or failed.",
-        "Whether the attempt loaded rows, found none, or failed.", ("audit",),
-        valid_values=LEDGER_STATUSES,
-    ),
-    ColumnSpec(
-        "started_at", "TIMESTAMP", "REQUIRED", "Attempt start.",
-        "Processing time the attempt began.", ("audit",),
-    ),
-    ColumnSpec(
-        "finished_at", "TIMESTAMP", "NULLABLE", "Attempt end; NULL if never recorded.",
-        "Processing time the attempt finished.", ("audit",),
-    ),
-    ColumnSpec(
-        "library_version", "STRING", "NULLABLE", "Version of the loader that ran the attempt.",
-        "Release of the loading code, for tracing behaviour changes.", ("audit",),
-    ),
-)
-
-
-def struct_type(specs: tuple[ColumnSpec, ...]) -> T.StructType:
-    return T.StructType([s.struct_field() for s in specs])
+SYMBOL_SCHEMA = T.StructType([
+    stored("index_code", TEXT, "Index whose member list the row comes from.",
+           "Code of the index whose published member pages maintain this row.",
+           tags="identifier key", required=True),
+    stored("symbol", TEXT, "Ticker of the listed security.",
+           "Exchange ticker as the index member list prints it.",
+           tags="identifier key", required=True, source="Symbol"),
+    stored("name", TEXT, "Company name.",
+           "Legal or trading name of the issuer as the member list prints it.",
+           tags="attribute", source="Security"),
+    stored("sector", TEXT, "Industry-classification sector.",
+           "Top level of the industry classification the member list assigns.",
+           tags="attribute classification", one_of=SECTORS, source="GICS Sector"),
+    stored("industry", TEXT, "Industry-classification sub-industry.",
+           "Finest level of the industry classification the member list assigns.",
+           tags="attribute classification", source="GICS Sub-Industry"),
+    stored("date_added", DAY, "Date the symbol joined the index.",
+           "Date the member list gives for the symbol's addition; kept when a later list omits it.",
+           tags="membership", source="Date added"),
+    stored("date_removed", DAY, "Date the symbol was first seen missing from the list; NULL while active.",
+           "Soft-delete marker: the fetch date of the first member list that no longer showed the symbol.",
+           tags="membership"),
+    stored("last_refreshed_at", INSTANT, "Fetch time of the latest list that showed the symbol.",
+           "When the symbol's attributes were last confirmed by a fetched member list.",
+           tags="audit", required=True),
+])
 
+SPELL_SCHEMA = T.StructType([
+    stored("index_code", TEXT, "Index of the membership spell.",
+           "Code of the index the spell belongs to.",
+           tags="identifier key", required=True),
+    stored("symbol", TEXT, "Ticker of the member.",
+           "Ticker that was a member of the index during the spell.",
+           tags="identifier key", required=True),
+    stored("date_added", DAY, "First day of membership; NULL means since always.",
+           "Inclusive start of the half-open membership spell.",
+           tags="membership"),
+    stored("date_removed", DAY, "Day membership ended; NULL means still a member.",
+           "Exclusive end of the half-open membership spell.",
+           tags="membership"),
+    stored("source", TEXT, "Where the spell was reconstructed from.",
+           "Provenance of the spell.",
+           tags="audit", required=True, one_of=SPELL_SOURCES),
+])
 
-BAR_SCHEMA = struct_type(BAR_SPECS)
-BAR_COLUMNS = [s.name for s in BAR_SPECS]
-SYMBOL_SCHEMA = struct_type(SYMBOL_SPECS)
-SPELL_SCHEMA = struct_type(SPELL_SPECS)
-LEDGER_SCHEMA = struct_type(LEDGER_SPECS)
+LEDGER_SCHEMA = T.StructType([
+    stored("delivery_id", WHOLE, "Landed delivery the attempt applied, if any.",
+           "Identifier of the delivery whose rows the attempt loaded.",
+           tags="identifier"),
+    stored("interval", TEXT, "Bar interval of the chunk.",
+           "Interval label of the table the chunk loads.",
+           tags="dimension", required=True, one_of=INTERVALS),
+    stored("chunk_start", DAY, "First day of the chunk, inclusive.",
+           "Inclusive start of the trading-date window the attempt replaced.",
+           tags="chunk", required=True),
+    stored("chunk_end", DAY, "Last day of the chunk, inclusive.",
+           "Inclusive end of the trading-date window the attempt replaced.",
+           tags="chunk", required=True),
+    stored("chunk_kind", TEXT, "How the range was chunked.",
+           "Chunking rule of the attempt: calendar year, calendar month, seven-day week or one range.",
+           tags="chunk", required=True, one_of=CHUNK_KINDS),
+    stored("rows_written", WHOLE, "Rows the attempt loaded; 0 unless success.",
+           "Row count the attempt appended to the bar table.",
+           tags="audit"),
+    stored("status", TEXT, "Outcome: success, empty or failed.",
+           "Whether the attempt loaded rows, found none, or failed.",
+           tags="audit", required=True, one_of=LEDGER_STATUSES),
+    stored("started_at", INSTANT, "Attempt start.",
+           "Processing time the attempt began.",
+           tags="audit", required=True),
+    stored("finished_at", INSTANT, "Attempt end; NULL if never recorded.",
+           "Processing time the attempt finished.",
+           tags="audit"),
+    stored("library_version", TEXT, "Version of the loader that ran the attempt.",
+           "Release of the loading code, for tracing behaviour changes.",
+           tags="audit"),
+])
 
 # Landing tables as the quote provider and the page fetcher deliver them.
 FEED_SCHEMA = T.StructType([
@@ -393,33 +266,21 @@ def bar_table_name(interval: str, prefix: str = "ohlcv") -> str:
 
 
 @dataclass(frozen=True)
-class TableDecl:
-    """A stored table: its name, columns and partitioning."""
+class StoredTable:
+    """A table the loader maintains; only bar tables are partitioned."""
 
     name: str
-    specs: tuple[ColumnSpec, ...]
-    partitioned_by: str | None = None
+    schema: T.StructType
+    about: str
     granularity: str | None = None
-    description: str = ""
-    tags: tuple[str, ...] = field(default_factory=tuple)
 
-    @property
-    def schema(self) -> T.StructType:
-        return struct_type(self.specs)
 
-
-def stored_tables(prefix: str = "ohlcv") -> list[TableDecl]:
+def stored_tables(prefix: str = "ohlcv") -> list[StoredTable]:
     """Every table the loader maintains, bar tables first."""
-    bars = [
-        TableDecl(
-            bar_table_name(i, prefix), BAR_SPECS, "trading_date", POLICIES[i].partition,
-            f"Price bars at interval {i}, partitioned by trading date ({POLICIES[i].partition}).",
-        )
-        for i in INTERVALS
-    ]
+    bars = [StoredTable(bar_table_name(i, prefix), BAR_SCHEMA, f"Price bars at interval {i}.", p.partition)
+            for i, p in POLICIES.items()]
     return bars + [
-        TableDecl("symbols", SYMBOL_SPECS, description="Symbol dimension with soft-deleted former members."),
-        TableDecl("spells", SPELL_SPECS, description="Point-in-time index membership spells."),
-        TableDecl("ledger", LEDGER_SPECS, description="Append-only record of chunk load attempts."),
+        StoredTable("symbols", SYMBOL_SCHEMA, "Symbol dimension with soft-deleted former members."),
+        StoredTable("spells", SPELL_SCHEMA, "Point-in-time index membership spells."),
+        StoredTable("ledger", LEDGER_SCHEMA, "Append-only record of load attempts."),
     ]
-

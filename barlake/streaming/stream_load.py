@@ -1,33 +1,33 @@
-"""Loading deliveries continuously as their manifest rows land.
+"""Loading deliveries continuously as their manifest rows and bars land.
 
-The manifest folder is read as a file stream.  A delivery's manifest row is
-its commit marker: it lands after the delivery's bar files, so when the
-stream sees it, the delivery's rows can be read from the feed.  Each
-micro-batch applies its deliveries with the same window replace as the
-batch load, in ``(landed_at, delivery_id)`` order; micro-batches apply in
-arrival order.  No watermark is used, so late deliveries are applied when
-they arrive rather than dropped.
+Both landing folders are read as one stream of delivery ids.  A delivery is
+applied by the first micro-batch that finds its manifest row and bars landed,
+in either order; bars that land later still are applied with the rest of their
+delivery.  Each micro-batch uses the same window replace as the batch load, so
+the tables end as if everything had been loaded at once.  No watermark is used,
+so late deliveries are applied when they arrive rather than dropped.
 
 Restarts resume from the stream checkpoint.  A micro-batch that is replayed
-after a failure finds its deliveries in the load ledger and skips them, so
-no delivery is applied twice in effect and none is skipped.
+after a failure skips the deliveries that the load ledger shows as loaded;
+applying one again has no effect.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake import schemas
 from barlake.functions.clock import NEW_YORK
 from barlake.plans.load import load
+from barlake.plans.store import make_folder
+from barlake.session import cut_lineage
+from barlake.sources.landing import with_position
 
 
 def start_delivery_stream(
     spark: SparkSession,
     manifest_dir: str,
-    read_feed: Callable[[SparkSession], DataFrame],
+    feed_dir: str,
     store_root: str,
     checkpoint_dir: str,
     *,
@@ -35,22 +35,28 @@ def start_delivery_stream(
     available_now: bool = True,
     zone: str = NEW_YORK,
 ):
-    """Start the stream; returns the ``StreamingQuery``.
+    """Start the stream over the two landing folders; returns the ``StreamingQuery``.
 
-    ``read_feed`` returns the landed bar rows (a batch read of the feed
-    folder); only the rows of each micro-batch's deliveries are used.
+    The stream itself reads only delivery ids.  The bars of a micro-batch's
+    deliveries are then read from ``feed_dir``, where files of other
+    deliveries are skipped by the range of ids they hold.
     """
-    reader = spark.readStream.schema(schemas.DELIVERY_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    manifests = reader.parquet(manifest_dir)
+    def landed_ids(schema, folder: str) -> DataFrame:
+        make_folder(spark, folder)
+        reader = spark.readStream.schema(schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(folder).select("delivery_id")
+
+    ids = landed_ids(schemas.DELIVERY_SCHEMA, manifest_dir).unionByName(landed_ids(schemas.FEED_SCHEMA, feed_dir))
 
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        feed = read_feed(batch.sparkSession)
-        load(batch.sparkSession, feed, batch, store_root, skip_trim=True, zone=zone)
+        session = batch.sparkSession
+        landed = cut_lineage(batch.distinct())
+        feed = with_position(session.read.schema(schemas.FEED_SCHEMA).parquet(feed_dir))
+        deliveries = session.read.schema(schemas.DELIVERY_SCHEMA).parquet(manifest_dir)
+        load(session, feed, deliveries, store_root, landed=landed, skip_trim=True, zone=zone)
 
-    writer = manifests.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_dir)
+    writer = ids.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

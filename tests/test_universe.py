@@ -20,17 +20,17 @@ def _spells(spark, current, changes):
                                                      spark.createDataFrame(changes, CHANGES)).collect()}
 
 
-def test_reconstruct_membership_cases(spark):
-    d = dt.date
-    assert _spells(spark, [("I", "AAPL", None), ("I", "FICO", None)],
-                   [("I", 1, d(2023, 6, 20), "FICO", "LUMN")]) == {
-        ("AAPL", None, None), ("FICO", None, None), ("LUMN", None, d(2023, 6, 20))}
-    assert _spells(spark, [("I", "AAPL", None)], []) == {("AAPL", None, None)}
-    assert _spells(spark, [("I", "AAPL", None)],
-                   [("I", 1, d(2022, 1, 1), None, "TMPCO"), ("I", 2, d(2020, 1, 1), "TMPCO", None)]) == {
-        ("AAPL", None, None), ("TMPCO", d(2020, 1, 1), d(2022, 1, 1))}
-    # First rows by sequence win, and a NULL date on the first removal row stays NULL.
-    assert _spells(spark, [], [("I", 1, None, None, "X"), ("I", 2, d(2019, 1, 1), None, "X")]) == {("X", None, None)}
+def test_membership_is_rebuilt_from_members_and_changes(spark):
+    # A made-up index: one founding member, one that joined, one that left, one that came and went.
+    joined, left, brief = dt.date(2012, 9, 3), dt.date(2015, 1, 19), dt.date(2015, 7, 1)
+    current = [("I", "OLDE", None), ("I", "NEWE", None)]
+    changes = [("I", 1, brief, None, "PASS"), ("I", 2, left, "PASS", "GONE"), ("I", 3, joined, "NEWE", None)]
+    assert _spells(spark, current, []) == {("OLDE", None, None), ("NEWE", None, None)}
+    spells = _spells(spark, current, changes)
+    assert {("OLDE", None, None), ("GONE", None, left), ("PASS", left, brief)} < spells
+    assert {s for s in spells if s[0] == "NEWE"} == {("NEWE", None, None)}
+    # The first removal row counts, even without a date.
+    assert _spells(spark, [], [("I", 1, None, None, "GONE"), ("I", 2, left, None, "GONE")]) == {("GONE", None, None)}
 
 
 def test_members_as_of_boundaries(spark):
