@@ -107,8 +107,8 @@ def apply_deliveries(
     columns when the feed has them.  Rows whose wall-clock start is ambiguous
     are not stored (see ``quarantine_reasons``).
 
-    ``base`` carries the columns of ``schemas.APPENDED_BY``.  Rows that one of
-    ``deliveries`` appended to it earlier are removed first, so applying a
+    Where ``base`` carries the columns of ``schemas.APPENDED_BY``, rows that one
+    of ``deliveries`` appended to it earlier are removed first, so applying a
     delivery again gives the same rows as applying it once.
 
     Delivered rows meet the covers before they are conformed: the join
@@ -127,8 +127,9 @@ def apply_deliveries(
         F.col("bar_start_utc").isNotNull()
     )
     if base is not None:
-        others = base.join(broadcast_if_small(deliveries.select("delivery_id")), "delivery_id", "left_anti")
-        carried = others.withColumn(ORDER, F.lit(None).cast(attached.schema[ORDER].dataType))
+        if "delivery_id" in base.columns:
+            base = base.join(broadcast_if_small(deliveries.select("delivery_id")), "delivery_id", "left_anti")
+        carried = base.withColumn(ORDER, F.lit(None).cast(attached.schema[ORDER].dataType))
         rows = rows.unionByName(surviving_rows(carried, covers), allowMissingColumns=True)
     return rows
 
