@@ -1,13 +1,15 @@
-"""Passages that repeat across documents, from a sparse suffix array.
+"""Passages that repeat across documents, found exactly by hashes of whole windows of words.
 
-Only suffixes at content-selected positions are kept: the smallest hash of eight consecutive words
-in every stretch of 43 such starts.  Any passage of 50 words holds one, at the same place in every
-copy.  The suffixes are sorted by what follows, so copies become neighbours, and neighbours of
-different documents are compared to the right and to the left.
+A passage repeats if each of its windows of 50 words is in another document too.  Every window is
+named after the smallest hash of eight consecutive words in it, its anchor, which is the same in
+every copy.  Consecutive windows with one anchor make a run, and only three kinds of runs exist:
 
-Words are compared by hash.  A suffix keeps the 50 words on each side of its start; longer passages
-are covered by several overlapping matches, which are merged.  The sort spreads any number of equal
-suffixes over many tasks.
+- no other document has the anchor: nothing in the run repeats;
+- another document has the same run: all of it repeats;
+- others have the anchor in different runs: their windows are compared one by one.
+
+Each different run is compared once, however many documents hold it, so large groups of copies cost
+little, and a phrase that very many documents hold hides no longer passage around it.
 """
 
 from __future__ import annotations
@@ -16,145 +18,91 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.llm.words import byte_rows, hash_runs, hash_words, row_slices
+from barlake.llm.words import byte_rows, hash_runs, hash_words, mix, row_slices
 from barlake.session import cut_lineage
 
 ANCHOR_WORDS = 8
-# How many neighbours of other documents each suffix is compared with on either side.
-HOPS = 3
-# Suffixes at the ends of a sorted part that are compared again with those of the next part.
-EDGE = 16
 PLACE_BITS = np.uint64(26)
-SUFFIX = "anchor long, doc_id long, place long, after binary, before binary"
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+
+
+class Stretches:
+    """Hashes of any stretches of words, each in constant time from running sums."""
+
+    def __init__(self, words: np.ndarray):
+        def powers(base: int) -> np.ndarray:
+            return np.multiply.accumulate(np.append(np.uint64(1), np.full(len(words), base, np.uint64)))
 
+        self.sums = np.append(np.uint64(0), np.cumsum(words * powers(_BASE)[:-1], dtype=np.uint64))
+        self.back = powers(_INVERSE)
 
-def anchors(words: np.ndarray, row_words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Selected positions, counted in ``words``, and the hash of the words that start there."""
-    runs, at, row_runs = hash_runs(words, row_words, ANCHOR_WORDS, short=False)
+    def hashes(self, at: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return mix((self.sums[at + size] - self.sums[at]) * self.back[at] ^ mix(size.astype(np.uint64))).view(np.int64)
+
+
+def anchored_runs(words: np.ndarray, row_words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, first word and number of windows of each run of windows with one anchor."""
+    grams, at, row_grams = hash_runs(words, row_words, ANCHOR_WORDS, short=False)
     span = min_words - ANCHOR_WORDS + 1
-    if len(runs) < span:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    if len(grams) < span:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     low = (np.uint64(1) << PLACE_BITS) - np.uint64(1)
-    least = (runs & ~low) | np.arange(len(runs), dtype=np.uint64) & low
+    least = (grams & ~low) | np.arange(len(grams), dtype=np.uint64) & low
     width = 1
     while width < span:
         step = min(width, span - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    ends = np.repeat(row_runs[1:], np.diff(row_runs))[:len(least)]
-    chosen = np.unique(least[np.arange(len(least)) + span <= ends] & low).astype(np.int64)
-    return at[chosen], runs[chosen]
+    ends = np.repeat(row_grams[1:], np.diff(row_grams))[:len(least)]
+    whole = np.flatnonzero(np.arange(len(least)) + span <= ends)
+    least = least[whole]
+    heads = np.flatnonzero(np.append(True, least[1:] != least[:-1])[:len(least)])
+    return (least[heads] >> PLACE_BITS).view(np.int64), at[whole[heads]], np.diff(np.append(heads, len(least)))
 
 
-def _positions(min_words: int):
+def _runs(min_words: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in row_slices(whole, "text"):
                 words, _, row_words = hash_words(*byte_rows(batch.column("text")))
-                at, hashes = anchors(words, row_words, min_words)
+                anchor, at, windows = anchored_runs(words, row_words, min_words)
                 row = np.searchsorted(row_words, at, "right") - 1
+                run = Stretches(words).hashes(at, windows + min_words - 1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), batch.column("doc_id").take(pa.array(row)), pa.array(at - row_words[row])],
-                    ["anchor", "doc_id", "place"])
+                    [pa.array(anchor), pa.array(run), batch.column("doc_id").take(pa.array(row)), pa.array(at - row_words[row]), pa.array(windows)],
+                    ["anchor", "run", "doc_id", "place", "windows"])
 
     return find
 
 
-def _contexts(min_words: int):
-    """The words after and before each wanted place, four bytes a word; those before in reverse."""
+def _windows(min_words: int):
+    """Each window of the wanted runs of each text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in row_slices(whole, "text"):
                 words, _, row_words = hash_words(*byte_rows(batch.column("text")))
-                brief = (words >> np.uint64(32)).astype(">u4")
-                out = {name: [] for name in ("anchor", "doc_id", "place", "after", "before")}
-                for i, (doc_id, wanted) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("wanted").to_pylist(), strict=True)):
-                    own = brief[row_words[i]:row_words[i + 1]]
-                    for w in wanted:
-                        p = w["place"]
-                        out["anchor"].append(w["anchor"])
-                        out["doc_id"].append(doc_id)
-                        out["place"].append(p)
-                        out["after"].append(own[p:p + min_words].tobytes())
-                        out["before"].append(own[max(0, p - min_words):p][::-1].tobytes())
-                yield pa.RecordBatch.from_pydict(out, pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64()),
-                                                                 ("after", pa.binary()), ("before", pa.binary())]))
+                stretches, lists = Stretches(words), batch.column("wanted")
+                row = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+                run, place, windows, lo, hi = (lists.flatten().field(c).to_numpy() for c in ("run", "place", "windows", "lo", "hi"))
+                at = row_words[row] + place
+                # Of several texts with one doc_id, only one may hold the run there.
+                own = np.flatnonzero(at + windows + min_words - 1 <= row_words[row + 1])
+                own = own[stretches.hashes(at[own], windows[own] + min_words - 1) == run[own]]
+                each = np.repeat(own, windows[own])
+                offset = np.arange(len(each)) - np.repeat(np.cumsum(windows[own]) - windows[own], windows[own])
+                window = stretches.hashes(at[each] + offset, np.full(len(each), min_words))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (window, run[each], offset, lo[each], hi[each])],
+                                                 ["window", "run", "offset", "lo", "hi"])
 
     return cut
 
 
-def _shared(column: pa.ChunkedArray | pa.Array, a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
-    """How many words the contexts of rows ``a`` and ``b`` have in common from the start."""
-    data, starts = byte_rows(column)
-    sizes = np.diff(starts)
-    table = np.zeros((len(sizes), width * 4), np.uint8)
-    table[np.arange(width * 4) < sizes[:, None]] = data
-    table = table.view(np.uint32)
-    differ = np.concatenate([table[a] != table[b], np.ones((len(a), 1), bool)], 1)
-    return np.minimum(differ.argmax(1), np.minimum(sizes[a], sizes[b]) // 4)
-
-
-def _neighbours(min_words: int):
-    """Compare sorted suffixes with their neighbours; also pass on those at both ends."""
-
-    def matches(batch: pa.RecordBatch) -> pa.RecordBatch:
-        n = batch.num_rows
-        doc, anchor, place = (batch.column(c).to_numpy() for c in ("doc_id", "anchor", "place"))
-        change = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
-        before = np.append(-1, change - 1)[np.searchsorted(change, np.arange(n), "right")]
-        best = np.zeros((n, 2), np.int64)
-        rows, other = np.arange(n), before.copy()
-        for _ in range(HOPS):
-            real = (other >= 0) & (anchor[rows] == anchor[np.maximum(other, 0)])
-            rows, other = rows[real], other[real]
-            apart = doc[rows] != doc[other]
-            a, b = rows[apart], other[apart]
-            right = _shared(batch.column("after"), a, b, min_words)
-            left = _shared(batch.column("before"), a, b, min_words)
-            found = right + left >= min_words
-            for side in (a[found], b[found]):
-                np.maximum.at(best[:, 0], side, right[found])
-                np.maximum.at(best[:, 1], side, left[found])
-            other = before[other]
-        hit = np.flatnonzero(best[:, 0])
-        return pa.RecordBatch.from_arrays([pa.array(doc[hit]), pa.array(place[hit] - best[hit, 1]), pa.array(place[hit] + best[hit, 0] - 1)],
-                                          ["doc_id", "first_word", "last_word"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["anchor", "doc_id", "place", "after", "before"]
-        kept, first = None, True
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            batch = batch.select(names)
-            if first:
-                yield _edges(batch.slice(0, EDGE))
-                first = False
-            # The last rows of a batch are compared again with the next one's.
-            batch = batch if kept is None else pa.Table.from_batches([kept, batch]).combine_chunks().to_batches()[0]
-            found = matches(batch)
-            yield pa.RecordBatch.from_arrays([*found.columns, *[pa.nulls(found.num_rows, t) for t in _SUFFIX_TYPES]], _OUT)
-            kept = batch.slice(max(0, batch.num_rows - EDGE))
-        if kept is not None:
-            yield _edges(kept)
-
-    return compare
-
-
-_SUFFIX_TYPES = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
-_OUT = ["doc_id", "first_word", "last_word", "anchor", "place", "after", "before"]
-_FOUND = "doc_id long, first_word long, last_word long, anchor long, place long, after binary, before binary"
-
-
-def _edges(batch: pa.RecordBatch) -> pa.RecordBatch:
-    none = pa.nulls(batch.num_rows, pa.int64())
-    return pa.RecordBatch.from_arrays([batch.column("doc_id"), none, none, *[batch.column(c) for c in _OUT[3:]]], _OUT)
-
-
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Stretches of at least ``min_words`` words that another document has too.
 
@@ -162,19 +110,23 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     a-z.  Returns ``doc_id``, ``first_word``, ``last_word`` (counted from 0) and ``n_words``, a row
     for each stretch after overlapping ones are merged, for every copy.  Null, empty and shorter
     texts have none, and neither do rows without a doc_id.  Rows that repeat a doc_id count as one
-    document, whose first text counts.
+    document.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    positions = texts.mapInArrow(_positions(min_words), "anchor long, doc_id long, place long")
-    shared = positions.groupBy("anchor").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi").select("anchor")
-    wanted = positions.join(shared, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "place")).alias("wanted"))
-    suffixes = texts.join(wanted, "doc_id").mapInArrow(_contexts(min_words), SUFFIX)
-    order = ["anchor", "after", "before", "doc_id", "place"]
-    found = cut_lineage(cut_lineage(suffixes).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours(min_words), _FOUND))
-    # A few rows per part: the ends of neighbouring parts, which no task has seen together.
-    ends = found.where("first_word is null").select("anchor", "doc_id", "place", "after", "before").distinct()
-    across = ends.coalesce(1).sortWithinPartitions(*order).mapInArrow(_neighbours(min_words), _FOUND)
-    spans = found.unionByName(across).where("first_word is not null").select("doc_id", "first_word", "last_word").distinct()
+    runs = texts.mapInArrow(_runs(min_words), "anchor long, run long, doc_id long, place long, windows long")
+    # Each different run once, with the first and last document that hold it and a place to read it.
+    held = runs.groupBy("anchor", "run", "windows").agg(F.min(F.struct("doc_id", "place")).alias("at"), F.max("doc_id").alias("hi"))
+    held = cut_lineage(held.select("anchor", "run", "windows", F.col("at.doc_id").alias("lo"), F.col("at.place").alias("place"), "hi"))
+    mixed = held.groupBy("anchor").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.min("run").alias("a"), F.max("run").alias("b"))
+    compared = held.join(mixed.where("lo < hi and a < b").select("anchor"), "anchor", "left_semi")
+    wanted = compared.groupBy(F.col("lo").alias("doc_id")).agg(F.collect_list(F.struct("run", "place", "windows", "lo", "hi")).alias("wanted"))
+    windows = cut_lineage(texts.join(wanted, "doc_id").mapInArrow(_windows(min_words), "window long, run long, offset long, lo long, hi long"))
+    shared = windows.groupBy("window").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).where("lo < hi").select("window")
+    # All windows of a run overlap, so the first and the last that repeat bound one stretch.
+    partly = windows.where("lo = hi").join(shared, "window", "left_semi").groupBy("run").agg(F.min("offset").alias("a"), F.max("offset").alias("b"))
+    wholly = held.where("lo < hi").select("run", F.lit(0).cast("long").alias("a"), (F.col("windows") - 1).alias("b"))
+    spans = runs.join(partly.unionByName(wholly), "run").select(
+        "doc_id", (F.col("place") + F.col("a")).alias("first_word"), (F.col("place") + F.col("b") + min_words - 1).alias("last_word"))
     own = Window.partitionBy("doc_id").orderBy("first_word", "last_word")
     reached = F.max("last_word").over(own.rowsBetween(Window.unboundedPreceding, -1))
     starts = spans.withColumn("new", F.coalesce(F.col("first_word") > reached, F.lit(True)).cast("int"))

@@ -137,6 +137,35 @@ def test_repeated_passages_are_found_whole(spark):
     assert sorted(map(tuple, got)) == [(0, 60, 179, 120), (1, 0, 119, 120), (3, 60, 114, 55)]
 
 
+def test_repeated_passages_beside_a_common_phrase_equal_brute_force(spark):
+    rng = random.Random(7)
+    phrase = [f"p{i}" for i in range(20)]
+    texts = []
+    for i in range(60):
+        body = [f"u{i}x{k}" for k in range(45)]
+        if i % 3 == 0:
+            shared = [f"v{i}x{k}" for k in range(30)]
+            texts += [" ".join([f"{side}{i}x{k}" for k in range(9)] + shared + phrase + [f"{side}{i}y{k}" for k in range(60)]) for side in "cd"]
+        texts.append(" ".join(body[:rng.randrange(45)] + phrase + body))
+    # One document that holds a passage several times, and another that holds it once.
+    texts += [" ".join((phrase * 3 + ["gap"]) * 3), "start " + " ".join(phrase * 3)]
+    holders = {}
+    for i, t in enumerate(texts):
+        w = t.split()
+        for k in range(len(w) - 49):
+            holders.setdefault(tuple(w[k:k + 50]), set()).add(i)
+    want = []
+    for i, t in enumerate(texts):
+        w, last = t.split(), None
+        for k in range(len(w) - 49):
+            if len(holders[tuple(w[k:k + 50])]) > 1:
+                if last is None or k > last:
+                    want.append([i, k, 0])
+                last = want[-1][2] = k + 49
+    got = repeated_passages(frame(spark, texts)).select("doc_id", "first_word", "last_word").collect()
+    assert len(want) >= 44 and sorted(map(list, got)) == want
+
+
 @pytest.fixture(scope="module")
 def model():
     if "TOKENIZER_DIR" not in os.environ:
