@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from calendar import monthrange
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 from hashlib import shake_256
 
@@ -31,8 +31,12 @@ PATTERN = re.compile(r"""
   | (?P<date>(?<![\d-])\d{4}-\d\d-\d\d(?![\d-]))
   | (?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d))
   | (?P<phone>\+\d{1,3}[ ]?\(\d{3}\)[ ]?\d{3}[ -]\d{4}(?!\d) | (?<![\d+])\(\d{3}\)[ ]?\d{3}-\d{4}(?!\d) | \+\d{8,15}(?!\d))
-  | (?P<card>(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d]))
+  | (?P<card>(?<![\d.])(?<!(?<!\d)-)\d(?:[ -]?\d){12,18})
 """, re.VERBOSE)
+GROUP = re.compile(r"\d+")
+# Digit groups as far as a card and one more group can reach.
+DIGIT_GROUPS = re.compile(r"\d+(?:[ -]\d+){0,19}")
+BESIDE = re.compile(r"\d[ -]$")
 # What a text must hold for the pattern to match anywhere in it.
 HINT = re.compile(r"\d|@|password=")
 
@@ -67,6 +71,10 @@ def check_digit(payload: str) -> str:
     return str(-total % 10)
 
 
+def is_card(digits: str) -> bool:
+    return check_digit(digits[:-1]) == digits[-1] and len(set(digits)) > 1
+
+
 def _into(digits: str, layout: str) -> str:
     """Put digits, in order, where ``layout`` has some."""
     rest = iter(digits)
@@ -117,7 +125,7 @@ def pseudonym(kind: str, found: str, key: bytes) -> str | None:
         return ".".join(map(str, value.to_bytes(4, "big")))
     digits = "".join(c for c in found if c.isdigit())
     if kind == "card":
-        if check_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
+        if not is_card(digits):
             return None
         payload = permute_digits(digits[:-1], key, kind)
         return _into(payload + check_digit(payload), found)
@@ -127,26 +135,56 @@ def pseudonym(kind: str, found: str, key: bytes) -> str | None:
     return _into(digits[:own] + permute_digits(digits[own:], key, f"{kind}|{digits[:own]}"), found)
 
 
+def find_card(text: str, start: int) -> int:
+    """Where the longest valid card number that starts at ``start`` ends; ``start`` if there is none.
+
+    Other numbers may stand beside a card, so each run of whole digit groups is tried.  Groups of
+    one or two digits count only where nothing else stands beside them: lists of small numbers
+    aren't cards.
+    """
+    run = DIGIT_GROUPS.match(text, start)[0]
+    alone = not BESIDE.search(text, max(0, start - 2), start)
+    ends = [m.end() for m in re.finditer(r"\d+", run)]
+    for end in reversed(ends):
+        groups = re.findall(r"\d+", run[:end])
+        digits = "".join(groups)
+        if 13 <= len(digits) <= 19 and (alone and end == len(run) or min(map(len, groups)) > 2) and is_card(digits):
+            return start + end
+    return start
+
+
+def replace_values(text: str, put: Callable[[str, str], str | None]) -> tuple[str, int]:
+    """``text`` with what ``put`` gives for each value found, and how many it gave; None leaves a value."""
+    out, done, at, changed = [], 0, 0, 0
+    while m := PATTERN.search(text, at):
+        start, at = m.span()
+        if m.lastgroup == "card":
+            at = find_card(text, start)
+            if at == start:
+                # What follows the first group may still be a card, or a value of another kind.
+                at = GROUP.match(text, start).end()
+                continue
+        new = put(m.lastgroup, text[start:at])
+        if new is not None:
+            out += text[done:start], new
+            done, changed = at, changed + 1
+    return "".join(out) + text[done:], changed
+
+
 def _replacer(key: bytes):
     def replace(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: dict[tuple[str, str], str | None] = {}
+
+        def put(*value: str) -> str | None:
+            if value not in known:
+                if len(known) >= CACHED_VALUES:
+                    known.clear()
+                known[value] = pseudonym(*value, key)
+            return known[value]
+
         for texts in batches:
-            out, counts = [], []
-            for text in texts.to_pylist():
-                changed = 0
-
-                def put(m: re.Match) -> str:
-                    nonlocal changed
-                    value = (m.lastgroup, m[0])
-                    if value not in known:
-                        if len(known) >= CACHED_VALUES:
-                            known.clear()
-                        known[value] = pseudonym(*value, key)
-                    changed += known[value] is not None
-                    return m[0] if known[value] is None else known[value]
-
-                out.append(PATTERN.sub(put, text) if text and HINT.search(text) else text)
-                counts.append(changed)
+            done = [replace_values(text, put) if text and HINT.search(text) else (text, 0) for text in texts.to_pylist()]
+            out, counts = [text for text, _ in done], [count for _, count in done]
             yield pa.StructArray.from_arrays([pa.array(out, pa.string()), pa.array(counts, pa.int64())], ["text", "n_replaced"])
 
     return replace

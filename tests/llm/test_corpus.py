@@ -15,7 +15,7 @@ from barlake.llm.near_duplicates import near_duplicates
 from barlake.llm.nearest import top_matches
 from barlake.llm.passages import repeated_passages
 from barlake.llm.pieces import Pieces, decode_pieces, encode_pieces
-from barlake.llm.pseudonyms import check_digit, permute, pseudonymise
+from barlake.llm.pseudonyms import check_digit, permute, pseudonymise, replace_values
 from barlake.llm.url_lists import judge_urls
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -213,6 +213,19 @@ def test_pseudonyms_keep_format_and_link(spark):
     assert [r["text"] for r in rows[2:]] == ODD
 
 
+def test_cards_beside_other_numbers_get_pseudonyms():
+    # Well-known test card numbers and made-up numbers around them.
+    card, other = "4111 1111 1111 1111", "5500-0055-5555-5559"
+    for text in (f"{card} 123", f"17 {card}", f"17-{card} 123 12/27", f"{card} {other}", f"1 2 3 {other} 4 5 6", card.replace(" ", "") + " 123"):
+        found = []
+        new, count = replace_values(text, lambda kind, value: found.append((kind, value.replace(" ", "").replace("-", ""))) or "X")
+        want = [c for c in ("4111111111111111", "5500005555555559") if c in re.sub("[ -]", "", text)]
+        assert found == [("card", c) for c in want] and count == len(want) and "1111" not in new and "55" not in new
+    kept = "4111 1111 1111 1112, 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17 18 19 20 21 22 23"
+    assert replace_values(kept, lambda kind, value: "X") == (kept, 0)
+    assert replace_values("10 11 12 13 2024-02-29 14", lambda kind, value: kind) == ("10 11 12 13 date 14", 1)
+
+
 def test_url_rules_and_list(spark):
     urls = ["http://a.example.net/en/1", "http://example.net/de/1", "https://X.example.com/de/", "http://b.org/fr/x?y", "http://www.c.io/p/", "http://c.io/q", "no url", None, "http://net"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
