@@ -3,8 +3,8 @@
 Both score the same tokens: the words of a text with A-Z as a-z, and one end.  The base adds up
 word frequencies.  The model spells each word in subwords; attention predicts the class of each
 subword from those before it, and the frequency within the class gives the subword.  A word's
-chance is a mixture of that and its frequency; words outside the most frequent ones count as unseen
-there.
+chance is a mixture of that and its frequency.  Every task has the counts of the most frequent words;
+those of the others are joined, so both scores use exact counts.
 
 Training.  Subword classes and first parameters come from a bounded number of texts.  Then every
 task goes on from there over all its training texts, counting each subword and taking a step on
@@ -216,16 +216,18 @@ def _score(shared):
                 place = np.minimum(np.searchsorted(m.words, words), max(0, len(m.words) - 1))
                 found = m.words[place] == words if len(m.words) else np.zeros(len(words), bool)
                 count = np.where(found, m.counts[place], 0) if len(m.words) else np.zeros(len(words))
-                chance = ATTENTION_SHARE * 10.0 ** np.maximum(spelled, -300) + (1 - ATTENTION_SHARE) * (count + 1) / unit
+                chance = ATTENTION_SHARE * 10.0 ** np.maximum(spelled, -300)
+                score = np.where(found, np.log10(chance + (1 - ATTENTION_SHARE) * (count + 1) / unit), 0)
                 base = np.where(found, np.log10((count + 1) / unit), 0)
                 rows = row_starts[:-1]
-                rare, sizes = words[~found].view(np.int64), np.add.reduceat(~found, rows, dtype=np.int64)
+                rare = pa.StructArray.from_arrays([pa.array(words[~found].view(np.int64)), pa.array(chance[~found])], ["word", "spelled"])
+                sizes = np.add.reduceat(~found, rows, dtype=np.int64)
                 offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(np.diff(row_starts)), pa.array(np.add.reduceat(found, rows, dtype=np.int64)),
-                     pa.array(np.add.reduceat(base, rows)), pa.array(np.add.reduceat(np.log10(chance), rows)),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(rare))],
-                    ["doc_id", "n_tokens", "n_common", "common_score", "score", "rare"])
+                     pa.array(np.add.reduceat(base, rows)), pa.array(np.add.reduceat(score, rows)),
+                     pa.ListArray.from_arrays(pa.array(offsets), rare)],
+                    ["doc_id", "n_tokens", "n_common", "common_base", "common_score", "rare"])
 
     return score
 
@@ -235,18 +237,19 @@ def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> Dat
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens seen in training),
     ``base_score`` and ``score``, both log10 probabilities.  A null text is an empty one: an end.
-    Counts of rare words are looked up by a join, so the base is exact for any vocabulary.
+    Counts of rare words are looked up by a join, so both are exact for any vocabulary.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     parts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _score(shared), "doc_id long, n_tokens long, n_common long, common_score double, score double, rare array<long>")
+        _score(shared),
+        "doc_id long, n_tokens long, n_common long, common_base double, common_score double, rare array<struct<word: long, spelled: double>>")
     parts = cut_lineage(parts).withColumn("row", F.monotonically_increasing_id())
     parts = cut_lineage(parts)
-    unit = float(model.train_tokens + model.vocabulary + 1)
-    rare = parts.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-    rare = rare.join(counts, "word", "left").groupBy("row").agg(
-        F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(unit))).alias("rare_score"),
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_rare"))
+    frequency = (F.coalesce("n", F.lit(0)) + 1) / F.lit(float(model.train_tokens + model.vocabulary + 1))
+    rare = parts.select("row", F.inline("rare")).join(counts, "word", "left").groupBy("row").agg(
+        F.sum(F.log10(frequency)).alias("rare_base"), F.sum(F.log10(F.col("spelled") + (1 - ATTENTION_SHARE) * frequency)).alias("rare_score"),
+        F.count("n").alias("n_rare"))
     return parts.drop("rare").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("common_base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
+        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))

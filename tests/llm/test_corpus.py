@@ -1,5 +1,6 @@
 """Corpus operators against brute force, exact round trips and held-out labels.  All texts are made up."""
 
+import dataclasses
 import os
 import random
 import re
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from barlake.llm import queries
+from barlake.llm import language_model, queries
 from barlake.llm.decontamination import LEFT_OUT, WINDOW, benchmark_overlaps
 from barlake.llm.lines import drop_repeated_lines
 from barlake.llm.near_duplicates import near_duplicates
@@ -254,3 +255,17 @@ def test_language_scores(spark, medium, model):
         assert r["base_score"] == pytest.approx(sum(np.log10((c + 1) / (total + len(counts) + 1)) for c in own))
     held = [r for r in rows if r["held_out"]]
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
+
+
+@pytest.fixture(scope="module")
+def learned(spark, model):
+    docs = frame(spark, near_copies(random.Random(8))).where("text is not null")
+    counts = language_model.count_words(docs)
+    return docs, counts, language_model.train_language_model(docs, counts, model)
+
+
+def test_scores_do_not_depend_on_how_many_counts_tasks_hold(learned):
+    docs, counts, whole = learned
+    few = dataclasses.replace(whole, words=whole.words[::9], counts=whole.counts[::9])
+    a, b = ({r["doc_id"]: tuple(r)[1:] for r in language_model.score_texts(docs, m, counts).collect()} for m in (whole, few))
+    assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k]) for k in a)
