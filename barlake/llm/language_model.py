@@ -6,9 +6,9 @@ subword from those before it, and the frequency within the class gives the subwo
 chance is a mixture of that and its frequency.  Every task has the counts of the most frequent words;
 those of the others are joined, so both scores use exact counts.
 
-Training.  Subword classes and first parameters come from a bounded number of texts.  Then every
-task goes on from there over all its training texts, counting each subword and taking a step on
-every 16th window; the parameters of all tasks are averaged.
+Training.  Subwords are counted, and put into classes by their neighbours, over all training texts.
+First parameters come from a bounded number of texts.  Then every task goes on from there over all
+its training texts, taking a step on every 16th window; the parameters of all tasks are averaged.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ FREQUENT_WORDS = 1 << 19
 # Single classes for the most frequent subwords, and clusters of the others.
 SINGLE, CLUSTERS = 63, 64
 CLASSES = 1 + SINGLE + CLUSTERS
+COMPANY = 2 * (SINGLE + 1)
 START_TEXTS = 2000
 WINDOW_SHARE = 16
 ATTENTION_SHARE = 0.5
@@ -82,20 +83,71 @@ def _inputs(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return before
 
 
-def lay_out_classes(ids: np.ndarray, size: int) -> np.ndarray:
-    """A class for each subword id: the end, the most frequent ones, and clusters by company kept."""
-    count = np.bincount(ids, minlength=size)
+def _subword_counts(pieces: bytes):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        speller = Speller(pieces)
+        total = np.zeros(speller.size, np.int64)
+        for whole in batches:
+            for batch in row_slices(whole, "text", 4 << 20):
+                total += np.bincount(speller.spell(batch.column("text"))[2], minlength=speller.size)
+        yield _filled(total)
+
+    return count
+
+
+def _company(pieces: bytes, single: np.ndarray):
+    """How often each subword stands near each of the most frequent ones, before and after it.
+
+    ``single`` numbers the most frequent subwords; all others share the last number.  Direct
+    neighbours count three times.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        speller = Speller(pieces)
+        total = np.zeros(speller.size * COMPANY, np.int64)
+        for whole in batches:
+            for batch in row_slices(whole, "text", 4 << 20):
+                _, row_starts, ids, word_starts = speller.spell(batch.column("text"))
+                text = np.repeat(np.arange(batch.num_rows), np.diff(word_starts[row_starts]))
+                near, far = [], []
+                for distance in (1, 2, 3, 4, 5, 6):
+                    same = text[distance:] == text[:-distance]
+                    a, b = ids[:-distance][same].astype(np.int64), ids[distance:][same].astype(np.int64)
+                    (near if distance == 1 else far).extend((b * COMPANY + single[a], a * COMPANY + SINGLE + 1 + single[b]))
+                total += 3 * np.bincount(np.concatenate(near), minlength=len(total))
+                total += np.bincount(np.concatenate(far), minlength=len(total))
+        yield _filled(total)
+
+    return count
+
+
+def _filled(total: np.ndarray) -> pa.RecordBatch:
+    at = np.flatnonzero(total)
+    return pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "n"])
+
+
+def _summed(texts: DataFrame, count, size: int) -> np.ndarray:
+    """The sum of what ``count`` yields in every task, as an array of a fixed size."""
+    cells = texts.select("text").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(size)
+    total[cells["at"].to_numpy()] = cells["n"].to_numpy()
+    return total
+
+
+def lay_out_classes(texts: DataFrame, pieces: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A class for each subword id: the end, the most frequent ones, and clusters by company kept.
+
+    Also returns how often each subword occurs in ``texts``.
+    """
+    size = Speller(pieces).size
+    occurs = _summed(texts, _subword_counts(pieces), size)
+    count = occurs.copy()
     count[0] = 0
     top = np.argsort(-count, kind="stable")[:SINGLE]
     classes = np.full(size, CLASSES - 1)
     single = np.full(size, SINGLE)
     single[top] = np.arange(SINGLE)
-    company = np.zeros((size, 2 * (SINGLE + 1)))
-    for distance in (1, 2, 3, 4, 5, 6):
-        near = distance == 1
-        for a, b, side in ((ids[distance:], ids[:-distance], 0), (ids[:-distance], ids[distance:], SINGLE + 1)):
-            cells = np.bincount(a * (SINGLE + 1) + single[b], minlength=size * (SINGLE + 1)).reshape(size, -1)
-            company[:, side:side + SINGLE + 1] += cells * (3 if near else 1)
+    company = _summed(texts, _company(pieces, single), size * COMPANY).reshape(size, COMPANY)
     seen = np.flatnonzero(count)
     x = np.sqrt(company[seen] / np.maximum(company[seen].sum(1, keepdims=True), 1))
     centres = x[np.random.default_rng(0).choice(len(x), CLUSTERS)] if len(x) else np.zeros((CLUSTERS, x.shape[1]))
@@ -107,7 +159,7 @@ def lay_out_classes(ids: np.ndarray, size: int) -> np.ndarray:
         classes[seen] = 1 + SINGLE + nearest
     classes[top] = 1 + np.arange(SINGLE)
     classes[0] = 0
-    return classes
+    return classes, occurs
 
 
 def _train(trainer: Trainer, classes: np.ndarray, starts: np.ndarray, every: int, offset: int = 0) -> None:
@@ -143,19 +195,17 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _learn(pieces: bytes, classes: np.ndarray, start: Parameters):
-    """One task's subword counts and its parameters, weighted by its training windows."""
+    """One task's parameters, weighted by its training steps."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         speller, trainer, turn = Speller(pieces), Trainer(start, 0.001), 0
-        counts = np.zeros(speller.size)
         for whole in batches:
             for batch in row_slices(whole, "text", 4 << 20):
                 _, row_starts, ids, word_starts = speller.spell(batch.column("text"))
-                counts += np.bincount(ids, minlength=speller.size)
                 _train(trainer, classes[ids], word_starts[row_starts], WINDOW_SHARE, turn)
                 turn += 1
         weight = float(trainer.steps)
-        values = np.concatenate([[weight], flat(trainer.p) * weight, counts])
+        values = np.concatenate([[weight], flat(trainer.p) * weight])
         yield pa.RecordBatch.from_arrays([pa.array([values], pa.list_(pa.float64()))], ["sums"])
 
     return learn
@@ -181,20 +231,18 @@ def train_language_model(texts: DataFrame, counts: DataFrame, pieces: bytes) ->
     words, n = common["word"].to_numpy().view(np.uint64), common["n"].to_numpy()
     order = np.argsort(words)
     first = texts.orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(START_TEXTS).toArrow().combine_chunks()
-    speller = Speller(pieces)
     first = first["text"].chunk(0) if len(first) else pa.array([], pa.string())
-    _, row_starts, ids, word_starts = speller.spell(first)
-    classes = lay_out_classes(ids, speller.size)
+    _, row_starts, ids, word_starts = Speller(pieces).spell(first)
+    classes, occurs = lay_out_classes(texts, pieces)
     trainer = Trainer(new_parameters(CLASSES), 0.01)
     for turn in range(4):
         _train(trainer, classes[ids], word_starts[row_starts], 4, turn)
     sums = texts.select("text").mapInArrow(_learn(pieces, classes, trainer.p), "sums array<double>")
     sums = sums.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("total")).toArrow()
-    values = np.zeros(1 + len(flat(trainer.p)) + speller.size)
+    values = np.zeros(1 + len(flat(trainer.p)))
     values[sums["pos"].to_numpy()] = sums["total"].to_numpy()
-    size = len(flat(trainer.p))
-    parameters = unflat(values[1:1 + size] / values[0], CLASSES) if values[0] else trainer.p
-    seen = values[1 + size:] + 0.5
+    parameters = unflat(values[1:] / values[0], CLASSES) if values[0] else trainer.p
+    seen = occurs + 0.5
     share = np.log10(seen / np.bincount(classes, seen, CLASSES)[classes])
     return LanguageModel(pieces, classes, parameters, share, words[order], n[order], int(total), int(vocabulary))
 

@@ -269,3 +269,9 @@ def test_scores_do_not_depend_on_how_many_counts_tasks_hold(learned):
     few = dataclasses.replace(whole, words=whole.words[::9], counts=whole.counts[::9])
     a, b = ({r["doc_id"]: tuple(r)[1:] for r in language_model.score_texts(docs, m, counts).collect()} for m in (whole, few))
     assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k]) for k in a)
+
+
+def test_subword_classes_come_from_all_texts(learned, model, monkeypatch):
+    docs, counts, whole = learned
+    monkeypatch.setattr(language_model, "START_TEXTS", 1)
+    assert (language_model.train_language_model(docs, counts, model).classes == whole.classes).all()
