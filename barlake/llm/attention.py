@@ -81,11 +81,20 @@ def log_chances(p: Parameters, x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def gradients(p: Parameters, x: np.ndarray, y: np.ndarray, real: np.ndarray) -> Parameters:
-    """Slopes of the mean log loss over the places that are ``real``."""
+    """Slopes of the mean log loss over the places that are ``real``, a few windows at a time as in ``log_chances``."""
+    total, places = {k: np.zeros_like(v) for k, v in p.items()}, max(1, real.sum())
+    for i in range(0, len(x), SCORED_TOGETHER):
+        part = slice(i, i + SCORED_TOGETHER)
+        for k, g in _part_gradients(p, x[part], y[part], real[part] / places).items():
+            total[k] += g
+    return total
+
+
+def _part_gradients(p: Parameters, x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> Parameters:
     chances, (h, q, k, v, a, o, z) = forward(p, x)
     d = chances
     np.put_along_axis(d, y[..., None], np.take_along_axis(d, y[..., None], -1) - 1, -1)
-    d *= (real / max(1, real.sum())).astype(np.float32)[..., None]
+    d *= weight.astype(np.float32)[..., None]
 
     def product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
@@ -101,7 +110,10 @@ def gradients(p: Parameters, x: np.ndarray, y: np.ndarray, real: np.ndarray) ->
     dh = dz + dq @ p["query"].T + dk @ p["key"].T + dv @ p["value"].T
     g["place"] = dh.sum(0)
     g["embed"] = np.zeros_like(p["embed"])
-    np.add.at(g["embed"], x, dh)
+    order = np.argsort(x, None, kind="stable")
+    items = x.ravel()[order]
+    heads = np.flatnonzero(np.append(True, items[1:] != items[:-1]))
+    g["embed"][items[heads]] = np.add.reduceat(dh.reshape(-1, WIDTH)[order], heads)
     return g
 
 

@@ -8,7 +8,7 @@ those of the others are joined, so both scores use exact counts.
 
 Training.  Subwords are counted, and put into classes by their neighbours, over all training texts.
 First parameters come from a bounded number of texts.  Then every task goes on from there over all
-its training texts, taking a step on every 16th window; the parameters of all tasks are averaged.
+its training texts, taking steps on all windows; the parameters of all tasks are averaged.
 """
 
 from __future__ import annotations
@@ -33,7 +33,6 @@ SINGLE, CLUSTERS = 63, 64
 CLASSES = 1 + SINGLE + CLUSTERS
 COMPANY = 2 * (SINGLE + 1)
 START_TEXTS = 2000
-WINDOW_SHARE = 16
 ATTENTION_SHARE = 0.5
 END_WORD = 0  # the end's place among word hashes
 
@@ -162,7 +161,7 @@ def lay_out_classes(texts: DataFrame, pieces: bytes) -> tuple[np.ndarray, np.nda
     return classes, occurs
 
 
-def _train(trainer: Trainer, classes: np.ndarray, starts: np.ndarray, every: int, offset: int = 0) -> None:
+def _train(trainer: Trainer, classes: np.ndarray, starts: np.ndarray, every: int = 1, offset: int = 0) -> None:
     index, real, _ = windows(starts)
     before = _inputs(classes, starts)
     chosen = np.arange(offset % every, len(index), every)
@@ -198,12 +197,11 @@ def _learn(pieces: bytes, classes: np.ndarray, start: Parameters):
     """One task's parameters, weighted by its training steps."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        speller, trainer, turn = Speller(pieces), Trainer(start, 0.001), 0
+        speller, trainer = Speller(pieces), Trainer(start, 0.001)
         for whole in batches:
             for batch in row_slices(whole, "text", 4 << 20):
                 _, row_starts, ids, word_starts = speller.spell(batch.column("text"))
-                _train(trainer, classes[ids], word_starts[row_starts], WINDOW_SHARE, turn)
-                turn += 1
+                _train(trainer, classes[ids], word_starts[row_starts])
         weight = float(trainer.steps)
         values = np.concatenate([[weight], flat(trainer.p) * weight])
         yield pa.RecordBatch.from_arrays([pa.array([values], pa.list_(pa.float64()))], ["sums"])

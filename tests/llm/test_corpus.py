@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -275,3 +276,17 @@ def test_subword_classes_come_from_all_texts(learned, model, monkeypatch):
     docs, counts, whole = learned
     monkeypatch.setattr(language_model, "START_TEXTS", 1)
     assert (language_model.train_language_model(docs, counts, model).classes == whole.classes).all()
+
+
+def test_training_takes_every_window(learned, monkeypatch):
+    whole, taken = learned[2], []
+
+    class Counting(language_model.Trainer):
+        def step(self, x, y, real):
+            taken.append(len(x))
+            super().step(x, y, real)
+
+    monkeypatch.setattr(language_model, "Trainer", Counting)
+    batch = pa.RecordBatch.from_pydict({"text": ["one short text"] * 40})
+    list(language_model._learn(whole.pieces, whole.classes, whole.parameters)(iter([batch])))
+    assert sum(taken) == 40
