@@ -9,7 +9,7 @@ so records stay linked, and different values never meet.
 from __future__ import annotations
 
 import re
-from calendar import monthrange
+from calendar import month_name, monthrange
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 from hashlib import shake_256
@@ -22,23 +22,31 @@ ROUNDS = 8
 LETTERS, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
 DATE_FIRST, DATE_LAST = date(1900, 1, 1), date(2099, 12, 31)
 CACHED_VALUES = 100_000
+# No phone number has more, its country code included.
+PHONE_DIGITS = 15
 # Longer names and secrets are permuted in parts, so that the numbers stay small.
 PART_CHARS = 48
 
+MONTHS = month_name[1:]
+
 PATTERN = re.compile(r"""
     (?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
-  | (?P<secret>(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9]) | (?<=password=)[^\s"']+ | (?<=")[0-9a-f]{40}(?="))
-  | (?P<date>(?<![\d-])\d{4}-\d\d-\d\d(?![\d-]))
+  | (?P<secret>(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9]) | (?i:(?<=password=))[^\s"']+ | (?<=")[0-9a-fA-F]{40}(?="))
+  | (?P<date>(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])
+      | (?<![\d./-])\d{1,2}(?:\.\d{1,2}\.|/\d{1,2}/|-\d{1,2}-)\d{4}(?![\d/-]|\.\d)
+      | (?<![\d.])\d{1,2}[ ](?i:MONTH)[ ]\d{4}(?!\d) | (?<![A-Za-z])(?i:MONTH)[ ]\d{1,2},[ ]\d{4}(?!\d))
   | (?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d))
-  | (?P<phone>\+\d{1,3}[ ]?\(\d{3}\)[ ]?\d{3}[ -]\d{4}(?!\d) | (?<![\d+])\(\d{3}\)[ ]?\d{3}-\d{4}(?!\d) | \+\d{8,15}(?!\d))
+  | (?P<phone>\+\d{1,3}[ ]?\(\d{3}\)[ ]?\d{3}[ -]\d{4}(?!\d) | (?<![\d+])\(\d{3}\)[ ]?\d{3}[ .-]\d{4}(?!\d) | \+\d{8,15}(?!\d)
+      | \+1[ .-]\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d) | \+\d{1,3}(?:[ .-]\d{1,8}){2,5}(?!\d)
+      | (?<![\d+.-])(?:1[ .-])?\d{3}(?:-\d{3}-|\.\d{3}\.|[ ]\d{3}[ ])\d{4}(?![\d-]|\.\d))
   | (?P<card>(?<![\d.])(?<!(?<!\d)-)\d(?:[ -]?\d){12,18})
-""", re.VERBOSE)
+""".replace("MONTH", "|".join(f"{m}|{m[:3]}" for m in MONTHS)), re.VERBOSE)
 GROUP = re.compile(r"\d+")
 # Digit groups as far as a card and one more group can reach.
 DIGIT_GROUPS = re.compile(r"\d+(?:[ -]\d+){0,19}")
 BESIDE = re.compile(r"\d[ -]$")
 # What a text must hold for the pattern to match anywhere in it.
-HINT = re.compile(r"\d|@|password=")
+HINT = re.compile(r"\d|@|AKIA|(?i:password=)")
 
 
 def permute(value: int, size: int, key: bytes, purpose: str) -> int:
@@ -104,6 +112,36 @@ def _permute_part(text: str, key: bytes, purpose: str) -> str:
     return "".join(reversed(out))
 
 
+def _move_date(found: str, key: bytes) -> str | None:
+    """Another date written as ``found`` is; the same day moves to the same day in every form.
+
+    Numbers count as day and month, or as month and day where only that is a date.
+    """
+    fields = re.findall(r"\d+|[A-Za-z]+", found)
+    if len(fields[0]) == 4:
+        order = "ymd"
+    elif fields[0].isalpha():
+        order = "mdy"
+    else:
+        order = "dmy" if fields[1].isalpha() or int(fields[1]) <= 12 else "mdy"
+    names = [f for f in fields if f.isalpha()]
+    value = {k: [m[:3].lower() for m in MONTHS].index(f[:3].lower()) + 1 if f.isalpha() else int(f) for k, f in zip(order, fields, strict=True)}
+    if not (DATE_FIRST.year <= value["y"] <= DATE_LAST.year and 1 <= value["m"] <= 12 and 1 <= value["d"] <= monthrange(value["y"], value["m"])[1]):
+        return None
+    moved = date(value["y"], value["m"], value["d"])
+    while True:
+        moved = DATE_FIRST + timedelta(permute((moved - DATE_FIRST).days, (DATE_LAST - DATE_FIRST).days + 1, key, "date"))
+        # A month before a day can only be read as such if the day is above 12.
+        if names or order != "mdy" or moved.day > 12:
+            break
+    padded = all(len(f) > 1 for f in fields) and not (names and fields[order.index("d")][0] != "0")
+    month = MONTHS[moved.month - 1] if names and len(names[0]) > 3 else MONTHS[moved.month - 1][:3]
+    new = {"y": str(moved.year), "d": f"{moved.day:02}" if padded else str(moved.day),
+           "m": month if names else f"{moved.month:02}" if padded else str(moved.month)}
+    rest = iter(order)
+    return re.sub(r"\d+|[A-Za-z]+", lambda m: new[next(rest)], found)
+
+
 def pseudonym(kind: str, found: str, key: bytes) -> str | None:
     """Another valid value in the format of ``found``; None if ``found`` isn't valid itself."""
     if kind in ("email", "secret"):
@@ -112,11 +150,7 @@ def pseudonym(kind: str, found: str, key: bytes) -> str | None:
         name, at, domain = found.partition("@") if kind == "email" else (found[len(start):], "", "")
         return start + _permute_text(name, key, f"{kind}|{domain.lower()}") + at + domain
     if kind == "date":
-        year, month, day = map(int, found.split("-"))
-        if not (DATE_FIRST.year <= year <= DATE_LAST.year and 1 <= month <= 12 and 1 <= day <= monthrange(year, month)[1]):
-            return None
-        days = (DATE_LAST - DATE_FIRST).days + 1
-        return (DATE_FIRST + timedelta(permute((date(year, month, day) - DATE_FIRST).days, days, key, kind))).isoformat()
+        return _move_date(found, key)
     if kind == "address":
         parts = [int(p) for p in found.split(".")]
         if max(parts) > 255 or any(len(p) > 1 and p[0] == "0" for p in found.split(".")):
@@ -129,8 +163,10 @@ def pseudonym(kind: str, found: str, key: bytes) -> str | None:
             return None
         payload = permute_digits(digits[:-1], key, kind)
         return _into(payload + check_digit(payload), found)
+    if len(digits) < 8:
+        return None
     # A phone number keeps its country code.
-    code = re.match(r"\+\d{1,3}(?=[ (])", found)
+    code = re.match(r"\+\d{1,3}(?=[ (.-])", found)
     own = len(code[0]) - 1 if code else 0
     return _into(digits[:own] + permute_digits(digits[own:], key, f"{kind}|{digits[:own]}"), found)
 
@@ -164,6 +200,9 @@ def replace_values(text: str, put: Callable[[str, str], str | None]) -> tuple[st
                 # What follows the first group may still be a card, or a value of another kind.
                 at = GROUP.match(text, start).end()
                 continue
+        while m.lastgroup == "phone" and sum(map(str.isdigit, text[start:at])) > PHONE_DIGITS:
+            # The last group belongs to another number.
+            at = start + max(map(text[start:at].rfind, " .-"))
         new = put(m.lastgroup, text[start:at])
         if new is not None:
             out += text[done:start], new
@@ -193,8 +232,8 @@ def _replacer(key: bytes):
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace personal data and credentials in ``text`` and count them in ``n_replaced``.
 
-    Covers email addresses, phone numbers, payment cards, IPv4 addresses, ISO dates, access keys,
-    tokens of 40 hexadecimal digits in quotes, and what follows ``password=``.  ``key`` has 1 to 64
+    Covers email addresses, phone numbers, payment cards, IPv4 addresses, dates (ISO, day-month-year
+    and month-day-year, in numbers or with English month names), access keys, tokens of 40 hexadecimal digits in quotes, and what follows ``password=``.  ``key`` has 1 to 64
     bytes; whoever holds it can undo the permutation.  Values that fail their check stay.  A null
     text stays null with a count of 0, and other columns pass through.
     """

@@ -17,7 +17,7 @@ from barlake.llm.near_duplicates import near_duplicates
 from barlake.llm.nearest import top_matches
 from barlake.llm.passages import repeated_passages
 from barlake.llm.pieces import Pieces, decode_pieces, encode_pieces
-from barlake.llm.pseudonyms import check_digit, permute, pseudonymise, replace_values
+from barlake.llm.pseudonyms import HINT, check_digit, permute, pseudonym, pseudonymise, replace_values
 from barlake.llm.url_lists import judge_urls
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -228,6 +228,22 @@ def test_cards_beside_other_numbers_get_pseudonyms():
     assert replace_values("10 11 12 13 2024-02-29 14", lambda kind, value: kind) == ("10 11 12 13 date 14", 1)
 
 
+def test_pseudonyms_of_common_forms():
+    # All made up.
+    found = ['"' + "0A1B2C3D4E" * 4 + '"', "Password=Hunter", "555-123-4567", "555 123 4567", "+44 20 7946 0958", "+44 7700 900123", "+1-555-123-4567",
+             "29.02.2024", "29/02/2024", "12/31/2024", "5.3.2024", "29 February 2024", "Feb 29, 2024", "AKIA" + "ABCDEFGH" * 2]
+    for text in found:
+        new, count = replace_values(f"on {text}, then", lambda kind, value: pseudonym(kind, value, b"key"))
+        assert HINT.search(text) and count == 1 and text not in new, text
+    beside = replace_values("+44 20 7946 0958 4111 1111 1111 1111", lambda kind, value: kind)
+    assert beside == ("phone card", 2)
+    iso = pseudonym("date", "2024-02-29", b"key").split("-")
+    assert pseudonym("date", "29.02.2024", b"key") == ".".join(reversed(iso))
+    month_first = pseudonym("date", "12/31/2024", b"key").split("/")
+    assert int(month_first[0]) <= 12 < int(month_first[1])
+    assert replace_values("30.02.2024 and 1.2.3", lambda kind, value: pseudonym(kind, value, b"key")) == ("30.02.2024 and 1.2.3", 0)
+
+
 def test_url_rules_and_list(spark):
     urls = ["http://a.example.net/en/1", "http://example.net/de/1", "https://X.example.com/de/", "http://b.org/fr/x?y", "http://www.c.io/p/", "http://c.io/q", "no url", None, "http://net"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
