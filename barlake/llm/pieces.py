@@ -33,8 +33,6 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 CACHED_WORDS, CACHED_PAIRS = 600_000, 400_000
 # Bytes of text whose words are looked up together.
 SLICE_BYTES = 4 << 20
-# Merging step by step takes quadratic time; longer words after several spaces are segmented as others.
-MERGED_CHARS = 200
 
 
 class Pieces:
@@ -163,11 +161,8 @@ class Pieces:
         """Work out the ids of the words that aren't known yet."""
         if len(self.words) >= CACHED_WORDS:
             self.words.clear()
-        # Longer runs of spaces tie in score, which only merging itself resolves.
-        tied = {w for w in words if w.startswith(SPACE * 2) and len(w) <= MERGED_CHARS} if self.kind == "bpe" else set()
-        new = sorted(words.difference(self.words, tied))
-        found = chain(zip(new, self.segment(new), strict=True), ((w, self.merged(w)) for w in tied.difference(self.words)))
-        for word, parts in found:
+        new = sorted(words.difference(self.words))
+        for word, parts in zip(new, self.segment(new), strict=True):
             self.words[word] = tuple(chain.from_iterable(
                 (self.ids[p],) if p in self.ids else [self.bytes[b] for b in p.encode()] for p in parts))
 

@@ -185,6 +185,12 @@ def test_pieces_equal_the_library_and_decode_exactly(spark, model):
     assert Pieces(model).decode(Pieces(model).encode("a▁b")) == "a▁b"
 
 
+def test_runs_of_spaces_equal_the_library(model):
+    texts = [a + " " * n + b for n in [*range(2, 40), *range(195, 401)] for a, b in (("", ""), ("a", "word"), ("", "x"), ("a", ""))]
+    lib = sentencepiece.SentencePieceProcessor(model_proto=model)
+    assert Pieces(model).encode_all(texts) == [lib.encode(t) for t in texts]
+
+
 def test_unigram_segmentation_has_the_best_score(model):
     pieces = Pieces(model, "unigram")
 
