@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.llm.alignment import align_tokens, rate_links
+from barlake.llm.collisions import search_vectors
 from barlake.llm.decontamination import benchmark_overlaps
 from barlake.llm.language_model import count_words, score_texts, train_language_model
 from barlake.llm.lines import drop_repeated_lines
@@ -16,8 +18,11 @@ from barlake.llm.passages import repeated_passages
 from barlake.llm.pieces import encode_pieces
 from barlake.llm.pseudonyms import pseudonymise
 from barlake.llm.quality_model import QualityModel, fit_quality, score_quality
+from barlake.llm.ranking import search_texts
+from barlake.session import new_run_dir
 
 PIECE_FILE = "piece_bpe_32k.model"
+RANK_FILE = "byte_bpe_50k.tiktoken"
 # For pseudonyms outside a test, pass a secret key of your own.
 EXAMPLE_KEY = b"example key, not a secret"
 
@@ -31,12 +36,16 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-def piece_model(folder: str | None = None) -> bytes:
-    """The piece vocabulary file in ``folder``, by default that of TOKENIZER_DIR."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_FILE), "rb") as file:
+def vocabulary(name: str, folder: str | None = None) -> bytes:
+    """A vocabulary file in ``folder``, by default that of TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def piece_model(folder: str | None = None) -> bytes:
+    return vocabulary(PIECE_FILE, folder)
+
+
 def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that others repeat: line counts and the hash of what stays."""
     kept = drop_repeated_lines(table(spark, folder, "documents"))
@@ -105,3 +114,28 @@ def run_pieces(spark: SparkSession, folder: str) -> DataFrame:
     encoded = encode_pieces(table(spark, folder, "documents").select("doc_id", "text"), piece_model(), decoded="decoded")
     return encoded.select(
         "doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "decoded", F.col("text").eqNullSafe(F.col("decoded")).alias("exact"))
+
+
+def run_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common its linked ids are."""
+    aligned = align_tokens(table(spark, folder, "documents"), vocabulary(RANK_FILE), vocabulary(PIECE_FILE))
+    # A group as "a1,a2|b1": the ids of both sides.
+    groups = F.array_join(F.transform("groups", lambda group: F.concat_ws(
+        "|", F.array_join(group["a"].cast("array<string>"), ","), F.array_join(group["b"].cast("array<string>"), ","))), ";")
+    digest = F.when(F.size("groups") > 0, F.sha2(groups.cast("binary"), 256)).otherwise("")
+    path = new_run_dir(spark, "alignment")
+    aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), "n_links",
+                   "links", digest.alias("groups_sha256")).write.parquet(path)
+    stored = spark.read.parquet(path)
+    rated = stored.drop("links").join(rate_links(stored), "row", "left").drop("row")
+    return rated.fillna(0, ["n_best", "count_sum"])
+
+
+def run_text_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return search_texts(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def run_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector among all others."""
+    return search_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
