@@ -15,6 +15,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, Window
@@ -32,8 +33,7 @@ LONG_GAP = re.compile(f"[{GAP}]{{10000,}}(?=[{GAP}][^{GAP}])")
 SPACE = "▁"  # stands for a space within pieces
 # Linked id pairs up to which their counts are broadcast; the vocabularies limit how many there are.
 BROADCAST_PAIRS = 2_000_000
-ALIGNED = ("n_a long, n_b long, n_links long, groups array<struct<a: array<int>, b: array<int>>>, "
-           "links array<struct<a: int, b: int, times: int>>")
+ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<struct<a: int, b: int, times: int>>"
 
 
 class ByteTokens:
@@ -112,14 +112,15 @@ def _align(texts: pa.Array, a: ByteTokens, b: PieceTokens, a_lengths: np.ndarray
     for side in sides:
         kept = [x if ok else [] for x, ok in zip(side, both, strict=True)]
         counts.append(np.array(list(map(len, kept)), np.int64))
-        ids.append(np.fromiter((i for x in kept for i in x), np.int32, counts[-1].sum()))
+        ids.append(np.concatenate([np.array(x, np.int32) for x in kept]))
     group_a, group_b, link_a, link_b = coalesce(a_lengths[ids[0]], b_lengths[ids[1]])
     row_a = np.repeat(np.arange(len(rows)), counts[0])
     n_groups = int(group_a[-1]) + 1 if len(group_a) else 0
-    row_groups = np.searchsorted(group_a, np.arange(n_groups + 1))
-    first_group = np.searchsorted(row_a[row_groups[:-1]], np.arange(len(rows) + 1)) if n_groups else np.zeros(len(rows) + 1)
-    groups = _list_of(first_group, pa.StructArray.from_arrays(
-        [_list_of(row_groups, pa.array(ids[0])), _list_of(np.searchsorted(group_b, np.arange(n_groups + 1)), pa.array(ids[1]))], ["a", "b"]))
+    # A group as "a1,a2|b1", and the groups of a text joined by semicolons.
+    first = [np.searchsorted(group, np.arange(n_groups + 1)) for group in (group_a, group_b)]
+    spelled = [pc.binary_join(_list_of(at, pa.array(side).cast("string")), ",") for at, side in zip(first, ids, strict=True)]
+    row_groups = np.searchsorted(row_a[first[0][:-1]], np.arange(len(rows) + 1))
+    groups = pc.binary_join(_list_of(row_groups, pc.binary_join_element_wise(*spelled, "|")), ";")
     # Links of each text, equal ones counted together.
     width = len(b_lengths)
     pairs, times = np.unique((row_a[link_a] * len(a_lengths) + ids[0][link_a]) * width + ids[1][link_b], return_counts=True)
@@ -127,7 +128,7 @@ def _align(texts: pa.Array, a: ByteTokens, b: PieceTokens, a_lengths: np.ndarray
     links = _list_of(np.searchsorted(pair_row, np.arange(len(rows) + 1)), pa.StructArray.from_arrays(
         [pa.array((pair // width).astype(np.int32)), pa.array((pair % width).astype(np.int32)), pa.array(times.astype(np.int32))], ["a", "b", "times"]))
     n_links = np.bincount(row_a[link_a], minlength=len(rows)).astype(np.int64)
-    return [pa.array(counts[0]), pa.array(counts[1]), pa.array(n_links), groups, links]
+    return [pa.array(counts[0]), pa.array(counts[1]), pa.array(np.diff(row_groups)), pa.array(n_links), groups, links]
 
 
 def align_tokens(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
@@ -135,10 +136,11 @@ def align_tokens(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
 
     ``ranks`` holds the bytes of a byte-level rank file (side A, which reads the text with a space
     before it), ``model`` those of a SentencePiece model file (side B).  Strings of special tokens
-    count as ordinary text.  Returns ``doc_id`` with ``n_a`` and ``n_b`` (tokens), ``n_links``
-    (overlapping pairs), ``groups`` (the ids of both sides, group by group) and ``links`` (distinct
-    id pairs that overlap, and how often).  A text that is null or empty, or that one side can't
-    give back byte for byte, has no tokens: zeros and empty arrays.
+    count as ordinary text.  Returns ``doc_id`` with ``n_a`` and ``n_b`` (tokens), ``n_groups``,
+    ``n_links`` (overlapping pairs), ``groups`` (the ids of both sides, group by group, as in
+    ``"11,12|7;13|8,9"``) and ``links`` (distinct id pairs that overlap, and how often).  A text that
+    is null or empty, or that one side can't give back byte for byte, has no tokens: zeros, an
+    empty string and an empty array.
     """
     files = docs.sparkSession.sparkContext.broadcast((ranks, model))
 
@@ -148,7 +150,7 @@ def align_tokens(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
         for whole in batches:
             for batch in row_slices(whole, "text"):
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *_align(batch.column("text"), a, b, *sizes)],
-                                                 ["doc_id", "n_a", "n_b", "n_links", "groups", "links"])
+                                                 ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return rows.mapInArrow(task, f"doc_id long, {ALIGNED}")

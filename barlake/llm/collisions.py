@@ -1,19 +1,21 @@
 """Approximate vector search by counting collisions of single projections.
 
-Vectors are dealt into shards.  A shard's index is one sorted array for each of a fixed set of
+Vectors are dealt into shards, each of vectors of similar length.  A shard's index is one sorted array for each of a fixed set of
 random projections.  A query opens a window around its own place in every array and widens all of
 them together, level by level.  A vector that lies in enough windows is compared with the query in
 full.  The search ends when the k-th nearest vector found is nearer than the level's radius: of the
 vectors within it, the windows then hold all but a few in a hundred.
 
 The largest inner product becomes the smallest distance by giving every vector one more
-component, which brings all of them to the same length.
+component, which brings those of a shard to the same length.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -24,17 +26,25 @@ from pyspark.sql import functions as F
 SHARD_ROWS, QUERY_BLOCK = 16_384, 1024
 PROJECTIONS = 64
 # A vector at the level's radius is in a window with the chance of a normal value within one
-# deviation, 0.68, so in 43.7 of 64 on average; in at least this many with a chance of 0.97.
-LEAST_COLLISIONS = 37
+# deviation, 0.68, so in 43.7 of 64 on average; in at least this many with a chance of 0.95.
+LEAST_COLLISIONS = 38
 # Radius of the first level, as a share of the vectors' length, and its growth from level to level.
-FIRST_RADIUS, GROWTH = 0.05, 1.12
-INDEX = "shard int, ids binary, vectors binary, places binary, order binary"
+FIRST_RADIUS, GROWTH = 0.25, 1.3
+# Lengths within a shard differ by no more than this factor.
+LENGTHS = 1.25
+INDEX = "shard int, length double, ids binary, vectors binary, places binary, order binary"
 BLOCK = "block int, q_ids binary, q_vectors binary"
 
 
 def directions(width: int) -> np.ndarray:
-    """The projections, the same in every task; the last row belongs to the added component."""
-    return np.random.default_rng(7).standard_normal((width + 1, PROJECTIONS))
+    """The projections, the same in every task; the last row belongs to the added component.
+
+    Each row holds the same evenly spread normal values in its own random order.  So windows hold
+    their due share even where most vectors differ from a query in one component, the added one.
+    """
+    normal = NormalDist()
+    values = np.array([normal.inv_cdf((i + 0.5) / PROJECTIONS) for i in range(PROJECTIONS)])
+    return np.random.default_rng(7).permuted(np.tile(values, (width + 1, 1)), axis=1)
 
 
 def _rows(vectors: pd.Series, width: int) -> np.ndarray:
@@ -44,16 +54,17 @@ def _rows(vectors: pd.Series, width: int) -> np.ndarray:
     return out
 
 
-def _index(width: int, length: float):
+def _index(width: int):
     """Index one shard: its projections, sorted, and which vector stands at each place."""
 
     def build(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("vec_id")
         rows = _rows(pdf["vector"], width)
-        added = np.sqrt(np.maximum(length ** 2 - (rows ** 2).sum(1), 0))
+        squares = (rows ** 2).sum(1)
+        added = np.sqrt(squares.max() - squares)
         projected = (np.column_stack([rows, added]) @ directions(width)).T.astype(np.float32)
         order = projected.argsort(1, kind="stable")
-        return pd.DataFrame({"shard": [int(pdf["shard"].iloc[0])], "ids": [pdf["vec_id"].to_numpy(np.int64).tobytes()], "vectors": [rows.tobytes()],
+        return pd.DataFrame({"shard": [int(pdf["shard"].iloc[0])], "length": [math.sqrt(squares.max())], "ids": [pdf["vec_id"].to_numpy(np.int64).tobytes()], "vectors": [rows.tobytes()],
                              "places": [np.take_along_axis(projected, order, 1).tobytes()], "order": [order.astype(np.int32).tobytes()]})
 
     return build
@@ -65,47 +76,54 @@ class Index:
     def __init__(self, ids: bytes, vectors: bytes, places: bytes, order: bytes, length: float):
         self.ids = np.frombuffer(ids, np.int64)
         self.vectors = np.frombuffer(vectors).reshape(len(self.ids), -1)
-        self.places = np.frombuffer(places, np.float32).reshape(PROJECTIONS, -1)
-        self.order = np.frombuffer(order, np.int32).reshape(PROJECTIONS, -1)
+        # All sorted arrays stand in one, each moved up so far that it begins above the one before.
+        arrays = np.frombuffer(places, np.float32).reshape(PROJECTIONS, -1).astype(np.float64)
+        self.reach = float(np.abs(arrays).max()) + 1
+        self.moved = np.arange(PROJECTIONS) * 2 * self.reach
+        self.places, self.order = (arrays + self.moved[:, None]).ravel(), np.frombuffer(order, np.int32)
         self.length = length
 
+    def windows(self, centre: np.ndarray, radius: float) -> tuple[list[int], list[int]]:
+        """Where the window around ``centre`` begins and ends in every array."""
+        low, high = np.clip(centre - radius, -self.reach, self.reach), np.clip(centre + radius, -self.reach, self.reach)
+        return self.places.searchsorted(low + self.moved, "left").tolist(), self.places.searchsorted(high + self.moved, "left").tolist()
+
     def nearest(self, own: int, query: np.ndarray, centre: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the ``k`` nearest found, without the vector ``own``; the smaller id first among equals."""
-        n, size = len(self.ids), math.sqrt((query ** 2).sum())
-        hits, products = np.zeros(n, np.int16), np.full(n, -np.inf)
-        checked = self.ids == own
-        lo = np.array([np.searchsorted(p, c) for p, c in zip(self.places, centre, strict=True)])
-        hi, radius = lo.copy(), FIRST_RADIUS * self.length
+        n, stretch = len(self.ids), self.length / math.sqrt((query ** 2).sum())
+        hits, products = np.zeros(n, np.int64), np.full(n, -np.inf)
+        unchecked = self.ids != own
+        radius = FIRST_RADIUS * self.length
+        begins, _ = self.windows(centre, 0)
+        ends = begins
         while True:
-            wider_lo = [p.searchsorted(c, "left") for p, c in zip(self.places, centre - radius, strict=True)]
-            wider_hi = [p.searchsorted(c, "right") for p, c in zip(self.places, centre + radius, strict=True)]
-            met = [o[a:b] for o, a, b in zip(self.order, wider_lo, lo, strict=True)] + [o[a:b] for o, a, b in zip(self.order, hi, wider_hi, strict=True)]
-            hits += np.bincount(np.concatenate(met), minlength=n).astype(np.int16)
-            lo, hi = wider_lo, wider_hi
-            new = np.flatnonzero((hits >= LEAST_COLLISIONS) & ~checked)
-            checked[new] = True
-            products[new] = (self.vectors[new] * query).sum(1)
-            if checked.all():
+            # No two vectors are further apart than twice their length; beyond that, look at all.
+            wider = self.windows(centre, radius if radius <= 2 * self.length else math.inf)
+            met = [self.order[a:b] for a, b in chain(zip(wider[0], begins, strict=True), zip(ends, wider[1], strict=True))]
+            hits += np.bincount(np.concatenate(met), minlength=n)
+            begins, ends = wider
+            new = np.flatnonzero((hits >= LEAST_COLLISIONS) & unchecked)
+            unchecked[new] = False
+            products[new] = np.einsum("ij,j->i", self.vectors[new], query)
+            last = float(np.partition(products, n - k)[n - k]) if n > k else -math.inf
+            # Distance of the k-th nearest so far, with the query stretched to the common length.
+            distance = math.sqrt(max(0, 2 * (self.length ** 2 - stretch * last)))
+            if distance <= radius or radius > 2 * self.length:
                 break
-            if n > k:
-                # Distance of the k-th nearest, with the query stretched to the common length.
-                last = np.partition(products, n - k)[n - k]
-                if 2 * self.length ** 2 - 2 * self.length * last / size <= radius ** 2:
-                    break
-            radius *= GROWTH
-        found = np.flatnonzero(products > -np.inf)
+            radius = min(radius * GROWTH, distance)
+        found = np.flatnonzero((products >= last) & (products > -np.inf))
         found = found[np.lexsort((self.ids[found], -products[found]))[:k]]
         return self.ids[found], products[found]
 
 
-def _search(k: int, width: int, length: float):
+def _search(k: int, width: int):
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tile in batch.to_pylist():
-                index = Index(tile["ids"], tile["vectors"], tile["places"], tile["order"], length)
+                index = Index(tile["ids"], tile["vectors"], tile["places"], tile["order"], tile["length"])
                 asked = np.frombuffer(tile["q_ids"], np.int64)
                 queries = np.frombuffer(tile["q_vectors"]).reshape(len(asked), width)
-                centres = (queries * (length / np.sqrt((queries ** 2).sum(1)))[:, None]) @ directions(width)[:-1]
+                centres = (queries * (tile["length"] / np.sqrt((queries ** 2).sum(1)))[:, None]) @ directions(width)[:-1]
                 found = [index.nearest(*query, k) for query in zip(asked, queries, centres, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(asked, [len(ids) for ids, _ in found])), pa.array(np.concatenate([ids for ids, _ in found])),
@@ -131,21 +149,27 @@ def search_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFra
     usable = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(sound, vector).alias("vector"))
     usable = usable.where("vec_id is not null and vector is not null").groupBy("vec_id").agg(F.min("vector").alias("vector"))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    total, queries, width, length = usable.agg(F.count("*"), F.count_if(is_query), F.max(F.size("vector")), F.max(norm)).first()
+    usable = usable.withColumn("class", F.round(F.log(norm) / math.log(LENGTHS)).cast("int"))
+    # A row for each class of lengths; the range of doubles allows a few thousand.
+    classes = usable.groupBy("class").agg(F.count("*").alias("n"), F.count_if(is_query).alias("queries"), F.max(F.size("vector")).alias("width")).toPandas()
+    queries = int(classes["queries"].sum())
     if not queries:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    shards, blocks = math.ceil(total / SHARD_ROWS), math.ceil(queries / QUERY_BLOCK)
+    width, parts = int(classes["width"].max()), -(-classes["n"] // SHARD_ROWS)
+    shards, blocks = int(parts.sum()), math.ceil(queries / QUERY_BLOCK)
+    dealing = vectors.sparkSession.createDataFrame(pd.DataFrame({"class": classes["class"], "parts": parts, "first": parts.cumsum() - parts}))
 
     def pack(pdf: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"block": [int(pdf["block"].iloc[0])], "q_ids": [pdf["vec_id"].to_numpy(np.int64).tobytes()],
                              "q_vectors": [_rows(pdf["vector"], width).tobytes()]})
 
     dealt = F.xxhash64("vec_id")
-    index = usable.withColumn("shard", F.pmod(dealt, F.lit(shards)).cast("int")).groupBy("shard").applyInPandas(_index(width, length), INDEX)
+    placed = usable.join(F.broadcast(dealing), "class").withColumn("shard", (F.col("first") + F.pmod(dealt, "parts")).cast("int"))
+    index = placed.select("shard", "vec_id", "vector").groupBy("shard").applyInPandas(_index(width), INDEX)
     asked = usable.where(is_query).withColumn("block", F.pmod(dealt, F.lit(blocks)).cast("int")).groupBy("block").applyInPandas(pack, BLOCK)
     # Every block of queries goes to every shard, as a whole.
     sent = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     tiles = sent.join(index, "shard").repartition(min(shards * blocks, 20_000), "block", "shard").drop("block", "shard")
-    found = tiles.mapInArrow(_search(k, width, length), "query_id long, vec_id long, score double")
+    found = tiles.mapInArrow(_search(k, width), "query_id long, vec_id long, score double")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

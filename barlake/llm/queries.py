@@ -119,12 +119,9 @@ def run_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def run_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies line up in every document, and how common its linked ids are."""
     aligned = align_tokens(table(spark, folder, "documents"), vocabulary(RANK_FILE), vocabulary(PIECE_FILE))
-    # A group as "a1,a2|b1": the ids of both sides.
-    groups = F.array_join(F.transform("groups", lambda group: F.concat_ws(
-        "|", F.array_join(group["a"].cast("array<string>"), ","), F.array_join(group["b"].cast("array<string>"), ","))), ";")
-    digest = F.when(F.size("groups") > 0, F.sha2(groups.cast("binary"), 256)).otherwise("")
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
     path = new_run_dir(spark, "alignment")
-    aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), "n_links",
+    aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups", "n_links",
                    "links", digest.alias("groups_sha256")).write.parquet(path)
     stored = spark.read.parquet(path)
     rated = stored.drop("links").join(rate_links(stored), "row", "left").drop("row")
