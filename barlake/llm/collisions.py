@@ -23,13 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD_ROWS, QUERY_BLOCK = 16_384, 1024
+SHARD_ROWS, QUERY_BLOCK = 32_768, 1024
 PROJECTIONS = 64
 # A vector at the level's radius is in a window with the chance of a normal value within one
 # deviation, 0.68, so in 43.7 of 64 on average; in at least this many with a chance of 0.95.
 LEAST_COLLISIONS = 38
 # Radius of the first level, as a share of the vectors' length, and its growth from level to level.
-FIRST_RADIUS, GROWTH = 0.25, 1.3
+FIRST_RADIUS, GROWTH = 0.4, 1.3
 # Lengths within a shard differ by no more than this factor.
 LENGTHS = 1.25
 INDEX = "shard int, length double, ids binary, vectors binary, places binary, order binary"
@@ -92,7 +92,7 @@ class Index:
         """Ids and inner products of the ``k`` nearest found, without the vector ``own``; the smaller id first among equals."""
         n, stretch = len(self.ids), self.length / math.sqrt((query ** 2).sum())
         hits, products = np.zeros(n, np.int64), np.full(n, -np.inf)
-        unchecked = self.ids != own
+        unchecked, best = self.ids != own, np.full(k, -np.inf)
         radius = FIRST_RADIUS * self.length
         begins, _ = self.windows(centre, 0)
         ends = begins
@@ -104,8 +104,9 @@ class Index:
             begins, ends = wider
             new = np.flatnonzero((hits >= LEAST_COLLISIONS) & unchecked)
             unchecked[new] = False
-            products[new] = np.einsum("ij,j->i", self.vectors[new], query)
-            last = float(np.partition(products, n - k)[n - k]) if n > k else -math.inf
+            products[new] = np.einsum("ij,j->i", self.vectors.take(new, 0), query)
+            best = np.partition(np.append(best, products[new]), len(new))[len(new):]
+            last = float(best[0])
             # Distance of the k-th nearest so far, with the query stretched to the common length.
             distance = math.sqrt(max(0, 2 * (self.length ** 2 - stretch * last)))
             if distance <= radius or radius > 2 * self.length:
