@@ -76,9 +76,9 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place = np.arange(CHUNKS * CHUNK_SLOTS, dtype=np.uint64).reshape(CHUNKS, CHUNK_SLOTS)
             turn = np.array([1, 3, 5, 7], np.uint64)
             terms = mix(chunks * turn)
-            keys = mix(terms.sum(2, dtype=np.uint64)[:, :, None] - terms + place).reshape(len(full), -1).view(np.int64)
+            keys = mix(terms.sum(2, dtype=np.uint64)[:, :, None] - terms + place).reshape(len(full), CHUNKS * CHUNK_SLOTS).view(np.int64)
             bits = (mix(slots)[:, None, :] >> np.arange(SLOT_BITS, dtype=np.uint64)[:, None]) & np.uint64(1)
-            small = np.packbits(bits.astype(np.uint8), axis=2).reshape(len(full), -1).view(np.int64)
+            small = np.packbits(bits.astype(np.uint8), axis=2).reshape(len(full), SLOTS * SLOT_BITS // 8).view(np.int64)
             none = np.ones(batch.num_rows, bool)
             none[full] = False
 

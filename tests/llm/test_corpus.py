@@ -73,6 +73,11 @@ def test_near_duplicates_equal_all_pairs(spark, pair_limit):
     assert got == brute_components(texts)
 
 
+def test_near_duplicates_of_blank_texts_only(spark):
+    blank = frame(spark, [None, "", " \n"]).coalesce(1)
+    assert sorted(map(tuple, near_duplicates(blank).collect())) == [(0, 0, 0, True), (1, 0, 1, True), (2, 0, 2, True)]
+
+
 def test_near_duplicates_of_nothing_and_without_id(spark):
     assert near_duplicates(frame(spark, ["x"]).where("false")).count() == 0
     rows = spark.createDataFrame([(None, "a b c"), (1, "a b c"), (1, "a b c")], "doc_id long, text string")
