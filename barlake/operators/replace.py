@@ -42,34 +42,36 @@ def attach_deliveries(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     d = deliveries.select(
         "delivery_id",
-        F.col("interval").alias("_d_interval"),
-        "window_start",
-        "window_end",
         "landed_at",
         delivery_order().alias(ORDER),
     )
     return feed.join(broadcast_if_small(d), "delivery_id")
 
 
-def latest_covers(attached: DataFrame) -> DataFrame:
+def carried_symbols(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """How many rows of each symbol every delivery carries, with the delivery's window (``schemas.CARRIED_SCHEMA``)."""
+    counts = feed.groupBy("delivery_id", "symbol").agg(F.count(F.lit(1)).alias("rows"))
+    windows = deliveries.select("delivery_id", "interval", "window_start", "window_end", "landed_at")
+    return counts.join(broadcast_if_small(windows), "delivery_id").select(*schemas.CARRIED_SCHEMA.fieldNames())
+
+
+def latest_covers(carried: DataFrame) -> DataFrame:
     """Per ``(interval, symbol, day)``, the order of the last delivery that covers it.
 
     A delivery covers every day of its window for every symbol among its
-    rows.  The distinct ``(delivery, symbol)`` pairs are far fewer than the
-    rows and are reduced before the explode; the per-day maximum is a
-    partial aggregate.
+    rows.  ``carried`` lists these pairs, far fewer than the rows; the
+    per-day maximum is a partial aggregate.
     """
-    pairs = attached.select("_d_interval", "symbol", "window_start", "window_end", ORDER).distinct()
     days = F.when(
         F.col("window_start") <= F.col("window_end"),
         F.sequence(F.col("window_start"), F.col("window_end")),
     ).otherwise(F.array().cast("array<date>"))
     return (
-        pairs.select(
-            F.col("_d_interval").alias("_c_interval"),
+        carried.select(
+            F.col("interval").alias("_c_interval"),
             F.col("symbol").alias("_c_symbol"),
             F.explode(days).alias("_c_day"),
-            ORDER,
+            delivery_order().alias(ORDER),
         )
         .groupBy("_c_interval", "_c_symbol", "_c_day")
         .agg(F.max(ORDER).alias("_covered_by"))
@@ -80,8 +82,8 @@ def surviving_rows(rows: DataFrame, covers: DataFrame) -> DataFrame:
     """Rows not covered by a delivery applied after their own.
 
     ``rows`` need ``interval``, ``symbol``, ``trading_date`` and ``_order``;
-    rows with a NULL ``_order`` come from the store as it stood before this
-    batch and survive only where no delivery of the batch covers them.
+    rows with a NULL ``_order`` have no known delivery and survive only where
+    nothing covers them.
     """
     cond = [
         rows["interval"] == covers["_c_interval"],
@@ -99,17 +101,21 @@ def apply_deliveries(
     base: DataFrame | None = None,
     zone: str = NEW_YORK,
     ingested_at: Column | None = None,
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """Stored bars after applying ``deliveries`` (with their ``feed`` rows) onto ``base``.
 
-    Returns the 14 bar columns plus ``delivery_id``, ``landed_at``,
-    ``_order`` (NULL on rows carried over from ``base``) and the feed position
-    columns when the feed has them.  Rows whose wall-clock start is ambiguous
-    are not stored (see ``quarantine_reasons``).
+    Returns the 14 bar columns plus ``delivery_id``, ``landed_at``, ``_order``
+    and the feed position columns when the feed has them.  Rows whose
+    wall-clock start is ambiguous are not stored (see ``quarantine_reasons``).
 
-    Where ``base`` carries the columns of ``schemas.APPENDED_BY``, rows that one
-    of ``deliveries`` appended to it earlier are removed first, so applying a
-    delivery again gives the same rows as applying it once.
+    Where ``base`` carries the columns of ``schemas.APPENDED_BY``, its rows keep
+    their place in the order, so a delivery that comes late replaces only what
+    was delivered before it.  Rows that one of ``deliveries`` appended earlier are
+    removed first, so applying a delivery again gives the same rows as applying
+    it once.  ``carried`` lists the symbols of ``deliveries``, and of any
+    delivery already in ``base`` that comes after one of them; by default it is
+    counted from ``feed``.
 
     Delivered rows meet the covers before they are conformed: the join
     shuffles them by ``(interval, symbol, trading_date)``, so the per-row
@@ -117,20 +123,19 @@ def apply_deliveries(
     that survive.
     """
     attached = attach_deliveries(feed, deliveries)
-    covers = latest_covers(attached)
+    covers = latest_covers(carried_symbols(feed, deliveries) if carried is None else carried)
     extra = [c for c in ("_file", "_row") if c in feed.columns]
-    raw = attached.withColumn("trading_date", F.to_date("bar_start")).drop(
-        "_d_interval", "window_start", "window_end"
-    )
-    kept = surviving_rows(raw, covers)
+    kept = surviving_rows(attached.withColumn("trading_date", F.to_date("bar_start")), covers)
     rows = conform_bars(kept, zone, ingested_at, keep=("delivery_id", "landed_at", ORDER, *extra)).where(
         F.col("bar_start_utc").isNotNull()
     )
     if base is not None:
         if "delivery_id" in base.columns:
             base = base.join(broadcast_if_small(deliveries.select("delivery_id")), "delivery_id", "left_anti")
-        carried = base.withColumn(ORDER, F.lit(None).cast(attached.schema[ORDER].dataType))
-        rows = rows.unionByName(surviving_rows(carried, covers), allowMissingColumns=True)
+            order = F.when(F.col("delivery_id").isNotNull(), delivery_order())
+        else:
+            order = F.lit(None).cast(attached.schema[ORDER].dataType)
+        rows = rows.unionByName(surviving_rows(base.withColumn(ORDER, order), covers), allowMissingColumns=True)
     return rows
 
 
@@ -140,12 +145,6 @@ def stored_bars(feed: DataFrame, deliveries: DataFrame, zone: str = NEW_YORK,
     return apply_deliveries(feed, deliveries, None, zone, ingested_at).select(*schemas.BAR_COLUMNS)
 
 
-def delivery_row_counts(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Every manifest row with the number of feed rows it carries (0 if none)."""
-    counts = feed.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("rows"))
-    return deliveries.join(counts, "delivery_id", "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
-
-
 # Reference SQL (DuckDB, over tables named bar_feed and deliveries): the stored
 # bars as common table expressions ending in ``stored``.  A row is stored when
 # no later-applied delivery of its interval covers its symbol and date, and its

@@ -79,30 +79,21 @@ def feed_of(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def deliveries_to_apply(feed: DataFrame, deliveries: DataFrame, loaded: DataFrame | None,
-                        landed: DataFrame | None = None) -> DataFrame:
-    """Deliveries a load has to apply, with their number of feed ``rows``.
+                        landed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Deliveries a load has to apply, with their number of feed ``rows``, and the symbols they carry.
 
     These are the ones with more landed rows than ``loaded`` shows, or missing
-    there, among ``landed`` (ids; all if None).  Loaded deliveries of the same
-    interval that come after the first of them are applied again: they replace
-    its rows where they cover them, however late it came.
+    there, among ``landed`` (ids; all if None).
     """
     asked = deliveries if landed is None else deliveries.join(landed, "delivery_id", "left_semi")
-    counted = replace.delivery_row_counts(feed_of(feed, asked), asked)
-    if loaded is None:
-        return cut_lineage(counted)
-    new = cut_lineage(counted.join(loaded, "delivery_id", "left").where(
-        F.col("_loaded").isNull() | (F.col("rows") > F.col("_loaded"))).drop("_loaded"))
-    first = new.where("rows > 0").groupBy("interval").agg(F.min(replace.delivery_order()).alias("_first"))
-    later = (
-        deliveries.join(loaded.where("_loaded > 0"), "delivery_id", "left_semi")
-        .join(new, "delivery_id", "left_anti")
-        .join(first, "interval").where(replace.delivery_order() > F.col("_first")).select(deliveries.columns)
-    )
-    later = cut_lineage(later)
-    if later.isEmpty():
-        return new
-    return cut_lineage(new.unionByName(replace.delivery_row_counts(feed_of(feed, later), later)))
+    carried = cut_lineage(replace.carried_symbols(feed_of(feed, asked), asked))
+    counts = carried.groupBy("delivery_id").agg(F.sum("rows").alias("rows"))
+    pending = asked.join(counts, "delivery_id", "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
+    if loaded is not None:
+        pending = pending.join(loaded, "delivery_id", "left").where(
+            F.col("_loaded").isNull() | (F.col("rows") > F.col("_loaded"))).drop("_loaded")
+    pending = cut_lineage(pending)
+    return pending, carried.join(pending.select("delivery_id"), "delivery_id", "left_semi")
 
 
 def completed_chunk_deliveries(deliveries: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -132,16 +123,25 @@ def write_quarantine(feed: DataFrame, deliveries: DataFrame, path: str, zone: st
     reasons.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery_id").parquet(path)
 
 
-def apply_to_store(store: BarStore, feed: DataFrame, deliveries: DataFrame, zone: str = NEW_YORK,
+def apply_to_store(store: BarStore, feed: DataFrame, deliveries: DataFrame, carried: DataFrame, zone: str = NEW_YORK,
                    ingested_at: Column | None = None) -> None:
-    """Apply ``deliveries`` onto the stored tables, rewriting only the partitions they touch."""
+    """Apply ``deliveries`` onto the stored tables, rewriting only the partitions they touch.
+
+    ``carried`` lists the symbols they carry.  Deliveries applied before that
+    come after one of these keep their rows.
+    """
+    store.record_carried(carried)
     if not _exists(store.spark, store.path):
-        store.write_all(replace.apply_deliveries(feed, deliveries, None, zone, ingested_at))
+        store.write_all(replace.apply_deliveries(feed, deliveries, None, zone, ingested_at, carried))
+        return
+    first = carried.agg(F.min(F.unix_micros("landed_at"))).first()[0]
+    if first is None:
         return
+    later = store.carried().where(F.unix_micros("landed_at") >= F.lit(first))
     affected = affected_partitions(feed, deliveries)
     targets = affected.select(store.table_of(F.col("interval")).alias("table"), "period")
     base = store.read(all_columns=True).join(targets, ["table", "period"], "left_semi")
-    new_rows = replace.apply_deliveries(feed, deliveries, base.drop("table", "period"), zone, ingested_at)
+    new_rows = replace.apply_deliveries(feed, deliveries, base.drop("table", "period"), zone, ingested_at, later)
     store.replace_partitions(new_rows, affected)
 
 
@@ -197,7 +197,7 @@ def load(
     ledger = Ledger(spark, root)
     if skip is not None:
         deliveries = deliveries.join(skip.select("delivery_id"), "delivery_id", "left_anti")
-    pending = deliveries_to_apply(feed, deliveries, loaded_deliveries(ledger), landed)
+    pending, carried = deliveries_to_apply(feed, deliveries, loaded_deliveries(ledger), landed)
     started = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     quarantine = f"{store.root}/quarantine"
     written = True
@@ -205,7 +205,7 @@ def load(
         batch_feed = feed_of(feed, pending)
         try:
             write_quarantine(batch_feed, pending, quarantine, zone)
-            apply_to_store(store, batch_feed, pending.drop("rows"), zone)
+            apply_to_store(store, batch_feed, pending.drop("rows"), carried, zone)
         except Exception:
             ledger.append(record_runs(pending, started, F.current_timestamp(), version, failed=True))
             raise

@@ -109,6 +109,18 @@ class BarStore:
         self.prefix = prefix
         self.path = f"{self.root}/{prefix}"
 
+    def record_carried(self, carried: DataFrame) -> None:
+        """Note which symbols the deliveries about to be applied carry."""
+        carried.write.mode("append").parquet(f"{self.root}/carried")
+
+    def carried(self) -> DataFrame:
+        """Which symbols the deliveries applied so far carried; a delivery applied again is listed again."""
+        try:
+            return self.spark.read.schema(schemas.CARRIED_SCHEMA).parquet(f"{self.root}/carried")
+        except AnalysisException as error:
+            _only_missing(error)
+            return self.spark.createDataFrame([], schemas.CARRIED_SCHEMA)
+
     def table_name(self, interval: str) -> str:
         return schemas.bar_table_name(interval, self.prefix)
 

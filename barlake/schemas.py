@@ -108,6 +108,18 @@ APPENDED_BY = T.StructType([
     T.StructField("_row", WHOLE),
 ])
 
+# Kept beside the bar tables: which symbols each applied delivery carried, and the
+# window it replaced for them.  A delivery that comes late is placed by it.
+CARRIED_SCHEMA = T.StructType([
+    T.StructField("delivery_id", WHOLE),
+    T.StructField("symbol", TEXT),
+    T.StructField("rows", WHOLE),
+    T.StructField("interval", TEXT),
+    T.StructField("window_start", DAY),
+    T.StructField("window_end", DAY),
+    T.StructField("landed_at", INSTANT),
+])
+
 SYMBOL_SCHEMA = T.StructType([
     stored("index_code", TEXT, "Index whose member list the row comes from.",
            "Code of the index whose published member pages maintain this row.",

@@ -83,6 +83,16 @@ def test_late_bars_do_not_undo_later_deliveries(spark, made_up):
     assert loader.load(spark, feed, deliveries, root, skip_trim=True).applied.isEmpty()
 
 
+def test_late_delivery_after_older_landing_files_are_gone(spark, made_up):
+    feed, deliveries = made_up
+    root = new_run_dir(spark, "test-gone")
+    loader.load(spark, feed.where("delivery_id <> 1"), deliveries.where("delivery_id <> 1"), root, skip_trim=True)
+    only = feed.where("delivery_id = 1"), deliveries.where("delivery_id = 1")
+    late = loader.load(spark, *only, root, skip_trim=True)
+    assert [r["delivery_id"] for r in late.applied.collect()] == [1]
+    assert _rows(late.store.read()) == _rows(replace.stored_bars(feed, deliveries))
+
+
 @pytest.mark.parametrize("bars_first", [True, False])
 def test_stream_applies_a_delivery_once_both_parts_landed(spark, made_up, bars_first):
     feed, deliveries = made_up
