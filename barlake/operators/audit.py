@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.clock import utc_date
 from barlake.functions.numeric import nan_to_null
 from barlake.operators.adjust import DAILY_FACTORS_SQL
 from barlake.operators.replace import delivery_order
+from barlake.session import broadcast_if_small
 
 
 def delivery_coverage(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -124,15 +125,25 @@ def split_reload_needed(series: DataFrame) -> DataFrame:
     of the delivery that stored each row.  Such rows carry the old split
     basis, so the symbol's history needs a full reload.
     """
-    splits = nan_to_null("stock_splits")
-    last = series.where(splits > 0).groupBy("symbol").agg(F.max("trading_date").alias("last_split_date"))
-    landed_day = utc_date(F.col("landed_at"))
-    stale = series.join(last, "symbol").where(
-        (F.col("trading_date") < F.col("last_split_date")) & (landed_day < F.col("last_split_date"))
-    )
+    split_day = F.when(nan_to_null("stock_splits") > 0, F.col("trading_date"))
+    dated = series.withColumn("last_split_date", F.max(split_day).over(Window.partitionBy("symbol")))
+    stale = dated.where((F.col("trading_date") < F.col("last_split_date")) & (utc_date(F.col("landed_at")) < F.col("last_split_date")))
     return stale.groupBy("symbol", "last_split_date").agg(F.count(F.lit(1)).cast("long").alias("rows_to_reload"))
 
 
+def split_reload_chunks(series: DataFrame, planned: DataFrame) -> DataFrame:
+    """The ``planned`` daily chunks that hold bars of a symbol whose history needs a reload.
+
+    Bars meet the chunks of their calendar year; a chunk is listed under each year it touches.
+    """
+    stale = broadcast_if_small(split_reload_needed(series).select("symbol", "last_split_date"))
+    days = series.select("symbol", "trading_date", F.year("trading_date").alias("_year")).join(stale, "symbol")
+    years = F.explode(F.sequence(F.year("chunk_start"), F.year("chunk_end")))
+    by_year = broadcast_if_small(planned.select("chunk_start", "chunk_end", "chunk_kind", years.alias("_year")))
+    held = days.join(by_year, "_year").where(F.col("trading_date").between(F.col("chunk_start"), F.col("chunk_end")))
+    return held.select("symbol", "chunk_start", "chunk_end", "chunk_kind", "last_split_date").distinct()
+
+
 # Reference SQL (DuckDB, over tables named bar_feed, deliveries, load_attempts).
 DELIVERY_COVERAGE_SQL = """
 SELECT d.delivery_id,

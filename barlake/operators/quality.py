@@ -141,6 +141,35 @@ def check_counts(bars: DataFrame, metrics: tuple[str, ...] = BAR_METRICS, today:
     return per_key.groupBy("interval", "symbol").agg(F.sum("_n").alias("rows"), *roll)
 
 
+def with_earlier_close(bars: DataFrame) -> DataFrame:
+    """Adds ``prev_close``: the close at the latest earlier start of the same ``(interval, symbol)``.
+
+    Bars that share a start are passed over together; where several share the earlier start, the
+    greatest close counts.  As in :func:`with_prev_close`, no window is larger than a symbol-day.
+    """
+    day_key = ["interval", "symbol", "trading_date"]
+    rows = bars.withColumn("_at", F.struct(F.unix_micros("bar_start_utc").alias("us"), nan_to_null("close").alias("close")))
+    earlier = Window.partitionBy(*day_key).orderBy(F.unix_micros("bar_start_utc")).rangeBetween(Window.unboundedPreceding, -1)
+    last = rows.groupBy(*day_key).agg(F.max("_at").alias("_at"))
+    by_day = Window.partitionBy("interval", "symbol").orderBy("trading_date")
+    day_before = last.select(*day_key, F.lag("_at").over(by_day).alias("_day_before"))
+    joined = rows.withColumn("_earlier", F.max("_at").over(earlier)).join(day_before, day_key, "left")
+    return joined.withColumn("prev_close", F.coalesce("_earlier", "_day_before")["close"]).drop("_at", "_earlier", "_day_before")
+
+
+def flagged_bars(bars: DataFrame, today: dt.date | None = None, zone: str = NEW_YORK) -> DataFrame:
+    """Every bar that breaks a check, once for each check: its key and date, and the check as ``metric``.
+
+    Repeated bars are listed each.  All bars that share their interval, symbol and start with another
+    break ``no_duplicate_bars``.
+    """
+    sharing = F.count(F.lit(1)).over(Window.partitionBy("interval", "symbol", "trading_date", "bar_start_utc")) > 1
+    flags = _row_flags(BAR_METRICS, today or dt.date.today(), zone) | {"no_duplicate_bars": F.col("_shared")}
+    broken = F.array_compact(F.array(*[F.when(flag, F.lit(metric)) for metric, flag in flags.items()]))
+    return with_earlier_close(bars.withColumn("_shared", sharing & F.col("bar_start_utc").isNotNull())).select(
+        "interval", "symbol", "bar_start_utc", "trading_date", F.explode(broken).alias("metric"))
+
+
 def check_values(counts: DataFrame, metric: str) -> DataFrame:
     """``(interval, id, value, sample_size)`` of one metric from :func:`check_counts`."""
     return counts.select(

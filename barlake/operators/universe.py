@@ -73,40 +73,48 @@ def refresh_symbols(constituent_rows: DataFrame, table_status: DataFrame) -> Dat
     )
 
 
-def upsert_symbols(dim: DataFrame, snapshot: DataFrame, now: Column, reactivate: bool = False) -> DataFrame:
-    """One upsert step: overwrite attributes of listed symbols, insert new ones as active.
-
-    ``date_added`` keeps the old value when the snapshot has none; an empty
-    snapshot changes nothing.  ``date_removed`` stays unless ``reactivate``.
+def apply_pages(dim: DataFrame, constituent_rows: DataFrame, table_status: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bring a stored symbol dimension up to date with index pages fetched since.
+
+    ``dim`` is the dimension as earlier pages left it; the other inputs are those of
+    :func:`refresh_symbols`.  Pages fetched no later than the last one in ``dim`` of their index
+    are passed over, so older pages needn't be read again and applying a page twice changes nothing.
+
+    Returns the new dimension, the same as a replay of all pages gives, and a log with a row for
+    each symbol that a page changed: ``page_id``, ``index_code``, ``symbol`` and ``change``.  A
+    symbol is ``added`` when first listed and ``removed`` by the first page that leaves it out.  It
+    is ``updated`` when a page gives it another name, sector, industry or date added, also after
+    its removal, which stays.
     """
-    key = ["index_code", "symbol"]
-    s = snapshot.select(*key, "name", "sector", "industry", "date_added").withColumn("_in", F.lit(True))
-    d = dim.withColumn("_old", F.lit(True))
-    j = d.alias("d").join(s.alias("s"), key, "full_outer")
-    listed = F.col("s._in").isNotNull()
-
-    def pick(c: str) -> Column:
-        return F.when(listed, F.col(f"s.{c}")).otherwise(F.col(f"d.{c}"))
-
-    removed = F.col("d.date_removed")
-    if reactivate:
-        removed = F.when(listed, F.lit(None).cast("date")).otherwise(removed)
-    return j.select(
-        *key, pick("name").alias("name"), pick("sector").alias("sector"), pick("industry").alias("industry"),
-        F.when(listed, F.coalesce("s.date_added", "d.date_added")).otherwise(F.col("d.date_added")).alias("date_added"),
-        removed.alias("date_removed"),
-        F.when(listed, now).otherwise(F.col("d.last_refreshed_at")).alias("last_refreshed_at"),
-    )
-
-
-def mark_removed(dim: DataFrame, snapshot: DataFrame, today: Column) -> DataFrame:
-    """Active rows of the snapshot's indexes that it does not list get ``date_removed = today``."""
-    key = ["index_code", "symbol"]
-    indexes = snapshot.select("index_code").distinct().withColumn("_idx", F.lit(True))
-    listed = snapshot.select(*key).distinct().withColumn("_in", F.lit(True))
-    j = dim.join(indexes, "index_code", "left").join(listed, key, "left")
-    gone = F.col("_idx").isNotNull() & F.col("_in").isNull() & F.col("date_removed").isNull()
-    return j.withColumn("date_removed", F.when(gone, today).otherwise(F.col("date_removed"))).drop("_idx", "_in")
+    key, attributes = ["index_code", "symbol"], ["name", "sector", "industry"]
+    applied = dim.groupBy("index_code").agg(F.max("last_refreshed_at").alias("_applied"))
+    fresh = table_status.join(applied, "index_code", "left").where(F.col("_applied").isNull() | (F.col("fetched_at") > F.col("_applied")))
+    snaps = snapshot_order(constituent_rows, fresh.drop("_applied"))
+    rows = constituent_rows.join(snaps, "page_id").where(F.col("symbol").isNotNull())
+    listed = rows.groupBy(*key, "snap", "page_id", "fetched_at").agg(
+        F.max_by(F.struct(*attributes), "row_idx").alias("_is"),
+        F.max_by("date_added", F.when(F.col("date_added").isNotNull(), F.col("row_idx"))).alias("date_added"))
+    before = dim.select(*key, F.lit(0).alias("snap"), F.lit(None).cast("long").alias("page_id"), F.col("last_refreshed_at").alias("fetched_at"),
+                        F.struct(*attributes).alias("_is"), "date_added", "date_removed")
+    history = before.unionByName(listed, allowMissingColumns=True)
+    in_order = Window.partitionBy(*key).orderBy("snap")
+    history = history.withColumn("date_added", F.last("date_added", ignorenulls=True).over(in_order))
+    history = history.withColumn("_now", F.struct("_is", "date_added")).withColumns({
+        "_was": F.lag("_now").over(in_order),
+        # The next page leaves the symbol out, if there is one.
+        "_left_out": F.coalesce(F.lead("snap").over(in_order) > F.col("snap") + 1, F.lit(True)),
+    })
+    latest = history.groupBy(*key).agg(
+        F.max_by(F.struct("_is.*", "date_added", F.col("fetched_at").alias("last_refreshed_at")), "snap").alias("_last"),
+        F.max("date_removed").alias("_removed"), (F.min(F.when(F.col("_left_out"), F.col("snap"))) + 1).alias("snap"))
+    leaving = snaps.select("index_code", "snap", "page_id", utc_date(F.col("fetched_at")).alias("_leaves"))
+    latest = latest.join(leaving, ["index_code", "snap"], "left")
+    removed = latest.where(F.col("_removed").isNull() & F.col("_leaves").isNotNull()).select("page_id", *key, F.lit("removed").alias("change"))
+    change = F.when(F.col("_was").isNull(), "added").when(~F.col("_was").eqNullSafe(F.col("_now")), "updated")
+    log = history.where("snap > 0").select("page_id", *key, change.alias("change")).where("change is not null").unionByName(removed)
+    new = latest.select(*key, "_last.name", "_last.sector", "_last.industry", "_last.date_added",
+                        F.coalesce("_removed", "_leaves").alias("date_removed"), "_last.last_refreshed_at")
+    return new, log
 
 
 def active_symbols(dim: DataFrame | None, override: str | None = None, spark=None) -> DataFrame:

@@ -59,17 +59,18 @@ def create_tables(spark: SparkSession, database: str, root: str, prefix: str = "
             f"CREATE TABLE IF NOT EXISTS {database}.{table.name} ({columns.toDDL()}) USING parquet {partitioning} "
             "COMMENT :about LOCATION :location", args={"about": table.about, "location": locations[table.name]})
         made.append((table.name, "trading_date" if table.granularity else None, table.granularity, len(table.schema)))
-    show_new_partitions(spark, database, root, prefix)
+    show_new_rows(spark, database, root, prefix)
     return spark.createDataFrame(made, "table string, partitioned_by string, granularity string, columns int")
 
 
-def show_new_partitions(spark: SparkSession, database: str, root: str, prefix: str = "ohlcv") -> None:
-    """Make the bar tables in ``database``, and the views on them, show what the store holds now."""
+def show_new_rows(spark: SparkSession, database: str, root: str, prefix: str = "ohlcv") -> None:
+    """Make the tables in ``database``, and the views on them, show what is stored now."""
     store = BarStore(spark, root, prefix)
     for interval in schemas.INTERVALS:
         make_folder(spark, store.location(interval))
         spark.sql(f"MSCK REPAIR TABLE {database}.{store.table_name(interval)}")
-        spark.catalog.refreshTable(f"{database}.{store.table_name(interval)}")
+    for table in schemas.stored_tables(prefix):
+        spark.catalog.refreshTable(f"{database}.{table.name}")
 
 
 def apply_column_comments(spark: SparkSession, database: str, prefix: str = "ohlcv") -> DataFrame:

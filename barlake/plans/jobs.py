@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake import schemas
-from barlake.operators import activity, adjust, audit, chunks, conform, quality, replace, universe
-from barlake.plans import catalog, inputs
+from barlake.operators import activity, adjust, audit, backtest, chunks, conform, quality, replace, sessions, universe
+from barlake.plans import catalog, inputs, publish
 from barlake.plans import load as loader
+from barlake.plans import universe as stored_universe
 from barlake.plans.store import BarStore, Ledger, write_replacing
 from barlake.session import new_run_dir
 from barlake.sources import landing, pages, provider
@@ -99,6 +100,12 @@ def run_split_reload_needed(spark: SparkSession, folder: str) -> DataFrame:
     return audit.split_reload_needed(_series(spark, folder))
 
 
+def run_split_reload_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """The yearly chunks to fetch again for each symbol whose stored daily history predates a split."""
+    planned = chunks.plan_chunks(chunks.range_requests(spark, HISTORY_START, HISTORY_END, intervals=("1d",)))
+    return audit.split_reload_chunks(_series(spark, folder), planned)
+
+
 def run_adjusted_views(spark: SparkSession, folder: str) -> DataFrame:
     """Load the tables, register the five adjusted views and report how many rows each returns."""
     outcome = _load(spark, folder, "adjusted-views", skip_trim=True)
@@ -152,6 +159,21 @@ def run_no_duplicate_bars(spark: SparkSession, folder: str) -> DataFrame:
     return _check("no_duplicate_bars")(spark, folder)
 
 
+def run_flagged_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored bar that breaks a check, with the check's name."""
+    return quality.flagged_bars(inputs.stored_bars(spark, folder), TODAY)
+
+
+def run_intraday_session_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Session times at which a requested intraday bar is missing."""
+    return sessions.session_gaps(inputs.stored_bars(spark, folder), _deliveries(spark, folder))
+
+
+def run_reconcile_intraday_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Intraday bars rolled up to a day, beside the stored daily bar."""
+    return sessions.reconcile_with_daily(inputs.stored_bars(spark, folder), run_adjusted_daily(spark, folder))
+
+
 def _daily_ohlc_comparison(spark: SparkSession, folder: str) -> DataFrame:
     ours = run_ohlc_monotonic(spark, folder).where(F.col("interval") == "1d").drop("interval")
     return quality.compare_series(ours, 0.0, 0.0)
@@ -241,6 +263,11 @@ def run_member_total_return_index(spark: SparkSession, folder: str) -> DataFrame
     return activity.member_total_return_index(adjusted, inputs.spells(inputs.page_rows(spark, folder)))
 
 
+def run_momentum_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Next month's return of each fifth of an index's members by their return over six months."""
+    return backtest.momentum_backtest(run_adjusted_daily(spark, folder), inputs.spells(inputs.page_rows(spark, folder)), TODAY)
+
+
 def run_active_symbol_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Per active symbol: latest stored daily bar and its lag in weekdays."""
     active = universe.active_symbols(inputs.symbol_dimension(inputs.page_rows(spark, folder)))
@@ -313,6 +340,14 @@ def run_create_bar_tables(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.create_tables(spark, database, outcome.store.root)
 
 
+def run_publish_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill every stored table, register each by name, and report what reading the names gives."""
+    root, database = new_run_dir(spark, "publish"), f"bars_{uuid.uuid4().hex[:10]}"
+    feed = landing.read_bar_feed(spark, folder, positions=True)
+    publish.publish(spark, database, root, feed, _deliveries(spark, folder), inputs.page_rows(spark, folder))
+    return publish.table_contents(spark, database)
+
+
 def run_apply_column_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Push each column's short description onto the stored tables; returns the comments now set."""
     outcome = _load(spark, folder, "comments", skip_trim=True)
@@ -505,6 +540,11 @@ def run_refresh_symbols(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.SYMBOL_SCHEMA).parquet(f"{root}/symbols")
 
 
+def run_symbol_refresh_log(spark: SparkSession, folder: str) -> DataFrame:
+    """What each index page added, changed or removed in the stored symbol dimension."""
+    return stored_universe.refresh_symbols(spark, new_run_dir(spark, "symbols"), inputs.page_rows(spark, folder))
+
+
 def run_active_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """Symbols still active in the dimension, sorted."""
     return universe.active_symbols(inputs.symbol_dimension(inputs.page_rows(spark, folder)))

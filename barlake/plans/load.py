@@ -213,5 +213,5 @@ def load(
     if not skip_trim:
         trim_retention(store, today or dt.date.today())
     if database is not None:
-        catalog.show_new_partitions(spark, database, root)
+        catalog.show_new_rows(spark, database, root)
     return LoadOutcome(store, ledger, quarantine, pending, written)

@@ -91,6 +91,7 @@ def _fetcher(provider: Provider, attempts: int, backoff: float, bar_schema):
                     bars = frame.copy()
                     bars["kind"] = "bar"
                     bars["batch_no"] = req.batch_no
+                    bars["interval"] = req.interval
                     bars["chunk_start"] = req.chunk_start
                     bars["chunk_end"] = req.chunk_end
                     out = pd.concat([out, bars], ignore_index=True)

@@ -1,7 +1,5 @@
 """Stores and views after lost ledger rows, stops, late bars and later loads end like one clean load."""
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,30 +12,6 @@ from barlake.plans.store import BarStore, Ledger
 from barlake.session import new_run_dir
 from barlake.streaming.stream_load import start_delivery_stream
 
-DAY = dt.date(2026, 3, 2)
-
-
-@pytest.fixture(scope="module")
-def made_up(spark):
-    """Made-up deliveries: each later one corrects part of the earlier; one bar lies outside its window."""
-    def delivery(i, interval, start, end):
-        return (i, interval, "range", DAY + dt.timedelta(start), DAY + dt.timedelta(end), ["QQA"],
-                dt.datetime(2026, 4, i, 12))
-
-    def bar(i, interval, day, close, hour=0, dividends=0.0, splits=0.0):
-        start = dt.datetime.combine(DAY + dt.timedelta(day), dt.time(hour))
-        return (i, "QQA", interval, start, 1.0, 1.0, 1.0, close, None, 5, dividends, splits)
-
-    deliveries = spark.createDataFrame(
-        [delivery(1, "1d", 0, 3), delivery(2, "1d", 2, 4), delivery(3, "60m", 0, 4), delivery(4, "1d", 4, 4)],
-        schemas.DELIVERY_SCHEMA)
-    feed = spark.createDataFrame(
-        [bar(1, "1d", d, 10.0 + d) for d in (0, 1, 2, 3, 9)] + [bar(2, "1d", 2, 50.0), bar(2, "1d", 4, 52.0, splits=4.0)]
-        + [bar(3, "60m", d, 20.0 + d, hour=11) for d in (0, 3)] + [bar(4, "1d", 4, 60.0, dividends=2.0)],
-        schemas.FEED_SCHEMA)
-    return feed, deliveries
-
-
 def _rows(bars):
     return sorted((r["interval"], r["trading_date"], r["close"]) for r in bars.collect())
 
