@@ -10,6 +10,8 @@ is recorded as ``failed`` and does not stop the others.
 
 from __future__ import annotations
 
+import json
+import sys
 import time
 from collections.abc import Callable, Iterator
 
@@ -17,14 +19,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import sys
-
 from barlake.functions.ranking import sequential_index
 from barlake.session import ship_to_workers
 from barlake.operators.chunks import chunk_rows
 
 DEFAULT_BATCH_SIZE = 50
 DEFAULT_ATTEMPTS = 3
+REQUESTS = "array<struct<interval: string, range_start: date, range_end: date, chunk_kind: string>>"
+REQUEST_COLUMNS = ["interval", "range_start", "range_end", "chunk_kind"]
 REQUEST_KEY = ["batch_no", "interval", "chunk_start", "chunk_end"]
 # A provider takes (symbols, interval, first day, last day inclusive) and returns long bar rows.
 Provider = Callable[[list[str], str, object, object], pd.DataFrame]
@@ -47,18 +49,10 @@ def batch_requests(symbols: DataFrame, requests: DataFrame, batch_size: int = DE
     batched = numbered.select(
         F.floor((F.col("position") - 1) / F.lit(batch_size)).cast("int").alias("batch_no"), "symbol"
     )
-    req = [
-        F.struct(F.lit(r["interval"]).alias("interval"), F.lit(r["range_start"]).alias("range_start"),
-                 F.lit(r["range_end"]).alias("range_end"), F.lit(r["chunk_kind"]).alias("chunk_kind"))
-        for r in requests.collect()
-    ]
-    if not req:
-        return batched.select("batch_no", "symbol", F.lit(None).cast("string").alias("interval"),
-                              F.lit(None).cast("date").alias("chunk_start"),
-                              F.lit(None).cast("date").alias("chunk_end")).limit(0)
-    paired = batched.select("batch_no", "symbol", F.explode(F.array(*req)).alias("_r")).select(
-        "batch_no", "symbol", "_r.*"
-    )
+    # One literal for all requests; a column for each would take seconds to plan.
+    listed = [{k: str(v) for k, v in r.asDict().items() if v is not None} for r in requests.select(*REQUEST_COLUMNS).collect()]
+    asked = F.from_json(F.lit(json.dumps(listed)), REQUESTS)
+    paired = batched.select("batch_no", "symbol", F.explode(asked).alias("_r")).select("batch_no", "symbol", "_r.*")
     return chunk_rows(paired, keep=("batch_no", "symbol")).select(
         "batch_no", "symbol", "interval", "chunk_start", "chunk_end"
     )
