@@ -12,10 +12,14 @@ similarity 0.75 differs in 16 slots on average, and in more than 31 with a proba
 one in 100,000.
 
 Groups of any size.  Under a key, all documents are compared with the smallest one only.  That
-joins groups of copies in linear work.  What is still apart after that is compared pairwise, but
-only across components: under keys of up to ``pair_limit`` documents directly, and for the
-documents of fuller keys (long passages that very many documents share) by prefix filtering:
-two sets this similar share one of their rarest shingles, and a common passage has none.
+joins groups of copies in linear work.  Documents still apart are compared directly under keys of
+a few documents.  Under fuller keys each is compared with one anchor, the first document of the
+group they gather around, and noted by its differences: the shingles only one of the two has.
+
+Let R be the anchor's shingles that a document lacks, P those it adds, and h the anchor's number.
+The document is similar to the anchor if 4R + 3P <= h.  Two documents are similar if they share at
+least (4R + 3P + 4R' + 3P' - h) / 7 differences.  So a text just outside a large group needs to share
+most of a member's own changes, and only pairs that share one of the first few are compared.
 """
 
 from __future__ import annotations
@@ -39,8 +43,10 @@ CHUNKS, CHUNK_SLOTS = 16, 4
 SLOTS, SLOT_BITS = 128, 4
 # Slots of 128 in which a pair may differ: 30 on average at the bound, and 4.4 standard deviations.
 MAX_DIFFERING = 51
-# Documents in a tile when candidate pairs are compared on their full sets.
-TILE_DOCS = 2048
+# Bytes of shingles in a tile when candidate pairs are compared on their full sets.
+TILE_BYTES = 8 << 20
+# Documents under a key up to which all pairs of them are looked at.
+PAIR_LIMIT = 16
 FEATURES = "doc_id long, n_shingles long, set_hi long, set_lo long, signature array<long>, keys array<long>"
 
 
@@ -131,7 +137,7 @@ def differing_slots(a: str, b: str) -> Column:
     return total
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, tiles: int) -> DataFrame:
+def _by_tile(pairs: DataFrame, sets: DataFrame, tiles: int, compare, schema: str) -> DataFrame:
     """Compare pairs on their full sets, tile by tile.
 
     Documents are dealt into ``tiles``, and pairs into the tile of each side.  A set travels once
@@ -142,25 +148,50 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, tiles: int) -> DataFrame:
     at = ["u_tile", "v_tile"]
     sides = pairs.select(*at, F.explode(F.array("u", "v")).alias("doc_id")).distinct().toDF("a", "b", "doc_id")
     needed = sides.join(sets, "doc_id")
-    return cut_lineage(pairs.groupBy(*at).cogroup(needed.groupBy("a", "b")).applyInArrow(_confirm, "u long, v long"))
+    return cut_lineage(pairs.groupBy(*at).cogroup(needed.groupBy("a", "b")).applyInArrow(compare, schema))
+
 
+def _confirmed(pairs: DataFrame, sets: DataFrame, tiles: int) -> DataFrame:
+    return _by_tile(pairs, sets, tiles, _confirm, "u long, v long")
 
-def _rare_shingle_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of ``members`` across components that share one of their rarest shingles.
 
-    With the shingles of all members in one order, rarest first, two sets of the wanted
-    similarity share one within the first ``n - ceil(0.75 n) + 1`` of each.
+def _differences(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+    """How each document ``v`` differs from its anchor ``u``.
+
+    ``near`` tells whether the two are similar.  ``changes`` holds the differences that a similar
+    document may share, added ones first; the first ``firm`` are enough where the other document is
+    not near the anchor, or neither is.
     """
-    n = F.length("shingles") / 8
-    split = F.expr("transform(sequence(1, cast(length(shingles) / 8 as int)), i -> substring(shingles, 8 * i - 7, 8))")
-    rows = members.select("doc_id").join(sets, "doc_id").select("doc_id", n.cast("long").alias("n"), F.explode(split).alias("shingle"))
-    # Shingles that one member alone holds can't meet, but they take their places in the order.
-    common = rows.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = rows.join(common, "shingle").select("doc_id", "n", F.struct("holders", "shingle").alias("s"))
-    prefix = shared.groupBy("doc_id", "n").agg(F.sort_array(F.collect_list("s")).alias("s")).select(
-        "doc_id",
-        F.explode(F.expr(f"slice(s, 1, cast(greatest(0, n - ceil({SIMILAR} * n / {OF}) + 1 - (n - size(s))) as int))")).alias("s"))
-    return _pairs_apart(prefix.join(members, "doc_id"), "s")
+    known = {i: np.frombuffer(s.as_buffer(), np.uint64) for i, s in zip(sets["doc_id"].to_pylist(), sets["shingles"], strict=True)}
+    near, firm, changes = [], [], []
+    for u, v in zip(pairs["u"].to_pylist(), pairs["v"].to_pylist(), strict=True):
+        added, lacking = np.setdiff1d(known[v], known[u], assume_unique=True), np.setdiff1d(known[u], known[v], assume_unique=True)
+        weight, size = 4 * len(lacking) + 3 * len(added), len(known[u])
+        both = np.concatenate([added, lacking])
+        near.append(weight <= size)
+        firm.append(len(both) - weight // 7)
+        # A document near the anchor shares at least this many differences with one that isn't.
+        changes.append(both[:firm[-1] if near[-1] else len(both) + 1 - -(-(weight - size) // 7)].view(np.int64))
+    offsets = pa.array(np.append(0, np.cumsum(list(map(len, changes)))).astype(np.int32))
+    values = pa.array(np.concatenate([np.zeros(0, np.int64), *changes]))
+    return pa.table({"u": pairs["u"], "v": pairs["v"], "near": pa.array(near, pa.bool_()), "firm": pa.array(firm, pa.int32()),
+                     "changes": pa.ListArray.from_arrays(offsets, values)})
+
+
+def _pairs_by_change(differing: DataFrame, members: DataFrame) -> DataFrame:
+    """Close pairs of different components that share enough of a change to the same anchor to be worth comparing."""
+    placed = differing.select("u", F.col("v").alias("doc_id"), "near", "firm", "changes").join(members.select("doc_id", "component"), "doc_id")
+    rows = placed.select("u", "doc_id", "near", "component", F.col("firm"), F.posexplode("changes").alias("at", "change"))
+    rows = rows.select("u", "change", "doc_id", "near", "component", (F.col("at") < F.col("firm")).alias("firm"))
+    # Changes that one component alone has, or only documents near the anchor, link nothing.
+    shared = rows.groupBy("u", "change").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.min("near").alias("all_near"))
+    rows = rows.join(shared.where("lo < hi and not all_near").select("u", "change"), ["u", "change"], "left_semi")
+    a, b = (rows.select("u", "change", F.struct("doc_id", "near", "component", "firm").alias(side)) for side in ("x", "y"))
+    apart = (F.col("x.component") < F.col("y.component")) & ~(F.col("x.near") & F.col("y.near"))
+    enough = F.col("x.near") | F.col("y.near") | (F.col("x.firm") & F.col("y.firm"))
+    pairs = a.join(b, ["u", "change"]).where(apart & enough).select(F.col("x.doc_id").alias("u"), F.col("y.doc_id").alias("v")).distinct()
+    brief = members.select("doc_id", "n_shingles", "signature")
+    return pairs.join(brief.toDF("u", "nu", "su"), "u").join(brief.toDF("v", "nv", "sv"), "v").where(_close("nu", "nv", "su", "sv")).select("u", "v")
 
 
 def _close(n_u: str, n_v: str, s_u: str, s_v: str) -> Column:
@@ -176,7 +207,7 @@ def _pairs_apart(filed: DataFrame, key: str) -> DataFrame:
     return a.join(b, key).where((F.col("cu") < F.col("cv")) & _close("nu", "nv", "su", "sv")).select("u", "v")
 
 
-def near_duplicate_links(features: DataFrame, docs: DataFrame, pair_limit: int = 500) -> DataFrame:
+def near_duplicate_links(features: DataFrame, docs: DataFrame, pair_limit: int = PAIR_LIMIT) -> DataFrame:
     """Confirmed links (``u``, ``v``) that connect all near-duplicates among documents with different sets.
 
     ``features`` has one row per distinct set; ``docs`` has the texts.  Pairs that other links
@@ -192,10 +223,9 @@ def near_duplicate_links(features: DataFrame, docs: DataFrame, pair_limit: int =
 
     stars = filed.where("doc_id <> hub").select(F.col("hub").alias("u"), F.col("doc_id").alias("v")).distinct()
     stars = stars.join(b, "v").join(a, "u").where(_close("nu", "nv", "su", "sv")).select("u", "v")
-    wanted = filed.select("doc_id").distinct()
-    tiles = wanted.count() // TILE_DOCS + 1
-    wanted = broadcast_if_small(wanted)
+    wanted = broadcast_if_small(filed.select("doc_id").distinct())
     sets = cut_lineage(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"))
+    tiles = (sets.agg(F.sum(F.length("shingles"))).first()[0] or 0) // TILE_BYTES + 1
     links = _confirmed(stars, sets, tiles)
 
     joined = connected_components(links).withColumnRenamed("node", "doc_id")
@@ -203,12 +233,15 @@ def near_duplicate_links(features: DataFrame, docs: DataFrame, pair_limit: int =
     apart = filed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     filed = cut_lineage(filed.join(apart, "key", "left_semi").join(brief, "doc_id"))
     pairs = _pairs_apart(filed.where(F.col("members") <= pair_limit), "key")
-    many = filed.where(F.col("members") > pair_limit).select("doc_id", "component", "n_shingles", "signature").distinct()
-    pairs = pairs.unionByName(_rare_shingle_pairs(many, sets)).distinct()
-    return links.unionByName(_confirmed(pairs, sets, tiles))
+    full = filed.where(F.col("members") > pair_limit)
+    anchors = full.join(joined.toDF("hub", "anchor"), "hub", "left").select(F.coalesce("anchor", "hub").alias("u"), F.col("doc_id").alias("v"))
+    differing = _by_tile(anchors.distinct(), sets, tiles, _differences, "u long, v long, near boolean, firm int, changes array<long>")
+    pairs = pairs.unionByName(_pairs_by_change(differing, full.select("doc_id", "component", "n_shingles", "signature").distinct())).distinct()
+    gathered = differing.where("near and u <> v").select("u", "v")
+    return links.unionByName(gathered).unionByName(_confirmed(pairs, sets, tiles))
 
 
-def near_duplicates(docs: DataFrame, pair_limit: int = 500) -> DataFrame:
+def near_duplicates(docs: DataFrame, pair_limit: int = PAIR_LIMIT) -> DataFrame:
     """Group near-duplicate documents.
 
     ``docs`` needs ``doc_id`` (long) and ``text``.  Returns a row per document: ``doc_id``,

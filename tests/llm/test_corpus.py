@@ -66,13 +66,30 @@ def brute_components(texts):
     return [(i, len(s), root[i], root[i] == i) for i, s in enumerate(sets)]
 
 
-@pytest.mark.parametrize("pair_limit", [500, 2])
+@pytest.mark.parametrize("pair_limit", [500, 2, 0])
 def test_near_duplicates_equal_all_pairs(spark, pair_limit):
     texts = near_copies(random.Random(5))
     got = sorted(tuple(r) for r in near_duplicates(frame(spark, texts), pair_limit).collect())
     assert got == brute_components(texts)
 
 
+def test_texts_around_a_large_group_are_linked_to_any_member(spark):
+    rng = random.Random(11)
+    base, texts = words(rng, 90), []
+    shared = [(rng.randrange(90), f"shared{i}") for i in range(6)]  # changes that several copies have in common
+    for _ in range(160):
+        copy = list(base)
+        for at, word in rng.sample(shared, rng.randrange(4)):
+            copy[at] = word
+        for _ in range(rng.randrange(5)):
+            at = rng.randrange(len(copy))
+            copy[at:at + 1] = rng.choice([[], [f"new{rng.randrange(999)}"], [copy[at], f"more{rng.randrange(999)}"]])
+        texts.append(" ".join(copy[rng.randrange(12):]))
+    want = brute_components(texts)
+    assert 1 < sum(kept for *_, kept in want) < 80
+    assert sorted(map(tuple, near_duplicates(frame(spark, texts), 0).collect())) == want
+
+
 def test_near_duplicates_of_blank_texts_only(spark):
     blank = frame(spark, [None, "", " \n"]).coalesce(1)
     assert sorted(map(tuple, near_duplicates(blank).collect())) == [(0, 0, 0, True), (1, 0, 1, True), (2, 0, 2, True)]
