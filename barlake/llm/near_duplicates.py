@@ -13,13 +13,17 @@ one in 100,000.
 
 Groups of any size.  Under a key, all documents are compared with the smallest one only.  That
 joins groups of copies in linear work.  Documents still apart are compared directly under keys of
-a few documents.  Under fuller keys each is compared with one anchor, the first document of the
-group they gather around, and noted by its differences: the shingles only one of the two has.
-
-Let R be the anchor's shingles that a document lacks, P those it adds, and h the anchor's number.
-The document is similar to the anchor if 4R + 3P <= h.  Two documents are similar if they share at
-least (4R + 3P + 4R' + 3P' - h) / 7 differences.  So a text just outside a large group needs to share
-most of a member's own changes, and only pairs that share one of the first few are compared.
+a few documents.  Under fuller keys each is first compared with one anchor, the first document of
+the group they gather around:
+
+* Texts at least half like the anchor are noted by their differences, the shingles that only one of
+  the two has.  Let R be the anchor's shingles that a text lacks, P those it adds, and h the anchor's
+  number.  The text is similar to the anchor if 4R + 3P <= h, and two texts are similar only if they
+  share at least (4R + 3P + 4R' + 3P' - h) / 7 differences.  So a text just outside a large group is
+  compared only with members that share most of its own changes.
+* Texts less like it can't be similar to one near the anchor.  Their pairs are those with close
+  signatures; under keys of more than ``pair_limit`` documents, where very many texts share a long
+  passage, those that share one of their rarest shingles, as no common passage has one.
 """
 
 from __future__ import annotations
@@ -45,8 +49,11 @@ SLOTS, SLOT_BITS = 128, 4
 MAX_DIFFERING = 51
 # Bytes of shingles in a tile when candidate pairs are compared on their full sets.
 TILE_BYTES = 8 << 20
-# Documents under a key up to which all pairs of them are looked at.
-PAIR_LIMIT = 16
+# Documents under a key up to which all pairs of them are looked at, and those up to which
+# signatures are compared where a document is far from the anchor.
+FEW, PAIR_LIMIT = 16, 500
+# How like its anchor a document is.
+NEAR, ASIDE, FAR = 0, 1, 2
 FEATURES = "doc_id long, n_shingles long, set_hi long, set_lo long, signature array<long>, keys array<long>"
 
 
@@ -158,29 +165,29 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, tiles: int) -> DataFrame:
 def _differences(pairs: pa.Table, sets: pa.Table) -> pa.Table:
     """How each document ``v`` differs from its anchor ``u``.
 
-    ``near`` tells whether the two are similar.  ``changes`` holds the differences that a similar
-    document may share, added ones first; the first ``firm`` are enough where the other document is
-    not near the anchor, or neither is.
+    ``kind`` is NEAR if they are similar, ASIDE if at least half alike, else FAR.  ``changes`` holds
+    the differences that a similar document may share, added ones first; the first ``firm`` are
+    enough where neither document is near the anchor.
     """
     known = {i: np.frombuffer(s.as_buffer(), np.uint64) for i, s in zip(sets["doc_id"].to_pylist(), sets["shingles"], strict=True)}
-    near, firm, changes = [], [], []
+    kind, firm, changes = [], [], []
     for u, v in zip(pairs["u"].to_pylist(), pairs["v"].to_pylist(), strict=True):
         added, lacking = np.setdiff1d(known[v], known[u], assume_unique=True), np.setdiff1d(known[u], known[v], assume_unique=True)
         weight, size = 4 * len(lacking) + 3 * len(added), len(known[u])
-        both = np.concatenate([added, lacking])
-        near.append(weight <= size)
+        both = np.concatenate([added, lacking]).view(np.int64)
+        kind.append(NEAR if weight <= size else ASIDE if 2 * len(lacking) + len(added) <= size else FAR)
         firm.append(len(both) - weight // 7)
-        # A document near the anchor shares at least this many differences with one that isn't.
-        changes.append(both[:firm[-1] if near[-1] else len(both) + 1 - -(-(weight - size) // 7)].view(np.int64))
+        # A document near the anchor shares at least this many differences with one aside.
+        changes.append(both[:(firm[-1], len(both) + 1 + (size - weight) // 7, 0)[kind[-1]]])
     offsets = pa.array(np.append(0, np.cumsum(list(map(len, changes)))).astype(np.int32))
     values = pa.array(np.concatenate([np.zeros(0, np.int64), *changes]))
-    return pa.table({"u": pairs["u"], "v": pairs["v"], "near": pa.array(near, pa.bool_()), "firm": pa.array(firm, pa.int32()),
+    return pa.table({"u": pairs["u"], "v": pairs["v"], "kind": pa.array(kind, pa.int32()), "firm": pa.array(firm, pa.int32()),
                      "changes": pa.ListArray.from_arrays(offsets, values)})
 
 
 def _pairs_by_change(differing: DataFrame, members: DataFrame) -> DataFrame:
     """Close pairs of different components that share enough of a change to the same anchor to be worth comparing."""
-    placed = differing.select("u", F.col("v").alias("doc_id"), "near", "firm", "changes").join(members.select("doc_id", "component"), "doc_id")
+    placed = differing.select("u", F.col("v").alias("doc_id"), (F.col("kind") == NEAR).alias("near"), "firm", "changes").join(members.select("doc_id", "component"), "doc_id")
     rows = placed.select("u", "doc_id", "near", "component", F.col("firm"), F.posexplode("changes").alias("at", "change"))
     rows = rows.select("u", "change", "doc_id", "near", "component", (F.col("at") < F.col("firm")).alias("firm"))
     # Changes that one component alone has, or only documents near the anchor, link nothing.
@@ -194,20 +201,39 @@ def _pairs_by_change(differing: DataFrame, members: DataFrame) -> DataFrame:
     return pairs.join(brief.toDF("u", "nu", "su"), "u").join(brief.toDF("v", "nv", "sv"), "v").where(_close("nu", "nv", "su", "sv")).select("u", "v")
 
 
+def _rare_shingle_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of ``members`` across components that share one of their rarest shingles.
+
+    With the shingles of all members in one order, rarest first, two sets of the wanted
+    similarity share one within the first ``n - ceil(0.75 n) + 1`` of each.  One of the two must be FAR.
+    """
+    n = F.length("shingles") / 8
+    split = F.expr("transform(sequence(1, cast(length(shingles) / 8 as int)), i -> substring(shingles, 8 * i - 7, 8))")
+    rows = members.select("doc_id").join(sets, "doc_id").select("doc_id", n.cast("long").alias("n"), F.explode(split).alias("shingle"))
+    # Shingles that one member alone holds can't meet, but they take their places in the order.
+    common = rows.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = rows.join(common, "shingle").select("doc_id", "n", F.struct("holders", "shingle").alias("s"))
+    prefix = shared.groupBy("doc_id", "n").agg(F.sort_array(F.collect_list("s")).alias("s")).select(
+        "doc_id",
+        F.explode(F.expr(f"slice(s, 1, cast(greatest(0, n - ceil({SIMILAR} * n / {OF}) + 1 - (n - size(s))) as int))")).alias("s"))
+    return _pairs_apart(prefix.join(members, "doc_id"), "s", far_only=True)
+
+
 def _close(n_u: str, n_v: str, s_u: str, s_v: str) -> Column:
     """Whether sizes and signatures allow the wanted similarity."""
     possible = F.lit(OF) * F.least(n_u, n_v) >= F.lit(SIMILAR) * F.greatest(n_u, n_v)
     return possible & (differing_slots(s_u, s_v) <= MAX_DIFFERING)
 
 
-def _pairs_apart(filed: DataFrame, key: str) -> DataFrame:
-    """Close pairs of different components that share a key."""
-    a = filed.select(key, F.col("doc_id").alias("u"), F.col("component").alias("cu"), F.col("n_shingles").alias("nu"), F.col("signature").alias("su"))
-    b = filed.select(key, F.col("doc_id").alias("v"), F.col("component").alias("cv"), F.col("n_shingles").alias("nv"), F.col("signature").alias("sv"))
-    return a.join(b, key).where((F.col("cu") < F.col("cv")) & _close("nu", "nv", "su", "sv")).select("u", "v")
+def _pairs_apart(filed: DataFrame, key: str, far_only: bool = False) -> DataFrame:
+    """Close pairs of different components that share a key; with ``far_only``, those of a FAR document with one that isn't NEAR."""
+    kind = F.col("kind") if far_only else F.lit(FAR)
+    a = filed.select(key, F.col("doc_id").alias("u"), F.col("component").alias("cu"), F.col("n_shingles").alias("nu"), F.col("signature").alias("su"), kind.alias("ku"))
+    b = filed.select(key, F.col("doc_id").alias("v"), F.col("component").alias("cv"), F.col("n_shingles").alias("nv"), F.col("signature").alias("sv"), kind.alias("kv"))
+    return a.join(b, key).where((F.col("cu") < F.col("cv")) & (F.col("ku") + F.col("kv") > FAR) & _close("nu", "nv", "su", "sv")).select("u", "v")
 
 
-def near_duplicate_links(features: DataFrame, docs: DataFrame, pair_limit: int = PAIR_LIMIT) -> DataFrame:
+def near_duplicate_links(features: DataFrame, docs: DataFrame, pair_limit: int = PAIR_LIMIT, few: int = FEW) -> DataFrame:
     """Confirmed links (``u``, ``v``) that connect all near-duplicates among documents with different sets.
 
     ``features`` has one row per distinct set; ``docs`` has the texts.  Pairs that other links
@@ -232,16 +258,21 @@ def near_duplicate_links(features: DataFrame, docs: DataFrame, pair_limit: int =
     filed = filed.join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     apart = filed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     filed = cut_lineage(filed.join(apart, "key", "left_semi").join(brief, "doc_id"))
-    pairs = _pairs_apart(filed.where(F.col("members") <= pair_limit), "key")
-    full = filed.where(F.col("members") > pair_limit)
-    anchors = full.join(joined.toDF("hub", "anchor"), "hub", "left").select(F.coalesce("anchor", "hub").alias("u"), F.col("doc_id").alias("v"))
-    differing = _by_tile(anchors.distinct(), sets, tiles, _differences, "u long, v long, near boolean, firm int, changes array<long>")
-    pairs = pairs.unionByName(_pairs_by_change(differing, full.select("doc_id", "component", "n_shingles", "signature").distinct())).distinct()
-    gathered = differing.where("near and u <> v").select("u", "v")
+    pairs = _pairs_apart(filed.where(F.col("members") <= few), "key")
+    fuller = filed.where(F.col("members") > few).join(joined.toDF("hub", "anchor"), "hub", "left").withColumn("anchor", F.coalesce("anchor", "hub"))
+    differing = _by_tile(fuller.select(F.col("anchor").alias("u"), F.col("doc_id").alias("v")).distinct(), sets, tiles, _differences,
+                         "u long, v long, kind int, firm int, changes array<long>")
+    fuller = fuller.join(differing.select(F.col("u").alias("anchor"), F.col("v").alias("doc_id"), "kind"), ["anchor", "doc_id"]).where(F.col("kind") != NEAR)
+    member = ["doc_id", "component", "n_shingles", "signature"]
+    placed = filed.where(F.col("members") > few).select(*member).distinct()
+    many = fuller.where(F.col("members") > pair_limit).groupBy("doc_id").agg(F.max("kind").alias("kind")).join(placed, "doc_id")
+    pairs = pairs.unionByName(_pairs_apart(fuller.where(F.col("members") <= pair_limit), "key", far_only=True))
+    pairs = pairs.unionByName(_rare_shingle_pairs(many, sets)).unionByName(_pairs_by_change(differing.where(F.col("kind") != FAR), placed)).distinct()
+    gathered = differing.where((F.col("kind") == NEAR) & (F.col("u") != F.col("v"))).select("u", "v")
     return links.unionByName(gathered).unionByName(_confirmed(pairs, sets, tiles))
 
 
-def near_duplicates(docs: DataFrame, pair_limit: int = PAIR_LIMIT) -> DataFrame:
+def near_duplicates(docs: DataFrame, pair_limit: int = PAIR_LIMIT, few: int = FEW) -> DataFrame:
     """Group near-duplicate documents.
 
     ``docs`` needs ``doc_id`` (long) and ``text``.  Returns a row per document: ``doc_id``,
@@ -258,7 +289,7 @@ def near_duplicates(docs: DataFrame, pair_limit: int = PAIR_LIMIT) -> DataFrame:
     firsts = known.groupBy(*same).agg(F.min("doc_id").alias("first"))
     distinct = cut_lineage(known.join(firsts, same).where("doc_id = first").dropDuplicates(["doc_id", *same])
                            .select("doc_id", "n_shingles", "signature", "keys"))
-    links = near_duplicate_links(distinct, docs, pair_limit)
+    links = near_duplicate_links(distinct, docs, pair_limit, few)
     roots = connected_components(links).select(F.col("node").alias("first"), "component")
     placed = firsts.join(roots, "first", "left").select(*same, F.coalesce("component", "first").alias("component_id"))
     out = features.select("doc_id", *same).join(placed, same, "left")
