@@ -66,10 +66,10 @@ def brute_components(texts):
     return [(i, len(s), root[i], root[i] == i) for i, s in enumerate(sets)]
 
 
-@pytest.mark.parametrize("limits", [(500, 16), (500, 0), (0, 0)])
-def test_near_duplicates_equal_all_pairs(spark, limits):
+@pytest.mark.parametrize("pair_limit", [500, 2])
+def test_near_duplicates_equal_all_pairs(spark, pair_limit):
     texts = near_copies(random.Random(5))
-    got = sorted(tuple(r) for r in near_duplicates(frame(spark, texts), *limits).collect())
+    got = sorted(tuple(r) for r in near_duplicates(frame(spark, texts), pair_limit).collect())
     assert got == brute_components(texts)
 
 
@@ -87,7 +87,7 @@ def test_texts_around_a_large_group_are_linked_to_any_member(spark):
         texts.append(" ".join(copy[rng.randrange(12):]))
     want = brute_components(texts)
     assert 1 < sum(kept for *_, kept in want) < 80
-    assert sorted(map(tuple, near_duplicates(frame(spark, texts), 500, 0).collect())) == want
+    assert sorted(map(tuple, near_duplicates(frame(spark, texts), 20).collect())) == want
 
 
 def test_near_duplicates_of_blank_texts_only(spark):
