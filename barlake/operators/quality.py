@@ -35,6 +35,8 @@ SESSION_CLOSE_MINUTE = 16 * 60 + 15
 SPLIT_JUMP = 0.25
 DEFAULT_THRESHOLD = 0.99
 SUITE_THRESHOLD = 1.0
+# Parts that the symbols of a check are dealt into for its report.
+REPORT_PARTS = 64
 
 
 def in_season(bars: DataFrame, season: int) -> DataFrame:
@@ -320,28 +322,27 @@ def verification_report(bars: DataFrame, season: int, today: dt.date, tolerance:
                         metrics: tuple[str, ...] = BAR_METRICS, zone: str = NEW_YORK) -> DataFrame:
     """One JSON record per check of the suite with its settings, counts and worst deltas.
 
-    The per-symbol comparisons are read once: a window per check gives its
-    counts and ranks the out-of-tolerance comparisons, and an aggregate per
-    check keeps the counts and the ``k`` worst.  Requested checks without
+    The per-symbol comparisons are read once.  The symbols of a check are dealt
+    into parts; windows give each part's counts and ``k`` worst comparisons, and
+    an aggregate per check merges the parts.  Requested checks without
     comparisons still get a (failing) record.
     """
     comps = suite_comparisons(bars, season, today, tolerance, metrics, zone)
     check = ["interval", "metric"]
-    whole = Window.partitionBy(*check)
-    worst_first = Window.partitionBy(*check).orderBy(
-        F.col("within_tolerance").asc(), F.abs("diff").desc(), F.col("entity_id").asc()
-    )
+    comps = comps.withColumn("_part", F.pmod(F.xxhash64("entity_id"), F.lit(REPORT_PARTS)))
+    part = Window.partitionBy(*check, "_part")
+    # Greatest difference first, missing ones last.
+    order = F.coalesce(-F.abs("diff"), F.lit(float("inf")))
     ranked = comps.select(
-        *check, "entity_id", "ours", "expected", "diff", "within_tolerance",
-        F.count(F.lit(1)).over(whole).alias("_total"),
-        F.count_if(F.col("within_tolerance")).over(whole).alias("_within"),
-        F.row_number().over(worst_first).alias("_rank"),
+        *check, "within_tolerance", F.struct(order.alias("order"), "entity_id", "ours", "expected", "diff").alias("_delta"),
+        F.count(F.lit(1)).over(part).alias("_total"),
+        F.count_if(F.col("within_tolerance")).over(part).alias("_within"),
+        F.row_number().over(part.orderBy("within_tolerance", order, "entity_id")).alias("_rank"),
     ).where(F.col("_rank") <= k)
-    is_delta = ~F.col("within_tolerance")
+    first = F.col("_rank") == 1
     per_check = ranked.groupBy(*check).agg(
-        F.first("_total").alias("_total"), F.first("_within").alias("_within"),
-        F.sort_array(F.collect_list(F.when(is_delta, F.struct(
-            "_rank", "entity_id", "ours", "expected", "diff")))).alias("_worst"),
+        F.sum(F.when(first, F.col("_total"))).alias("_total"), F.sum(F.when(first, F.col("_within"))).alias("_within"),
+        F.slice(F.sort_array(F.collect_list(F.when(~F.col("within_tolerance"), F.col("_delta")))), 1, k).alias("_worst"),
     )
     grid = _requested_grid(comps.sparkSession, intervals, metrics)
     checks = grid.join(per_check, check, "left").select(

@@ -113,6 +113,19 @@ def test_suite_and_report_on_built_rows(spark):
     assert r["source"] == "internal" and r["total_compared"] == 2
 
 
+def test_report_keeps_the_worst_of_many_symbols(spark):
+    # Made-up bars: symbol n has n + 1 of them, the first with a negative volume; every fourth has none.
+    day = dt.date(2026, 1, 5)
+    rows = [(f"S{n:02}", day + dt.timedelta(days=i), -1 if i == 0 and n % 4 else 1) for n in range(40) for i in range(n + 1)]
+    bars = spark.createDataFrame(rows, "symbol string, trading_date date, volume long").selectExpr(
+        "*", "'1d' interval", "timestamp(trading_date) bar_start_utc", "timestamp(trading_date) bar_start_et", "1D open", "1D high", "1D low", "1D close",
+        "0D stock_splits")
+    report = quality.verification_report(bars, 2026, dt.date(2026, 12, 31), metrics=("volume_non_negative",), intervals=("1d",)).first()["report"]
+    report = json.loads(report)
+    assert (report["total_compared"], report["within_tolerance_count"]) == (40, 10)
+    assert [d["entity_id"] for d in report["deltas"]] == ["S01", "S02", "S03", "S05", "S06"]
+
+
 def test_compare_verdict_and_top_deltas(spark):
     ours = spark.createDataFrame([("AAPL", 0.0, 252), ("MSFT", 0.05, 252), ("ZZZ", 0.05, None), ("BAD", 0.5, 2)],
                                  "id string, value double, sample_size long")
