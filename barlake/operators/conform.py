@@ -37,11 +37,18 @@ def conform_bars(feed: DataFrame, zone: str = NEW_YORK, ingested_at: Column | No
     return with_instant.select(*[exprs[c].alias(c) for c in schemas.BAR_COLUMNS], *[F.col(c) for c in keep])
 
 
+REQUIRED = [f.name for f in schemas.BAR_SCHEMA if not f.nullable]
+
+
+def complete(bars: DataFrame) -> DataFrame:
+    """Bars that have a value in every required column."""
+    return bars.dropna(subset=REQUIRED)
+
+
 def missing_required(bars: DataFrame) -> DataFrame:
     """Rows with a NULL in any required bar column, with the offending column names."""
-    required = [f.name for f in schemas.BAR_SCHEMA if not f.nullable]
     missing = F.filter(
-        F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]), lambda x: x.isNotNull()
+        F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED]), lambda x: x.isNotNull()
     )
     return bars.withColumn("missing_columns", missing).where(F.size("missing_columns") > 0)
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.functions.clock import NEW_YORK
-from barlake.operators.conform import conform_bars
+from barlake.operators.conform import complete, conform_bars
 from barlake.session import broadcast_if_small
 
 ORDER = "_order"
@@ -107,7 +107,7 @@ def apply_deliveries(
 
     Returns the 14 bar columns plus ``delivery_id``, ``landed_at``, ``_order``
     and the feed position columns when the feed has them.  Rows whose
-    wall-clock start is ambiguous are not stored (see ``quarantine_reasons``).
+    wall-clock start is ambiguous, or that lack a required value, are not stored.
 
     Where ``base`` carries the columns of ``schemas.APPENDED_BY``, its rows keep
     their place in the order, so a delivery that comes late replaces only what
@@ -126,9 +126,7 @@ def apply_deliveries(
     covers = latest_covers(carried_symbols(feed, deliveries) if carried is None else carried)
     extra = [c for c in ("_file", "_row") if c in feed.columns]
     kept = surviving_rows(attached.withColumn("trading_date", F.to_date("bar_start")), covers)
-    rows = conform_bars(kept, zone, ingested_at, keep=("delivery_id", "landed_at", ORDER, *extra)).where(
-        F.col("bar_start_utc").isNotNull()
-    )
+    rows = complete(conform_bars(kept, zone, ingested_at, keep=("delivery_id", "landed_at", ORDER, *extra)))
     if base is not None:
         if "delivery_id" in base.columns:
             base = base.join(broadcast_if_small(deliveries.select("delivery_id")), "delivery_id", "left_anti")

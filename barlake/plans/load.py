@@ -118,8 +118,14 @@ def affected_partitions(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def write_quarantine(feed: DataFrame, deliveries: DataFrame, path: str, zone: str = NEW_YORK) -> None:
-    """Write rows that cannot be stored (ambiguous wall-clock starts) with their reason, replacing each delivery's."""
+    """Write rows that cannot be stored with their reason, replacing each delivery's.
+
+    These are the ones with an ambiguous wall-clock start (``ambiguous_time``), and those without a
+    symbol, interval or start (``missing_value``).
+    """
     reasons = conform.quarantine_reasons(feed, deliveries, zone).where(F.col("reason") == "ambiguous_time")
+    lacking = feed.where(F.col("symbol").isNull() | F.col("interval").isNull() | F.col("bar_start").isNull())
+    reasons = reasons.unionByName(lacking.select("delivery_id", "symbol", "interval", "bar_start", F.lit("missing_value").alias("reason")))
     reasons.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery_id").parquet(path)
 
 

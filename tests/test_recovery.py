@@ -47,6 +47,16 @@ def test_stop_while_storing_is_repaired(spark, made_up, monkeypatch):
     assert _rows(after) == _rows(replace.stored_bars(feed, deliveries))
 
 
+def test_rows_without_a_required_value_are_set_aside(spark, made_up):
+    feed, deliveries = made_up
+    root = new_run_dir(spark, "test-missing")
+    bare = feed.where("delivery_id = 4")
+    odd = feed.unionByName(bare.withColumn("symbol", F.lit(None).cast("string"))).unionByName(bare.withColumn("interval", F.lit(None).cast("string")))
+    stored = loader.load(spark, odd, deliveries, root, skip_trim=True)
+    assert _rows(stored.store.read()) == _rows(replace.stored_bars(feed, deliveries))
+    assert [r["reason"] for r in spark.read.parquet(stored.quarantine_path).collect()] == ["missing_value"] * 2
+
+
 def test_late_bars_do_not_undo_later_deliveries(spark, made_up):
     feed, deliveries = made_up
     root = new_run_dir(spark, "test-late")
