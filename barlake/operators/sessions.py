@@ -1,8 +1,8 @@
-"""The regular trading session: missing intraday bars, and intraday bars against daily ones."""
+"""The regular trading session: missing intraday bars, intraday bars against daily ones, and volume over the day."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake import schemas
@@ -54,6 +54,35 @@ def session_gaps(bars: DataFrame, deliveries: DataFrame, zone: str = NEW_YORK) -
     return slots.where(taken == 0).select("interval", "symbol", "trading_date", start.alias("slot_start"))
 
 
+def _session_bars(bars: DataFrame, zone: str) -> DataFrame:
+    """Intraday bars of the regular session, one for each start: the one with the greatest close, then volume."""
+    session = bars.where(F.col("interval").isin(*schemas.INTRADAY_INTERVALS) & minute_of_day(F.col("bar_start_et"), zone).between(OPEN_MINUTE, CLOSE_MINUTE - 1))
+    return session.groupBy("interval", "symbol", "trading_date", "bar_start_utc").agg(F.max(F.struct("close", "volume", "open", "high", "low")).alias("_b"))
+
+
+def volume_profile(bars: DataFrame, zone: str = NEW_YORK) -> DataFrame:
+    """The mean share of a session's volume that a symbol trades in each slot of the day.
+
+    ``slot`` is the slot's start in minutes after midnight, and a bar belongs to the slot it starts in.
+    Every session with volume weighs the same, and slots without bars count as zero.  Bars without a
+    volume, or with a negative one, are left out.
+    """
+    key = ["interval", "symbol", "trading_date"]
+    traded = _session_bars(bars, zone).where(F.col("_b.volume") >= 0)
+    since_open = minute_of_day(F.col("bar_start_utc"), zone) - OPEN_MINUTE
+    slot = (since_open - since_open % _minutes() + OPEN_MINUTE).cast("int")
+    volumes = traded.groupBy(*key, slot.alias("slot")).agg(F.sum("_b.volume").alias("_volume"))
+    session = Window.partitionBy(*key)
+    shares = volumes.select(*key, "slot", F.min("slot").over(session).alias("_first"), "_volume", F.sum("_volume").over(session).alias("_total")).where("_total > 0")
+    slots = shares.groupBy("interval", "symbol", "slot").agg(
+        F.sum(F.col("_volume") / F.col("_total")).alias("_share"), F.count_if(F.col("slot") == F.col("_first")).alias("_sessions"))
+    symbols = slots.groupBy("interval", "symbol").agg(
+        F.sum("_sessions").alias("sessions"), F.map_from_entries(F.collect_list(F.struct("slot", "_share"))).alias("_shares"))
+    every = F.sequence(F.lit(OPEN_MINUTE), F.lit(CLOSE_MINUTE - 1), _minutes())
+    return symbols.withColumn("slot", F.explode(every)).select(
+        "interval", "symbol", "slot", "sessions", (F.coalesce(F.try_element_at("_shares", "slot"), F.lit(0.0)) / F.col("sessions")).alias("mean_share"))
+
+
 def reconcile_with_daily(bars: DataFrame, daily: DataFrame, zone: str = NEW_YORK) -> DataFrame:
     """Session bars of each intraday interval rolled up to a day, beside the daily bar.
 
@@ -61,9 +90,8 @@ def reconcile_with_daily(bars: DataFrame, daily: DataFrame, zone: str = NEW_YORK
     close, then volume, counts.  ``close_diff`` is the relative difference of the closes and
     ``volume_ratio`` the share of the daily volume; both are NULL where they can't be computed.
     """
-    session = bars.where(F.col("interval").isin(*schemas.INTRADAY_INTERVALS) & minute_of_day(F.col("bar_start_et"), zone).between(OPEN_MINUTE, CLOSE_MINUTE - 1))
     key = ["interval", "symbol", "trading_date"]
-    once = session.groupBy(*key, "bar_start_utc").agg(F.max(F.struct("close", "volume", "open", "high", "low")).alias("_b"))
+    once = _session_bars(bars, zone)
     rolled = once.groupBy(*key).agg(
         F.count(F.lit(1)).alias("bars"), F.min_by("_b.open", "bar_start_utc").alias("open"), F.max("_b.high").alias("high"),
         F.min("_b.low").alias("low"), F.max_by("_b.close", "bar_start_utc").alias("close"), F.sum("_b.volume").alias("volume"))

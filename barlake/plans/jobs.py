@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake import schemas
-from barlake.operators import activity, adjust, audit, backtest, chunks, conform, quality, replace, sessions, universe
+from barlake.operators import activity, adjust, audit, backtest, chunks, conform, members, quality, replace, sessions, timeframes, universe
 from barlake.plans import catalog, inputs, publish
 from barlake.plans import load as loader
 from barlake.plans import universe as stored_universe
@@ -174,6 +174,16 @@ def run_reconcile_intraday_daily(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.reconcile_with_daily(inputs.stored_bars(spark, folder), run_adjusted_daily(spark, folder))
 
 
+def run_intraday_volume_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How each symbol's volume spreads over the regular session."""
+    return sessions.volume_profile(inputs.stored_bars(spark, folder))
+
+
+def run_cross_timeframe_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Short intraday bars with the last hourly bar and daily close known at their start."""
+    return timeframes.with_longer_bars(run_adjusted_intraday(spark, folder), run_adjusted_daily(spark, folder))
+
+
 def _daily_ohlc_comparison(spark: SparkSession, folder: str) -> DataFrame:
     ours = run_ohlc_monotonic(spark, folder).where(F.col("interval") == "1d").drop("interval")
     return quality.compare_series(ours, 0.0, 0.0)
@@ -268,6 +278,17 @@ def run_momentum_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return backtest.momentum_backtest(run_adjusted_daily(spark, folder), inputs.spells(inputs.page_rows(spark, folder)), TODAY)
 
 
+def run_index_change_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Return of shares joining or leaving an index beyond the index's own, by day from the change."""
+    current, changes = inputs.membership_inputs(inputs.page_rows(spark, folder))
+    return members.index_change_effects(run_adjusted_daily(spark, folder), universe.reconstruct_membership(current, changes), changes)
+
+
+def run_member_return_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Covariance and correlation of daily total returns for every pair of an index's members."""
+    return members.member_return_correlations(run_adjusted_daily(spark, folder), inputs.spells(inputs.page_rows(spark, folder)))
+
+
 def run_active_symbol_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Per active symbol: latest stored daily bar and its lag in weekdays."""
     active = universe.active_symbols(inputs.symbol_dimension(inputs.page_rows(spark, folder)))
