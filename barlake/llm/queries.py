@@ -63,15 +63,8 @@ def run_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit the quality model on all texts, with the good labels of two folds in three as trusted.
-
-    The share of good texts is estimated from the labels of the same folds.
-    """
-    known = labels.where("quality is not null and doc_id is not null").where(fold(F.col("doc_id"), 3) != 1)
-    share = known.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
-    good = known.where("quality = 1").select(F.col("doc_id").alias("__id")).distinct()
-    marked = docs.join(good, F.col("doc_id") == F.col("__id"), "left").select("text", F.col("__id").isNotNull().alias("trusted"))
-    return fit_quality(marked, min(max(0.5 if share is None else share, 0.01), 0.99))
+    """Fit the quality model on all texts, with the good labels of two folds in three as trusted."""
+    return fit_quality(docs, labels.where((F.col("quality") == 1) & (fold(F.col("doc_id"), 3) != 1)))
 
 
 def run_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
