@@ -10,6 +10,7 @@ windows that meet are compared word by word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,11 @@ LEFT_OUT = (0, 1, 3, 9)
 MAX_SUBSTITUTED = 2
 # Items of fewer words than a window must occur as a whole; even shorter ones say too little.
 MIN_WORDS = 5
-# Training windows are first looked up in a bit table of this fixed size, which every task gets.
-TABLE_BITS = 1 << 23
+# Training windows are first looked up in a bit table, which every task gets.  At 32 bits or more for
+# each hash of the benchmark, about one clean window in a hundred passes.
+BITS_PER_SEED, MIN_TABLE_BITS = 32, 1 << 23
+# Benchmarks that need a larger table than this are gone through in parts.
+MAX_TABLE_BITS = 1 << 28
 WINDOWS = "row_id long, place long, words array<long>, seeds array<long>"
 
 
@@ -46,18 +50,14 @@ def window_seeds(words: np.ndarray) -> Iterator[np.ndarray]:
         yield out * np.uint64(0x9E3779B97F4A7C15)
 
 
-def _shifts() -> tuple[int, ...]:
-    """Where in a seed its three table places stand: at the top, in the middle and at the bottom."""
-    width = TABLE_BITS.bit_length() - 1
-    return 64 - width, 64 - 2 * width, 0
-
-
 def _may_hold(table: np.ndarray, seeds: np.ndarray, usable: np.ndarray) -> np.ndarray:
-    """Which of the ``usable`` seeds have all their bits set in the table."""
-    mask = np.uint64(TABLE_BITS - 1)
+    """Which of the ``usable`` seeds have all their three bits set in the table."""
+    mask = np.uint64(8 * len(table) - 1)
     at = np.flatnonzero(usable)
-    for shift in _shifts():
-        at = at[table[((seeds[at] >> np.uint64(shift)) & mask).astype(np.int64)]]
+    for turn in range(3):
+        own = seeds[at]
+        bit = ((own >> np.uint64(32)) + np.uint64(turn) * (own & np.uint64(0xFFFFFFFF))) & mask
+        at = at[(table[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0]
     return at
 
 
@@ -69,7 +69,7 @@ def _windows(lengths: tuple[int, ...], shared=None):
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = None if shared is None else np.unpackbits(np.frombuffer(shared.value, np.uint8), bitorder="little").view(bool)
+        table = None if shared is None else np.frombuffer(shared.value, np.uint8)
         for whole in batches:
             for batch in row_slices(whole, "text"):
                 data, starts = byte_rows(batch.column("text"))
@@ -109,36 +109,48 @@ def _windows(lengths: tuple[int, ...], shared=None):
     return find
 
 
-def _bit_table(seeds: DataFrame) -> bytes:
-    """The fixed-size table with the bits of all seeds set, built as at most one row per 64 bits."""
-    places = F.array(*[F.shiftrightunsigned("seed", shift).bitwiseAND(F.lit(TABLE_BITS - 1)) for shift in _shifts()])
+def _bit_table(seeds: DataFrame, size: int) -> bytes:
+    """A table of ``size`` bits with those of all seeds set, built as at most one row per 64 bits."""
+    high, low = F.shiftrightunsigned("seed", 32), F.col("seed").bitwiseAND(F.lit(0xFFFFFFFF))
+    places = F.array(*[(high + F.lit(turn) * low).bitwiseAND(F.lit(size - 1)) for turn in range(3)])
     rows = seeds.select(F.explode(places).alias("bit")).groupBy(F.shiftright("bit", 6).alias("block")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits"))
     found = rows.toArrow()
-    table = np.zeros(TABLE_BITS // 64, np.int64)
+    table = np.zeros(size // 64, np.int64)
     table[found["block"].to_numpy()] = found["bits"].to_numpy()
     return table.tobytes()
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def _like_windows(texts: DataFrame, seeds: DataFrame, lengths: tuple[int, ...]) -> DataFrame:
+    """The windows of ``texts`` that may share a seed with the benchmark, looked up in one table or several."""
+    wanted = BITS_PER_SEED * seeds.count()
+    parts = -(-wanted // MAX_TABLE_BITS) or 1
+    size = min(max(MIN_TABLE_BITS, 1 << (wanted - 1).bit_length() if wanted else 0), MAX_TABLE_BITS)
+    found = []
+    for part in range(parts):
+        table = texts.sparkSession.sparkContext.broadcast(_bit_table(seeds.where(F.pmod(F.xxhash64("seed"), F.lit(parts)) == part), size))
+        found.append(cut_lineage(texts.mapInArrow(_windows(lengths, table), WINDOWS)))
+    return reduce(DataFrame.unionByName, found)
+
+
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Documents that hold a passage of a benchmark item.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``.  A passage
-    is 13 consecutive words of an item with up to two words replaced, or a whole item of 5 to 12
-    words; shorter items match nothing, and neither do null and empty texts.  A-Z count as a-z.
+    is 13 consecutive words of an item with up to two words replaced, or a whole item of
+    ``min_words`` to 12 words; shorter items match nothing, and neither do null and empty texts.  A-Z count as a-z.
 
     Returns a row per document and item: ``doc_id``, ``item_id``, ``first_word`` and ``last_word``
     (from where to where in the document, counted in words from 0) and ``n_windows`` (matching
     windows).  Repeated rows give no repeated results.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("row_id"), "text").where("row_id is not null and text is not null").distinct()
-    lengths = tuple(range(MIN_WORDS, WINDOW))
+    lengths = tuple(range(min_words, WINDOW))
     tests = cut_lineage(items.mapInArrow(_windows(lengths), WINDOWS))
     seeds = tests.select("row_id", "place", F.explode("seeds").alias("seed"))
     used = tuple(r[0] for r in tests.select(F.size("words").alias("n")).where(F.col("n") < WINDOW).distinct().collect())
-    table = docs.sparkSession.sparkContext.broadcast(_bit_table(seeds))
     texts = docs.select(F.col("doc_id").cast("long").alias("row_id"), "text").where("row_id is not null")
-    windows = cut_lineage(texts.mapInArrow(_windows(used, table), WINDOWS))
+    windows = _like_windows(texts, seeds, used)
     met = windows.select(F.col("row_id").alias("doc_id"), F.col("place").alias("at"), F.explode("seeds").alias("seed"))
     met = met.join(seeds.withColumnsRenamed({"row_id": "item_id", "place": "item_at"}), "seed").drop("seed").distinct()
     mine = windows.select(F.col("row_id").alias("doc_id"), F.col("place").alias("at"), F.col("words").alias("mine")).distinct()

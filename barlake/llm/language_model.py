@@ -14,7 +14,7 @@ its training texts, taking steps on all windows; the parameters of all tasks are
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -247,7 +247,7 @@ def train_language_model(texts: DataFrame, counts: DataFrame, pieces: bytes) ->
 
 def _score(shared):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
+        m = LanguageModel(*shared.value)
         speller, unit = Speller(m.pieces), m.train_tokens + m.vocabulary + 1
         for whole in batches:
             for batch in row_slices(whole, "text", 4 << 20):
@@ -285,7 +285,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> Dat
     ``base_score`` and ``score``, both log10 probabilities.  A null text is an empty one: an end.
     Counts of rare words are looked up by a join, so both are exact for any vocabulary.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain values: executors may have no copy of this package to unpickle its classes.
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(getattr(model, f.name) for f in fields(model)))
     parts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _score(shared),
         "doc_id long, n_tokens long, n_common long, common_base double, common_score double, rare array<struct<word: long, spelled: double>>")
