@@ -59,15 +59,18 @@ def latest_covers(carried: DataFrame) -> DataFrame:
     """Per ``(interval, symbol, day)``, the order of the last delivery that covers it.
 
     A delivery covers every day of its window for every symbol among its
-    rows.  ``carried`` lists these pairs, far fewer than the rows; the
-    per-day maximum is a partial aggregate.
+    rows.  ``carried`` lists these pairs, far fewer than the rows, so it is
+    often in a single partition; it is spread before each pair becomes up to a
+    year of days.  The per-day maximum is a partial aggregate.
     """
+    n = int(carried.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = carried.repartition(n, "interval", "symbol", "window_start")
     days = F.when(
         F.col("window_start") <= F.col("window_end"),
         F.sequence(F.col("window_start"), F.col("window_end")),
     ).otherwise(F.array().cast("array<date>"))
     return (
-        carried.select(
+        spread.select(
             F.col("interval").alias("_c_interval"),
             F.col("symbol").alias("_c_symbol"),
             F.explode(days).alias("_c_day"),
@@ -84,13 +87,16 @@ def surviving_rows(rows: DataFrame, covers: DataFrame) -> DataFrame:
     ``rows`` need ``interval``, ``symbol``, ``trading_date`` and ``_order``;
     rows with a NULL ``_order`` have no known delivery and survive only where
     nothing covers them.
+
+    The join is by shuffle: covers grow with symbols and days, but Spark takes
+    them for as few as the windows they are expanded from, and would broadcast them.
     """
     cond = [
         rows["interval"] == covers["_c_interval"],
         rows["symbol"] == covers["_c_symbol"],
         rows["trading_date"] == covers["_c_day"],
     ]
-    joined = rows.join(covers, cond, "left")
+    joined = rows.join(covers.hint("merge"), cond, "left")
     keep = F.col("_covered_by").isNull() | (F.col(ORDER).isNotNull() & (F.col("_covered_by") <= F.col(ORDER)))
     return joined.where(keep).drop("_c_interval", "_c_symbol", "_c_day", "_covered_by")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.operators import replace
+from barlake.session import cut_lineage
 from barlake.sources import landing
 from tests import models
 
@@ -119,3 +120,17 @@ def test_incremental_apply_equals_full_load(spark, small):
 def test_ambiguous_wall_times_are_not_stored(spark, medium):
     stored = replace.stored_bars(landing.read_bar_feed(spark, medium), landing.read_deliveries(spark, medium))
     assert stored.where(F.col("bar_start_utc").isNull()).count() == 0
+
+
+def test_covered_days_are_neither_broadcast_nor_expanded_in_one_task(spark):
+    feed_pd, deliveries_pd = _tiny(spark)
+    feed = spark.createDataFrame(feed_pd, schemas.FEED_SCHEMA)
+    deliveries = spark.createDataFrame(deliveries_pd, schemas.DELIVERY_SCHEMA)
+    carried = cut_lineage(replace.carried_symbols(feed, deliveries).coalesce(1))
+    stored = replace.apply_deliveries(feed, deliveries, carried=carried)
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert [line for line in plan.splitlines() if "_c_day" in line and "SortMergeJoin" in line]
+    assert not [line for line in plan.splitlines() if "_c_day" in line and "BroadcastHashJoin" in line]
+    expanded = replace.latest_covers(carried)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in expanded[expanded.index("Generate explode"):]
+    assert _spark_rows(stored) == _model_rows(models.sequential_load(feed_pd, deliveries_pd))
