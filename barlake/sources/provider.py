@@ -108,9 +108,10 @@ def fetch_batches(batch_plan: DataFrame, provider: Provider, bar_columns: dict[s
     ``partitions`` tasks.
     """
     ship_to_workers(sys.modules[__name__])
-    requests = batch_plan.groupBy(*REQUEST_KEY).agg(F.sort_array(F.collect_list("symbol")).alias("symbols"))
     n = partitions or int(batch_plan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    requests = requests.repartition(n, *REQUEST_KEY)
+    # Spread before grouping: adaptive execution would bring the few grouped requests into one task.
+    spread = batch_plan.repartition(n, *REQUEST_KEY)
+    requests = spread.groupBy(*REQUEST_KEY).agg(F.sort_array(F.collect_list("symbol")).alias("symbols"))
     status_cols = {
         "kind": "string", "batch_no": "int", "interval": "string", "chunk_start": "date", "chunk_end": "date",
         "symbols": "int", "status": "string", "attempts": "int", "rows": "long", "error": "string",

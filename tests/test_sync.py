@@ -12,6 +12,7 @@ from barlake.operators import chunks
 from barlake.plans import inputs, publish, sync
 from barlake.plans.store import BarStore, Ledger
 from barlake.session import new_run_dir, ship_to_workers
+from barlake.sources import provider
 
 START, END = dt.date(2024, 11, 1), dt.date(2025, 2, 10)
 
@@ -65,6 +66,14 @@ def test_failed_batch_is_recorded_and_completed_by_a_rerun(spark, asked):
     assert spark.read.parquet(f"{root}/quarantine").select("reason").distinct().collect() == [("ambiguous_time",)]
 
 
+def test_requests_are_spread_over_tasks(spark, asked):
+    symbols, requests = asked
+    plan = provider.batch_requests(symbols, chunks.range_requests(spark, dt.date(2024, 1, 1), END, intervals=("60m",)))
+    fetched = provider.fetch_batches(plan, quotes(), sync.BAR_COLUMNS, partitions=4)
+    tasks = fetched.where("kind = 'status'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 28
+
+
 def test_published_names_show_later_loads(spark, made_up, small):
     feed, deliveries = made_up
     pages, root, name = inputs.page_rows(spark, small), new_run_dir(spark, "test-publish"), "test_publish"
