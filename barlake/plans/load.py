@@ -117,6 +117,14 @@ def affected_partitions(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     return from_windows.unionByName(from_rows).distinct()
 
 
+def rows_in(rows: DataFrame, partitions: DataFrame) -> DataFrame:
+    """``rows`` of some stored ``partitions``, which are few (one for each table and day at most).
+
+    They are broadcast: a shuffle would bring all rows of a partition into one task.
+    """
+    return rows.join(F.broadcast(partitions), partitions.columns, "left_semi")
+
+
 def write_quarantine(feed: DataFrame, deliveries: DataFrame, path: str, zone: str = NEW_YORK) -> None:
     """Write rows that cannot be stored with their reason, replacing each delivery's.
 
@@ -170,8 +178,8 @@ def trim_retention(store: BarStore, today: dt.date, intervals: tuple[str, ...] =
         return
     cutoffs = spark.createDataFrame(parts, "interval string, cutoff date")
     rows = store.read(all_columns=True).join(F.broadcast(cutoffs), "interval")
-    affected = rows.where(F.col("trading_date") < F.col("cutoff")).select("interval", "period").distinct()
-    kept = rows.join(affected, ["interval", "period"], "left_semi").where(F.col("trading_date") >= F.col("cutoff"))
+    affected = cut_lineage(rows.where(F.col("trading_date") < F.col("cutoff")).select("interval", "period").distinct())
+    kept = rows_in(rows, affected).where(F.col("trading_date") >= F.col("cutoff"))
     if affected.isEmpty():
         return
     store.replace_partitions(kept, affected)

@@ -105,3 +105,10 @@ def test_union_of_written_interval_tables_equals_stored_bars(spark, small):
     expected = replace.stored_bars(landing.read_bar_feed(spark, small), landing.read_deliveries(spark, small))
     assert union.columns == schemas.BAR_COLUMNS
     assert _same(union, expected)
+
+
+def test_rows_of_a_large_partition_are_not_brought_into_one_task(spark):
+    rows = spark.range(1000).selectExpr("'60m' interval", "date '2024-01-01' period", "id")
+    found = loader.rows_in(rows, spark.createDataFrame([("60m", dt.date(2024, 1, 1))], "interval string, period date"))
+    spread = {r[0]: r[1] for r in found.groupBy(F.spark_partition_id()).count().collect()}
+    assert len(spread) > 1 and sum(spread.values()) == 1000
