@@ -152,9 +152,9 @@ def apply_to_store(store: BarStore, feed: DataFrame, deliveries: DataFrame, carr
     if first is None:
         return
     later = store.carried().where(F.unix_micros("landed_at") >= F.lit(first))
-    affected = affected_partitions(feed, deliveries)
+    affected = cut_lineage(affected_partitions(feed, deliveries))
     targets = affected.select(store.table_of(F.col("interval")).alias("table"), "period")
-    base = store.read(all_columns=True).join(targets, ["table", "period"], "left_semi")
+    base = rows_in(store.read(all_columns=True), targets)
     new_rows = replace.apply_deliveries(feed, deliveries, base.drop("table", "period"), zone, ingested_at, later)
     store.replace_partitions(new_rows, affected)
 
