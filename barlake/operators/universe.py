@@ -216,21 +216,25 @@ def weekdays(start: dt.date, end: dt.date) -> Column:
 def member_count_by_day(spells: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Per index and weekday in ``[start, end]``: distinct symbols with a holding spell (zeros included).
 
-    Each spell is clipped to the span and exploded to the weekdays it holds,
-    so the work is proportional to member-days, and the distinct count is a
-    partial aggregate.  Indexes with any spell get a row for every weekday.
+    Each spell is clipped to the span and to the days that no earlier spell of its symbol holds.
+    It then counts as one more member on its first day and one less after its last, so the work
+    grows with the spells, not with their days.  Indexes with any spell get a row for every weekday.
     """
     lo = F.greatest(F.coalesce("date_added", F.lit(start)), F.lit(start))
     hi = F.least(F.coalesce(F.date_sub("date_removed", 1), F.lit(end)), F.lit(end))
-    held = spells.where(lo <= hi).select(
-        "index_code", "symbol",
-        F.explode(F.filter(F.sequence(lo, hi), lambda d: ~F.dayofweek(d).isin(1, 7))).alias("as_of"),
-    )
-    counts = held.groupBy("index_code", "as_of").agg(F.count_distinct("symbol").alias("members"))
+    known = F.col("index_code").isNotNull() & F.col("symbol").isNotNull()
+    earlier = Window.partitionBy("index_code", "symbol").orderBy("_lo").rowsBetween(Window.unboundedPreceding, -1)
+    held = spells.where(known & (lo <= hi)).select("index_code", "symbol", lo.alias("_lo"), hi.alias("_hi"))
+    held = held.withColumn("_lo", F.greatest("_lo", F.date_add(F.max("_hi").over(earlier), 1))).where("_lo <= _hi")
+    joins = held.select("index_code", F.col("_lo").alias("as_of"), F.lit(1).alias("_step"))
+    leaves = held.select("index_code", F.date_add("_hi", 1).alias("as_of"), F.lit(-1).alias("_step"))
+    changes = joins.unionByName(leaves).groupBy("index_code", "as_of").agg(F.sum("_step").alias("_step"))
     calendar = spells.select("index_code").distinct().select("index_code", F.explode(weekdays(start, end)).alias("as_of"))
+    days = calendar.withColumn("_listed", F.lit(True)).unionByName(changes, allowMissingColumns=True)
+    so_far = F.sum("_step").over(Window.partitionBy("index_code").orderBy("as_of"))
     return (
-        calendar.join(counts, ["index_code", "as_of"], "left")
-        .select("index_code", "as_of", F.coalesce("members", F.lit(0)).cast("long").alias("members"))
+        days.withColumn("members", F.coalesce(so_far, F.lit(0)).cast("long")).where("_listed")
+        .select("index_code", "as_of", "members")
     )
 
 

@@ -112,3 +112,19 @@ def test_spells_from_pages(spark, medium):
     spells = inputs.spells(inputs.page_rows(spark, medium))
     assert spells.where(F.col("date_removed").isNotNull()).count() > 0
     assert spells.groupBy("index_code", "symbol").count().where("count > 1").count() == 0
+
+
+def test_member_count_grows_with_spells_not_days(spark):
+    # Made-up spells: two that overlap, one inside another, one of a day, one outside the span, and gaps.
+    day = lambda n: dt.date(2024, 1, n)
+    rows = [("A", "X", day(2), day(10)), ("A", "X", day(8), day(12)), ("A", "X", day(3), day(4)), ("A", "X", day(16), None),
+            ("A", "Y", None, day(5)), ("A", "Y", day(9), day(10)), ("A", None, None, None), (None, "Z", None, None), ("B", "Z", day(31), None)]
+    spells = spark.createDataFrame(rows, "index_code string, symbol string, date_added date, date_removed date")
+    counted = universe.member_count_by_day(spells, day(1), day(20))
+    got = {(r["index_code"], r["as_of"]): r["members"] for r in counted.collect()}
+    weekdays = [day(n) for n in range(1, 21) if day(n).weekday() < 5]
+    assert got == {(i, d): len({s for j, s, a, r in rows if i and i == j and s and (a is None or a <= d) and (r is None or r > d)})
+                   for i in ("A", "B", None) for d in weekdays}
+    # Only the calendar is expanded into days.
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1
