@@ -59,18 +59,15 @@ def latest_covers(carried: DataFrame) -> DataFrame:
     """Per ``(interval, symbol, day)``, the order of the last delivery that covers it.
 
     A delivery covers every day of its window for every symbol among its
-    rows.  ``carried`` lists these pairs, far fewer than the rows, so it is
-    often in a single partition; it is spread before each pair becomes up to a
-    year of days.  The per-day maximum is a partial aggregate.
+    rows.  ``carried`` lists these pairs, far fewer than the rows; the
+    per-day maximum is a partial aggregate.
     """
-    n = int(carried.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = carried.repartition(n, "interval", "symbol", "window_start")
     days = F.when(
         F.col("window_start") <= F.col("window_end"),
         F.sequence(F.col("window_start"), F.col("window_end")),
     ).otherwise(F.array().cast("array<date>"))
     return (
-        spread.select(
+        carried.select(
             F.col("interval").alias("_c_interval"),
             F.col("symbol").alias("_c_symbol"),
             F.explode(days).alias("_c_day"),
@@ -129,7 +126,13 @@ def apply_deliveries(
     that survive.
     """
     attached = attach_deliveries(feed, deliveries)
-    covers = latest_covers(carried_symbols(feed, deliveries) if carried is None else carried)
+    if carried is None:
+        carried = carried_symbols(feed, deliveries)
+    else:
+        # A stored list is often in one partition, and each of its rows becomes up to a year of days.
+        n = int(carried.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        carried = carried.repartition(n, "interval", "symbol", "window_start")
+    covers = latest_covers(carried)
     extra = [c for c in ("_file", "_row") if c in feed.columns]
     kept = surviving_rows(attached.withColumn("trading_date", F.to_date("bar_start")), covers)
     rows = complete(conform_bars(kept, zone, ingested_at, keep=("delivery_id", "landed_at", ORDER, *extra)))

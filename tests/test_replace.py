@@ -131,6 +131,5 @@ def test_covered_days_are_neither_broadcast_nor_expanded_in_one_task(spark):
     plan = stored._jdf.queryExecution().executedPlan().toString()
     assert [line for line in plan.splitlines() if "_c_day" in line and "SortMergeJoin" in line]
     assert not [line for line in plan.splitlines() if "_c_day" in line and "BroadcastHashJoin" in line]
-    expanded = replace.latest_covers(carried)._jdf.queryExecution().executedPlan().toString()
-    assert "REPARTITION_BY_NUM" in expanded[expanded.index("Generate explode"):]
+    assert "REPARTITION_BY_NUM" in plan[plan.index("Generate explode"):]
     assert _spark_rows(stored) == _model_rows(models.sequential_load(feed_pd, deliveries_pd))
