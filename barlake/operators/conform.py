@@ -38,11 +38,18 @@ def conform_bars(feed: DataFrame, zone: str = NEW_YORK, ingested_at: Column | No
 
 
 REQUIRED = [f.name for f in schemas.BAR_SCHEMA if not f.nullable]
+STARTS = ("bar_start_utc", "bar_start_et")
 
 
-def complete(bars: DataFrame) -> DataFrame:
-    """Bars that have a value in every required column."""
-    return bars.dropna(subset=REQUIRED)
+def complete_bars(feed: DataFrame, zone: str = NEW_YORK, ingested_at: Column | None = None,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of :func:`conform_bars` that have a value in every required column.
+
+    Whether a bar has a start is seen from its wall-clock time.  Spark would move a filter on the
+    finished instants down to all delivered rows, and repeat their whole arithmetic in it.
+    """
+    placed = feed.where(~is_ambiguous_wall_time(F.col("bar_start"), zone))
+    return conform_bars(placed, zone, ingested_at, keep).dropna(subset=[c for c in REQUIRED if c not in STARTS])
 
 
 def missing_required(bars: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.functions.clock import NEW_YORK
-from barlake.operators.conform import complete, conform_bars
-from barlake.session import broadcast_if_small
+from barlake.operators.conform import complete_bars
+from barlake.session import broadcast_if_small, spread
 
 ORDER = "_order"
 
@@ -128,14 +128,11 @@ def apply_deliveries(
     attached = attach_deliveries(feed, deliveries)
     if carried is None:
         carried = carried_symbols(feed, deliveries)
-    else:
-        # A stored list is often in one partition, and each of its rows becomes up to a year of days.
-        n = int(carried.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        carried = carried.repartition(n, "interval", "symbol", "window_start")
-    covers = latest_covers(carried)
+    # Each row becomes up to a year of days.
+    covers = latest_covers(spread(carried, "interval", "symbol", "window_start"))
     extra = [c for c in ("_file", "_row") if c in feed.columns]
     kept = surviving_rows(attached.withColumn("trading_date", F.to_date("bar_start")), covers)
-    rows = complete(conform_bars(kept, zone, ingested_at, keep=("delivery_id", "landed_at", ORDER, *extra)))
+    rows = complete_bars(kept, zone, ingested_at, keep=("delivery_id", "landed_at", ORDER, *extra))
     if base is not None:
         if "delivery_id" in base.columns:
             base = base.join(broadcast_if_small(deliveries.select("delivery_id")), "delivery_id", "left_anti")

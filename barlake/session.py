@@ -73,6 +73,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` dealt over all shuffle partitions by ``columns``, for rows that are about to become many.
+
+    Adaptive execution sizes tasks by the rows they read, so a short list would be expanded in one or two.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def ship_to_workers(*modules) -> None:
     """Serialise these modules' functions by value, so Python tasks need no installed copy."""
     from pyspark import cloudpickle

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from barlake import schemas
-from barlake.operators import audit, backtest, chunks, conform, quality, sessions
+from barlake.operators import audit, backtest, chunks, conform, quality, replace, sessions
 from barlake.plans import inputs, jobs
 
 MONDAY = dt.date(2026, 3, 2)
@@ -41,6 +41,21 @@ def test_session_gaps_are_the_unfilled_slots_of_requested_trading_days(spark):
     assert [f[2] for f in found if f[0] == "1m"] == [at(9, 30) + dt.timedelta(minutes=n) for n in range(1, 390)]
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def zone_steps_in_filters(plan):
+    """The most zone conversions that one filter of a plan makes for each row."""
+    return max(line.count("from_utc_timestamp") for line in plan.splitlines() if " Filter " in line)
+
+
+def test_flagged_bars_convert_times_once_and_spread_covered_days(spark, made_up):
+    plan = plan_of(quality.flagged_bars(replace.stored_bars(*made_up), TODAY))
+    assert zone_steps_in_filters(plan) == 1
+    assert "REPARTITION_BY_NUM" in plan[plan.index("Generate explode"):]
+
+
 def test_intraday_bars_roll_up_beside_the_daily_bar(spark):
     rows = [("A", "60m", at(9, 30), 1.0, 5.0, 0.5, 2.0, 10, 0.0), ("A", "60m", at(9, 30), 9.0, 9.0, 9.0, None, 99, 0.0),
             ("A", "60m", at(15, 30), 3.0, None, 2.5, 4.0, None, 0.0), ("A", "60m", at(16), 7.0, 7.0, 7.0, 7.0, 7, 0.0), ("B", "1m", at(12), None, None, None, None, None, 0.0)]
