@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.functions.clock import DAY_US, MINUTE_US, NEW_YORK, local_micros, minute_of_day
+from barlake.session import spread
 
 # The session in New York, as minutes after midnight; its last minute is 15:59.
 OPEN_MINUTE, CLOSE_MINUTE = 9 * 60 + 30, 16 * 60
@@ -26,6 +27,7 @@ def requested_days(deliveries: DataFrame, bars: DataFrame) -> DataFrame:
     """
     asked = deliveries.where(F.col("interval").isin(*MINUTES) & (F.col("window_start") <= F.col("window_end")))
     windows = asked.select("interval", F.explode("requested_symbols").alias("symbol"), "window_start", "window_end").distinct()
+    windows = spread(windows, "interval", "symbol", "window_start")
     days = windows.select("interval", "symbol", F.explode(F.sequence("window_start", "window_end")).alias("trading_date"))
     weekdays = days.where(~F.dayofweek("trading_date").isin(1, 7)).distinct()
     return weekdays.join(bars.select("symbol", "trading_date").distinct(), ["symbol", "trading_date"], "left_semi")
@@ -39,11 +41,12 @@ def session_gaps(bars: DataFrame, deliveries: DataFrame, zone: str = NEW_YORK) -
     """
     wall = F.pmod(local_micros(F.col("bar_start_utc"), zone), F.lit(DAY_US)) - F.lit(OPEN_MINUTE * MINUTE_US)
     starts = bars.where(F.col("interval").isin(*MINUTES)).select("interval", "symbol", "trading_date", wall.alias("_us"), (_minutes().cast("long") * F.lit(MINUTE_US)).alias("_step"))
-    inside = starts.where((F.col("_us") >= 0) & (F.col("_us") < (CLOSE_MINUTE - OPEN_MINUTE) * MINUTE_US) & (F.col("_us") % F.col("_step") == 0))
-    slot = (F.col("_us") / F.col("_step")).cast("int")
+    inside = (F.col("_us") >= 0) & (F.col("_us") < (CLOSE_MINUTE - OPEN_MINUTE) * MINUTE_US) & (F.col("_us") % F.col("_step") == 0)
+    # Bars that fill no slot stay, without one: a filter would repeat the zone arithmetic for every delivered row.
+    slot = F.when(inside, (F.col("_us") / F.col("_step")).cast("int"))
     bit = F.expr(f"shiftleft(1L, _slot % {WORD})")
     words = range((CLOSE_MINUTE - OPEN_MINUTE) // WORD + 1)
-    filled = inside.withColumn("_slot", slot).groupBy("interval", "symbol", "trading_date").agg(
+    filled = starts.withColumn("_slot", slot).groupBy("interval", "symbol", "trading_date").agg(
         *[F.coalesce(F.bit_or(F.when(F.floor(F.col("_slot") / WORD) == i, bit)), F.lit(0)).alias(f"_w{i}") for i in words])
     checked = requested_days(deliveries, bars).join(filled, ["interval", "symbol", "trading_date"], "left")
     filled_words = F.array(*[F.coalesce(f"_w{i}", F.lit(0)) for i in words])

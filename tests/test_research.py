@@ -56,6 +56,13 @@ def test_flagged_bars_convert_times_once_and_spread_covered_days(spark, made_up)
     assert "REPARTITION_BY_NUM" in plan[plan.index("Generate explode"):]
 
 
+def test_session_gaps_convert_times_once_and_spread_requested_days(spark, made_up):
+    stored = replace.stored_bars(*made_up)
+    assert zone_steps_in_filters(plan_of(sessions.session_gaps(stored, made_up[1]))) == 1
+    requested = plan_of(sessions.requested_days(made_up[1], bars(spark, [flat("QQA", "1d", at(0))])))
+    assert "REPARTITION_BY_NUM" in requested[requested.index("Generate explode(sequence"):]
+
+
 def test_intraday_bars_roll_up_beside_the_daily_bar(spark):
     rows = [("A", "60m", at(9, 30), 1.0, 5.0, 0.5, 2.0, 10, 0.0), ("A", "60m", at(9, 30), 9.0, 9.0, 9.0, None, 99, 0.0),
             ("A", "60m", at(15, 30), 3.0, None, 2.5, 4.0, None, 0.0), ("A", "60m", at(16), 7.0, 7.0, 7.0, 7.0, 7, 0.0), ("B", "1m", at(12), None, None, None, None, None, 0.0)]
