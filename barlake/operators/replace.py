@@ -128,8 +128,10 @@ def apply_deliveries(
     attached = attach_deliveries(feed, deliveries)
     if carried is None:
         carried = carried_symbols(feed, deliveries)
-    # Each row becomes up to a year of days.
-    covers = latest_covers(spread(carried, "interval", "symbol", "window_start"))
+    else:
+        # A stored list is often in one partition, and each of its rows becomes up to a year of days.
+        carried = spread(carried, "interval", "symbol", "window_start")
+    covers = latest_covers(carried)
     extra = [c for c in ("_file", "_row") if c in feed.columns]
     kept = surviving_rows(attached.withColumn("trading_date", F.to_date("bar_start")), covers)
     rows = complete_bars(kept, zone, ingested_at, keep=("delivery_id", "landed_at", ORDER, *extra))
