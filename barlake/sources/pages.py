@@ -10,6 +10,7 @@ choice, date parsing, joins to the index) is ordinary Spark column work.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched, chain
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,9 @@ from barlake.session import ship_to_workers
 TABLE_ROWS_SCHEMA = (
     "page_id long, table_no int, row_idx int, headers array<string>, cells array<string>, error string"
 )
+TABLE_ROWS_COLUMNS = ["page_id", "table_no", "row_idx", "headers", "cells", "error"]
+# Rows that a task hands over at once; a page can hold more.
+ROWS_PER_PART = 5000
 # Headers the members table must have, and the output column each one feeds.
 MEMBER_HEADERS = {
     "Symbol": "symbol",
@@ -53,42 +57,38 @@ def missing_headers(table_no: int, headers: list[str]) -> list[str]:
     return missing + [h for h in CHANGE_HEADERS if h not in headers]
 
 
+def _rows_of(page_id: int, html: str | None) -> Iterator[tuple]:
+    """One page's rows, in the columns of ``TABLE_ROWS_SCHEMA``."""
+    try:
+        tables = read_tables(html)
+    except Exception as exc:
+        yield from ((page_id, t, 0, None, None, f"unreadable html: {exc}") for t in TABLE_NAMES)
+        return
+    for t, name in TABLE_NAMES.items():
+        if len(tables) < t:
+            yield page_id, t, 0, None, None, f"no {name} table"
+            continue
+        headers, rows = tables[t - 1]
+        missing = missing_headers(t, headers)
+        error = f"missing column: {', '.join(missing)}" if missing else None
+        yield page_id, t, 0, headers, None, error
+        for i, cells in enumerate(rows, start=1):
+            yield page_id, t, i, headers, cells, error
+
+
 def _page_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of all pages in parts of a bounded size, so that a task holds one parsed page at a time."""
     for batch in batches:
-        out = {k: [] for k in ("page_id", "table_no", "row_idx", "headers", "cells", "error")}
-
-        def emit(pid, table_no, row_idx, headers, cells, error):
-            out["page_id"].append(pid)
-            out["table_no"].append(table_no)
-            out["row_idx"].append(row_idx)
-            out["headers"].append(headers)
-            out["cells"].append(cells)
-            out["error"].append(error)
-
-        for pid, html in zip(batch["page_id"], batch["html"]):
-            try:
-                tables = read_tables(html)
-            except Exception as exc:
-                for t in TABLE_NAMES:
-                    emit(pid, t, 0, None, None, f"unreadable html: {exc}")
-                continue
-            for t, name in TABLE_NAMES.items():
-                if len(tables) < t:
-                    emit(pid, t, 0, None, None, f"no {name} table")
-                    continue
-                headers, rows = tables[t - 1]
-                missing = missing_headers(t, headers)
-                error = f"missing column: {', '.join(missing)}" if missing else None
-                emit(pid, t, 0, headers, None, error)
-                for i, cells in enumerate(rows, start=1):
-                    emit(pid, t, i, headers, cells, error)
-        yield pd.DataFrame(out)
+        rows = chain.from_iterable(map(_rows_of, batch["page_id"], batch["html"]))
+        for part in batched(rows, ROWS_PER_PART):
+            yield pd.DataFrame(part, columns=TABLE_ROWS_COLUMNS)
 
 
 def page_table_rows(pages: DataFrame) -> DataFrame:
     """Flat rows of the first two tables of every page, with the page's index and fetch time."""
     ship_to_workers(html_table, sys.modules[__name__])
-    parsed = pages.select("page_id", "html").mapInPandas(_page_rows, TABLE_ROWS_SCHEMA)
+    # Pages often lie in one file, which a single task would read.
+    parsed = pages.select("page_id", "html").repartition("page_id").mapInPandas(_page_rows, TABLE_ROWS_SCHEMA)
     return parsed.join(pages.select("page_id", "index_code", "fetched_at"), "page_id")
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import parse_listing_date
@@ -62,3 +63,11 @@ def test_listing_dates(spark):
     got = [r["d"] for r in df.select(parse_listing_date(F.col("t")).alias("d")).collect()]
     assert got == [dt.date(1991, 5, 6), dt.date(2008, 3, 9), dt.date(1987, 1, 1), None, None, None, None,
                    dt.date(1995, 12, 25), None]
+
+
+def test_long_pages_are_handed_over_in_parts():
+    rows = "".join(f"<tr><td>S{i}</td></tr>" for i in range(pages.ROWS_PER_PART))
+    batch = pd.DataFrame({"page_id": [1, 2], "html": [f"<table><tr><th>Symbol</th></tr>{rows}</table>"] * 2})
+    parts = list(pages._page_rows(iter([batch])))
+    assert max(map(len, parts)) <= pages.ROWS_PER_PART
+    assert [sum((p["page_id"] == i).sum() for p in parts) for i in (1, 2)] == [pages.ROWS_PER_PART + 2] * 2
