@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.operators.activity import daily_returns, member_total_return_index
 from barlake.operators.universe import spell_holds
-from barlake.session import broadcast_if_small
+from barlake.session import broadcast_if_small, cut_lineage, ship_to_workers
+
+PAIRS = "index_code string, symbol_a string, symbol_b string, days long, covariance double, correlation double"
+DAYS_AT_ONCE = 1024
+# Share of the squares that must be left as variation for sums to be exact to about nine digits.
+LEAST_VARIATION = 1e-5
 
 
 def index_change_effects(adjusted: DataFrame, spells: DataFrame, changes: DataFrame, span: int = 20) -> DataFrame:
@@ -33,21 +43,79 @@ def index_change_effects(adjusted: DataFrame, spells: DataFrame, changes: DataFr
     return effects.withColumn("cumulative_excess", F.sum("mean_excess").over(so_far))
 
 
-def member_return_correlations(adjusted: DataFrame, spells: DataFrame) -> DataFrame:
+def _on_common_days(days: tuple[np.ndarray, np.ndarray], returns: tuple[np.ndarray, np.ndarray]) -> tuple[float, float, bool]:
+    """Covariance and correlation of two series from their common days alone, and whether there is a correlation."""
+    _, *at = np.intersect1d(*days, assume_unique=True, return_indices=True)
+    a, b = (r[i] for r, i in zip(returns, at, strict=True))
+    da, db = a - a.mean(), b - b.mean()
+    shared, scale = da @ db, np.sqrt(da @ da) * np.sqrt(db @ db)
+    defined = len(np.unique(a)) > 1 and len(np.unique(b)) > 1 and scale != 0
+    return shared / (len(a) - 1), shared / scale if defined else 0.0, defined
+
+
+def _tile_pairs(tile: pa.Table) -> pa.Table:
+    """All pairs between two blocks of an index's members, or within one, from matrix products over days.
+
+    Sums can't tell a return that hardly varies on the common days from one that never does, so such
+    pairs are measured again one by one, as are those of returns too large to be squared.
+    """
+    tile = tile.sort_by("symbol").combine_chunks()
+    own, low, high = (tile[c].to_numpy() for c in ("own", "low", "high"))
+    left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
+    sizes = pc.list_value_length(tile["days"]).to_numpy()
+    starts, row = np.append(0, np.cumsum(sizes)), np.repeat(np.arange(len(tile)), sizes)
+    days, returns = (pc.list_flatten(tile[c]).to_numpy() for c in ("days", "returns"))
+    usual = np.abs(returns) < 1e100
+    odd = np.bincount(row, ~usual, len(tile)) > 0
+    x = np.where(usual, returns, 0)
+    x = x - (np.bincount(row, x, len(tile)) / sizes)[row]
+    distinct, place = np.unique(days, return_inverse=True)
+    sums = np.zeros((6, len(left), len(right)))
+    for first in range(0, len(distinct), DAYS_AT_ONCE):
+        part = (place >= first) & (place < first + DAYS_AT_ONCE)
+        held, value = np.zeros((2, len(tile), DAYS_AT_ONCE))
+        held[row[part], place[part] - first], value[row[part], place[part] - first] = 1, x[part]
+        ha, hb, va, vb = held[left], held[right], value[left], value[right]
+        for total, a, b in zip(sums, (ha, va, ha, va, va * va, ha), (hb, hb, vb, vb, hb, vb * vb), strict=True):
+            total += a @ b.T
+    wanted = sums[0] > 1
+    if low[0] == high[0]:
+        wanted &= left[:, None] < right
+    i, j = np.nonzero(wanted)
+    n, a, b, ab, aa, bb = sums[:, i, j]
+    i, j = left[i], right[j]
+    shared, var_a, var_b = ab - a * b / n, aa - a * a / n, bb - b * b / n
+    unclear = (var_a <= LEAST_VARIATION * aa) | (var_b <= LEAST_VARIATION * bb) | odd[i] | odd[j]
+    covariance, defined = shared / (n - 1), np.ones(len(n), bool)
+    with np.errstate(all="ignore"):
+        correlation = shared / (np.sqrt(var_a) * np.sqrt(var_b))
+        for k in np.flatnonzero(unclear):
+            both = [slice(starts[m], starts[m + 1]) for m in (i[k], j[k])]
+            covariance[k], correlation[k], defined[k] = _on_common_days([days[m] for m in both], [returns[m] for m in both])
+    symbols = tile["symbol"].combine_chunks()
+    return pa.table({
+        "index_code": pa.repeat(tile["index_code"][0], len(n)), "symbol_a": symbols.take(pa.array(np.minimum(i, j))),
+        "symbol_b": symbols.take(pa.array(np.maximum(i, j))), "days": n.astype(np.int64), "covariance": covariance,
+        "correlation": pa.array(correlation, mask=~defined)})
+
+
+def member_return_correlations(adjusted: DataFrame, spells: DataFrame, block: int = 1500) -> DataFrame:
     """Covariance and correlation of daily total returns for each pair of an index's members.
 
     A pair is measured over the days on which both were members with a return, and needs two of them.
-    The correlation is NULL if one of the returns never changes.  Returns meet by index and date, so a
-    group is one day's members, and sums are formed before the pairs are shuffled.
+    The correlation is NULL if one of the returns never changes.  Members are dealt into blocks of
+    about ``block``, and each pair of blocks is one task's matrix products, so nothing is shuffled for
+    each pair and day.
     """
-    returns = daily_returns(adjusted).where(F.col("r").isNotNull())
-    held = broadcast_if_small(spells.select("index_code", "symbol", "date_added", "date_removed"))
-    members = returns.join(held, "symbol").where(spell_holds(F.col("trading_date"))).select("index_code", "trading_date", "symbol", "r")
-    members = members.repartition("index_code", "trading_date").distinct()
-    a, b = (members.select("index_code", "trading_date", F.col("symbol").alias(f"symbol_{s}"), F.col("r").alias(s)) for s in "ab")
-    pairs = a.join(b, ["index_code", "trading_date"]).where(F.col("symbol_a") < F.col("symbol_b"))
-    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    correlation = F.try_divide(F.covar_samp("a", "b"), F.stddev_samp("a") * F.stddev_samp("b"))
-    return pairs.groupBy("index_code", "symbol_a", "symbol_b").agg(
-        F.count(F.lit(1)).alias("days"), F.covar_samp("a", "b").alias("covariance"), F.when(varies, correlation).alias("correlation"),
-    ).where(F.col("days") > 1)
+    ship_to_workers(sys.modules[__name__])
+    returns = daily_returns(adjusted).where(F.col("r").isNotNull() & F.col("trading_date").isNotNull())
+    held = broadcast_if_small(spells.select("index_code", "symbol", "date_added", "date_removed").where(F.col("index_code").isNotNull()))
+    members = returns.join(held, "symbol").where(spell_holds(F.col("trading_date"))).select("index_code", "symbol", "trading_date", "r")
+    members = members.repartition("index_code", "symbol").distinct()
+    series = cut_lineage(members.groupBy("index_code", "symbol").agg(F.collect_list(F.struct(F.unix_date("trading_date").alias("day"), "r")).alias("s")).select(
+        "index_code", "symbol", F.col("s.day").alias("days"), F.col("s.r").alias("returns")))
+    largest = series.groupBy("index_code").count().agg(F.max("count")).first()[0] or 0
+    blocks = largest // block + 1
+    dealt = series.withColumn("own", F.pmod(F.xxhash64("symbol"), F.lit(blocks))).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    tiles = dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("other")
+    return tiles.groupBy("index_code", "low", "high").applyInArrow(_tile_pairs, PAIRS)

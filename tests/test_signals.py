@@ -75,6 +75,20 @@ def test_correlations_cover_the_days_two_members_share(spark):
     assert got == want
 
 
+def test_correlations_are_the_same_in_blocks(spark):
+    rng = np.random.default_rng(7)
+    rows = [(f"S{i}", MONDAY + dt.timedelta(n), float(p)) for i in range(12) for n, p in enumerate(10 * np.cumprod(1 + rng.normal(0, 0.02, 9))) if (i + n) % 4]
+    adjusted, spells = spark.createDataFrame(rows, ADJUSTED), spark.createDataFrame([("I", f"S{i}", None, None) for i in range(12)], SPELLS)
+    whole, parts = ({tuple(r)[:4]: tuple(r)[4:] for r in members.member_return_correlations(adjusted, spells, block).collect()} for block in (100, 3))
+    assert len(whole) == 66 and parts == {k: pytest.approx(v) for k, v in whole.items()}
+
+
+def test_correlations_shuffle_series_instead_of_pairs_and_days(spark):
+    adjusted = spark.createDataFrame([(s, MONDAY + dt.timedelta(n), 1.0 + n * n) for s in "AB" for n in range(4)], ADJUSTED)
+    got = members.member_return_correlations(adjusted, spark.createDataFrame([("I", "A", None, None), ("I", "B", None, None)], SPELLS))
+    assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString() and got.count() == 1
+
+
 def test_profile_shares_sum_to_one(spark, small):
     profile = jobs.run_intraday_volume_profile(spark, small)
     assert {round(r[0], 9) for r in profile.groupBy("interval", "symbol").agg({"mean_share": "sum"}).select("sum(mean_share)").collect()} == {1.0}
