@@ -21,7 +21,7 @@ import sys
 from barlake.functions import html_table
 from barlake.functions.dates import parse_change_date, parse_listing_date
 from barlake.functions.html_table import read_tables
-from barlake.session import ship_to_workers
+from barlake.session import ship_to_workers, spread
 
 TABLE_ROWS_SCHEMA = (
     "page_id long, table_no int, row_idx int, headers array<string>, cells array<string>, error string"
@@ -87,8 +87,7 @@ def _page_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def page_table_rows(pages: DataFrame) -> DataFrame:
     """Flat rows of the first two tables of every page, with the page's index and fetch time."""
     ship_to_workers(html_table, sys.modules[__name__])
-    # Pages often lie in one file, which a single task would read.
-    parsed = pages.select("page_id", "html").repartition("page_id").mapInPandas(_page_rows, TABLE_ROWS_SCHEMA)
+    parsed = spread(pages.select("page_id", "html"), "page_id").mapInPandas(_page_rows, TABLE_ROWS_SCHEMA)
     return parsed.join(pages.select("page_id", "index_code", "fetched_at"), "page_id")
 
 
