@@ -11,11 +11,13 @@ left out, 64 keys in all, and such a pair meets under at least one key.  A pair
 similarity 0.75 differs in 16 slots on average, and in more than 31 with a probability of about
 one in 100,000.
 
-Groups of any size.  Under a key, all documents are compared with the smallest one only.  That
-joins groups of copies in linear work.  What is still apart after that is compared pairwise, but
-only across components: under keys of up to ``pair_limit`` documents directly, and for the
-documents of fuller keys (long passages that very many documents share) by prefix filtering:
-two sets this similar share one of their rarest shingles, and a common passage has none.
+Groups of any size.  Each key has a hub: of its documents, the one that meets the most others under
+all its keys, so the middle of a group of near copies.  All documents of a key are compared with the
+hub only, which joins groups of copies in linear work.  What is still apart after that is compared
+pairwise if the hub has up to ``pair_limit`` documents.  Around fuller hubs, a document that is not
+linked to the hub shares too little with it to be linked to another through the hub's shingles alone.
+So such pairs must share some of the shingles that the hub lacks, and they are found by the rarest
+of these.  Texts that each differ from the hub in their own way share none, however many they are.
 """
 
 from __future__ import annotations
@@ -107,9 +109,13 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), raw], ["doc_id", "shingles"])
 
 
+def _by_id(sets: pa.Table) -> dict[int, np.ndarray]:
+    return {i: np.frombuffer(s.as_buffer(), np.uint64) for i, s in zip(sets["doc_id"].to_pylist(), sets["shingles"], strict=True)}
+
+
 def _confirm(pairs: pa.Table, sets: pa.Table) -> pa.Table:
     """The pairs whose full sets are similar enough; ``sets`` holds both sides of all pairs."""
-    known = {i: np.frombuffer(s.as_buffer(), np.uint64) for i, s in zip(sets["doc_id"].to_pylist(), sets["shingles"], strict=True)}
+    known = _by_id(sets)
     keep = np.zeros(len(pairs), bool)
     for i, (u, v) in enumerate(zip(pairs["u"].to_pylist(), pairs["v"].to_pylist(), strict=True)):
         a, b = known[u], known[v]
@@ -118,6 +124,16 @@ def _confirm(pairs: pa.Table, sets: pa.Table) -> pa.Table:
     return pairs.select(["u", "v"]).filter(pa.array(keep))
 
 
+def _beyond(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+    """For each pair, the shingles of ``v`` that ``u`` lacks."""
+    known = _by_id(sets)
+    lacking = [np.setdiff1d(known[v], known[u], assume_unique=True).view(np.int64)
+               for u, v in zip(pairs["u"].to_pylist(), pairs["v"].to_pylist(), strict=True)]
+    offsets = np.append(0, np.cumsum([len(x) for x in lacking], dtype=np.int64)).astype(np.int32)
+    values = pa.array(np.concatenate([np.zeros(0, np.int64), *lacking]))
+    return pa.table([pairs["u"], pairs["v"], pa.ListArray.from_arrays(pa.array(offsets), values)], ["hub", "doc_id", "beyond"])
+
+
 def differing_slots(a: str, b: str) -> Column:
     """In how many slots two signatures differ; they hold the first bit of all slots, then the second, and so on."""
     words = SLOTS // 64
@@ -131,8 +147,8 @@ def differing_slots(a: str, b: str) -> Column:
     return total
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, tiles: int) -> DataFrame:
-    """Compare pairs on their full sets, tile by tile.
+def _on_sets(pairs: DataFrame, sets: DataFrame, tiles: int, compare, schema: str) -> DataFrame:
+    """Give pairs and their full sets to ``compare``, tile by tile.
 
     Documents are dealt into ``tiles``, and pairs into the tile of each side.  A set travels once
     to each pair of tiles that needs it, however many partners it has there.
@@ -142,25 +158,47 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, tiles: int) -> DataFrame:
     at = ["u_tile", "v_tile"]
     sides = pairs.select(*at, F.explode(F.array("u", "v")).alias("doc_id")).distinct().toDF("a", "b", "doc_id")
     needed = sides.join(sets, "doc_id")
-    return cut_lineage(pairs.groupBy(*at).cogroup(needed.groupBy("a", "b")).applyInArrow(_confirm, "u long, v long"))
+    return cut_lineage(pairs.groupBy(*at).cogroup(needed.groupBy("a", "b")).applyInArrow(compare, schema))
 
 
-def _rare_shingle_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of ``members`` across components that share one of their rarest shingles.
+def _confirmed(pairs: DataFrame, sets: DataFrame, tiles: int) -> DataFrame:
+    return _on_sets(pairs, sets, tiles, _confirm, "u long, v long")
+
+
+def _pairs_around_hubs(filed: DataFrame, sets: DataFrame, tiles: int) -> DataFrame:
+    """Close pairs of different components under one hub, without comparing all documents there.
 
-    With the shingles of all members in one order, rarest first, two sets of the wanted
-    similarity share one within the first ``n - ceil(0.75 n) + 1`` of each.
+    Similar sets of sizes n and m share at least 3/7 (n + m) shingles.  Those shared within the hub
+    are at most as many as either set shares with the hub; the rest lie beyond it.  With the
+    shingles beyond the hub in one order, rarest first, two sets that share r of their e and f
+    meet within the first e - r + 1 and f - r + 1.  Where r may be zero the two sizes tell, and such
+    pairs are listed by them; one of the two must be smaller than the hub.
     """
-    n = F.length("shingles") / 8
-    split = F.expr("transform(sequence(1, cast(length(shingles) / 8 as int)), i -> substring(shingles, 8 * i - 7, 8))")
-    rows = members.select("doc_id").join(sets, "doc_id").select("doc_id", n.cast("long").alias("n"), F.explode(split).alias("shingle"))
-    # Shingles that one member alone holds can't meet, but they take their places in the order.
-    common = rows.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = rows.join(common, "shingle").select("doc_id", "n", F.struct("holders", "shingle").alias("s"))
-    prefix = shared.groupBy("doc_id", "n").agg(F.sort_array(F.collect_list("s")).alias("s")).select(
-        "doc_id",
-        F.explode(F.expr(f"slice(s, 1, cast(greatest(0, n - ceil({SIMILAR} * n / {OF}) + 1 - (n - size(s))) as int))")).alias("s"))
-    return _pairs_apart(prefix.join(members, "doc_id"), "s")
+    beyond = _on_sets(filed.select(F.col("hub").alias("u"), F.col("doc_id").alias("v")), sets, tiles, _beyond,
+                      "hub long, doc_id long, beyond array<long>")
+    place = ["hub", "doc_id"]
+    n, extra = F.col("n_shingles"), F.col("extra")
+    known = filed.join(beyond.select(*place, F.size("beyond").cast("long").alias("extra")), place)
+    # The largest partner that a set may be linked to by shingles of the hub alone.
+    known = known.withColumn("reach", F.floor((OF + SIMILAR) * (n - extra) / F.lit(SIMILAR)) - n)
+    outside = F.col("reach") < F.col("n_hub")
+    sizes = known.groupBy("hub").agg(F.min(n).alias("smallest"), F.max(F.when(outside, F.col("reach"))).alias("furthest"))
+    known = cut_lineage(known.join(sizes, "hub"))
+
+    a = known.where(outside & (F.col("reach") >= F.col("smallest")))
+    within = _pairs_apart(a, known.where(n <= F.col("furthest")), "hub", by_reach=True)
+
+    held = known.select(*place, "component").join(beyond, place).select(*place, "component", F.explode("beyond").alias("shingle"))
+    # Shingles of one component alone can't join two, but they take their places in the order.
+    common = held.groupBy("hub", "shingle").agg(F.count("*").alias("holders"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+    shared = held.join(common.where("lo < hi"), ["hub", "shingle"]).groupBy(*place).agg(
+        F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("s"))
+    partner = F.greatest("smallest", F.ceil(SIMILAR * n / F.lit(OF)))
+    least = F.greatest(F.lit(1), F.ceil(SIMILAR * (n + partner) / F.lit(OF + SIMILAR)) - (n - extra))
+    first = F.greatest(F.lit(0), F.size("s") - least + 1).cast("int")
+    prefix = known.join(shared, place).withColumn("s", F.explode(F.slice("s", F.lit(1), first)))
+    prefix = prefix.withColumn("key", F.struct("hub", "s.shingle"))
+    return within.unionByName(_pairs_apart(prefix, prefix, "key"))
 
 
 def _close(n_u: str, n_v: str, s_u: str, s_v: str) -> Column:
@@ -169,45 +207,49 @@ def _close(n_u: str, n_v: str, s_u: str, s_v: str) -> Column:
     return possible & (differing_slots(s_u, s_v) <= MAX_DIFFERING)
 
 
-def _pairs_apart(filed: DataFrame, key: str) -> DataFrame:
-    """Close pairs of different components that share a key."""
-    a = filed.select(key, F.col("doc_id").alias("u"), F.col("component").alias("cu"), F.col("n_shingles").alias("nu"), F.col("signature").alias("su"))
-    b = filed.select(key, F.col("doc_id").alias("v"), F.col("component").alias("cv"), F.col("n_shingles").alias("nv"), F.col("signature").alias("sv"))
-    return a.join(b, key).where((F.col("cu") < F.col("cv")) & _close("nu", "nv", "su", "sv")).select("u", "v")
+def _pairs_apart(some: DataFrame, others: DataFrame, key: str, by_reach: bool = False) -> DataFrame:
+    """Close pairs of different components that share a key, one from each side, smaller doc_id first.
+
+    With ``by_reach``, only those within each other's ``reach``.
+    """
+    columns = {"doc_id": "", "component": "c", "n_shingles": "n", "signature": "s"} | ({"reach": "r"} if by_reach else {})
+    a, b = (side.select(key, *(F.col(c).alias(short + name) for c, short in columns.items())) for side, name in ((some, "u"), (others, "v")))
+    apart = F.col("cu") != F.col("cv") if by_reach else F.col("cu") < F.col("cv")
+    if by_reach:
+        apart = apart & (F.col("nv") <= F.col("ru")) & (F.col("nu") <= F.col("rv"))
+    return a.join(b, key).where(apart & _close("nu", "nv", "su", "sv")).select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
 
 
-def near_duplicate_links(features: DataFrame, docs: DataFrame, pair_limit: int = 500) -> DataFrame:
+def near_duplicate_links(features: DataFrame, docs: DataFrame, pair_limit: int = 20) -> DataFrame:
     """Confirmed links (``u``, ``v``) that connect all near-duplicates among documents with different sets.
 
     ``features`` has one row per distinct set; ``docs`` has the texts.  Pairs that other links
     already connect are not listed.
     """
-    keyed = features.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
-    hubs = keyed.groupBy("key").agg(F.count("*").alias("members"), F.min(F.struct("n_shingles", "doc_id")).alias("hub"))
-    filed = cut_lineage(keyed.join(hubs.where("members > 1"), "key").select(
-        "key", "members", "doc_id", F.col("hub.doc_id").alias("hub")))
+    keyed = features.select("doc_id", F.explode("keys").alias("key"))
+    filed = cut_lineage(keyed.join(keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "key"))
+    company = filed.groupBy("doc_id").agg(F.sum("members").alias("company"))
+    hubs = filed.join(company, "doc_id").groupBy("key").agg(F.min(F.struct(-F.col("company"), "doc_id")).alias("hub"))
+    filed = cut_lineage(filed.join(hubs, "key").select(F.col("hub.doc_id").alias("hub"), "doc_id").where("doc_id <> hub").distinct())
     brief = features.select("doc_id", "n_shingles", "signature")
-    a = brief.toDF("u", "nu", "su")
-    b = brief.toDF("v", "nv", "sv")
+    filed = cut_lineage(filed.join(brief, "doc_id").join(brief.toDF("hub", "n_hub", "s_hub"), "hub"))
 
-    stars = filed.where("doc_id <> hub").select(F.col("hub").alias("u"), F.col("doc_id").alias("v")).distinct()
-    stars = stars.join(b, "v").join(a, "u").where(_close("nu", "nv", "su", "sv")).select("u", "v")
-    wanted = broadcast_if_small(filed.select("doc_id").distinct())
+    stars = filed.where(_close("n_hub", "n_shingles", "s_hub", "signature")).select(F.col("hub").alias("u"), F.col("doc_id").alias("v"))
+    wanted = broadcast_if_small(filed.select(F.explode(F.array("hub", "doc_id")).alias("doc_id")).distinct())
     sets = cut_lineage(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary"))
     tiles = (sets.agg(F.sum(F.length("shingles"))).first()[0] or 0) // TILE_BYTES + 1
     links = _confirmed(stars, sets, tiles)
 
     joined = connected_components(links).withColumnRenamed("node", "doc_id")
-    filed = filed.join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    apart = filed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    filed = cut_lineage(filed.join(apart, "key", "left_semi").join(brief, "doc_id"))
-    pairs = _pairs_apart(filed.where(F.col("members") <= pair_limit), "key")
-    many = filed.where(F.col("members") > pair_limit).select("doc_id", "component", "n_shingles", "signature").distinct()
-    pairs = pairs.unionByName(_rare_shingle_pairs(many, sets)).distinct()
-    return links.unionByName(_confirmed(pairs, sets, tiles))
+    filed = filed.drop("s_hub").join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    apart = filed.groupBy("hub").agg(F.count("*").alias("members"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+    filed = cut_lineage(filed.join(apart.where("lo < hi").drop("lo", "hi"), "hub"))
+    few = filed.where(F.col("members") <= pair_limit)
+    pairs = _pairs_apart(few, few, "hub").unionByName(_pairs_around_hubs(filed.where(F.col("members") > pair_limit), sets, tiles))
+    return links.unionByName(_confirmed(pairs.distinct(), sets, tiles))
 
 
-def near_duplicates(docs: DataFrame, pair_limit: int = 500) -> DataFrame:
+def near_duplicates(docs: DataFrame, pair_limit: int = 20) -> DataFrame:
     """Group near-duplicate documents.
 
     ``docs`` needs ``doc_id`` (long) and ``text``.  Returns a row per document: ``doc_id``,

@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 
 from barlake.llm import language_model, queries
+from barlake.llm import near_duplicates as near_duplicates_module
 from barlake.llm.decontamination import LEFT_OUT, WINDOW, benchmark_overlaps
 from barlake.llm.lines import drop_repeated_lines
 from barlake.llm.near_duplicates import near_duplicates
@@ -90,6 +91,25 @@ def test_texts_around_a_large_group_are_linked_to_any_member(spark):
     assert sorted(map(tuple, near_duplicates(frame(spark, texts), 20).collect())) == want
 
 
+def test_texts_around_a_large_group_are_compared_with_few_others(spark, monkeypatch):
+    rng = random.Random(3)
+    base, texts = words(rng, 90), []
+    for i in range(300):  # made-up copies, each changed in its own places; about half are too far from all others
+        copy = list(base)
+        for at in rng.sample(range(90), rng.randrange(8)):
+            copy[at] = f"own{i}x{at}"
+        texts.append(" ".join(copy))
+    compared, confirmed = [], near_duplicates_module._confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates_module, "_confirmed", counted)
+    assert sorted(map(tuple, near_duplicates(frame(spark, texts)).collect())) == brute_components(texts)
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_near_duplicates_of_blank_texts_only(spark):
     blank = frame(spark, [None, "", " \n"]).coalesce(1)
     assert sorted(map(tuple, near_duplicates(blank).collect())) == [(0, 0, 0, True), (1, 0, 1, True), (2, 0, 2, True)]
