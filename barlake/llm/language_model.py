@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,36 +44,41 @@ class Speller:
     def __init__(self, model: bytes):
         self.source = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.size = self.source.get_piece_size() + 1
-        self.known: dict[int, int] = {}
-        self.ids, self.ends = [np.zeros(1, np.int32)], [0, 1]
-        self.flat = np.zeros(1, np.int32)
+        self._forget()
+
+    def _forget(self) -> None:
+        # Hashes of the words spelled so far, sorted, and each one's number.
+        self.known, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        # Subword ids by number, and where each number's begin.  Number 0 is the end of a text.
+        self.ids, self.starts = np.zeros(1, np.int32), np.array([0, 1])
 
     def spell(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Word hashes with an end after each text, where texts start in them, subword ids, and where words start in those."""
         data, starts = byte_rows(texts)
         words, at, row_words = hash_words(data, starts)
-        if len(self.ends) > 1_000_000:
-            self.__init__(self.source.serialized_model_proto())
+        if len(self.known) > 1_000_000:
+            self._forget()
         distinct, first, place = np.unique(words, return_index=True, return_inverse=True)
-        new = [i for i, h in enumerate(distinct.tolist()) if h not in self.known]
-        if new:
-            begin = at[first[new]]
-            follow = np.append(at, len(data))[first[new] + 1]
-            raw = [bytes(data[a:b]).split(None, 1)[0].lower().decode("utf-8", "replace") for a, b in zip(begin, follow, strict=True)]
-            for i, ids in zip(new, self.source.encode(raw, num_threads=1), strict=True):
-                self.known[int(distinct[i])] = len(self.ends) - 1
-                self.ids.append(np.array(ids or [0], np.int32) + 1)
-                self.ends.append(self.ends[-1] + max(1, len(ids)))
-            self.flat = np.concatenate([self.flat, *self.ids[1:]])
-            self.ids = self.ids[:1]
-        numbers = np.fromiter((self.known[h] for h in distinct.tolist()), np.int64, len(distinct))[place]
+        new = np.flatnonzero(~np.isin(distinct, self.known, assume_unique=True))
+        if len(new):
+            text = data.tobytes()
+            begin, follow = at[first[new]].tolist(), np.append(at, len(data))[first[new] + 1].tolist()
+            raw = [text[a:b].split(None, 1)[0].lower().decode("utf-8", "replace") for a, b in zip(begin, follow, strict=True)]
+            spelled = [ids or [0] for ids in self.source.encode(raw, num_threads=1)]
+            sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
+            where = np.searchsorted(self.known, distinct[new])
+            self.known = np.insert(self.known, where, distinct[new])
+            self.numbers = np.insert(self.numbers, where, len(self.starts) - 1 + np.arange(len(new)))
+            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(sizes))
+            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(spelled), np.int32, sizes.sum()) + np.int32(1))
+        numbers = self.numbers[np.searchsorted(self.known, distinct)][place]
         ends_at = row_words[1:]
         numbers, words = np.insert(numbers, ends_at, 0), np.insert(words, ends_at, np.uint64(END_WORD))
-        ends = np.array(self.ends)
-        sizes = ends[numbers + 1] - ends[numbers]
+        begins = self.starts[numbers]
+        sizes = self.starts[numbers + 1] - begins
         word_starts = np.append(0, np.cumsum(sizes))
         inner = np.arange(word_starts[-1]) - np.repeat(word_starts[:-1], sizes)
-        return words, row_words + np.arange(len(row_words)), self.flat[np.repeat(ends[numbers], sizes) + inner], word_starts
+        return words, row_words + np.arange(len(row_words)), self.ids[np.repeat(begins, sizes) + inner], word_starts
 
 
 def _inputs(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -87,7 +93,7 @@ def _subword_counts(pieces: bytes):
         speller = Speller(pieces)
         total = np.zeros(speller.size, np.int64)
         for whole in batches:
-            for batch in row_slices(whole, "text", 4 << 20):
+            for batch in row_slices(whole, "text", 2 << 20):
                 total += np.bincount(speller.spell(batch.column("text"))[2], minlength=speller.size)
         yield _filled(total)
 
@@ -105,16 +111,16 @@ def _company(pieces: bytes, single: np.ndarray):
         speller = Speller(pieces)
         total = np.zeros(speller.size * COMPANY, np.int64)
         for whole in batches:
-            for batch in row_slices(whole, "text", 4 << 20):
+            for batch in row_slices(whole, "text", 2 << 20):
                 _, row_starts, ids, word_starts = speller.spell(batch.column("text"))
                 text = np.repeat(np.arange(batch.num_rows), np.diff(word_starts[row_starts]))
-                near, far = [], []
+                # One distance at a time, added in place: arrays of all of them would take hundreds of megabytes.
                 for distance in (1, 2, 3, 4, 5, 6):
                     same = text[distance:] == text[:-distance]
                     a, b = ids[:-distance][same].astype(np.int64), ids[distance:][same].astype(np.int64)
-                    (near if distance == 1 else far).extend((b * COMPANY + single[a], a * COMPANY + SINGLE + 1 + single[b]))
-                total += 3 * np.bincount(np.concatenate(near), minlength=len(total))
-                total += np.bincount(np.concatenate(far), minlength=len(total))
+                    weight = 3 if distance == 1 else 1
+                    np.add.at(total, b * COMPANY + single[a], weight)
+                    np.add.at(total, a * COMPANY + SINGLE + 1 + single[b], weight)
         yield _filled(total)
 
     return count

@@ -4,6 +4,7 @@ import dataclasses
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -354,3 +355,16 @@ def test_training_takes_every_window(learned, monkeypatch):
     batch = pa.RecordBatch.from_pydict({"text": ["one short text"] * 40})
     list(language_model._learn(whole.pieces, whole.classes, whole.parameters)(iter([batch])))
     assert sum(taken) == 40
+
+
+def test_counting_neighbours_takes_bounded_memory(model):
+    rng = random.Random(4)
+    batch = pa.record_batch({"text": [" ".join(words(rng, 2000)) for _ in range(400)]})
+    single = np.full(language_model.Speller(model).size, language_model.SINGLE)
+    tracemalloc.start()
+    try:
+        cells = sum(len(part) for part in language_model._company(model, single)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert cells and peak < 250 << 20
