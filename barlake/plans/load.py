daily_reload: read the feed and the stored bars less often

Symptom: a reload of a few days read the whole store twice, and each load read the feed more often than its steps need.
Evidence: over 287,373 landed bars, daily_reload read 3,849,404 rows and wrote 43 MB of shuffle data. The store was read in full to find touched and expired rows, the feed twice to find rows for the quarantine, and its rows were shuffled by delivery before each use.
Fix: limit reads of the store by period, which skips the files of other days. Find rows for the quarantine in one read, take the deliveries that have rows from the list already counted, and broadcast delivery ids where they are few.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1250 -> 1493 s, shuffle 6.56 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 2.91 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6746 -> 3695 s, shuffle 43.02 -> 31.20 GB, spill 0.00 -> 0.00 GB, read 29.74 -> 18.82 GB, longest task 40 -> 10 s, peak JVM execution memory of a task 820 -> 373 MB; with hot keys, at 1 GB of input CPU 1753 -> 1079 s, shuffle 5.97 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 2.74 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 import barlake
 from barlake import schemas
-from barlake.functions.clock import NEW_YORK
+from barlake.functions.clock import NEW_YORK, is_ambiguous_wall_time
 from barlake.operators import conform, replace
 from barlake.operators.chunks import COMPLETED_STATUSES
 from barlake.plans import catalog
 from barlake.plans.store import BarStore, Ledger, _exists, period_of
-from barlake.session import cut_lineage
+from barlake.session import broadcast_if_small, cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ def feed_of(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The feed rows of ``deliveries``; the range of their ids lets the scan skip files of others."""
     low, high = deliveries.agg(F.min("delivery_id"), F.max("delivery_id")).first()
     near = feed.where(F.col("delivery_id").between(F.lit(low), F.lit(high)))
-    return near.join(deliveries.select("delivery_id"), "delivery_id", "left_semi")
+    return near.join(broadcast_if_small(deliveries.select("delivery_id")), "delivery_id", "left_semi")
 
 
 def deliveries_to_apply(feed: DataFrame, deliveries: DataFrame, loaded: DataFrame | None,
@@ -104,14 +104,17 @@ def completed_chunk_deliveries(deliveries: DataFrame, attempts: DataFrame) -> Da
     return deliveries.join(done, ["interval", "window_start", "window_end"], "left_semi")
 
 
-def affected_partitions(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """``(interval, period)`` partitions a batch can change: its windows and its rows' dates."""
-    with_rows = deliveries.join(feed.select("delivery_id").distinct(), "delivery_id", "left_semi")
+def affected_partitions(feed: DataFrame, deliveries: DataFrame, carried: DataFrame) -> DataFrame:
+    """``(interval, period)`` partitions a batch can change: its windows and its rows' dates.
+
+    ``carried`` lists the symbols of the batch, and so which deliveries have rows.
+    """
+    with_rows = deliveries.join(carried, "delivery_id", "left_semi")
     window_days = with_rows.where(F.col("window_start") <= F.col("window_end")).select(
         "interval", F.explode(F.sequence("window_start", "window_end")).alias("_day")
     )
     from_windows = window_days.select("interval", period_of(F.col("interval"), F.col("_day")).alias("period"))
-    from_rows = feed.join(with_rows.select("delivery_id"), "delivery_id", "left_semi").select(
+    from_rows = feed.join(broadcast_if_small(deliveries.select("delivery_id")), "delivery_id", "left_semi").select(
         "interval", period_of(F.col("interval"), F.to_date("bar_start")).alias("period")
     )
     return from_windows.unionByName(from_rows).distinct()
@@ -120,19 +123,25 @@ def affected_partitions(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
 def rows_in(rows: DataFrame, partitions: DataFrame) -> DataFrame:
     """``rows`` of some stored ``partitions``, which are few (one for each table and day at most).
 
-    They are broadcast: a shuffle would bring all rows of a partition into one task.
+    They are broadcast: a shuffle would bring all rows of a partition into one task.  The range of
+    their periods, known before the scan is planned, lets it skip the files of all others.
     """
-    return rows.join(F.broadcast(partitions), partitions.columns, "left_semi")
+    first, last = partitions.agg(F.min("period"), F.max("period")).first()
+    near = rows.where(F.col("period").between(F.lit(first), F.lit(last)))
+    return near.join(F.broadcast(partitions), partitions.columns, "left_semi")
 
 
 def write_quarantine(feed: DataFrame, deliveries: DataFrame, path: str, zone: str = NEW_YORK) -> None:
     """Write rows that cannot be stored with their reason, replacing each delivery's.
 
     These are the ones with an ambiguous wall-clock start (``ambiguous_time``), and those without a
-    symbol, interval or start (``missing_value``).
+    symbol, interval or start (``missing_value``).  They are few, so the feed is read once to find them.
     """
-    reasons = conform.quarantine_reasons(feed, deliveries, zone).where(F.col("reason") == "ambiguous_time")
-    lacking = feed.where(F.col("symbol").isNull() | F.col("interval").isNull() | F.col("bar_start").isNull())
+    lacks = F.col("symbol").isNull() | F.col("interval").isNull() | F.col("bar_start").isNull()
+    unstorable = feed.where(lacks | is_ambiguous_wall_time(F.col("bar_start"), zone))
+    unstorable = cut_lineage(unstorable.select("delivery_id", "symbol", "interval", "bar_start"))
+    reasons = conform.quarantine_reasons(unstorable, deliveries, zone).where(F.col("reason") == "ambiguous_time")
+    lacking = unstorable.where(lacks)
     reasons = reasons.unionByName(lacking.select("delivery_id", "symbol", "interval", "bar_start", F.lit("missing_value").alias("reason")))
     reasons.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery_id").parquet(path)
 
@@ -152,7 +161,7 @@ def apply_to_store(store: BarStore, feed: DataFrame, deliveries: DataFrame, carr
     if first is None:
         return
     later = store.carried().where(F.unix_micros("landed_at") >= F.lit(first))
-    affected = cut_lineage(affected_partitions(feed, deliveries))
+    affected = cut_lineage(affected_partitions(feed, deliveries, carried))
     targets = affected.select(store.table_of(F.col("interval")).alias("table"), "period")
     base = rows_in(store.read(all_columns=True), targets)
     new_rows = replace.apply_deliveries(feed, deliveries, base.drop("table", "period"), zone, ingested_at, later)
@@ -166,23 +175,21 @@ def trim_retention(store: BarStore, today: dt.date, intervals: tuple[str, ...] =
     become empty and the boundary partition keeps its rows from the cutoff on.
     Run daily, that is about one partition per interval.
     """
-    spark = store.spark
-    parts = []
+    expired, dated = F.lit(False), F.lit(False)
     for interval in intervals:
         days = schemas.policy(interval).retention_days
         if days is None:
             continue
-        cutoff = today - dt.timedelta(days=days)
-        parts.append((interval, cutoff))
-    if not parts:
-        return
-    cutoffs = spark.createDataFrame(parts, "interval string, cutoff date")
-    rows = store.read(all_columns=True).join(F.broadcast(cutoffs), "interval")
-    affected = cut_lineage(rows.where(F.col("trading_date") < F.col("cutoff")).select("interval", "period").distinct())
-    kept = rows_in(rows, affected).where(F.col("trading_date") >= F.col("cutoff"))
+        # No period starts after its rows, so the scan can skip the files of later ones.
+        cutoff = F.lit(today - dt.timedelta(days=days))
+        old = (F.col("table") == store.table_name(interval)) & (F.col("period") < cutoff)
+        dated |= old
+        expired |= old & (F.col("trading_date") < cutoff)
+    rows = store.read(all_columns=True).where(dated)
+    affected = cut_lineage(rows.where(expired).select("interval", "period").distinct())
     if affected.isEmpty():
         return
-    store.replace_partitions(kept, affected)
+    store.replace_partitions(rows_in(rows, affected).where(~expired), affected)
 
 
 def load(

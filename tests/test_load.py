@@ -10,7 +10,7 @@ from barlake import schemas
 from barlake.operators import replace
 from barlake.plans import load as loader
 from barlake.plans.store import BarStore
-from barlake.session import new_run_dir
+from barlake.session import cut_lineage, new_run_dir
 from barlake.sources import landing
 
 COLS = [c for c in schemas.BAR_COLUMNS if c != "_ingested_at"]
@@ -112,3 +112,77 @@ def test_rows_of_a_large_partition_are_not_brought_into_one_task(spark):
     found = loader.rows_in(rows, spark.createDataFrame([("60m", dt.date(2024, 1, 1))], "interval string, period date"))
     spread = {r[0]: r[1] for r in found.groupBy(F.spark_partition_id()).count().collect()}
     assert len(spread) > 1 and sum(spread.values()) == 1000
+
+
+@pytest.fixture
+def rows_scanned(spark, monkeypatch):
+    """Counts the rows that pass a scan: wraps a frame, and gives the count once it has been read."""
+    def counted(df):
+        seen = spark.sparkContext.accumulator(0)
+
+        def passing(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        return df.mapInArrow(passing, df.schema), seen
+
+    return counted
+
+
+def test_rows_to_quarantine_are_found_in_one_read(spark, made_up, rows_scanned):
+    feed, deliveries = made_up
+    # Made-up faults: a time that occurs twice when clocks go back, and bars without a symbol or a start.
+    twice = feed.where("delivery_id = 4").withColumn("bar_start", F.lit(dt.datetime(2024, 11, 3, 1, 30)).cast("timestamp_ntz"))
+    bare = twice.withColumn("symbol", F.lit(None).cast("string"))
+    unplaced = twice.withColumn("bar_start", F.lit(None).cast("timestamp_ntz"))
+    odd = feed.unionByName(twice).unionByName(bare).unionByName(unplaced).select(feed.columns)
+    counted, seen = rows_scanned(odd)
+    path = new_run_dir(spark, "test-quarantine")
+    loader.write_quarantine(counted, deliveries, path)
+    n = twice.count()
+    found = {r["reason"]: r["count"] for r in spark.read.parquet(path).groupBy("reason").count().collect()}
+    assert found == {"ambiguous_time": 2 * n, "missing_value": 2 * n}
+    assert seen.value == odd.count()
+
+
+def _stored_bars(spark, days):
+    # Made-up bars, one a day for each interval and day.
+    at = [(i, dt.datetime.combine(day, dt.time(15))) for i, day in days]
+    rows = [("AAA", t, t, t.date(), 1.0, 1.0, 1.0, 1.0, None, 1, 0.0, 0.0, i, t) for i, t in at]
+    return spark.createDataFrame(rows, schemas.BAR_SCHEMA)
+
+
+def _files_read(df):
+    """Files that the scans of ``df`` open, after partitions are left out."""
+    spark = df.sparkSession
+    # Without adaptive execution, the plan shows its scans after it has run.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        run = df.select("*")
+        run.collect()
+        leaves = run._jdf.queryExecution().executedPlan().collectLeaves()
+        metrics = [leaves.apply(i).metrics().get("numFiles") for i in range(leaves.size())]
+        return sum(m.get().value() for m in metrics if m.isDefined())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_only_files_of_touched_days_are_read(spark):
+    store = BarStore(spark, new_run_dir(spark, "test-touched"))
+    store.write_all(_stored_bars(spark, [("1d", dt.date(2026, 12, d)) for d in range(1, 31)]))
+    touched = cut_lineage(spark.createDataFrame([("ohlcv_1d", dt.date(2026, 12, d)) for d in (10, 12)], "table string, period date"))
+    found = loader.rows_in(store.read(all_columns=True), touched)
+    assert sorted(r["period"].day for r in found.collect()) == [10, 12]
+    assert _files_read(found) <= 3
+
+
+def test_trim_reads_no_file_of_days_that_stay(spark, monkeypatch):
+    store = BarStore(spark, new_run_dir(spark, "test-trim-reads"))
+    kept = [("1m", dt.date(2026, 12, d)) for d in range(24, 31)] + [("1d", dt.date(2001, 1, 2)), ("60m", dt.date(2026, 12, 1))]
+    store.write_all(_stored_bars(spark, [("1m", dt.date(2026, 12, 22)), *kept]))
+    opened = []
+    monkeypatch.setattr(loader, "cut_lineage", lambda df: opened.append(_files_read(df)) or cut_lineage(df))
+    loader.trim_retention(store, dt.date(2026, 12, 31))
+    assert opened == [1]
+    assert sorted((r["interval"], r["trading_date"]) for r in store.read().collect()) == sorted(kept)
