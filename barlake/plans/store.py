stream_bars: write changed partitions once

Symptom: each batch of a stream wrote the partitions it changed to a staging folder, then read, sorted and wrote all their rows again.
Evidence: loading 21,891 bars read 495,563 rows and ran 26 sorts in 121 task seconds. The second copy sorted whole file splits in memory, on top of the sort before the first.
Fix: write the new rows straight over the changed partitions. Dynamic partition overwrite already keeps new files apart until all are written, so the old rows can be read meanwhile.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2730 -> 2418 s, shuffle 9.13 -> 6.08 GB, spill 0.51 -> 0.00 GB, read 8.22 -> 7.17 GB, longest task 26 -> 44 s, peak JVM execution memory of a task 906 -> 512 MB; at 6 GB of input CPU 10165 -> 8214 s, shuffle 57.31 -> 38.41 GB, spill 3.18 -> 0.00 GB, read 49.93 -> 43.68 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 940 -> 537 MB; with hot keys, at 1 GB of input CPU 2672 -> 2092 s, shuffle 8.56 -> 5.26 GB, spill 0.39 -> 0.00 GB, read 7.97 -> 7.14 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 906 -> 478 MB.

@@ -12,9 +12,8 @@ write covers every interval; readers filter on ``period`` to prune
 partitions and on ``trading_date`` for row-group skipping (files are sorted by
 symbol and time within each partition).
 
-Changing stored rows rewrites whole partitions: the new contents of the
-affected partitions are staged first, then written over them with dynamic
-partition overwrite.  After a failure part way each partition holds either its
+Changing stored rows rewrites whole partitions with dynamic partition overwrite,
+which replaces them once their new contents are complete.  After a failure part way each partition holds either its
 old or its new rows, and applying the same deliveries again completes it.  A partition that ends up empty is overwritten with an empty file.
 """
 
@@ -54,6 +53,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _first_file(spark: SparkSession, folder: str) -> str | None:
+    """A file in ``folder``, or None where there is none."""
+    if not _exists(spark, folder):
+        return None
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    return found[0].getPath().toString() if len(found) else None
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder at ``path`` unless it exists."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -175,34 +183,25 @@ class BarStore:
     def replace_partitions(self, new_rows: DataFrame, affected: DataFrame) -> None:
         """Overwrite the ``affected`` ``(interval, period)`` partitions with ``new_rows``.
 
-        ``new_rows`` must hold the complete new contents of those partitions.
-        They are staged first because they are usually computed from the
-        partitions they replace.  The list of affected partitions is fixed
-        before anything is overwritten; it is metadata, at most the
-        partitions of the applied windows.
+        ``new_rows`` must hold the complete new contents of those partitions, and may be computed
+        from them: Spark puts new files in their place only once all are written.  The list of
+        affected partitions is metadata, at most the partitions of the applied windows.
         """
-        spark = self.spark
         targets = {
-            (f"{self.prefix}_{r['interval']}", r["period"])
+            f"{self.path}/table={self.prefix}_{r['interval']}/period={r['period']}"
             for r in affected.select("interval", "period").distinct().collect()
         }
-        stage = f"{self.root}/_staging-{uuid.uuid4().hex[:12]}"
-        self._prepared(new_rows).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(stage)
-        staged = spark.read.schema(STORED_BAR_SCHEMA).option("basePath", stage).parquet(stage)
-        written = {(r["table"], r["period"]) for r in staged.select("table", "period").distinct().collect()}
+        old = {folder: _first_file(self.spark, folder) for folder in sorted(targets)}
         (
-            staged.sortWithinPartitions("table", "period", "symbol", "bar_start_utc")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            self._prepared(new_rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
             .partitionBy(*PARTITION_COLUMNS).parquet(self.path)
         )
-        # Partitions left without rows are overwritten with an empty file (about one
-        # per interval and day when retention is trimmed daily).
-        for table, period in sorted(targets - written):
-            loc = f"{self.path}/table={table}/period={period.isoformat()}"
-            if _exists(spark, loc):
-                spark.createDataFrame([], schemas.BAR_SCHEMA).write.mode("overwrite").parquet(loc)
-        _remove_own(spark, stage)
+        # Partitions left without rows still have their old files.  They are overwritten with an
+        # empty one (about one per interval and day when retention is trimmed daily).
+        for folder, file in old.items():
+            if file and _exists(self.spark, file):
+                self.spark.createDataFrame([], schemas.BAR_SCHEMA).write.mode("overwrite").parquet(folder)
 
 
 class Ledger:

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from barlake import schemas
@@ -186,3 +187,28 @@ def test_trim_reads_no_file_of_days_that_stay(spark, monkeypatch):
     loader.trim_retention(store, dt.date(2026, 12, 31))
     assert opened == [1]
     assert sorted((r["interval"], r["trading_date"]) for r in store.read().collect()) == sorted(kept)
+
+
+def test_changed_partitions_are_written_once(spark, monkeypatch):
+    store = BarStore(spark, new_run_dir(spark, "test-replace"))
+    days = [("1d", dt.date(2026, 12, d)) for d in range(1, 6)]
+    store.write_all(_stored_bars(spark, days))
+    affected = spark.createDataFrame(days[:3] + [("1d", dt.date(2026, 12, 9))], "interval string, period date")
+    written = []
+    parquet = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **k: written.append(path) or parquet(self, path, *a, **k))
+    # The new rows come from the partitions that they replace; the third one is left empty.
+    store.replace_partitions(store.read().where("day(trading_date) < 3").withColumn("close", F.col("close") + 1), affected)
+    assert written == [store.path, f"{store.location('1d')}/period=2026-12-03"]
+    stored = sorted((r["trading_date"].day, r["close"]) for r in store.read().collect())
+    assert stored == [(1, 2.0), (2, 2.0), (4, 1.0), (5, 1.0)]
+
+
+def test_changed_partitions_keep_their_rows_when_writing_fails(spark):
+    store = BarStore(spark, new_run_dir(spark, "test-replace-fails"))
+    days = [("1d", dt.date(2026, 12, d)) for d in range(1, 4)]
+    store.write_all(_stored_bars(spark, days))
+    stop = F.when(F.day("trading_date") == 3, F.raise_error(F.lit("stopped")).cast("double")).otherwise(F.lit(2.0))
+    with pytest.raises(Exception, match="stopped"):
+        store.replace_partitions(store.read().withColumn("close", stop), spark.createDataFrame(days, "interval string, period date"))
+    assert [r["close"] for r in store.read().collect()] == [1.0] * 3
